@@ -14,6 +14,7 @@ from sensorlake.operators.windows import minute_averages
 from sensorlake.plans.maintenance import scratch_copy
 from sensorlake.schemas import ARRIVAL, PAYLOAD, RECORD_KEY, WINDOW_KEY
 from sensorlake.session import cached, materialize, scratch_path
+from sensorlake.sources import producer
 from sensorlake.sources.archive_reader import file_reports, recovered_objects, scan_files
 from sensorlake.sources.datasets import load, load_for_parsing
 from sensorlake.sources.lake import not_yet_in
@@ -70,8 +71,7 @@ def backfill(files: DataFrame, table: Table) -> Backfill:
         )
         with cached(events):
             skipped = texts.count() - events.count()
-            folders = table.stage(not_yet_in(table, minute_averages(events), WINDOW_KEY))
-    table.commit(folders)
+            folders = table.append(not_yet_in(table, minute_averages(events), WINDOW_KEY))
     LOGGER.info("skipped %d objects without a sensor id or a usable time", skipped)
     return Backfill(table.read(folders), recovery.damaged_files, skipped)
 
@@ -100,6 +100,24 @@ def unarchived_records(
     return attach(materialize(records), archived, ["digest"], "left_anti").drop("digest")
 
 
+def replay(files: DataFrame, shard_count: int = producer.DEFAULT_SHARD_COUNT) -> DataFrame:
+    """The archive's readings as a log again, for consumers that need more than the retention.
+
+    Equal texts become one record. It is keyed by its sensor, and arrives when the first file
+    that holds it was written.
+    """
+    objects = recovered_objects(scan_files(files))
+    texts = (
+        attach(objects, files.select("object_key", "last_modified"), ["object_key"])
+        .groupBy("payload")
+        .agg(F.min("last_modified").alias(ARRIVAL))
+        .withColumn(PAYLOAD, F.col("payload").cast("binary"))
+    )
+    readings = decode.decode_readings(texts, "payload", ())
+    messages = readings.select(ARRIVAL, F.col("sensor_id").alias("partition_key"), PAYLOAD)
+    return producer.as_log(messages, shard_count)
+
+
 def archive_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single JSON objects in the landed gzip files, numbered within each file."""
     return recover(load(spark, data_dir, "landed_files"), scratch_path(spark, "recovered")).objects
@@ -110,6 +128,11 @@ def archive_backfill_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(load(spark, data_dir, "landed_files"), scratch_copy(spark, data_dir)).appended
 
 
+def archive_replay_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived readings published again as a two-shard log that any of the jobs can read."""
+    return replay(load(spark, data_dir, "landed_files"))
+
+
 def archive_missing_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's readings that the raw path has failed to deliver."""
     return unarchived_records(load_for_parsing(spark, data_dir), load(spark, data_dir, "landed_files"))

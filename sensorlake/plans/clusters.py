@@ -67,6 +67,10 @@ def cluster_profiles(profiles: DataFrame, kinds: int = SITE_KINDS) -> DataFrame:
     return ranked.select(*profiles.columns, previous.alias("cluster"))
 
 
+def site_kinds(aggregates: DataFrame, kinds: int = SITE_KINDS) -> DataFrame:
+    return cluster_profiles(daily_profiles(aggregates), kinds)
+
+
 def sensor_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensors in four kinds of site, by their air quality at night, morning, noon and evening."""
-    return cluster_profiles(daily_profiles(load(spark, data_dir, "sensor_aggregates")))
+    return site_kinds(load(spark, data_dir, "sensor_aggregates"))

@@ -21,6 +21,11 @@ def reports_of(scan_states: DataFrame, stream: str, view: str | None = None) ->
     return reports if view is None else reports.where(F.col("view_name") == view)
 
 
+def latest_reports(scan_states: DataFrame, count: int = 10) -> DataFrame:
+    order = ["record_time", "stream_name", "view_name", "shard_id", "sequence_number", "status"]
+    return scan_states.orderBy(*map(F.desc, order)).limit(count)
+
+
 def _positions(reports: DataFrame, log: DataFrame) -> DataFrame:
     """Every view's position and latest status in every shard; null where it never reported.
 
@@ -121,9 +126,7 @@ def visibility_delays(
 
 def scan_state_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest reports of shard positions, to confirm that the consumers are reading."""
-    reports = load(spark, data_dir, "scan_states")
-    order = ["record_time", "stream_name", "view_name", "shard_id", "sequence_number", "status"]
-    return reports.orderBy(*map(F.desc, order)).limit(10)
+    return latest_reports(load(spark, data_dir, "scan_states"))
 
 
 def shard_scan_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,15 +37,16 @@ def hot_view(spark: SparkSession, lake: str) -> Table:
     return Table(spark, f"{lake}/{HOT_VIEW}", TELEMETRY, by_arrival_date())
 
 
-def register_views(spark: SparkSession, lake: str) -> None:
-    """Name the hot view and the lakehouse table, as they are now, in the session's catalog.
+def register_view(table: Table, name: str) -> None:
+    """Name the table, as it is now, in the session's catalog.
 
-    The view gains ``attributes``, its payload as a VARIANT, so that SQL reaches members that have
-    no typed column: ``try_variant_get(attributes, '$.gps.lat', 'double')``.
+    A ``raw_payload`` also appears as the VARIANT ``attributes``, so that SQL reaches members that
+    have no typed column: ``try_variant_get(attributes, '$.gps.lat', 'double')``.
     """
-    view = hot_view(spark, lake).read().withColumn("attributes", F.try_parse_json("raw_payload"))
-    view.createOrReplaceTempView(HOT_VIEW)
-    lakehouse_table(spark, lake).read().createOrReplaceTempView(LAKEHOUSE_TABLE)
+    rows = table.read()
+    if "raw_payload" in rows.columns:
+        rows = rows.withColumn("attributes", F.try_parse_json("raw_payload"))
+    rows.createOrReplaceTempView(name)
 
 
 def not_yet_in(table: Table, rows: DataFrame, keys: Sequence[str] = tuple(RECORD_KEY)) -> DataFrame:

@@ -26,8 +26,9 @@ class Storage:
     def is_file(self, path: str) -> bool:
         return self._files.isFile(self._path(path))
 
-    def size(self, file: str) -> int:
-        return self._files.getFileStatus(self._path(file)).getLen()
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
 
     def names(self, folder: str) -> list[str]:
         """The visible entries of ``folder`` in order; none if it does not exist."""

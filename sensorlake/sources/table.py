@@ -70,13 +70,22 @@ class Table:
         self._storage = Storage(spark, path)
         self._latest = Version()
 
+    def exists(self) -> bool:
+        return self.version().number >= 0
+
+    def existing(self) -> "Table":
+        """This table, for a job to which a missing one means a wrong path rather than no rows."""
+        if not self.exists():
+            raise TableError(f"there is no table at {self.path}")
+        return self
+
     def create_if_missing(self, copy_of: str | None = None) -> "Table":
         """Create the table, empty or as a copy of the Parquet data at ``copy_of``.
 
         A copy shares the original's files, and never changes them, until a job rewrites its rows.
         """
         columns = self.schema.simpleString()
-        if self.version().number < 0:
+        if not self.exists():
             shared = [Storage(self.spark, copy_of).qualified(copy_of)] if copy_of else []
             self._publish(Version(0, columns, shared))
         if self.version().columns != columns:
@@ -151,13 +160,16 @@ class Table:
             if self._publish(Version(base.number + 1, self.schema.simpleString(), folders, steps)):
                 return
 
-    def append(self, rows: DataFrame, step: Step | None = None) -> None:
-        self.replace([], rows, step)
+    def append(self, rows: DataFrame, step: Step | None = None) -> list[str]:
+        return self.replace([], rows, step)
 
-    def replace(self, folders: Sequence[str], rows: DataFrame, step: Step | None = None) -> None:
-        """Put ``rows`` in the place of ``folders``, unless ``step`` is applied already."""
-        if not self.version().includes(step):
-            self.commit(self.stage(rows), folders, step)
+    def replace(self, folders: Sequence[str], rows: DataFrame, step: Step | None = None) -> list[str]:
+        """Put ``rows`` in the place of ``folders``; return theirs, or none if ``step`` was applied."""
+        if self.version().includes(step):
+            return []
+        staged = self.stage(rows)
+        self.commit(staged, folders, step)
+        return staged
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Put ``rows`` in the place of the partitions that they fall into, and keep the others."""
@@ -170,6 +182,14 @@ class Table:
         known = set(earlier.folders)
         return [folder for folder in self.folders() if folder not in known]
 
+    def superseded(self, keep_versions: int = 1) -> list[str]:
+        """The paths of the table's own folders that only versions before the last few list."""
+        oldest_kept = max(self.version().number - max(keep_versions, 1) + 1, 0)
+        former = {folder for number in range(oldest_kept) for folder in self.version(number).folders}
+        unused = former.difference(self.version(oldest_kept).folders)
+        paths = (f"{self.path}/data/{folder}" for folder in sorted(unused) if is_own(folder))
+        return list(filter(self._storage.exists, paths))
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 

@@ -11,9 +11,9 @@ through three steps, and after a failure in any of them the same batch runs agai
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
-from sensorlake.schemas import ARRIVAL, ENVELOPE, RECORD_KEY
+from sensorlake.schemas import ARRIVAL, ENVELOPE, RECORD_KEY, required
 from sensorlake.session import cached
 from sensorlake.settings import Settings, require_positive
 from sensorlake.sources import archive_reader, archive_writer
@@ -26,12 +26,13 @@ JOB = "raw_path"
 ARCHIVE = "archive"
 BUFFER_BYTES = 5 * 1024 * 1024
 
+_RECEIPTS = StructType([*archive_writer.RECEIPTS, required("batch_id", LongType())])
 _LEDGER = StructType([ENVELOPE[name] for name in (*RECORD_KEY, ARRIVAL)])
 
 
 def receipts_table(spark: SparkSession, lake: str) -> Table:
-    """A row per landed file with the records and bytes that went into it; a folder per batch."""
-    return Table(spark, f"{lake}/archive_receipts", archive_writer.RECEIPTS)
+    """A row per landed file with the records and bytes that went into it."""
+    return Table(spark, f"{lake}/archive_receipts", _RECEIPTS)
 
 
 def ledger_table(spark: SparkSession, lake: str) -> Table:
@@ -44,7 +45,7 @@ def start(
     archive: str | None = None,
     buffer_bytes: int = BUFFER_BYTES,
 ) -> StreamingQuery:
-    """Land the log in ``archive``, by default in the lake.
+    """Land the log's payloads in gzip files under ``archive``, by default in the lake.
 
     A file is closed when it holds ``buffer_bytes``, and at the latest with its batch, which is
     every ``settings.interval_seconds`` when running continuously.
@@ -57,9 +58,11 @@ def start(
     def land(batch: DataFrame, step: Step) -> None:
         with cached(batch):
             records = not_yet_in(ledger, batch)
-            receipts.append(archive_writer.pack(records, archive, buffer_bytes), step)
-            failed = archive_writer.deliver(receipts.read(receipts.folders()[-1:]), archive)
-            if failed:
+            packed = archive_writer.pack(records, archive, buffer_bytes)
+            folders = receipts.append(packed.withColumn("batch_id", F.lit(step.number)), step)
+            # A batch that runs again has written no folders; its receipts are among the old ones.
+            own = receipts.read(folders or None).where(F.col("batch_id") == step.number)
+            if failed := archive_writer.deliver(own, archive):
                 runner.LOGGER.warning("%d files went to %s", failed, archive_reader.FAILED)
             ledger.append(records, step)
 

@@ -49,6 +49,11 @@ def changes_table(spark: SparkSession, lake: str) -> Table:
     return Table(spark, f"{lake}/{JOB}", CHANGES)
 
 
+def recent_events_table(spark: SparkSession, lake: str) -> Table:
+    """The events of the open minutes and of the last closed one."""
+    return Table(spark, f"{lake}/{JOB}_recent_events", _EVENTS)
+
+
 def against_previous_minute(events: DataFrame, windows: DataFrame) -> DataFrame:
     """Compare ``events``, which name their ``previous_end_millis``, with that window."""
     previous = windows.withColumnRenamed("event_time_millis", "previous_end_millis")
@@ -65,7 +70,7 @@ def against_previous_minute(events: DataFrame, windows: DataFrame) -> DataFrame:
 def start(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Append each comparison once, in the first batch in which the previous minute is closed."""
     changes = changes_table(spark, settings.lake).create_if_missing()
-    recent = Table(spark, settings.path(f"{JOB}_recent_events"), _EVENTS).create_if_missing()
+    recent = recent_events_table(spark, settings.lake).create_if_missing()
     own_end = clock.minute_end(F.col("event_time_millis"))
     previous_end = F.col("previous_end_millis")
 
