@@ -10,7 +10,7 @@ from sensorlake.plans import archive, maintenance, quarantine, rollups
 from sensorlake.reports import REPORTS, Deployment, named_queries
 from sensorlake.schemas import MAIN_STREAM, SCAN_STATES
 from sensorlake.session import build_session
-from sensorlake.settings import SOURCE_FORMATS, Settings, SettingsError
+from sensorlake.settings import SOURCE_FORMATS, STATE_STORES, Settings, SettingsError
 from sensorlake.sources import lake
 from sensorlake.sources.table import TableError
 from sensorlake.streaming import (
@@ -35,7 +35,7 @@ Arguments = argparse.Namespace
 # Each job's start function, with the options that it takes beyond the common settings.
 JOBS = {
     "all-paths": (all_paths.start, ["live_clock", "archive", "buffer_bytes"]),
-    "cold-path": (cold_path.start, ["live_clock"]),
+    "cold-path": (cold_path.start, ["live_clock", "catalog_table", "catalog_format"]),
     "print-windows": (cold_path.start_printing, ["live_clock"]),
     "hot-path": (hot_path.start, []),
     "raw-path": (raw_path.start, ["archive", "buffer_bytes"]),
@@ -75,6 +75,10 @@ _OPTIONS = {
     "continuous": {"action": "store_true", "help": "keep running instead of draining once"},
     "interval_seconds": {"type": int, "default": 60, "help": "time between commits"},
     "max_batch_bytes": {"type": int, "help": "most source bytes to take into one batch"},
+    "max_batch_records": {"type": int, "help": "most Kafka messages to take into one batch"},
+    "state_store": {"choices": STATE_STORES, "default": "rocksdb", "help": "where open windows live"},
+    "catalog_table": {"help": "append to this table of the catalog instead of the lake's own"},
+    "catalog_format": {"default": "parquet", "help": "format of the catalog table, such as iceberg"},
     "live_clock": {"action": "store_true", "help": "give broken timestamps the current time"},
     "archive": {"help": "folder of the gzip files (default: LAKE/archive)"},
     "buffer_bytes": {"type": int, "default": raw_path.BUFFER_BYTES, "help": "payload bytes per file"},
@@ -83,7 +87,7 @@ _OPTIONS = {
     "view": {"required": True, "help": "the consumer that has stalled"},
     "stream": {"default": MAIN_STREAM},
     "name": {"help": "folder for this catch-up in the lake; a later stall needs a new one"},
-    "batch_records": {"type": int, "default": catch_up.BATCH_RECORDS},
+    "batch_records": {"type": int, "help": "most records to take into one batch"},
     "pause_seconds": {"type": float, "default": 0, "help": "pause after each batch"},
     "table": {"choices": TABLES, "default": "sensor_aggregates", "metavar": "TABLE"},
     "keep_versions": {"type": int, "default": 10, "help": "versions that must stay readable"},
@@ -92,7 +96,7 @@ _OPTIONS = {
     "rows": {"type": int, "default": 50, "help": "rows to print when there is no --output"},
 }
 _SOURCE = ["source", "source_format", "lake"]
-_PACE = ["continuous", "interval_seconds", "max_batch_bytes"]
+_PACE = ["continuous", "interval_seconds", "max_batch_bytes", "max_batch_records", "state_store"]
 _RESULT = ["output", "rows"]
 
 

@@ -6,17 +6,26 @@ scale and read the tables by name. ``{{name}}`` stands for the text of another s
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 _PACKAGES = ("operators", "plans", "streaming")
 
 
+def _file(name: str) -> Traversable | None:
+    candidates = (files("sensorlake") / package / "sql" / f"{name}.sql" for package in _PACKAGES)
+    return next((file for file in candidates if file.is_file()), None)
+
+
+def is_defined(name: str) -> bool:
+    return _file(name) is not None
+
+
 def definition(name: str) -> str:
     """The statement ``name.sql``, complete with the statements it builds on."""
-    for package in _PACKAGES:
-        file = files("sensorlake") / package / "sql" / f"{name}.sql"
-        if file.is_file():
-            return expand(file.read_text(encoding="utf-8"))
-    raise KeyError(f"no SQL definition of {name}")
+    file = _file(name)
+    if file is None:
+        raise KeyError(f"no SQL definition of {name}")
+    return expand(file.read_text(encoding="utf-8"))
 
 
 def expand(sql: str) -> str:

@@ -93,7 +93,8 @@ def clock_form(text: Column) -> Column:
 
 def clock_millis(text: Column, form: Column) -> Column:
     """The instant that text of a given ``clock_form`` names; null if no such date or time exists."""
-    in_utc = F.when(form == "pattern", F.concat(text, F.lit("Z"))).when(form == "iso", F.upper(text))
-    return F.when(form == "millis", text.try_cast("long")).otherwise(
-        F.unix_millis(in_utc.try_cast("timestamp"))
+    return (
+        F.when(form == "pattern", epoch_millis(text.try_cast("timestamp_ntz")))
+        .when(form == "iso", F.unix_millis(F.upper(text).try_cast("timestamp")))
+        .when(form == "millis", text.try_cast("long"))
     )

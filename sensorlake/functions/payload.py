@@ -13,7 +13,7 @@ A *member* below is a value in that form: the JSON text of a number, literal, ar
 or a space and the content of a string. It is null if the value is missing or JSON null.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ _STRICT = {
 }
 _END_MARK = '{"end":""}'
 _INTEGER = r"-?(?:0|[1-9]\d*+)"
-_NUMBER = rf"{_INTEGER}(?:\.\d++)?(?:[eE][+-]?\d++)?"
+NUMBER = rf"{_INTEGER}(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
 def utf8_text(payload: Column) -> Column:
@@ -40,79 +40,71 @@ def _mark_strings(text: Column) -> Column:
     """Put a space after every quote that opens or closes a string."""
     respelled = F.replace(text, F.lit("\\\\"), F.lit("\\u005c"))
     respelled = F.replace(respelled, F.lit('\\"'), F.lit("\\u0022"))
-    only_delimiters = F.when(text.contains("\\"), respelled).otherwise(text)
+    only_delimiters = F.when(text.contains('\\"'), respelled).otherwise(text)
     return F.replace(only_delimiters, F.lit('"'), F.lit('" '))
 
 
-def _parse_one(text: Column, value_type: str, is_end: Callable[[Column], Column]) -> Column:
-    """An array of the one value that ``text`` holds, or null if it holds anything else."""
+def _parse(text: Column, value_type: str) -> Column:
     wrapped = F.concat(F.lit('{"items":['), _mark_strings(text), F.lit(f",{_END_MARK}]}}"))
+    return F.from_json(wrapped, f"items array<{value_type}>, broken string", _STRICT)
 
-    def first_item(parsed: Column) -> Column:
-        items = parsed["items"]
-        return F.when(parsed["broken"].isNull() & is_end(F.get(items, 1)), F.array(F.get(items, 0)))
 
-    schema = f"items array<{value_type}>, broken string"
-    return using(F.from_json(wrapped, schema, _STRICT), first_item)
-
-
-def _members_type(names: Sequence[str]) -> str:
+def _members_type(names: Sequence[str] | None) -> str:
+    if names is None:
+        return "map<string, string>"
     fields = ["end", *(f"` {name}`" for name in names)]
     return "struct<" + ", ".join(f"{field}: string" for field in fields) + ">"
 
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value of any kind."""
-    return _parse_one(text, "string", lambda item: item == _END_MARK).isNotNull()
 
+    def is_whole(parsed: Column) -> Column:
+        return parsed["broken"].isNull() & F.get(parsed["items"], 1).eqNullSafe(_END_MARK)
 
-def parse_object(text: Column, names: Sequence[str]) -> Column:
-    """The named top-level members, for ``member``; null unless ``text`` is exactly one object.
+    return using(_parse(text, "string"), is_whole)
 
-    Names are case-sensitive and the last of a repeated name wins.
-    """
-    return _parse_one(text, _members_type(names), lambda item: item["end"].isNotNull())[0]
 
+def parse_object(text: Column, names: Sequence[str] | None) -> Column:
+    """Parse the named top-level members of ``text``, or all. Keep the result for ``members_of``."""
+    return _parse(text, _members_type(names))
 
-def nested_object(value: Column, names: Sequence[str]) -> Column:
-    """Like ``parse_object``, for a member that may itself be an object."""
-    return F.when(value.startswith("{"), F.from_json(value, _members_type(names)))
 
+def members_of(parsed: Column) -> Column:
+    """The members that ``parse_object`` found; null unless the text was exactly one object.
 
-def member(parsed: Column, *spellings: str) -> Column:
-    """The member under the first of ``spellings`` that is neither missing nor null."""
-    return F.coalesce(*(parsed[f" {name}"] for name in spellings))
+    Named members come as a struct, in which the last of a repeated name wins. All members come
+    as a map in their written order, repeats included, whose keys are string members themselves.
+    """
+    items = parsed["items"]
+    return F.when(parsed["broken"].isNull() & F.get(items, 1)["end"].isNotNull(), F.get(items, 0))
+
+
+def nested_members(value: Column, names: Sequence[str]) -> Column:
+    """The named members of a member that may itself be an object."""
+    return F.when(value.startswith("{"), F.from_json(value, _members_type(names)))
 
 
-def member_types(text: Column) -> Column:
-    """An object's top-level members as ``array<struct<attribute, json_type>>``, one per name."""
+def member(members: Column, *spellings: str) -> Column:
+    """The member under the first of the case-sensitive ``spellings`` that is not missing or null."""
+    return F.coalesce(*(members[f" {name}"] for name in spellings))
 
-    def describe(members: Column) -> Column:
-        names, entries, count = F.map_keys(members), F.map_entries(members), F.size(members)
-        last_of_each = F.filter(
-            entries, lambda entry, at: ~F.array_contains(F.slice(names, at + 2, count), entry["key"])
-        )
-        return F.transform(
-            F.when(F.size(F.array_distinct(names)) == count, entries).otherwise(last_of_each),
-            lambda entry: F.struct(
-                as_string(entry["key"]).alias("attribute"),
-                json_type(entry["value"]).alias("json_type"),
-            ),
-        )
 
-    parsed = _parse_one(text, "map<string, string>", lambda item: item["end"].isNotNull())
-    return using(parsed[0], describe)
+def type_mark(value: Column) -> Column:
+    """One character that tells a member's type, for ``json_type``; the same for all numbers."""
+    first = value.substr(1, 1)
+    return F.when(first.between("-", "9"), "0").otherwise(first)
 
 
-def json_type(value: Column) -> Column:
-    """A member's type: string, number, boolean, null, array or object."""
+def json_type(mark: Column) -> Column:
+    """The type that a ``type_mark`` stands for: string, number, boolean, null, array or object."""
     return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith(" "), "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .otherwise("number")
+        F.when(mark.isNull(), "null")
+        .when(mark == " ", "string")
+        .when(mark == "0", "number")
+        .when(mark == "{", "object")
+        .when(mark == "[", "array")
+        .otherwise("boolean")
     )
 
 
@@ -128,8 +120,12 @@ def as_label(value: Column) -> Column:
 
 def as_double(value: Column, *, quoted: bool = True) -> Column:
     """A finite number, or with ``quoted`` also a string holding exactly one; else null."""
+    # The parser has checked what is not quoted, and of that only a number survives the cast.
+    well_formed = ~value.startswith(" ")
+    if quoted:
+        well_formed |= value.rlike(rf"\A {NUMBER}\z")
     number = value.try_cast("double")
-    return F.when(value.rlike(rf"\A{' ?' if quoted else ''}{_NUMBER}\z") & is_finite(number), number)
+    return F.when(well_formed & is_finite(number), number)
 
 
 def as_integer(value: Column) -> Column:

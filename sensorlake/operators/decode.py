@@ -32,10 +32,18 @@ TIMESTAMP_WIDTH = 30
 # The measurements that the lakehouse table averages.
 AVERAGED = ("temperature", "air_quality_index")
 
+# A payload exactly as the stock firmware writes it. It is an event, whatever its values.
+_STOCK_PAYLOAD = (
+    r'\A\{"sensor_id": "(?:[\w-]++|\\u\p{XDigit}{4})*+", '
+    + "".join(f'"{name}": {payload.NUMBER}, ' for name in MEASUREMENTS)
+    + r'"timestamp": "[\w :.-]*+"\}\z'
+)
 
-def with_members(rows: DataFrame, text: str, names: Sequence[str]) -> DataFrame:
-    """Add ``members``: the named members of the JSON object in column ``text``, else null."""
-    return rows.withColumn("members", once(payload.parse_object(F.col(text), names)))
+
+def with_members(rows: DataFrame, text: str, names: Sequence[str] | None) -> DataFrame:
+    """Add ``members``: the named members, or all, of the JSON object in column ``text``, else null."""
+    parsed = rows.withColumn("members", once(payload.parse_object(F.col(text), names)))
+    return parsed.withColumn("members", payload.members_of(F.col("members")))
 
 
 def _with_text(log: DataFrame) -> DataFrame:
@@ -55,7 +63,7 @@ def with_sensor_clock(readings: DataFrame, earliest_millis: int = 0) -> DataFram
     return (
         readings.withColumn("clock_text", clock.unpadded(F.col("event_timestamp")))
         .withColumn("clock_form", clock.clock_form(text))
-        .withColumn("clock_millis", clock.clock_millis(text, F.col("clock_form")))
+        .withColumn("clock_millis", once(clock.clock_millis(text, F.col("clock_form"))))
         .withColumn("clock_millis", F.when(millis.between(earliest_millis, clock.LAST_MS), millis))
         .drop("clock_text")
     )
@@ -115,8 +123,12 @@ def decode_events(log: DataFrame, measurements: Sequence[str] = MEASUREMENTS) ->
 
 
 def rejected_records(log: DataFrame) -> DataFrame:
-    """The records that ``decode_events`` leaves out, each with its ``error_type``."""
+    """The records that ``decode_events`` leaves out, each with its ``error_type``.
+
+    Most records are recognised as sound by their layout, at a tenth of the cost of parsing them.
+    """
     text = F.col("raw_payload")
+    suspects = log.where(~F.col(PAYLOAD).cast("string").rlike(_STOCK_PAYLOAD))
     error_type = (
         F.when(text.isNull(), "bad_utf8")
         .when(F.col("members").isNotNull(), "no_sensor_id")
@@ -124,7 +136,7 @@ def rejected_records(log: DataFrame) -> DataFrame:
         .otherwise("bad_json")
     )
     return (
-        with_members(_with_text(log), "raw_payload", SPELLINGS["sensor_id"])
+        with_members(_with_text(suspects), "raw_payload", SPELLINGS["sensor_id"])
         .where(payload.as_label(_field("sensor_id")).isNull())
         .select(*log.columns, error_type.alias("error_type"))
     )

@@ -12,7 +12,8 @@ SELECT *,
             THEN epoch_ms(try_cast(clock[1:10] || ' ' || clock[12:19] AS TIMESTAMP))
                  + rpad(regexp_extract(clock, '\.(\d{1,3})', 1), 3, '0')::BIGINT END AS told,
        CASE WHEN told BETWEEN 0 AND 253402300799999 THEN form ELSE 'arrival' END AS time_source,
-       CASE WHEN time_source = 'arrival' THEN epoch_ms(approximate_arrival_timestamp)
+       CASE WHEN time_source = 'arrival'
+            THEN epoch_ms(date_trunc('millisecond', approximate_arrival_timestamp))
             ELSE told END AS event_time_millis,
        (event_time_millis // 60000 + 1) * 60000 AS window_end_millis
 FROM readings

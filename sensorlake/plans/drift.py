@@ -36,20 +36,37 @@ NEWER_ATTRIBUTES = {
 
 
 def attribute_census(log: DataFrame) -> DataFrame:
-    """Per top-level name and JSON type: its records, its senders, and when it came and went."""
-    shape = payload.member_types(F.col("text")).alias("shape")
+    """Per top-level name and JSON type: its records, its senders, and when it came and went.
+
+    A sender repeats a few layouts, so records are counted per layout, and only the layouts are
+    taken apart into their members.
+    """
+    members = F.col("members")
     texts = log.withColumn("text", payload.utf8_text(F.col(PAYLOAD)))
+    records = once_per_record(
+        with_members(texts, "text", None),
+        ARRIVAL,
+        "partition_key",
+        F.map_keys(members).alias("names"),
+        F.transform(F.map_values(members), payload.type_mark).alias("marks"),
+    )
+    # Counted from the end, so that the last of a repeated name gives the type.
+    place = -F.array_position(F.reverse("names"), F.col("name")).cast("int")
     return (
-        once_per_record(texts, ARRIVAL, "partition_key", shape)
-        .select(ARRIVAL, "partition_key", F.inline("shape"))
-        .groupBy("attribute", "json_type")
+        records.groupBy("partition_key", "names", "marks")
+        .agg(F.count("*").alias("records"), F.min(ARRIVAL).alias("first"), F.max(ARRIVAL).alias("last"))
+        .withColumn("name", F.explode(F.array_distinct("names")))
+        .groupBy(
+            payload.as_string(F.col("name")).alias("attribute"),
+            payload.json_type(F.element_at("marks", place)).alias("json_type"),
+        )
         .agg(
-            F.count("*").alias("record_count"),
+            F.sum("records").alias("record_count"),
             F.count_distinct("partition_key").alias("key_count"),
-            F.min(ARRIVAL).alias("first_seen"),
-            F.max(ARRIVAL).alias("last_seen"),
-            F.col("attribute").isin(*VIEW_MEMBERS).alias("in_view"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
         )
+        .withColumn("in_view", F.col("attribute").isin(*VIEW_MEMBERS))
     )
 
 
@@ -59,7 +76,7 @@ def with_attributes(view: DataFrame, attributes: Mapping[str, Attribute]) -> Dat
     def column(attribute: Attribute) -> Column:
         value = payload.member(F.col("members"), attribute.path[0])
         for name in attribute.path[1:]:
-            value = payload.member(payload.nested_object(value, [name]), name)
+            value = payload.member(payload.nested_members(value, [name]), name)
         return attribute.typed(value)
 
     top_level = sorted({attribute.path[0] for attribute in attributes.values()})

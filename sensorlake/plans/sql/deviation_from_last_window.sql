@@ -4,4 +4,5 @@ SELECT shard_id, sequence_number, sensor_id, event_time_millis AS window_end_mil
 FROM (SELECT v.*, w.* EXCLUDE (sensor_id), {{deviations}}
       FROM stored_telemetry v
       ASOF LEFT JOIN ({{sound_windows}}) w
-        ON v.sensor_id = w.sensor_id AND epoch_ms(approximate_arrival_timestamp) >= event_time_millis)
+        ON v.sensor_id = w.sensor_id
+       AND epoch_ms(date_trunc('millisecond', approximate_arrival_timestamp)) >= event_time_millis)

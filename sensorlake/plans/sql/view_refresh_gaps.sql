@@ -1,5 +1,6 @@
 WITH times AS (
-    SELECT DISTINCT database_name, schema_name, view_name, epoch_ms(last_refresh_time) AS millis
+    SELECT DISTINCT database_name, schema_name, view_name,
+           epoch_ms(date_trunc('millisecond', last_refresh_time)) AS millis
     FROM view_refreshes
 ),
 gaps AS (

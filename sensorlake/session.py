@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_POOL_PROPERTY = "spark.scheduler.pool"
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Each streaming job has a pool of its own, so that one with a backlog starves no other.
+    "spark.scheduler.mode": "FAIR",
     # Long-running jobs checkpoint in every batch; let Spark discard what is no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning a small batch.
@@ -45,6 +48,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def heap_bytes(spark: SparkSession) -> int:
+    """The memory that all executors together have for data."""
+    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
+    return sum(executor.totalOnHeapStorageMemory() for executor in executors)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -71,3 +80,15 @@ def defaulting(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[Non
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+@contextmanager
+def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Run what is started within the block in the pool ``name``, unless the caller chose a pool."""
+    context = spark.sparkContext
+    chosen = context.getLocalProperty(_POOL_PROPERTY)
+    context.setLocalProperty(_POOL_PROPERTY, chosen or name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_POOL_PROPERTY, chosen)

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 SOURCE_FORMATS = ("parquet", "json", "kafka")
+STATE_STORES = ("rocksdb", "memory")
 
 
 class SettingsError(ValueError):
@@ -19,8 +20,12 @@ class Settings:
         source_format: One of ``SOURCE_FORMATS``.
         continuous: Keep running and commit every ``interval_seconds``. Otherwise the job reads
             what the source holds now and stops.
-        max_batch_bytes: Upper bound on the source files taken into one batch. Without it, a
-            backlog is one batch, and none of its events is late.
+        max_batch_bytes: Upper bound on the source files taken into one batch. Without it, a job
+            that goes by the order of events takes a backlog as one batch, so that none of it is
+            late, and any other job takes as much as suits the cluster.
+        max_batch_records: The same bound for Kafka, in messages.
+        state_store: One of ``STATE_STORES``. Memory is faster, but must hold all open windows.
+            A checkpoint keeps the store that it began with.
     """
 
     source: str
@@ -29,18 +34,23 @@ class Settings:
     continuous: bool = False
     interval_seconds: int = 60
     max_batch_bytes: int | None = None
+    max_batch_records: int | None = None
+    state_store: str = "rocksdb"
 
     def __post_init__(self) -> None:
         missing = [name for name in ("source", "lake") if not (getattr(self, name) or "").strip()]
         if missing:
             raise SettingsError(f"missing settings: {', '.join(missing)}")
-        if self.source_format not in SOURCE_FORMATS:
-            raise SettingsError(f"source_format must be one of {', '.join(SOURCE_FORMATS)}")
+        for name, choices in {"source_format": SOURCE_FORMATS, "state_store": STATE_STORES}.items():
+            if getattr(self, name) not in choices:
+                raise SettingsError(f"{name} must be one of {', '.join(choices)}")
         if self.path("").startswith(self.source.rstrip("/") + "/"):
             raise SettingsError("the lake lies inside the source, so the job would read its output")
-        require_positive(interval_seconds=self.interval_seconds)
-        if self.max_batch_bytes is not None:
-            require_positive(max_batch_bytes=self.max_batch_bytes)
+        require_positive(
+            interval_seconds=self.interval_seconds,
+            max_batch_bytes=self.max_batch_bytes,
+            max_batch_records=self.max_batch_records,
+        )
 
     def path(self, name: str) -> str:
         """The place of a table or folder in the lake."""
@@ -51,7 +61,8 @@ class Settings:
         return self.path(f"checkpoints/{job}")
 
 
-def require_positive(**values: int) -> None:
+def require_positive(**values: int | None) -> None:
+    """Refuse any of ``values`` that is set and not above zero."""
     for name, value in values.items():
-        if value <= 0:
+        if value is not None and value <= 0:
             raise SettingsError(f"{name} must be positive, not {value}")

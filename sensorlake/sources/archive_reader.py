@@ -30,6 +30,9 @@ DELIVERED = "ingesta"
 FAILED = "ingesta-errores"
 
 _ROWS_PER_BATCH = 10_000
+_FIRST_REACH = 512
+# Outside a string, a cut is reported at most this many characters before it.
+_LONGEST_TOKEN = 16
 # Decoding with "surrogateescape" turns each byte that is not UTF-8 into one of these.
 _BAD_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -106,20 +109,37 @@ def unpack(packed: bytes) -> bytes:
     return gzip.decompress(packed)
 
 
-def json_objects(content: bytes) -> Iterator[str]:
-    """From left to right, each complete, strict JSON object in ``content``."""
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
 
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
+def _object_at(text: str, start: int, decoder: json.JSONDecoder) -> str | None:
+    """The JSON object that begins at ``start``, if there is one.
+
+    The decoder sees a short piece, and a longer one only if it ran into the piece's end. Given the
+    whole text, it would count lines from the top for every broken payload.
+    """
+    reach = _FIRST_REACH
+    while True:
+        piece = text[start : start + reach]
+        try:
+            return piece[: decoder.raw_decode(piece)[1]]
+        except json.JSONDecodeError as error:
+            at_end = error.pos >= reach - _LONGEST_TOKEN or error.msg.startswith("Unterminated")
+            if len(piece) < reach or not at_end:
+                return None
+        except (ValueError, RecursionError):
+            return None
+        reach *= 8
 
-    decoder = json.JSONDecoder(parse_constant=refuse, parse_int=str, parse_float=str)
+
+def json_objects(content: bytes) -> Iterator[str]:
+    """From left to right, each complete, strict JSON object in ``content``."""
+    decoder = json.JSONDecoder(parse_constant=_refuse, parse_int=str, parse_float=str)
     text = content.decode(errors="surrogateescape")
     start = text.find("{")
     while start >= 0:
-        try:
-            candidate = text[start : decoder.raw_decode(text, start)[1]]
-        except (ValueError, RecursionError):
-            candidate = None
+        candidate = _object_at(text, start, decoder)
         if candidate and (candidate.isascii() or not _BAD_BYTE.search(candidate)):
             yield candidate
             start = text.find("{", start + len(candidate))

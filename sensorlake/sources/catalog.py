@@ -7,26 +7,35 @@ from pyspark.sql.types import StructType
 
 from sensorlake.schemas import HOT_VIEW
 from sensorlake.session import shared_folder
+from sensorlake.settings import SettingsError
 from sensorlake.sources import datasets
 from sensorlake.sources.storage import Storage
 
 _CATALOG_NAMES = {"stored_telemetry": HOT_VIEW}
 
 
-def register_table(spark: SparkSession, name: str, path: str, schema: StructType) -> str:
-    """Register the Parquet data at ``path`` as an external table, unless ``name`` exists."""
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, Storage(spark, path).qualified(path), "parquet", schema)
-    return name
+def _location_clause(spark: SparkSession, path: str) -> str:
+    escaped = Storage(spark, path).qualified(path).replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"
+
+
+def create_table_if_missing(
+    spark: SparkSession, name: str, schema: StructType, table_format: str = "parquet", path: str | None = None
+) -> None:
+    """Create ``name`` unless it exists: over the data at ``path``, or else empty."""
+    if not table_format.isidentifier():
+        raise SettingsError(f"{table_format!r} is not the name of a table format")
+    statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toDDL()}) USING {table_format}"
+    spark.sql(f"{statement} {_location_clause(spark, path)}" if path else statement, {"name": name})
 
 
 def register_dataset(spark: SparkSession, data_dir: str, table: str) -> str:
     """Register a table of a data folder, in a database of that folder's own, and return its name."""
     folder = Storage(spark, data_dir).qualified(data_dir)
     database = f"sensorlake_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
-    home = f"{shared_folder(spark)}/{database}.db".replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{home}'")
+    home = _location_clause(spark, f"{shared_folder(spark)}/{database}.db")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {home}")
     name = f"{database}.{_CATALOG_NAMES.get(table, table)}"
-    register_table(spark, name, datasets.location(folder, table), datasets.SCHEMAS[table])
+    create_table_if_missing(spark, name, datasets.SCHEMAS[table], path=datasets.location(folder, table))
     spark.catalog.refreshTable(name)
     return name

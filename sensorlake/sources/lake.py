@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions import clock
+from sensorlake.operators.records import timestamp_literal
 from sensorlake.schemas import (
     AGGREGATES,
     ARRIVAL,
@@ -16,7 +17,7 @@ from sensorlake.schemas import (
     RECORD_KEY,
     TELEMETRY,
 )
-from sensorlake.sources.table import Table
+from sensorlake.sources.table import Table, is_own
 
 
 def by_arrival_date() -> dict[str, Column]:
@@ -54,18 +55,28 @@ def not_yet_in(table: Table, rows: DataFrame, keys: Sequence[str] = tuple(RECORD
 
     Unlike a watermarked ``dropDuplicates``, this never loses a row for coming late. Of the table,
     it reads only the key columns in the partitions that ``rows`` touch, and for log records only
-    the row groups within their sequence numbers. ``rows`` is read more than once, so cache it.
+    the row groups within their span. ``rows`` is read more than once, so cache it.
     """
     unique = rows.dropDuplicates(list(keys))
     folders = table.folders(like=rows)
     if not folders:
         return unique
-    stored = table.read(folders).select(*keys)
+    stored = table.read(folders)
     if "sequence_number" in keys:
-        low, high = rows.agg(F.min("sequence_number"), F.max("sequence_number")).first()
-        stored = stored.where(F.col("sequence_number").between(low, high))
+        # Copies share their arrival, but data that the table took over may have been timed anew.
+        stored = stored.where(_within_span(rows, by_arrival=all(map(is_own, folders))))
+    stored = stored.select(*keys)
     same = [
         unique[key].eqNullSafe(stored[key]) if table.schema[key].nullable else unique[key] == stored[key]
         for key in keys
     ]
     return unique.join(stored, reduce(operator.and_, same), "left_anti")
+
+
+def _within_span(records: DataFrame, by_arrival: bool) -> Column:
+    """Literal bounds on the sequence numbers and arrivals of ``records``, for a scan to skip by."""
+    bounds = [edge(name) for name in ("sequence_number", ARRIVAL) for edge in (F.min, F.max)]
+    low, high, first, last = records.agg(*bounds).first()
+    numbered = F.col("sequence_number").between(low, high)
+    timed = F.col(ARRIVAL).between(timestamp_literal(first), timestamp_literal(last))
+    return numbered & timed if by_arrival else numbered

@@ -51,6 +51,8 @@ def stream_log(spark: SparkSession, settings: Settings) -> DataFrame:
         servers, _, topic = settings.source.rpartition("/")
         options = {"kafka.bootstrap.servers": servers, "subscribe": topic}
         reader = spark.readStream.format("kafka").options(startingOffsets="earliest", **options)
+        if settings.max_batch_records:
+            reader = reader.option("maxOffsetsPerTrigger", settings.max_batch_records)
         log = from_kafka(reader.load())
     else:
         log = stream_files(spark, settings, LOG)

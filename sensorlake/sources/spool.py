@@ -1,0 +1,55 @@
+"""Stored log records that enter a stream one portion at a time.
+
+A file stream can bound a batch only by whole files, and takes them in no order that the records
+define. A spool gives that control back: the stream watches a folder, and each portion is moved
+into it when its turn has come. Which portions still wait is in the folders, so it survives a stop.
+"""
+
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sensorlake.schemas import LOG
+from sensorlake.sources.storage import Storage
+
+
+class Spool:
+    """Portions of records under ``home``. A stream reads the admitted ones from ``source``."""
+
+    def __init__(self, spark: SparkSession, home: str):
+        self.source = f"{home}/admitted"
+        self._home = home
+        self._waiting = f"{home}/waiting"
+        self._storage = Storage(spark, home)
+        self._storage.make_folder(self.source)
+
+    def is_filled(self) -> bool:
+        return self._storage.exists(self._waiting)
+
+    def fill(self, records: DataFrame, portion: Column) -> None:
+        """Store ``records`` by their ``portion``, a number from zero up; all of them or none."""
+        draft = f"{self._home}/_draft-{uuid.uuid4().hex}"
+        numbered = records.select(*LOG.names, F.lpad(portion.cast("string"), 12, "0").alias("portion"))
+        numbered.write.parquet(draft, partitionBy="portion")
+        self._move(draft, self._waiting)
+
+    def has_admitted(self) -> bool:
+        return bool(self._storage.names(self.source))
+
+    def waiting(self) -> list[str]:
+        """The portions that the stream cannot see yet, in order."""
+        return self._storage.names(self._waiting)
+
+    def admit(self, portion: str) -> None:
+        self._move(f"{self._waiting}/{portion}", f"{self.source}/{portion}")
+
+    def admit_through(self, number: int) -> None:
+        """Admit the portions up to ``number``. Numbers without records have no portion."""
+        for portion in self.waiting():
+            if int(portion.removeprefix("portion=")) <= number:
+                self.admit(portion)
+
+    def _move(self, source: str, target: str) -> None:
+        if not self._storage.move(source, target):
+            raise OSError(f"cannot move {source} to {target}")

@@ -62,8 +62,8 @@ def start(spark: SparkSession, settings: Settings) -> StreamingQuery:
             outdated = alarms.folders(like=batch)
             alarms.replace(outdated, alarms.read(outdated).where(~touched).unionByName(current), step)
 
-    stream = throttle_datapoints(stream_files(spark, settings, STREAM_METRICS))
-    return runner.start_batches(stream, settings, JOB, update)
+    metrics = stream_files(spark, runner.in_bounded_batches(spark, settings), STREAM_METRICS)
+    return runner.start_batches(throttle_datapoints(metrics), settings, JOB, update)
 
 
 def throughput_alarms(spark: SparkSession, data_dir: str) -> DataFrame:

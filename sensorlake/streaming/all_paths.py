@@ -73,7 +73,7 @@ def _record(recorder: ProgressRecorder, queries: Sequence[StreamingQuery]) -> No
 
 def all_paths_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three paths over the log, then answer the hybrid query from what they stored."""
-    settings = runner.replay_settings(spark, data_dir)
+    settings = runner.replay_settings(spark, data_dir, stateful=True)
     supervise(spark, settings, start(spark, settings))
     view, lakehouse = hot_view(spark, settings.lake), lakehouse_table(spark, settings.lake)
     return latest_deviations(view.read(), lakehouse.read())

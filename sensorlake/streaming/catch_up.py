@@ -1,38 +1,38 @@
 """Bringing a stalled consumer up to date from its saved shard positions, at a bounded rate.
 
-A file stream can bound a batch only by whole files and takes them in no order that a shard
-position could describe. So the backlog is first spooled into portions of a fixed number of
-records, in sequence order, which also saves it from expiring while it waits. The portions are
-then let into the stream one at a time. Whenever the job stops, everything up to the saved
-positions has been read, and a new start goes on with the next portion.
+The backlog is first spooled into portions of a fixed number of records, in sequence order, which
+also saves it from expiring while it waits. The portions then enter the stream one at a time.
+Whenever the job stops, everything up to the saved positions has been read, and a new start goes
+on with the next portion.
 """
 
 import time
-import uuid
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from sensorlake.functions import clock
 from sensorlake.operators import ordered
 from sensorlake.operators.lookup import attach
 from sensorlake.operators.records import is_retained, latest_arrival, payload_bytes
 from sensorlake.plans.consumers import reports_of
-from sensorlake.schemas import LOG, MAIN_STREAM, RECORD_KEY, SCAN_STATES
+from sensorlake.schemas import LOG, MAIN_STREAM, RECORD_KEY, SCAN_STATES, optional, required
 from sensorlake.session import cached
 from sensorlake.settings import Settings, require_positive
 from sensorlake.sources.datasets import load
 from sensorlake.sources.lake import by_arrival_date
 from sensorlake.sources.log import read_log, stream_log
-from sensorlake.sources.storage import Storage
+from sensorlake.sources.spool import Spool
 from sensorlake.sources.table import Step, Table
 from sensorlake.streaming import runner
 
 STREET_PANELS_VIEW = "mv_street_panels"
-BATCH_RECORDS = 1_000_000
+BATCH_RECORDS_PER_CORE = 500_000
 
-_SHARDS = "shard_id string, start_sequence long, lost_records long"
+_STARTS = StructType(
+    [LOG["shard_id"], optional("start_sequence", LongType()), required("lost_records", LongType())]
+)
 
 
 class CatchUp:
@@ -54,38 +54,32 @@ class CatchUp:
         self._view = view
         self._stream = stream
         self._job = name or f"catch_up_{view}"
-        self._home = settings.path(self._job)
-        self._spool = f"{self._home}/spool"
-        self._storage = Storage(spark, self._home)
-        self.records = Table(spark, f"{self._home}/records", LOG, by_arrival_date())
-        self.positions = Table(spark, f"{self._home}/positions", SCAN_STATES)
+        home = settings.path(self._job)
+        self._spool = Spool(spark, f"{home}/spool")
+        self._starts = Table(spark, f"{home}/starts", _STARTS)
+        self.records = Table(spark, f"{home}/records", LOG, by_arrival_date())
+        self.positions = Table(spark, f"{home}/positions", SCAN_STATES)
 
     def run(
         self,
         scan_states: DataFrame,
-        batch_records: int = BATCH_RECORDS,
+        batch_records: int | None = None,
         pause_seconds: float = 0,
         max_batches: int | None = None,
     ) -> None:
-        """Read at most ``batch_records`` per batch, until done or for ``max_batches`` batches."""
+        """Read at most ``batch_records`` per batch, until done or for ``max_batches`` batches.
+
+        The first run fixes the size of the batches, by default to suit the cluster.
+        """
         require_positive(batch_records=batch_records)
-        if not self._storage.exists(self._spool):
-            self._spool_backlog(scan_states, batch_records)
-        waiting, admitted = f"{self._spool}/waiting", f"{self._spool}/admitted"
-        self._storage.make_folder(admitted)
-        source = replace(
-            self._settings,
-            source=admitted,
-            source_format="parquet",
-            continuous=False,
-            max_batch_bytes=None,
-        )
-        if self._storage.names(admitted):
-            self._read_admitted(source)
-        for portion in self._storage.names(waiting)[:max_batches]:
-            if not self._storage.move(f"{waiting}/{portion}", f"{admitted}/{portion}"):
-                raise OSError(f"cannot move {portion} to {admitted}")
-            self._read_admitted(source)
+        if not self._spool.is_filled():
+            default = BATCH_RECORDS_PER_CORE * self._spark.sparkContext.defaultParallelism
+            self._spool_backlog(scan_states, batch_records or default)
+        if self._spool.has_admitted():
+            self._read_admitted()
+        for portion in self._spool.waiting()[:max_batches]:
+            self._spool.admit(portion)
+            self._read_admitted()
             time.sleep(pause_seconds)
 
     def report(self) -> DataFrame:
@@ -96,8 +90,7 @@ class CatchUp:
             F.max("sequence_number").alias("end_sequence"),
         )
         return (
-            self._spark.read.schema(_SHARDS)
-            .parquet(f"{self._spool}/shards")
+            self._starts.read()
             .join(read, "shard_id", "left")
             .fillna(0, ["read_records", "read_bytes"])
             .withColumn("end_sequence", F.coalesce("end_sequence", "start_sequence"))
@@ -117,22 +110,18 @@ class CatchUp:
         shards = placed.groupBy("shard_id", "start_sequence").agg(
             F.count_distinct(F.when(unread & ~retained, sequence)).alias("lost_records")
         )
+        self._starts.replace(self._starts.folders(), shards)
+
         backlog = placed.where(unread & retained).select(LOG.names).dropDuplicates(RECORD_KEY)
         queue = ordered.with_running(
             backlog, [], ["sequence_number", "shard_id"], {"place": ordered.counted()}
         )
-        portion = F.format_string("%012d", F.expr(f"(place - 1) div {batch_records:d}"))
-
-        draft = f"{self._home}/_spool-{uuid.uuid4().hex}"
-        shards.write.parquet(f"{draft}/shards")
-        portions = queue.select(*LOG.names, portion.alias("portion"))
-        portions.write.parquet(f"{draft}/waiting", partitionBy="portion")
-        if not self._storage.move(draft, self._spool):
-            raise OSError(f"cannot move {draft} to {self._spool}")
-
-    def _read_admitted(self, source: Settings) -> None:
-        stream = stream_log(self._spark, source)
-        runner.finish(runner.start_batches(stream, source, self._job, self._store))
+        self._spool.fill(queue, F.expr(f"(place - 1) div {batch_records:d}"))
+
+    def _read_admitted(self) -> None:
+        settings = Settings(self._spool.source, self._settings.lake)
+        stream = stream_log(self._spark, settings)
+        runner.finish(runner.start_batches(stream, settings, self._job, self._store))
 
     def _store(self, batch: DataFrame, step: Step) -> None:
         with cached(batch):

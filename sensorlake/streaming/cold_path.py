@@ -15,6 +15,7 @@ from sensorlake.operators.windows import event_averages, in_open_minutes
 from sensorlake.plans.quarantine import quarantine_table, set_aside
 from sensorlake.schemas import AGGREGATES, RECORD_KEY, WINDOW_KEY
 from sensorlake.settings import Settings
+from sensorlake.sources.catalog import create_table_if_missing
 from sensorlake.sources.lake import lakehouse_table
 from sensorlake.sources.log import stream_log_for_parsing
 from sensorlake.streaming import runner
@@ -55,17 +56,46 @@ def _windows(log: DataFrame, live_clock: bool) -> DataFrame:
     return closed_minutes(decode.decode_events(log, decode.AVERAGED))
 
 
-def start(spark: SparkSession, settings: Settings, live_clock: bool = False) -> list[StreamingQuery]:
-    """Start the averaging and, beside it, the quarantine, which no watermark may thin out."""
+def start_averaging(
+    spark: SparkSession,
+    settings: Settings,
+    live_clock: bool = False,
+    catalog_table: str | None = None,
+    catalog_format: str = "parquet",
+) -> StreamingQuery:
+    """Append each closed minute to the lakehouse table, which is created if it is missing.
+
+    That is the lake's own table, or else ``catalog_table`` in any format that the session has a
+    streaming sink for, such as Iceberg.
+    """
+    windows = _windows(stream_log_for_parsing(spark, settings), live_clock)
+    if catalog_table:
+        create_table_if_missing(spark, catalog_table, AGGREGATES, catalog_format)
+        return runner.start_to_catalog(windows, settings, JOB, catalog_table, catalog_format)
     table = lakehouse_table(spark, settings.lake).create_if_missing()
+    return runner.start_appending(windows, settings, JOB, table)
+
+
+def start_quarantine(spark: SparkSession, settings: Settings) -> StreamingQuery:
+    """Set undecodable records aside, in a query of its own so that no watermark thins them out."""
     quarantine = quarantine_table(spark, settings.lake).create_if_missing()
-    log = stream_log_for_parsing(spark, settings)
-    windows, rejected = _windows(log, live_clock), decode.rejected_records(log)
+    log = stream_log_for_parsing(spark, runner.in_bounded_batches(spark, settings))
+    return runner.start_batches(
+        decode.rejected_records(log), settings, QUARANTINE_JOB, lambda batch, _: set_aside(batch, quarantine)
+    )
+
+
+def start(
+    spark: SparkSession,
+    settings: Settings,
+    live_clock: bool = False,
+    catalog_table: str | None = None,
+    catalog_format: str = "parquet",
+) -> list[StreamingQuery]:
+    """Average the readings per sensor and minute, and quarantine what cannot be decoded."""
     return runner.start_together(
-        lambda: runner.start_appending(windows, settings, JOB, table),
-        lambda: runner.start_batches(
-            rejected, settings, QUARANTINE_JOB, lambda batch, _: set_aside(batch, quarantine)
-        ),
+        lambda: start_averaging(spark, settings, live_clock, catalog_table, catalog_format),
+        lambda: start_quarantine(spark, settings),
     )
 
 
@@ -78,7 +108,7 @@ def start_printing(
 
 
 def _drain(spark: SparkSession, data_dir: str, live_clock: bool) -> DataFrame:
-    settings = runner.replay_settings(spark, data_dir)
+    settings = runner.replay_settings(spark, data_dir, stateful=True)
     runner.finish(*start(spark, settings, live_clock))
     return lakehouse_table(spark, settings.lake).read()
 

@@ -50,7 +50,7 @@ def start(
         history = lakehouse_table(spark, settings.lake).read()
     baselines = sensor_profiles(sound_windows(history), ["sensor_id"])
     keep = [ARRIVAL, *RECORD_KEY, "sensor_id"]
-    readings = view_rows(stream_log_for_parsing(spark, settings))
+    readings = view_rows(stream_log_for_parsing(spark, runner.in_bounded_batches(spark, settings)))
 
     def alert(batch: DataFrame, step: Step) -> None:
         with cached(batch), cached(outliers(batch, baselines, keep, z_limit)) as alerts:

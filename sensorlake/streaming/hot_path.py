@@ -55,7 +55,8 @@ def start(spark: SparkSession, settings: Settings) -> StreamingQuery:
             notes.append(_note(_no_positions(spark), refresh_type, "failed"))
             raise
 
-    return runner.start_batches(stream_log(spark, settings), settings, JOB, refresh_from)
+    log = stream_log(spark, runner.in_bounded_batches(spark, settings))
+    return runner.start_batches(log, settings, JOB, refresh_from)
 
 
 def refresh(spark: SparkSession, settings: Settings) -> DataFrame:

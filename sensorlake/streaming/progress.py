@@ -98,4 +98,7 @@ class ProgressRecorder:
 
 
 def _utc_time(reported: str | None) -> datetime | None:
-    return datetime.fromisoformat(reported.removesuffix("Z")) if reported else None
+    """A reported instant; null beyond the year 9999, where its text starts with a sign."""
+    if not reported or not reported[0].isdigit():
+        return None
+    return datetime.fromisoformat(reported.removesuffix("Z"))

@@ -66,7 +66,8 @@ def start(
                 runner.LOGGER.warning("%d files went to %s", failed, archive_reader.FAILED)
             ledger.append(records, step)
 
-    return runner.start_batches(stream_log(spark, settings), settings, JOB, land)
+    log = stream_log(spark, runner.in_bounded_batches(spark, settings))
+    return runner.start_batches(log, settings, JOB, land)
 
 
 def landed_totals(receipts: DataFrame, files: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@
 import logging
 import zlib
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sensorlake.session import defaulting, scratch_path
+from sensorlake.session import defaulting, heap_bytes, scheduler_pool, scratch_path
 from sensorlake.settings import Settings
 from sensorlake.sources import datasets
 from sensorlake.sources.storage import Storage
@@ -18,18 +19,28 @@ LOGGER = logging.getLogger("sensorlake.streaming")
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
-# State lives in RocksDB, off the heap, and a checkpoint uploads only the batch's changes.
 _STATE_DEFAULTS = {
-    f"{_STATE_STORE}.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # State lives off the heap and on disk, and a checkpoint uploads only the batch's changes.
+    "rocksdb": {
+        f"{_STATE_STORE}.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    },
+    "memory": {f"{_STATE_STORE}.providerClass": f"{_STREAMING}.state.HDFSBackedStateStoreProvider"},
 }
-# On a mounted file system, Spark's default manager starts shell processes for every rename.
+# On a mounted file system, Spark's default manager starts shell processes for every rename, and
+# Hadoop already keeps a checksum of every file.
 _MOUNTED_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+# The most state that one record can cause: its own key and five sliding windows.
+_STATE_BYTES_PER_RECORD = 2048
+# What one core takes into a batch of a job that is free to cut its backlog anywhere.
+_BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+_BATCH_RECORDS_PER_CORE = 2_000_000
 
 
 def start_batches(
@@ -42,7 +53,7 @@ def start_batches(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, Step(f"{job}/{query_id}", batch_id))
 
-    return _start(stream.sparkSession, stream.writeStream.foreachBatch(with_step), settings, job, {})
+    return _start(stream.sparkSession, stream.writeStream.foreachBatch(with_step), settings, job)
 
 
 def start_appending(stream: DataFrame, settings: Settings, job: str, table: Table) -> StreamingQuery:
@@ -63,13 +74,20 @@ def start_parquet(
 ) -> StreamingQuery:
     """Append to the lake's folder ``job`` exactly once, for output that no other job changes."""
     writer = stream.writeStream.format("parquet").option("path", settings.path(job))
-    return _start(stream.sparkSession, writer, settings, job, conf or {})
+    return _start(stream.sparkSession, writer, settings, job, conf=conf)
+
+
+def start_to_catalog(
+    stream: DataFrame, settings: Settings, job: str, table: str, table_format: str
+) -> StreamingQuery:
+    """Append to a table of the session's catalog, exactly once by its format's own sink."""
+    return _start(stream.sparkSession, stream.writeStream.format(table_format), settings, job, table)
 
 
 def start_console(stream: DataFrame, settings: Settings, job: str, rows: int) -> StreamingQuery:
     """Print up to ``rows`` rows of each batch."""
     writer = stream.writeStream.format("console").options(numRows=rows, truncate=False)
-    return _start(stream.sparkSession, writer, settings, job, {})
+    return _start(stream.sparkSession, writer, settings, job)
 
 
 def _start(
@@ -77,8 +95,14 @@ def _start(
     writer: DataStreamWriter,
     settings: Settings,
     job: str,
-    conf: Mapping[str, str],
+    table: str | None = None,
+    conf: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
+    writer = (
+        writer.outputMode("append")
+        .queryName(f"{job}-{zlib.crc32(settings.lake.encode()):08x}")
+        .option("checkpointLocation", settings.checkpoint(job))
+    )
     if settings.continuous:
         writer = writer.trigger(processingTime=f"{settings.interval_seconds} seconds")
     else:
@@ -87,16 +111,12 @@ def _start(
     defaults = {
         # Each state partition is a store of its own, and their number is fixed at the first start.
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        **_STATE_DEFAULTS,
+        **_STATE_DEFAULTS[settings.state_store],
         **(_MOUNTED_DEFAULTS if mounted else {}),
-        **conf,
+        **(conf or {}),
     }
-    with defaulting(spark, defaults):
-        return writer.start(
-            outputMode="append",
-            queryName=f"{job}-{zlib.crc32(settings.lake.encode()):08x}",
-            checkpointLocation=settings.checkpoint(job),
-        )
+    with defaulting(spark, defaults), scheduler_pool(spark, job):
+        return writer.toTable(table) if table else writer.start()
 
 
 def start_together(
@@ -130,6 +150,31 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def replay_settings(spark: SparkSession, data_dir: str, table: str = "sensor_log") -> Settings:
+def in_bounded_batches(spark: SparkSession, settings: Settings) -> Settings:
+    """``settings`` with batches that suit the cluster, unless they have a bound already.
+
+    For jobs whose result does not depend on where batches end. A long backlog is then committed
+    piece by piece, and no piece outgrows the cache.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return replace(
+        settings,
+        max_batch_bytes=settings.max_batch_bytes or cores * _BATCH_BYTES_PER_CORE,
+        max_batch_records=settings.max_batch_records or cores * _BATCH_RECORDS_PER_CORE,
+    )
+
+
+def state_store_for(log: DataFrame) -> str:
+    """The store for a job that ends with ``log``: memory if all its state is sure to fit there."""
+    fits = log.count() * _STATE_BYTES_PER_RECORD <= heap_bytes(log.sparkSession)
+    return "memory" if fits else "rocksdb"
+
+
+def replay_settings(
+    spark: SparkSession, data_dir: str, table: str = "sensor_log", *, stateful: bool = False
+) -> Settings:
     """Settings that drain a table of a data folder, as one backlog, into a new scratch lake."""
-    return Settings(datasets.location(data_dir, table), scratch_path(spark, "lake"))
+    settings = Settings(datasets.location(data_dir, table), scratch_path(spark, "lake"))
+    if stateful:
+        return replace(settings, state_store=state_store_for(datasets.load(spark, data_dir, table)))
+    return settings

@@ -60,6 +60,6 @@ def stored_sessions(spark: SparkSession, lake: str) -> DataFrame:
 
 def sensor_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log and return the sessions that had ended by its last arrival."""
-    settings = runner.replay_settings(spark, data_dir)
+    settings = runner.replay_settings(spark, data_dir, stateful=True)
     runner.finish(start(spark, settings))
     return stored_sessions(spark, settings.lake)
