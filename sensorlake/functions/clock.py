@@ -15,7 +15,8 @@ DAY_MS = 24 * HOUR_MS
 LAST_MS = 253_402_300_799_999
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_PADDING = "".join(map(chr, range(0x21)))
+# Spaces and control characters, which Spark's casts skip at both ends of a text.
+_PADDING = r"[\x00-\x20]*+"
 _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d"
 
@@ -77,17 +78,16 @@ def utc_date(millis: Column) -> Column:
     return F.date_from_unix_date((F.when(millis.between(0, LAST_MS), millis) / DAY_MS).cast("int"))
 
 
-def unpadded(text: Column) -> Column:
-    """``text`` without spaces and control characters at its ends."""
-    return F.btrim(text, F.lit(_PADDING))
+def clock_form(text: Column) -> Column:
+    """The accepted layout that ``text`` has, padding aside: 'pattern', 'iso', 'millis' or null."""
 
+    def is_like(layout: str) -> Column:
+        return text.rlike(rf"\A{_PADDING}{layout}{_PADDING}\z")
 
-def clock_form(text: Column) -> Column:
-    """The accepted layout that unpadded text has: 'pattern', 'iso', 'millis' or null."""
     return (
-        F.when(text.rlike(rf"\A{_DATE} {_TIME}\z"), "pattern")
-        .when(text.rlike(rf"\A{_DATE}[Tt]{_TIME}(\.\d{{1,9}})?[Zz]\z"), "iso")
-        .when(text.rlike(r"\A[+-]?\d++\z"), "millis")
+        F.when(is_like(f"{_DATE} {_TIME}"), "pattern")
+        .when(is_like(rf"{_DATE}[Tt]{_TIME}(\.\d{{1,9}})?[Zz]"), "iso")
+        .when(is_like(r"[+-]?\d++"), "millis")
     )
 
 
@@ -95,6 +95,6 @@ def clock_millis(text: Column, form: Column) -> Column:
     """The instant that text of a given ``clock_form`` names; null if no such date or time exists."""
     return (
         F.when(form == "pattern", epoch_millis(text.try_cast("timestamp_ntz")))
-        .when(form == "iso", F.unix_millis(F.upper(text).try_cast("timestamp")))
+        .when(form == "iso", F.unix_millis(F.translate(text, "tz", "TZ").try_cast("timestamp")))
         .when(form == "millis", text.try_cast("long"))
     )

@@ -1,4 +1,4 @@
-"""Strict JSON (RFC 8259) with Spark's built-in parser, one parse per payload.
+"""Strict JSON (RFC 8259) with Spark's built-in parser.
 
 ``from_json`` falls short in two ways: it ignores text after the first value, and a member read
 as a string no longer shows whether it was quoted. Both are settled before parsing:
@@ -9,6 +9,8 @@ as a string no longer shows whether it was quoted. Both are settled before parsi
   parser finds the mark in second place only behind exactly one value, and no payload can imitate
   it, because the mark's name has no leading space.
 
+A ``text`` may be any bytes cast to a string; it is no JSON unless they are UTF-8.
+
 A *member* below is a value in that form: the JSON text of a number, literal, array or object,
 or a space and the content of a string. It is null if the value is missing or JSON null.
 """
@@ -28,12 +30,7 @@ _STRICT = {
 }
 _END_MARK = '{"end":""}'
 _INTEGER = r"-?(?:0|[1-9]\d*+)"
-NUMBER = rf"{_INTEGER}(?:\.\d++)?(?:[eE][+-]?\d++)?"
-
-
-def utf8_text(payload: Column) -> Column:
-    """The text of a payload, or null if its bytes are not UTF-8."""
-    return F.try_validate_utf8(payload.cast("string"))
+_NUMBER = rf"{_INTEGER}(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
 def _mark_strings(text: Column) -> Column:
@@ -46,43 +43,51 @@ def _mark_strings(text: Column) -> Column:
 
 def _parse(text: Column, value_type: str) -> Column:
     wrapped = F.concat(F.lit('{"items":['), _mark_strings(text), F.lit(f",{_END_MARK}]}}"))
-    return F.from_json(wrapped, f"items array<{value_type}>, broken string", _STRICT)
+    return F.from_json(F.try_validate_utf8(wrapped), f"items array<{value_type}>, broken string", _STRICT)
+
+
+def _struct_type(names: Sequence[str]) -> str:
+    return "struct<" + "".join(f"` {name}`: string, " for name in names) + "end: string>"
+
 
+def _object(text: Column, members_type: str) -> Column:
+    """The members of ``text``; null unless it is exactly one JSON object."""
 
-def _members_type(names: Sequence[str] | None) -> str:
-    if names is None:
-        return "map<string, string>"
-    fields = ["end", *(f"` {name}`" for name in names)]
-    return "struct<" + ", ".join(f"{field}: string" for field in fields) + ">"
+    def first_item(parsed: Column) -> Column:
+        items = parsed["items"]
+        return F.when(parsed["broken"].isNull() & F.get(items, 1)["end"].isNotNull(), F.get(items, 0))
 
+    return using(_parse(text, members_type), first_item)
 
-def is_json(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON value of any kind."""
+
+def is_other_json(text: Column) -> Column:
+    """Whether ``text``, which is known to be no JSON object, is exactly one other JSON value."""
 
     def is_whole(parsed: Column) -> Column:
         return parsed["broken"].isNull() & F.get(parsed["items"], 1).eqNullSafe(_END_MARK)
 
-    return using(_parse(text, "string"), is_whole)
+    return ~text.startswith("{") & using(_parse(text, "string"), is_whole)
+
 
+def all_members(text: Column) -> Column:
+    """A map of the top-level members in their written order, repeats included; null if no object.
 
-def parse_object(text: Column, names: Sequence[str] | None) -> Column:
-    """Parse the named top-level members of ``text``, or all. Keep the result for ``members_of``."""
-    return _parse(text, _members_type(names))
+    Its keys are string members themselves.
+    """
+    return _object(text, "map<string, string>")
 
 
-def members_of(parsed: Column) -> Column:
-    """The members that ``parse_object`` found; null unless the text was exactly one object.
+def named_members(text: Column, names: Sequence[str]) -> Column:
+    """The named top-level members, for ``member`` to read; null if ``text`` is no JSON object.
 
-    Named members come as a struct, in which the last of a repeated name wins. All members come
-    as a map in their written order, repeats included, whose keys are string members themselves.
+    The last of a repeated name wins.
     """
-    items = parsed["items"]
-    return F.when(parsed["broken"].isNull() & F.get(items, 1)["end"].isNotNull(), F.get(items, 0))
+    return _object(text, _struct_type(names))
 
 
 def nested_members(value: Column, names: Sequence[str]) -> Column:
     """The named members of a member that may itself be an object."""
-    return F.when(value.startswith("{"), F.from_json(value, _members_type(names)))
+    return F.when(value.startswith("{"), F.from_json(value, _struct_type(names)))
 
 
 def member(members: Column, *spellings: str) -> Column:
@@ -93,7 +98,8 @@ def member(members: Column, *spellings: str) -> Column:
 def type_mark(value: Column) -> Column:
     """One character that tells a member's type, for ``json_type``; the same for all numbers."""
     first = value.substr(1, 1)
-    return F.when(first.between("-", "9"), "0").otherwise(first)
+    # The parser spells a number beyond the range of a double as "Infinity", quotes included.
+    return F.when(first.between("-", "9") | (first == '"'), "0").otherwise(first)
 
 
 def json_type(mark: Column) -> Column:
@@ -123,7 +129,7 @@ def as_double(value: Column, *, quoted: bool = True) -> Column:
     # The parser has checked what is not quoted, and of that only a number survives the cast.
     well_formed = ~value.startswith(" ")
     if quoted:
-        well_formed |= value.rlike(rf"\A {NUMBER}\z")
+        well_formed |= value.rlike(rf"\A {_NUMBER}\z")
     number = value.try_cast("double")
     return F.when(well_formed & is_finite(number), number)
 
@@ -131,3 +137,8 @@ def as_double(value: Column, *, quoted: bool = True) -> Column:
 def as_integer(value: Column) -> Column:
     """A 32-bit integer without fraction or exponent, quoted or not; else null."""
     return F.when(value.rlike(rf"\A ?{_INTEGER}\z"), value.try_cast("int"))
+
+
+def as_truncated(value: Column) -> Column:
+    """A number, quoted or not, cut toward zero to a 32-bit integer; else null."""
+    return as_double(value).try_cast("int")

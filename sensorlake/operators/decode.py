@@ -7,51 +7,64 @@ measurement as zero. The hot view shows what was sent: any valid JSON, no aliase
 Nothing here shuffles or removes redelivered copies, so everything works on streams too.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions import clock, payload
-from sensorlake.functions.evaluation import once
+from sensorlake.functions import clock, payload, stock_layout
+from sensorlake.functions.evaluation import once, using
 from sensorlake.functions.measures import MEASUREMENTS
 from sensorlake.schemas import ARRIVAL, ENVELOPE, PAYLOAD
 
-# The member names that the cold path accepts for each field, the preferred one first.
-SPELLINGS = {
-    "sensor_id": ("sensor_id", "sensorId"),
-    "timestamp": ("timestamp",),
-    "temperature": ("temperature",),
-    "humidity": ("humidity",),
-    "air_quality_index": ("air_quality_index", "airQualityIndex"),
-}
-# The members that the hot view types, and the widths of its two text columns.
-VIEW_MEMBERS = tuple(SPELLINGS)
 SENSOR_ID_WIDTH = 50
 TIMESTAMP_WIDTH = 30
 # The measurements that the lakehouse table averages.
 AVERAGED = ("temperature", "air_quality_index")
 
-# A payload exactly as the stock firmware writes it. It is an event, whatever its values.
-_STOCK_PAYLOAD = (
-    r'\A\{"sensor_id": "(?:[\w-]++|\\u\p{XDigit}{4})*+", '
-    + "".join(f'"{name}": {payload.NUMBER}, ' for name in MEASUREMENTS)
-    + r'"timestamp": "[\w :.-]*+"\}\z'
-)
 
+class Field(NamedTuple):
+    """How a payload member is typed, and the name to try if its own is missing or null."""
+
+    typed: Callable[[Column], Column]
+    aliases: tuple[str, ...] = ()
+
+
+VIEW_FIELDS = {
+    "sensor_id": Field(payload.as_label),
+    "timestamp": Field(payload.as_label),
+    "temperature": Field(payload.as_double),
+    "humidity": Field(payload.as_double),
+    "air_quality_index": Field(payload.as_integer),
+}
+EVENT_FIELDS = {
+    **VIEW_FIELDS,
+    "sensor_id": Field(payload.as_label, ("sensorId",)),
+    "air_quality_index": Field(payload.as_truncated, ("airQualityIndex",)),
+}
+
+
+def _fields(text: Column, fields: Mapping[str, Field]) -> Column:
+    """A struct of the typed ``fields``; null unless ``text`` is a JSON object."""
 
-def with_members(rows: DataFrame, text: str, names: Sequence[str] | None) -> DataFrame:
-    """Add ``members``: the named members, or all, of the JSON object in column ``text``, else null."""
-    parsed = rows.withColumn("members", once(payload.parse_object(F.col(text), names)))
-    return parsed.withColumn("members", payload.members_of(F.col("members")))
+    def typed(members: Column) -> Column:
+        values = [f.typed(payload.member(members, name, *f.aliases)).alias(name) for name, f in fields.items()]
+        return F.when(members.isNotNull(), F.struct(*values))
 
+    names = [spelling for name, field in fields.items() for spelling in (name, *field.aliases)]
+    parsed = using(payload.named_members(text, names), typed)
+    return once(F.when(stock_layout.fits(text), stock_layout.values(text, fields)).otherwise(parsed))
 
-def _with_text(log: DataFrame) -> DataFrame:
-    return log.withColumn("raw_payload", payload.utf8_text(F.col(PAYLOAD)))
 
+def is_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON object."""
+    return stock_layout.fits(text) | payload.named_members(text, []).isNotNull()
 
-def _field(name: str) -> Column:
-    return payload.member(F.col("members"), *SPELLINGS[name])
+
+def payload_text() -> Column:
+    """A record's payload as a string, its bytes unchanged even if they are not UTF-8."""
+    return F.col(PAYLOAD).cast("string")
 
 
 def with_sensor_clock(readings: DataFrame, earliest_millis: int = 0) -> DataFrame:
@@ -59,13 +72,11 @@ def with_sensor_clock(readings: DataFrame, earliest_millis: int = 0) -> DataFram
 
     The instant is null unless it lies between ``earliest_millis`` and the end of the year 9999.
     """
-    text, millis = F.col("clock_text"), F.col("clock_millis")
+    text, millis = F.col("event_timestamp"), F.col("clock_millis")
     return (
-        readings.withColumn("clock_text", clock.unpadded(F.col("event_timestamp")))
-        .withColumn("clock_form", clock.clock_form(text))
+        readings.withColumn("clock_form", clock.clock_form(text))
         .withColumn("clock_millis", once(clock.clock_millis(text, F.col("clock_form"))))
         .withColumn("clock_millis", F.when(millis.between(earliest_millis, clock.LAST_MS), millis))
-        .drop("clock_text")
     )
 
 
@@ -73,29 +84,20 @@ def decode_readings(rows: DataFrame, text: str, measurements: Sequence[str]) ->
     """Keep the rows whose column ``text`` is a JSON object with a sensor id, and type them.
 
     Adds ``sensor_id``, the unparsed ``event_timestamp`` and the chosen ``measurements``, which
-    are null where unusable. Members that are not asked for are skipped by the parser.
+    are null where unusable. Members that are not asked for are skipped.
     """
-    fields = ["sensor_id", "timestamp", *measurements]
-    typed = {name: payload.as_double(_field(name)) for name in measurements}
-    if "air_quality_index" in typed:
-        typed["air_quality_index"] = typed["air_quality_index"].try_cast("int")
+    fields = {name: EVENT_FIELDS[name] for name in ("sensor_id", "timestamp", *measurements)}
     return (
-        with_members(rows, text, [name for field in fields for name in SPELLINGS[field]])
-        .withColumns(
-            {
-                "sensor_id": payload.as_label(_field("sensor_id")),
-                "event_timestamp": payload.as_label(_field("timestamp")),
-                **typed,
-            }
-        )
-        .where(F.col("sensor_id").isNotNull())
-        .drop("members", text)
+        rows.withColumn("sent", _fields(F.col(text).cast("string"), fields))
+        .where("sent.sensor_id IS NOT NULL")
+        .select(*(name for name in rows.columns if name != text), "sent.*")
+        .withColumnRenamed("timestamp", "event_timestamp")
     )
 
 
 def log_readings(log: DataFrame, measurements: Sequence[str]) -> DataFrame:
     """``decode_readings`` for log records, keeping their envelope."""
-    return decode_readings(_with_text(log).drop(PAYLOAD), "raw_payload", measurements)
+    return decode_readings(log, PAYLOAD, measurements)
 
 
 def with_event_time(readings: DataFrame) -> DataFrame:
@@ -123,39 +125,34 @@ def decode_events(log: DataFrame, measurements: Sequence[str] = MEASUREMENTS) ->
 
 
 def rejected_records(log: DataFrame) -> DataFrame:
-    """The records that ``decode_events`` leaves out, each with its ``error_type``.
-
-    Most records are recognised as sound by their layout, at a tenth of the cost of parsing them.
-    """
-    text = F.col("raw_payload")
-    suspects = log.where(~F.col(PAYLOAD).cast("string").rlike(_STOCK_PAYLOAD))
+    """The records that ``decode_events`` leaves out, each with its ``error_type``."""
+    text, members = payload_text(), F.col("members")
+    id_names = ["sensor_id", *EVENT_FIELDS["sensor_id"].aliases]
     error_type = (
-        F.when(text.isNull(), "bad_utf8")
-        .when(F.col("members").isNotNull(), "no_sensor_id")
-        .when(payload.is_json(text), "not_object")
+        F.when(~F.is_valid_utf8(text), "bad_utf8")
+        .when(members.isNotNull(), "no_sensor_id")
+        .when(payload.is_other_json(text), "not_object")
         .otherwise("bad_json")
     )
     return (
-        with_members(_with_text(suspects), "raw_payload", SPELLINGS["sensor_id"])
-        .where(payload.as_label(_field("sensor_id")).isNull())
+        log.where(~stock_layout.fits(text))
+        .withColumn("members", once(payload.named_members(text, id_names)))
+        .where(payload.as_label(payload.member(members, *id_names)).isNull())
         .select(*log.columns, error_type.alias("error_type"))
     )
 
 
 def view_rows(log: DataFrame) -> DataFrame:
     """The hot view's row for every record that holds valid JSON."""
-    members, text = F.col("members"), F.col("raw_payload")
-    sent = {name: payload.member(members, name) for name in VIEW_MEMBERS}
+    text = payload_text()
     return (
-        with_members(_with_text(log), "raw_payload", VIEW_MEMBERS)
-        .where(members.isNotNull() | payload.is_json(text))
+        log.withColumn("sent", _fields(text, VIEW_FIELDS))
+        .where(F.col("sent").isNotNull() | payload.is_other_json(text))
         .select(
             *ENVELOPE.names,
-            payload.as_label(sent["sensor_id"]).substr(1, SENSOR_ID_WIDTH).alias("sensor_id"),
-            payload.as_label(sent["timestamp"]).substr(1, TIMESTAMP_WIDTH).alias("event_timestamp"),
-            payload.as_double(sent["temperature"]).alias("temperature"),
-            payload.as_double(sent["humidity"]).alias("humidity"),
-            payload.as_integer(sent["air_quality_index"]).alias("air_quality_index"),
-            text,
+            F.substring("sent.sensor_id", 1, SENSOR_ID_WIDTH).alias("sensor_id"),
+            F.substring("sent.timestamp", 1, TIMESTAMP_WIDTH).alias("event_timestamp"),
+            *(f"sent.{name}" for name in MEASUREMENTS),
+            text.alias("raw_payload"),
         )
     )

@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions import payload
 from sensorlake.operators import decode
 from sensorlake.operators.lookup import attach
 from sensorlake.operators.records import timestamp_literal
@@ -89,11 +88,10 @@ def unarchived_records(
     """
     last_file = timestamp_literal(files.agg(F.max("last_modified")).first()[0])
     due = log.where(F.col(ARRIVAL) < last_file - F.make_dt_interval(secs=F.lit(buffer_seconds)))
-    texts = due.withColumn("text", F.btrim(payload.utf8_text(F.col(PAYLOAD)), F.lit(_JSON_WHITE_SPACE)))
+    text = decode.payload_text()
     records = (
-        decode.with_members(texts, "text", [])
-        .where(F.col("members").isNotNull())
-        .select(*RECORD_KEY, "partition_key", ARRIVAL, _digest(F.col("text")))
+        due.where(decode.is_object(text))
+        .select(*RECORD_KEY, "partition_key", ARRIVAL, _digest(F.btrim(text, F.lit(_JSON_WHITE_SPACE))))
         .distinct()
     )
     archived = recovered_objects(scan_files(files)).select(_digest(F.col("payload"))).distinct()

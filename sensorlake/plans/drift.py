@@ -6,10 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions import payload
-from sensorlake.operators.decode import VIEW_MEMBERS, with_members
+from sensorlake.functions import payload, stock_layout
+from sensorlake.functions.evaluation import once, using
+from sensorlake.operators.decode import VIEW_FIELDS, payload_text
 from sensorlake.operators.records import once_per_record
-from sensorlake.schemas import ARRIVAL, PAYLOAD, RECORD_KEY
+from sensorlake.schemas import ARRIVAL, RECORD_KEY
 from sensorlake.session import scratch_path
 from sensorlake.sources.datasets import load_for_parsing
 from sensorlake.sources.lake import by_arrival_date
@@ -35,26 +36,37 @@ NEWER_ATTRIBUTES = {
 }
 
 
+def _layout(text: Column) -> Column:
+    """The ``names`` and the type ``marks`` of an object's members, in their written order."""
+
+    def names_and_marks(members: Column) -> Column:
+        marks = F.transform(F.map_values(members), payload.type_mark)
+        return F.struct(F.map_keys(members).alias("names"), marks.alias("marks"))
+
+    return using(payload.all_members(text), names_and_marks)
+
+
 def attribute_census(log: DataFrame) -> DataFrame:
     """Per top-level name and JSON type: its records, its senders, and when it came and went.
 
     A sender repeats a few layouts, so records are counted per layout, and only the layouts are
-    taken apart into their members.
+    taken apart into their members. The stock firmware's layout is known and needs no parsing.
     """
-    members = F.col("members")
-    texts = log.withColumn("text", payload.utf8_text(F.col(PAYLOAD)))
+    text, is_stock = payload_text(), F.col("is_stock")
     records = once_per_record(
-        with_members(texts, "text", None),
+        log.withColumn("is_stock", stock_layout.fits(text, further_members=False)),
         ARRIVAL,
         "partition_key",
-        F.map_keys(members).alias("names"),
-        F.transform(F.map_values(members), payload.type_mark).alias("marks"),
+        is_stock,
+        F.when(~is_stock, _layout(text)).alias("layout"),
     )
+    layout = F.when(is_stock, _layout(F.lit(stock_layout.SPECIMEN))).otherwise(F.col("layout"))
     # Counted from the end, so that the last of a repeated name gives the type.
     place = -F.array_position(F.reverse("names"), F.col("name")).cast("int")
     return (
-        records.groupBy("partition_key", "names", "marks")
+        records.groupBy("partition_key", is_stock, "layout")
         .agg(F.count("*").alias("records"), F.min(ARRIVAL).alias("first"), F.max(ARRIVAL).alias("last"))
+        .select("*", F.inline(F.array(layout)))
         .withColumn("name", F.explode(F.array_distinct("names")))
         .groupBy(
             payload.as_string(F.col("name")).alias("attribute"),
@@ -66,7 +78,7 @@ def attribute_census(log: DataFrame) -> DataFrame:
             F.min("first").alias("first_seen"),
             F.max("last").alias("last_seen"),
         )
-        .withColumn("in_view", F.col("attribute").isin(*VIEW_MEMBERS))
+        .withColumn("in_view", F.col("attribute").isin(*VIEW_FIELDS))
     )
 
 
@@ -80,7 +92,7 @@ def with_attributes(view: DataFrame, attributes: Mapping[str, Attribute]) -> Dat
         return attribute.typed(value)
 
     top_level = sorted({attribute.path[0] for attribute in attributes.values()})
-    return with_members(view, "raw_payload", top_level).select(
+    return view.withColumn("members", once(payload.named_members(F.col("raw_payload"), top_level))).select(
         *view.columns, *(column(attribute).alias(name) for name, attribute in attributes.items())
     )
 

@@ -5,11 +5,14 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from sensorlake.functions import stock_layout
 from sensorlake.functions.measures import MEASUREMENTS
 from sensorlake.operators import decode
 from sensorlake.plans import drift
 from sensorlake.schemas import RECORD_KEY, TELEMETRY
+from sensorlake.sources.datasets import load
 from tests.support import awkward, model
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import frame, millis, reading, record
@@ -38,6 +41,21 @@ def _mangled(rng: random.Random, payload: bytes) -> bytes:
     return payload[:place] + junk + payload[place + rng.choice([0, 1, 1, 9]) :]
 
 
+def _near_stock(rng: random.Random) -> bytes:
+    """A payload in the stock firmware's layout, or just beside it."""
+    further = [
+        *("", "", ', "battery": 55, "firmware": "2.0"', ',"gps":{"lat":-1.5,"lon":2}', ', "bins": [1, 2]'),
+        *(', "temperature": 1', ', "sensor_id": null', ', "sensorId": "alias"', ', "\\u0068umidity": 2'),
+        *(', "bins": [1, 2,]', ', "x": 01', ', "note": "}{"', ', "x": {"timestamp": "0"}', "\n", "}\n"),
+    ]
+    numbers = [0, -0.0, 21.5, -3, 999_999_999, 9_999_999_999, 1e-7, "21", None]
+    sent = json.loads(reading(0, 0, rng.choice([*awkward.SENSORS, "a,b: c", 'a"b', "a\\"])).payload)
+    sent |= {name: rng.choice(numbers) for name in MEASUREMENTS if rng.random() < 0.3}
+    separators = rng.choice([(", ", ": "), (",", ":")])
+    text = json.dumps(sent, separators=separators, ensure_ascii=rng.random() < 0.8)
+    return f"{text[:-1]}{rng.choice(further)}}}".encode()
+
+
 @pytest.fixture(scope="module")
 def records():
     rng = random.Random(7)
@@ -45,9 +63,16 @@ def records():
     payloads += [reading(0, 0, timestamp=text).payload for text in awkward.ODD_TIMESTAMPS]
     payloads += [awkward.payload(rng, rng.choice(awkward.SENSORS), 0, odd_share=0.5) for _ in range(1500)]
     payloads += [_mangled(rng, awkward.payload(rng, "ñ", 0, rng.choice([0, 0.3]))) for _ in range(5000)]
+    payloads += [_near_stock(rng) for _ in range(1500)]
+    payloads += [_mangled(rng, _near_stock(rng).replace(b"\\ud", b"\\u0")) for _ in range(5000)]
     return [record(number, 0.0019, payload) for number, payload in enumerate(payloads)]
 
 
+def test_the_usual_payloads_need_no_parser(spark, sample_dir):
+    fits = stock_layout.fits(decode.payload_text())
+    assert load(spark, sample_dir, "sensor_log").agg(F.avg(fits.cast("int"))).first()[0] > 0.9
+
+
 def test_events(spark, records):
     expected = [
         (*r.key, *model.event(r.payload, millis(r.arrival))) for r in records if not model.error_type(r.payload)

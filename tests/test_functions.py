@@ -11,7 +11,7 @@ from tests.support.compare import rows_of
 
 
 def _values(spark, *columns):
-    return list(rows_of(spark.range(1).select(columns))[0])
+    return list(rows_of(spark.range(1).select(*columns))[0])
 
 
 def test_times_are_cut_toward_the_past_on_both_sides_of_1970(spark):
