@@ -73,7 +73,7 @@ _OPTIONS = {
     "source": {"help": "the log: a file or folder, or host:port/topic for Kafka"},
     "source_format": {"choices": SOURCE_FORMATS, "default": "parquet"},
     "continuous": {"action": "store_true", "help": "keep running instead of draining once"},
-    "interval_seconds": {"type": int, "default": 60, "help": "time between commits"},
+    "interval_seconds": {"type": float, "default": 60, "help": "time between commits"},
     "max_batch_bytes": {"type": int, "help": "most source bytes to take into one batch"},
     "max_batch_records": {"type": int, "help": "most Kafka messages to take into one batch"},
     "state_store": {"choices": STATE_STORES, "default": "rocksdb", "help": "where open windows live"},

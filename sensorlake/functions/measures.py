@@ -21,7 +21,7 @@ _DEVIATION_LIMIT = 1e12
 
 def is_finite(value: Column) -> Column:
     """False for NaN, which Spark sorts above infinity, and for both infinities."""
-    return F.abs(value) < math.inf
+    return F.abs(value.cast("double")) < math.inf
 
 
 def is_plausible(measurement: str, value: Column | None = None) -> Column:

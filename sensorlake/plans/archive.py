@@ -14,7 +14,13 @@ from sensorlake.plans.maintenance import scratch_copy
 from sensorlake.schemas import ARRIVAL, PAYLOAD, RECORD_KEY, WINDOW_KEY
 from sensorlake.session import cached, materialize, scratch_path
 from sensorlake.sources import producer
-from sensorlake.sources.archive_reader import file_reports, recovered_objects, scan_files
+from sensorlake.sources.archive_reader import (
+    delivered_files,
+    failed_files,
+    file_reports,
+    recovered_objects,
+    scan_files,
+)
 from sensorlake.sources.datasets import load, load_for_parsing
 from sensorlake.sources.lake import not_yet_in
 from sensorlake.sources.table import Table
@@ -45,7 +51,7 @@ class Backfill(NamedTuple):
 
 def recover(files: DataFrame, path: str) -> Recovery:
     """Unpack the delivered files once, into the new folder ``path``. Damage stops nothing."""
-    scanned = scan_files(files)
+    scanned = scan_files(delivered_files(files))
     scanned.write.parquet(path)
     findings = files.sparkSession.read.schema(scanned.schema).parquet(path)
     reports = file_reports(findings)
@@ -54,6 +60,28 @@ def recover(files: DataFrame, path: str) -> Recovery:
     return Recovery(recovered_objects(findings), reports, damaged, skipped)
 
 
+def file_health(files: DataFrame) -> DataFrame:
+    """Per delivered file, what it holds and its ``status``: damaged, empty, repeated or intact.
+
+    A file is repeated if an earlier one has the same bytes, as after a delivery that was retried.
+    """
+    delivered = delivered_files(files)
+    listing = materialize(delivered.select("object_key", "last_modified", _digest(F.col("gzip_bytes"))))
+    earliest = F.min(F.struct("last_modified", "object_key"))["object_key"].alias("earliest_key")
+    status = (
+        F.when(F.col("damage").isNotNull(), "damaged")
+        .when(F.col("unpacked_bytes") == 0, "empty")
+        .when(F.col("object_key") != F.col("earliest_key"), "repeated")
+        .otherwise("intact")
+    )
+    contents = ["object_count", "unpacked_bytes", "skipped_bytes"]
+    return (
+        attach(listing, listing.groupBy("digest").agg(earliest), ["digest"])
+        .join(file_reports(scan_files(delivered)), "object_key")
+        .select("object_key", "last_modified", status.alias("status"), *contents)
+    )
+
+
 def backfill(files: DataFrame, table: Table) -> Backfill:
     """Append the archive's windows that ``table`` has no row for. Stored rows stay as they are.
 
@@ -79,6 +107,19 @@ def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256)).alias("digest")
 
 
+def _archived_digests(files: DataFrame) -> DataFrame:
+    objects = recovered_objects(scan_files(delivered_files(files)))
+    return objects.select(_digest(F.col("payload"))).distinct()
+
+
+def stranded_objects(files: DataFrame) -> DataFrame:
+    """The objects in failed deliveries that no delivered file holds, with the type of the failure."""
+    failed = recovered_objects(scan_files(failed_files(files))).select("*", _digest(F.col("payload")))
+    error_type = F.split_part("object_key", F.lit("/"), F.lit(2)).alias("error_type")
+    stranded = attach(materialize(failed), _archived_digests(files), ["digest"], "left_anti")
+    return stranded.select("object_key", "object_number", error_type, "payload")
+
+
 def unarchived_records(
     log: DataFrame, files: DataFrame, buffer_seconds: int = BUFFER_SECONDS
 ) -> DataFrame:
@@ -94,8 +135,7 @@ def unarchived_records(
         .select(*RECORD_KEY, "partition_key", ARRIVAL, _digest(F.btrim(text, F.lit(_JSON_WHITE_SPACE))))
         .distinct()
     )
-    archived = recovered_objects(scan_files(files)).select(_digest(F.col("payload"))).distinct()
-    return attach(materialize(records), archived, ["digest"], "left_anti").drop("digest")
+    return attach(materialize(records), _archived_digests(files), ["digest"], "left_anti").drop("digest")
 
 
 def replay(files: DataFrame, shard_count: int = producer.DEFAULT_SHARD_COUNT) -> DataFrame:
@@ -104,7 +144,7 @@ def replay(files: DataFrame, shard_count: int = producer.DEFAULT_SHARD_COUNT) ->
     Equal texts become one record. It is keyed by its sensor, and arrives when the first file
     that holds it was written.
     """
-    objects = recovered_objects(scan_files(files))
+    objects = recovered_objects(scan_files(delivered_files(files)))
     texts = (
         attach(objects, files.select("object_key", "last_modified"), ["object_key"])
         .groupBy("payload")
@@ -121,6 +161,16 @@ def archive_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     return recover(load(spark, data_dir, "landed_files"), scratch_path(spark, "recovered")).objects
 
 
+def archive_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed file's objects and skipped bytes, and whether it is damaged, empty or a repeat."""
+    return file_health(load(spark, data_dir, "landed_files"))
+
+
+def failed_delivery_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that survive only in the archive's error folder and should be delivered again."""
+    return stranded_objects(load(spark, data_dir, "landed_files"))
+
+
 def archive_backfill_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the holes of a copy of the lakehouse table from the archive; return the new windows."""
     return backfill(load(spark, data_dir, "landed_files"), scratch_copy(spark, data_dir)).appended

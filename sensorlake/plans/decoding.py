@@ -1,12 +1,11 @@
 """What decoding makes of the payloads: events, event times, and the price of zero-filling."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions import clock
 from sensorlake.functions.measures import MEASUREMENTS
 from sensorlake.operators import decode
-from sensorlake.operators.profiles import by_measure
 from sensorlake.operators.records import once_per_record
 from sensorlake.schemas import RECORD_KEY
 from sensorlake.sources.datasets import load, load_for_parsing
@@ -20,16 +19,21 @@ def zero_filled_minutes(log: DataFrame) -> DataFrame:
         clock.minute_end(F.col("event_time_millis")).alias("window_end_millis"),
         *decode.AVERAGED,
     )
-    window = ["sensor_id", "window_end_millis"]
-    return (
-        by_measure(events, window, temperature="temperature", air_quality="air_quality_index")
-        .groupBy(*window, "measure")
-        .agg(
+
+    def bias(measure: str, column: str) -> Column:
+        return F.struct(
+            F.lit(measure).alias("measure"),
             F.count("*").alias("event_count"),
-            F.count_if(F.isnull("reading")).alias("unusable_count"),
-            F.avg(F.coalesce("reading", F.lit(0.0))).alias("avg_with_zeros"),
-            F.avg("reading").alias("avg_usable"),
+            (F.count("*") - F.count(column)).alias("unusable_count"),
+            F.avg(F.coalesce(column, F.lit(0))).alias("avg_with_zeros"),
+            F.avg(column).alias("avg_usable"),
         )
+
+    window = ["sensor_id", "window_end_millis"]
+    return (
+        events.groupBy(window)
+        .agg(F.array(bias("temperature", "temperature"), bias("air_quality", "air_quality_index")).alias("both"))
+        .select(*window, F.inline("both"))
         .where("unusable_count > 0")
     )
 

@@ -14,7 +14,10 @@ from sensorlake.session import materialize
 from sensorlake.sources.datasets import load
 
 TEST_FROM = datetime(2024, 12, 30, tzinfo=UTC)
-LOOK_BACK_MINUTES = (1, 3, 10)
+LOOK_BACK_WINDOWS = (1, 3, 10)
+
+# How far a look-back may reach into the day before.
+_REACH_MS = 2 * clock.HOUR_MS
 
 
 def _with_recent_levels(windows: DataFrame) -> DataFrame:
@@ -27,18 +30,18 @@ def _with_recent_levels(windows: DataFrame) -> DataFrame:
     weight = F.when(is_plausible("air_quality_index", index), count)
     in_time = Window.partitionBy("sensor_id", "day").orderBy("event_time_millis")
 
-    def level(minutes: int) -> Column:
-        span = in_time.rangeBetween(-minutes * clock.MINUTE_MS, -1)
-        return (F.sum(index * weight).over(span) / F.sum(weight).over(span)).alias(f"level_{minutes}")
+    def level(length: int) -> Column:
+        span = in_time.rowsBetween(-length, -1)
+        return (F.sum(index * weight).over(span) / F.sum(weight).over(span)).alias(f"level_{length}")
 
     minute_before = in_time.rangeBetween(-clock.MINUTE_MS, -clock.MINUTE_MS)
     return (
-        in_days(windows, max(LOOK_BACK_MINUTES) * clock.MINUTE_MS)
+        in_days(windows, _REACH_MS)
         .select(
             *WINDOW_KEY,
             index.alias("actual_air_quality"),
             F.max(index).over(minute_before).alias("previous_air_quality"),
-            *map(level, LOOK_BACK_MINUTES),
+            *map(level, LOOK_BACK_WINDOWS),
             "borrowed",
         )
         .where("NOT borrowed AND previous_air_quality IS NOT NULL")
@@ -48,10 +51,10 @@ def _with_recent_levels(windows: DataFrame) -> DataFrame:
 def backtest(aggregates: DataFrame, test_from: datetime = TEST_FROM) -> DataFrame:
     """Learn from the windows ending before ``test_from`` and forecast each later one.
 
-    The model is a linear blend of the sensor's levels over the last 1, 3 and 10 minutes.
+    The model is a linear blend of the sensor's levels over its last 1, 3 and 10 windows.
     """
     windows = materialize(_with_recent_levels(sound_windows(aggregates)))
-    names = [f"level_{minutes}" for minutes in LOOK_BACK_MINUTES]
+    names = [f"level_{length}" for length in LOOK_BACK_WINDOWS]
     last_resort = clamped("air_quality_index", F.col("previous_air_quality"))
     levels = [F.coalesce(*names[at:], last_resort) for at in range(len(names))]
 

@@ -85,6 +85,34 @@ def losses_by_delay(log: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS_SEC
     return windows.agg(F.array(*map(losses, late)).alias("losses")).select(F.inline("losses"))
 
 
+def losses_to_fast_clocks(log: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+    """Per sensor whose clock ran ahead, the events of the fleet that were late only because of it.
+
+    Such an event would have been in time had no event counted as later than its own arrival. It
+    is charged to the sensor whose event was holding the watermark up.
+    """
+    time, arrival = F.col("event_time_millis"), clock.epoch_millis(F.col(ARRIVAL))
+    marks = {
+        "newest": ordered.greatest(F.struct(time, "sensor_id", (time - arrival).alias("lead_ms"))),
+        "newest_possible": ordered.greatest(F.least(time, arrival)),
+    }
+    events = once_per_record(decode_events(log, ()), ARRIVAL, *WINDOW_KEY)
+    closes_at = clock.minute_end(time) + delay_ms
+    return (
+        ordered.with_running(events, [], LOG_ORDER, marks, include_current=False)
+        .where((closes_at <= F.col("newest.event_time_millis")) & (closes_at > F.col("newest_possible")))
+        .withColumnRenamed("sensor_id", "affected")
+        .groupBy(F.col("newest.sensor_id").alias("sensor_id"))
+        .agg(
+            F.max("newest.lead_ms").alias("max_lead_ms"),
+            F.count("*").alias("dropped_events"),
+            F.count_distinct("affected").alias("sensors_affected"),
+            F.min(ARRIVAL).alias("first_drop"),
+            F.max(ARRIVAL).alias("last_drop"),
+        )
+    )
+
+
 def watermark_over_shards(log: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """Per minute of arrival, the watermark that the slowest shard with an arrival allows."""
     # Redelivered copies change no maximum, so they need not be removed.
@@ -144,6 +172,11 @@ def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses_by_delay(load_for_parsing(spark, data_dir))
 
 
+def fast_clock_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensors whose clocks run ahead, and how many punctual events each has caused to be dropped."""
+    return losses_to_fast_clocks(load_for_parsing(spark, data_dir))
+
+
 def shard_watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """A watermark over the shards, minute by minute, and the shard that holds it back."""
     return watermark_over_shards(load_for_parsing(spark, data_dir))

@@ -11,9 +11,9 @@ from sensorlake.functions.measures import is_plausible
 from sensorlake.operators.decode import AVERAGED, decode_events
 from sensorlake.operators.windows import combine_windows, minute_averages, sound_rows
 from sensorlake.schemas import AGGREGATES, ENVELOPE, LOG_ORDER, WINDOW_KEY, required
-from sensorlake.session import cached, scratch_path
+from sensorlake.session import scratch_path
 from sensorlake.sources.datasets import load_for_parsing, location
-from sensorlake.sources.lake import by_arrival_date, by_window_date, lakehouse_table, not_yet_in
+from sensorlake.sources.lake import append_new, by_arrival_date, by_window_date, lakehouse_table
 from sensorlake.sources.table import Step, Table, TableError, is_own, partition_of
 
 _MERGED_EVENTS = StructType(
@@ -125,8 +125,7 @@ def merge_events(log: DataFrame, table: Table) -> DataFrame:
     """
     ledger = Table(table.spark, f"{table.path}/{_MERGE_WRITER}", _MERGED_EVENTS, by_arrival_date())
     ledger.create_if_missing()
-    with cached(decode_events(log, AVERAGED).select(_MERGED_EVENTS.names)) as events:
-        ledger.append(not_yet_in(ledger, events))
+    append_new(ledger, decode_events(log, AVERAGED).select(_MERGED_EVENTS.names))
 
     counted = ledger.version(table.version().steps.get(_MERGE_WRITER, 0))
     additions = minute_averages(ledger.read(ledger.folders_since(counted)))

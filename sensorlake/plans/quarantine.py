@@ -7,9 +7,9 @@ from pyspark.sql.types import StringType, StructType
 from sensorlake.operators.decode import rejected_records
 from sensorlake.operators.records import payload_bytes
 from sensorlake.schemas import ARRIVAL, LOG, RECORD_KEY, required
-from sensorlake.session import cached, scratch_path
+from sensorlake.session import scratch_path
 from sensorlake.sources.datasets import load_for_parsing
-from sensorlake.sources.lake import not_yet_in
+from sensorlake.sources.lake import append_new
 from sensorlake.sources.table import Table
 
 QUARANTINE = StructType([*LOG, required("error_type", StringType())])
@@ -23,12 +23,6 @@ def quarantine_table(spark: SparkSession, lake: str) -> Table:
     return Table(spark, f"{lake}/quarantine", QUARANTINE, folders)
 
 
-def set_aside(rejected: DataFrame, quarantine: Table) -> None:
-    """Store each of the ``rejected_records`` that the quarantine does not hold yet."""
-    with cached(rejected):
-        quarantine.append(not_yet_in(quarantine, rejected))
-
-
 def quarantine_listing(quarantined: DataFrame) -> DataFrame:
     return quarantined.select(
         *RECORD_KEY,
@@ -45,5 +39,5 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     The reason is the first of bad_utf8, bad_json, not_object and no_sensor_id that applies.
     """
     quarantine = quarantine_table(spark, scratch_path(spark, "lake"))
-    set_aside(rejected_records(load_for_parsing(spark, data_dir)), quarantine)
+    append_new(quarantine, rejected_records(load_for_parsing(spark, data_dir)))
     return quarantine_listing(quarantine.read())

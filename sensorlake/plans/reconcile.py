@@ -1,14 +1,19 @@
-"""Checking the hot view and the lakehouse table, which read the same log, against each other."""
+"""What the hot view and the lakehouse table are missing, by each other and by the calendar."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions import clock
 from sensorlake.functions.evaluation import once
+from sensorlake.operators import ordered
 from sensorlake.operators.decode import SENSOR_ID_WIDTH, with_event_time
+from sensorlake.operators.lookup import attach
 from sensorlake.schemas import ARRIVAL
+from sensorlake.session import materialize
 from sensorlake.sources.datasets import load
 
+MIN_OUTAGE_MINUTES = 15
+
 
 def count_differences(view: DataFrame, aggregates: DataFrame) -> DataFrame:
     """The sensor minutes, within the view's span of arrivals, whose numbers of readings differ."""
@@ -49,6 +54,62 @@ def count_differences(view: DataFrame, aggregates: DataFrame) -> DataFrame:
     )
 
 
+def join_coverage(view: DataFrame, aggregates: DataFrame) -> DataFrame:
+    """Per sensor id, its rows on both sides of the hybrid join and why they meet or don't.
+
+    The ``status`` is one of:
+
+    * matched: it has readings and windows.
+    * silent: it has only windows.
+    * no_id: these readings have no id, mostly because the view accepts no alias.
+    * misspelled: the lakehouse knows it as ``likely_id``, but for case, padding or length.
+    * no_history: the lakehouse does not know it.
+    """
+    sides = view.select("sensor_id", F.lit(True).alias("hot")).union(aggregates.select("sensor_id", F.lit(False)))
+    sensors = materialize(
+        sides.groupBy("sensor_id").agg(
+            F.count_if("hot").alias("reading_count"),
+            F.count_if(~F.col("hot")).alias("window_count"),
+            F.lower(F.trim(F.substring("sensor_id", 1, SENSOR_ID_WIDTH))).alias("plain_id"),
+        )
+    )
+    known = sensors.where("window_count > 0").groupBy("plain_id").agg(F.min("sensor_id").alias("known_id"))
+    likely_id = F.when(F.col("window_count") == 0, F.col("known_id"))
+    status = (
+        F.when(F.col("sensor_id").isNull(), "no_id")
+        .when(F.col("reading_count") == 0, "silent")
+        .when(F.col("window_count") > 0, "matched")
+        .when(likely_id.isNotNull(), "misspelled")
+        .otherwise("no_history")
+    )
+    return attach(sensors, known, ["plain_id"], "left").select(
+        "sensor_id", "reading_count", "window_count", status.alias("status"), likely_id.alias("likely_id")
+    )
+
+
+def outages(aggregates: DataFrame, min_minutes: int = MIN_OUTAGE_MINUTES) -> DataFrame:
+    """The stretches of at least ``min_minutes`` for which no sensor at all has a window."""
+    minute = clock.period_of_window(F.col("event_time_millis"), clock.MINUTE_MS).alias("end_millis")
+    covered_until = {"start_millis": ordered.greatest(F.col("end_millis") + clock.MINUTE_MS)}
+    minutes = aggregates.select(minute).distinct()
+    missing = F.expr(f"(end_millis - start_millis) div {clock.MINUTE_MS}").alias("missing_minutes")
+    return (
+        ordered.with_running(minutes, [], ["end_millis"], covered_until, include_current=False)
+        .select("start_millis", "end_millis", missing)
+        .where(F.col("missing_minutes") >= min_minutes)
+    )
+
+
+def hybrid_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sensors the hybrid query can answer for, and why it loses the readings of the others."""
+    return join_coverage(load(spark, data_dir, "stored_telemetry"), load(spark, data_dir, "sensor_aggregates"))
+
+
+def lakehouse_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarter-hours and longer in which the cold path wrote nothing, and which call for a backfill."""
+    return outages(load(spark, data_dir, "sensor_aggregates"))
+
+
 def hot_cold_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor minutes for which the hot view and the lakehouse table disagree on the count."""
     return count_differences(

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions import clock, routing
+from sensorlake.operators import ordered
 from sensorlake.operators.records import (
     RETENTION,
     is_retained,
@@ -26,10 +27,13 @@ WRITE_LIMIT_BYTES = 1024 * 1024
 READ_LIMIT_BYTES = 2 * 1024 * 1024
 
 CANDIDATE_SHARD_COUNTS = (2, 6, 16, 48)
+PLANNED_SHARD_COUNT = 8
 HOT_KEY_PERCENT = 1
 # The cold, hot and raw paths each read every record.
 CONSUMERS = 3
 
+_LOADS = ("key_count", "record_count", "payload_bytes")
+
 
 def balance(log: DataFrame) -> DataFrame:
     """Per shard: its rows, records, bytes and keys, its share of the records and its busiest key."""
@@ -75,13 +79,9 @@ def heavy_keys(log: DataFrame, percent: float = HOT_KEY_PERCENT) -> DataFrame:
     )
 
 
-def load_after_resharding(
-    log: DataFrame, shard_counts: Sequence[int] = CANDIDATE_SHARD_COUNTS
-) -> DataFrame:
-    """The keys, records and bytes of every shard, empty ones included, for each shard count."""
-    count = F.explode(F.lit(sorted(set(shard_counts)))).alias("shard_count")
-    loads = ("key_count", "record_count", "payload_bytes")
-    routed = (
+def _key_loads(log: DataFrame) -> DataFrame:
+    """Each partition key's ``hash`` and what it adds to the load of the shard that it goes to."""
+    return (
         once_per_record(log, "partition_key", payload_bytes())
         .groupBy("partition_key")
         .agg(
@@ -90,18 +90,48 @@ def load_after_resharding(
             F.count("*").alias("record_count"),
             F.sum("payload_bytes").alias("payload_bytes"),
         )
-        .select(count, "hash", *loads)
+    )
+
+
+def load_after_resharding(
+    log: DataFrame, shard_counts: Sequence[int] = CANDIDATE_SHARD_COUNTS
+) -> DataFrame:
+    """The keys, records and bytes of every shard, empty ones included, for each shard count."""
+    count = F.explode(F.lit(sorted(set(shard_counts)))).alias("shard_count")
+    routed = (
+        _key_loads(log)
+        .select(count, "hash", *_LOADS)
         .withColumn("target_shard", routing.shard_of(F.col("hash"), F.col("shard_count")))
     )
     every_shard = (
         log.sparkSession.range(1, numPartitions=1)
-        .select(count, *(F.lit(0).alias(name) for name in loads))
+        .select(count, *(F.lit(0).alias(name) for name in _LOADS))
         .withColumn("target_shard", F.explode(F.sequence(F.lit(0), F.col("shard_count") - 1)))
     )
     return (
         routed.unionByName(every_shard, allowMissingColumns=True)
         .groupBy("shard_count", "target_shard")
-        .agg(*(F.sum(name).alias(name) for name in loads))
+        .agg(*(F.sum(name).alias(name) for name in _LOADS))
+    )
+
+
+def even_hash_ranges(log: DataFrame, shard_count: int = PLANNED_SHARD_COUNT) -> DataFrame:
+    """Where to cut the hash space so that shards get about equally many records, not hashes.
+
+    The keys are lined up by hash, and each goes to the shard in whose share of the records its
+    middle record lies. No key can be split, so one that outweighs a share leaves numbers unused.
+    """
+    keys = materialize(_key_loads(log))
+    lined_up = ordered.with_running(keys, [], ["hash", "partition_key"], {"so_far": ordered.summed("record_count")})
+    target = F.expr(f"int((2 * so_far - record_count) * {shard_count:d} div (2 * total))")
+    return (
+        lined_up.withColumn("total", keys.agg(F.sum("record_count")).scalar())
+        .groupBy(target.alias("target_shard"))
+        .agg(
+            F.min("hash").alias("starting_hash"),
+            *(F.sum(name).alias(name) for name in _LOADS),
+            (F.sum("record_count") / F.max("total")).alias("record_share"),
+        )
     )
 
 
@@ -192,6 +222,11 @@ def reshard_key_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_after_resharding(load(spark, data_dir, "sensor_log"))
 
 
+def balanced_hash_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hash at which each of eight shards should start for all to carry a similar load."""
+    return even_hash_ranges(load(spark, data_dir, "sensor_log"))
+
+
 def shard_write_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shard's peak write rate per minute against 1,000 records and 1 MiB a second."""
     return write_peaks(load(spark, data_dir, "sensor_log"))

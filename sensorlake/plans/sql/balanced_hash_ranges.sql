@@ -1,0 +1,11 @@
+WITH loads AS (
+    SELECT md5(partition_key) AS hash, count(*) AS records, sum(bytes) AS bytes,
+           sum(records) OVER (ORDER BY hash) AS so_far, sum(records) OVER () AS total
+    FROM ({{records}})
+    GROUP BY partition_key
+)
+SELECT ((2 * so_far - records) * 8 // (2 * total))::INTEGER AS target_shard, min(hash) AS starting_hash,
+       count(*) AS key_count, sum(records)::BIGINT AS record_count, sum(bytes)::BIGINT AS payload_bytes,
+       record_count / max(total) AS record_share
+FROM loads
+GROUP BY target_shard

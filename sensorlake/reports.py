@@ -22,6 +22,7 @@ from sensorlake.plans import (
     imputation,
     lateness,
     maintenance,
+    publishing,
     quality,
     quarantine,
     reconcile,
@@ -67,14 +68,22 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "zero-fill-bias": decoding.zero_filled_minutes,
     "late-events": lateness.late_events,
     "watermark-losses": lateness.losses_by_delay,
+    "fast-clocks": lateness.losses_to_fast_clocks,
     "shard-watermarks": lateness.watermark_over_shards,
     "ingest-delays": lateness.ingest_delays,
     "violations": maintenance.violations,
     "count-differences": reconcile.count_differences,
+    "join-coverage": reconcile.join_coverage,
+    "outages": reconcile.outages,
+    "archive-files": archive.file_health,
     "unarchived-records": archive.unarchived_records,
+    "stranded-objects": archive.stranded_objects,
+    "replayed-archive": archive.replay,
+    "republished-view": publishing.republished,
     "shard-balance": shards.balance,
     "hot-keys": shards.heavy_keys,
     "resharding": shards.load_after_resharding,
+    "even-hash-ranges": shards.even_hash_ranges,
     "write-peaks": shards.write_peaks,
     "read-peaks": shards.read_peaks,
     "incidents": throttling.incidents,

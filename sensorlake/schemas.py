@@ -17,6 +17,8 @@ PAYLOAD = "kinesis_data"
 
 # A record is one position in one shard. Rows that share a position are redelivered copies.
 RECORD_KEY = ["shard_id", "sequence_number"]
+# The same key for sorting. Spark sorts by the first eight bytes first, and all shard ids share those.
+RECORD_SORT_KEY = ("sequence_number", "shard_id")
 # The total order in which a single consumer would meet the records.
 LOG_ORDER = [ARRIVAL, "sequence_number", "shard_id"]
 # A window is one sensor's minute, named by the minute's end.

@@ -32,7 +32,7 @@ class Settings:
     lake: str
     source_format: str = "parquet"
     continuous: bool = False
-    interval_seconds: int = 60
+    interval_seconds: float = 60
     max_batch_bytes: int | None = None
     max_batch_records: int | None = None
     state_store: str = "rocksdb"
@@ -61,7 +61,7 @@ class Settings:
         return self.path(f"checkpoints/{job}")
 
 
-def require_positive(**values: int | None) -> None:
+def require_positive(**values: float | None) -> None:
     """Refuse any of ``values`` that is set and not above zero."""
     for name, value in values.items():
         if value is not None and value <= 0:

@@ -70,6 +70,10 @@ def delivered_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("object_key").startswith(f"{DELIVERED}/"))
 
 
+def failed_files(files: DataFrame) -> DataFrame:
+    return files.where(F.col("object_key").startswith(f"{FAILED}/"))
+
+
 def with_year(rows: DataFrame) -> DataFrame:
     """Add the ``year`` that ``object_key`` names, if any."""
     digits = F.regexp_extract("object_key", rf"^{DELIVERED}/year=(\d{{4}})", 1)
@@ -77,8 +81,8 @@ def with_year(rows: DataFrame) -> DataFrame:
 
 
 def scan_files(files: DataFrame) -> DataFrame:
-    """A ``Finding`` for every JSON object in the delivered files, and one more for every file."""
-    packed = delivered_files(files).select("object_key", "gzip_bytes")
+    """A ``Finding`` for every JSON object in ``files``, and one more for every file."""
+    packed = files.select("object_key", "gzip_bytes")
     return packed.mapInArrow(_scan_batches, from_arrow_schema(_FINDINGS))
 
 

@@ -2,6 +2,7 @@
 
 import operator
 from collections.abc import Sequence
+from contextlib import nullcontext
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +15,11 @@ from sensorlake.schemas import (
     ARRIVAL,
     HOT_VIEW,
     LAKEHOUSE_TABLE,
-    RECORD_KEY,
+    RECORD_SORT_KEY,
     TELEMETRY,
 )
-from sensorlake.sources.table import Table, is_own
+from sensorlake.session import cached
+from sensorlake.sources.table import Step, Table, is_own
 
 
 def by_arrival_date() -> dict[str, Column]:
@@ -52,7 +54,7 @@ def register_view(table: Table, name: str) -> None:
     rows.createOrReplaceTempView(name)
 
 
-def not_yet_in(table: Table, rows: DataFrame, keys: Sequence[str] = tuple(RECORD_KEY)) -> DataFrame:
+def not_yet_in(table: Table, rows: DataFrame, keys: Sequence[str] = RECORD_SORT_KEY) -> DataFrame:
     """One of ``rows`` per key that ``table`` does not hold yet; appending them is idempotent.
 
     Unlike a watermarked ``dropDuplicates``, this never loses a row for coming late. Of the table,
@@ -75,6 +77,14 @@ def not_yet_in(table: Table, rows: DataFrame, keys: Sequence[str] = tuple(RECORD
     return unique.join(stored, reduce(operator.and_, same), "left_anti")
 
 
+def append_new(
+    table: Table, rows: DataFrame, keys: Sequence[str] = RECORD_SORT_KEY, step: Step | None = None
+) -> list[str]:
+    """Append what is ``not_yet_in`` the table, computing ``rows`` once, and return the new folders."""
+    with cached(rows) if table.folders() else nullcontext():
+        return table.append(not_yet_in(table, rows, keys), step)
+
+
 def _within_span(records: DataFrame, by_arrival: bool) -> Column:
     """Literal bounds on the sequence numbers and arrivals of ``records``, for a scan to skip by."""
     bounds = [edge(name) for name in ("sequence_number", ARRIVAL) for edge in (F.min, F.max)]

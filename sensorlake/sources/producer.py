@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions import routing
-from sensorlake.functions.measures import MEASUREMENTS
+from sensorlake.functions.measures import MEASUREMENTS, is_finite
 from sensorlake.operators import ordered
 from sensorlake.schemas import ARRIVAL, LOG, PAYLOAD
 
@@ -15,9 +15,11 @@ def as_messages(readings: DataFrame, measured_at: str) -> DataFrame:
     """Readings as the sensors send them: a JSON object each, keyed by ``sensor_id``.
 
     ``measured_at`` names a UTC timestamp without a zone, which also serves as the arrival.
+    Measurements that JSON has no number for are left out.
     """
     whole_seconds = F.substring(F.col(measured_at).cast("string"), 1, len("yyyy-MM-dd HH:mm:ss"))
-    event = F.struct("sensor_id", *MEASUREMENTS, whole_seconds.alias("timestamp"))
+    numbers = [F.when(is_finite(F.col(name)), F.col(name)).alias(name) for name in MEASUREMENTS]
+    event = F.struct("sensor_id", *numbers, whole_seconds.alias("timestamp"))
     return readings.select(
         F.col(measured_at).alias(ARRIVAL),
         F.col("sensor_id").alias("partition_key"),

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from sensorlake.schemas import LOG
 from sensorlake.sources.storage import Storage
 
+# Small row groups let all cores share a portion that only a few tasks wrote.
+_ROW_GROUP_BYTES = 2 * 1024 * 1024
+
 
 class Spool:
     """Portions of records under ``home``. A stream reads the admitted ones from ``source``."""
@@ -31,7 +34,7 @@ class Spool:
         """Store ``records`` by their ``portion``, a number from zero up; all of them or none."""
         draft = f"{self._home}/_draft-{uuid.uuid4().hex}"
         numbered = records.select(*LOG.names, F.lpad(portion.cast("string"), 12, "0").alias("portion"))
-        numbered.write.parquet(draft, partitionBy="portion")
+        numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(draft, partitionBy="portion")
         self._move(draft, self._waiting)
 
     def has_admitted(self) -> bool:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.plans.hybrid import latest_deviations
 from sensorlake.settings import Settings, require_positive
 from sensorlake.sources.lake import hot_view, lakehouse_table
+from sensorlake.sources.log import read_log
 from sensorlake.streaming import cold_path, hot_path, raw_path, runner
 from sensorlake.streaming.progress import ProgressRecorder
 
@@ -41,7 +42,15 @@ def supervise(spark: SparkSession, settings: Settings, queries: Sequence[Streami
 
     A failure is logged when it happens, and the other queries go on.
     """
-    recorder = ProgressRecorder(spark, settings)
+    recorder = ProgressRecorder(spark, settings.lake)
+
+    def record_progress() -> None:
+        """Ingestion matters more than its monitoring, so a failure here stops nothing."""
+        try:
+            recorder.record(queries, None if settings.source_format == "kafka" else read_log(spark, settings))
+        except Exception:
+            runner.LOGGER.exception("could not record the jobs' progress")
+
     running = list(queries)
     failures: list[StreamingQueryException] = []
     recorded_at = time.monotonic()
@@ -55,22 +64,13 @@ def supervise(spark: SparkSession, settings: Settings, queries: Sequence[Streami
                     failures.append(failure)
             if not running or time.monotonic() - recorded_at >= settings.interval_seconds:
                 recorded_at = time.monotonic()
-                _record(recorder, queries)
+                record_progress()
     finally:
-        for query in running:
-            query.stop()
+        runner.stop(*running)
     if failures:
         raise failures[0]
 
 
-def _record(recorder: ProgressRecorder, queries: Sequence[StreamingQuery]) -> None:
-    """Ingestion matters more than its monitoring, so a failure here stops nothing."""
-    try:
-        recorder.record(queries)
-    except Exception:
-        runner.LOGGER.exception("could not record the jobs' progress")
-
-
 def all_paths_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three paths over the log, then answer the hybrid query from what they stored."""
     settings = runner.replay_settings(spark, data_dir, stateful=True)

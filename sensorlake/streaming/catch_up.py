@@ -17,7 +17,7 @@ from sensorlake.operators import ordered
 from sensorlake.operators.lookup import attach
 from sensorlake.operators.records import is_retained, latest_arrival, payload_bytes
 from sensorlake.plans.consumers import reports_of
-from sensorlake.schemas import LOG, MAIN_STREAM, RECORD_KEY, SCAN_STATES, optional, required
+from sensorlake.schemas import LOG, MAIN_STREAM, RECORD_SORT_KEY, SCAN_STATES, optional, required
 from sensorlake.session import cached
 from sensorlake.settings import Settings, require_positive
 from sensorlake.sources.datasets import load
@@ -112,10 +112,8 @@ class CatchUp:
         )
         self._starts.replace(self._starts.folders(), shards)
 
-        backlog = placed.where(unread & retained).select(LOG.names).dropDuplicates(RECORD_KEY)
-        queue = ordered.with_running(
-            backlog, [], ["sequence_number", "shard_id"], {"place": ordered.counted()}
-        )
+        backlog = placed.where(unread & retained).select(LOG.names).distinct()
+        queue = ordered.with_running(backlog, [], RECORD_SORT_KEY, {"place": ordered.counted()})
         self._spool.fill(queue, F.expr(f"(place - 1) div {batch_records:d}"))
 
     def _read_admitted(self) -> None:

@@ -12,11 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.functions import clock
 from sensorlake.operators import decode
 from sensorlake.operators.windows import event_averages, in_open_minutes
-from sensorlake.plans.quarantine import quarantine_table, set_aside
+from sensorlake.plans.quarantine import quarantine_table
 from sensorlake.schemas import AGGREGATES, RECORD_KEY, WINDOW_KEY
 from sensorlake.settings import Settings
 from sensorlake.sources.catalog import create_table_if_missing
-from sensorlake.sources.lake import lakehouse_table
+from sensorlake.sources.lake import append_new, lakehouse_table
 from sensorlake.sources.log import stream_log_for_parsing
 from sensorlake.streaming import runner
 
@@ -81,7 +81,7 @@ def start_quarantine(spark: SparkSession, settings: Settings) -> StreamingQuery:
     quarantine = quarantine_table(spark, settings.lake).create_if_missing()
     log = stream_log_for_parsing(spark, runner.in_bounded_batches(spark, settings))
     return runner.start_batches(
-        decode.rejected_records(log), settings, QUARANTINE_JOB, lambda batch, _: set_aside(batch, quarantine)
+        decode.rejected_records(log), settings, QUARANTINE_JOB, lambda batch, _: append_new(quarantine, batch)
     )
 
 

@@ -7,11 +7,11 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 from sensorlake.operators.decode import view_rows
 from sensorlake.operators.profiles import Z_LIMIT, outliers, sensor_profiles
 from sensorlake.operators.windows import sound_windows
-from sensorlake.schemas import ARRIVAL, ENVELOPE, RECORD_KEY, required
-from sensorlake.session import cached
+from sensorlake.schemas import ARRIVAL, ENVELOPE, RECORD_KEY, RECORD_SORT_KEY, required
+from sensorlake.session import materialize
 from sensorlake.settings import Settings
 from sensorlake.sources.datasets import load
-from sensorlake.sources.lake import by_arrival_date, lakehouse_table, not_yet_in
+from sensorlake.sources.lake import append_new, by_arrival_date, lakehouse_table
 from sensorlake.sources.log import stream_log_for_parsing
 from sensorlake.sources.table import Step, Table
 from sensorlake.streaming import runner
@@ -53,8 +53,9 @@ def start(
     readings = view_rows(stream_log_for_parsing(spark, runner.in_bounded_batches(spark, settings)))
 
     def alert(batch: DataFrame, step: Step) -> None:
-        with cached(batch), cached(outliers(batch, baselines, keep, z_limit)) as alerts:
-            table.append(not_yet_in(table, alerts, [*RECORD_KEY, "measure"]), step)
+        # A join without a broadcast reads its input twice, and the batch is costly to decode.
+        decoded = batch if baselines.fits_broadcast else materialize(batch)
+        append_new(table, outliers(decoded, baselines, keep, z_limit), [*RECORD_SORT_KEY, "measure"], step)
 
     narrow = readings.select(*keep, "temperature", "air_quality_index")
     return runner.start_batches(narrow, settings, JOB, alert)

@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators.records import timestamp_literal
@@ -18,24 +18,27 @@ from sensorlake.settings import Settings
 from sensorlake.sources.datasets import load, load_for_parsing, location
 from sensorlake.sources.lake import hot_view, lakehouse_table
 from sensorlake.sources.spool import Spool
-from sensorlake.sources.storage import Storage
 from sensorlake.streaming import all_paths, cold_path, hot_path, runner
-from sensorlake.streaming.progress import progress_table
+from sensorlake.streaming.progress import ProgressRecorder, progress_table
 
 COLD_PATH_STOP = datetime(2025, 1, 1, 12, 0, 30)
 HOT_PATH_STOP = datetime(2025, 1, 1, 12)
 BACKLOG_STRETCHES = 3
 
+_POLL_SECONDS = 0.1
 
-def _stretch(stops: Sequence[datetime]) -> Column:
-    """How many of ``stops`` had come by a record's arrival."""
-    return sum(((F.col(ARRIVAL) >= timestamp_literal(stop)).cast("int") for stop in stops), F.lit(0))
+
+def _spooled(log: DataFrame, stops: Sequence[datetime]) -> Spool:
+    """The log in stretches, numbered by how many of ``stops`` had come at a record's arrival."""
+    passed = [(F.col(ARRIVAL) >= timestamp_literal(stop)).cast("int") for stop in stops]
+    spool = Spool(log.sparkSession, scratch_path(log.sparkSession, "playback"))
+    spool.fill(log, sum(passed, F.lit(0)))
+    return spool
 
 
 def _runs(log: DataFrame, stops: Sequence[datetime]) -> Iterator[tuple[int, str]]:
     """Each run's number and source, which holds the log up to each stop and then, twice, all of it."""
-    spool = Spool(log.sparkSession, scratch_path(log.sparkSession, "playback"))
-    spool.fill(log, _stretch(stops))
+    spool = _spooled(log, stops)
     for stretch in range(len(stops) + 2):
         spool.admit_through(stretch)
         yield stretch + 1, spool.source
@@ -68,18 +71,21 @@ def refreshes_with_stops(log: DataFrame, lake: str, stops: Sequence[datetime]) -
 
 
 def progress_through_backlog(log: DataFrame, lake: str, stretches: int = BACKLOG_STRETCHES) -> DataFrame:
-    """The progress that all paths record if a batch has room for one of ``stretches`` equal spans."""
+    """The progress of all paths, running continuously, as the log reaches them in equal ``stretches``."""
     spark = log.sparkSession
     first, last = log.agg(F.min(ARRIVAL), F.max(ARRIVAL)).first()
     stops = [first + (last - first) * part / stretches for part in range(1, stretches) if first]
-    source = scratch_path(spark, "playback")
-    folders = [f"{source}/{number}" for number in range(stretches)]
-    # One write after the other, because a file stream takes the oldest files first.
-    for number, folder in enumerate(folders):
-        log.where(_stretch(stops) == number).write.parquet(folder)
-    room = max(map(Storage(spark, source).size, folders))
-    settings = Settings(source, lake, max_batch_bytes=room, state_store=runner.state_store_for(log))
-    all_paths.supervise(spark, settings, all_paths.start(spark, settings))
+    spool = _spooled(log, stops)
+    pace = {"continuous": True, "interval_seconds": _POLL_SECONDS}
+    queries = all_paths.start(spark, Settings(spool.source, lake, state_store=runner.state_store_for(log), **pace))
+    try:
+        for portion in spool.waiting():
+            spool.admit(portion)
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        runner.stop(*queries)
+    ProgressRecorder(spark, lake).record(queries, log)
     return progress_table(spark, lake).read()
 
 

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
@@ -12,8 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
 from sensorlake.operators.records import timestamp_literal
 from sensorlake.schemas import ARRIVAL, optional, required
-from sensorlake.settings import Settings
-from sensorlake.sources.log import READ_MARK, read_log
+from sensorlake.sources.log import READ_MARK
 from sensorlake.sources.table import Table
 from sensorlake.streaming.runner import job_of
 
@@ -47,18 +46,18 @@ def progress_table(spark: SparkSession, lake: str) -> Table:
 class ProgressRecorder:
     """Appends the batches that queries have finished since it last looked."""
 
-    def __init__(self, spark: SparkSession, settings: Settings):
+    def __init__(self, spark: SparkSession, lake: str):
         self._spark = spark
-        self._settings = settings
-        self._table = progress_table(spark, settings.lake).create_if_missing()
+        self._table = progress_table(spark, lake).create_if_missing()
         self._last: dict[str, dict] = {}
 
-    def record(self, queries: Iterable[StreamingQuery]) -> None:
+    def record(self, queries: Iterable[StreamingQuery], log: DataFrame | None = None) -> None:
+        """Backlogs are measured against ``log``, all that has arrived by now, if it is given."""
         rows = [row for query in queries for row in self._new_rows(query)]
         if not rows:
             return
-        if self._settings.source_format != "kafka":
-            self._add_backlog(rows)
+        if log is not None:
+            _add_backlog(rows, log)
         batches = pa.Table.from_pylist(rows, to_arrow_schema(PROGRESS))
         self._table.append(self._spark.createDataFrame(batches, PROGRESS).coalesce(1))
 
@@ -83,18 +82,18 @@ class ProgressRecorder:
             }
             yield self._last[query.id]
 
-    def _add_backlog(self, rows: list[dict]) -> None:
-        """Measure all backlogs in one scan, which skips the log up to the earliest mark."""
-        marks = sorted({row["read_up_to"] for row in rows} - {None})
-        if not marks:
-            return
-        after = [F.col(ARRIVAL) > timestamp_literal(mark) for mark in marks]
-        unread = read_log(self._spark, self._settings).where(after[0])
-        latest, *counts = unread.agg(F.max(ARRIVAL), *map(F.count_if, after)).first()
-        for row in rows:
-            if mark := row["read_up_to"]:
-                row["backlog_rows"] = counts[marks.index(mark)]
-                row["backlog_ms"] = (max(latest or mark, mark) - mark) // timedelta(milliseconds=1)
+
+def _add_backlog(rows: list[dict], log: DataFrame) -> None:
+    """Measure all backlogs in one scan, which skips the log up to the earliest mark."""
+    marks = sorted({row["read_up_to"] for row in rows} - {None})
+    if not marks:
+        return
+    after = [F.col(ARRIVAL) > timestamp_literal(mark) for mark in marks]
+    latest, *counts = log.where(after[0]).agg(F.max(ARRIVAL), *map(F.count_if, after)).first()
+    for row in rows:
+        if mark := row["read_up_to"]:
+            row["backlog_rows"] = counts[marks.index(mark)]
+            row["backlog_ms"] = (max(latest or mark, mark) - mark) // timedelta(milliseconds=1)
 
 
 def _utc_time(reported: str | None) -> datetime | None:

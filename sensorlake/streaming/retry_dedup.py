@@ -13,8 +13,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from sensorlake.functions import clock
+from sensorlake.operators.lookup import Lookup, attach
 from sensorlake.operators.records import RETENTION
-from sensorlake.schemas import ARRIVAL, ENVELOPE, LOG, LOG_ORDER, PAYLOAD, RECORD_KEY, required
+from sensorlake.schemas import (
+    ARRIVAL,
+    ENVELOPE,
+    LOG,
+    LOG_ORDER,
+    PAYLOAD,
+    RECORD_KEY,
+    RECORD_SORT_KEY,
+    required,
+)
 from sensorlake.session import cached
 from sensorlake.settings import Settings
 from sensorlake.sources.lake import by_arrival_date, not_yet_in
@@ -91,11 +101,11 @@ def start(spark: SparkSession, settings: Settings) -> StreamingQuery:
             cached(batch),
             cached(not_yet_in(memory, batch)) as records,
             cached(fingerprints(records)) as prints,
-            cached(_retries(prints, memory)) as retries,
         ):
-            kept.append(records.join(retries, RECORD_KEY, "left_anti"), step)
+            retries = Lookup(_retries(prints, memory), RECORD_SORT_KEY)
+            kept.append(retries.attach_to(records, "left_anti"), step)
             deliveries, now = batch.agg(F.count("*"), clock.epoch_millis(F.max(ARRIVAL))).first()
-            counts = (step.number, deliveries, deliveries - prints.count(), retries.count())
+            counts = (step.number, deliveries, deliveries - prints.count(), retries.rows.count())
             removals.append(spark.sql("SELECT ?, ?, ?, ?", list(counts)).toDF(*REMOVALS.names), step)
             if deliveries:
                 _remember(memory, prints, now, step)
@@ -104,12 +114,18 @@ def start(spark: SparkSession, settings: Settings) -> StreamingQuery:
 
 
 def _retries(prints: DataFrame, memory: Table) -> DataFrame:
-    """The keys of the retries among ``prints``, given the remembered records just before them."""
+    """The keys of the retries among ``prints``, given the remembered records just before them.
+
+    Few digests occur twice. A count over short hashes finds those, and only they are put in order.
+    """
     arrival = F.col(ARRIVAL)
     reach = F.array(arrival, arrival - F.make_dt_interval(secs=F.lit(RETRY_SECONDS)))
     earlier = memory.read(memory.folders(like=prints.select(F.explode(reach).alias(ARRIVAL))))
-    originals = first_sendings(prints.union(earlier))
-    return prints.select(RECORD_KEY).join(originals, RECORD_KEY, "left_anti")
+    known = prints.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
+    hashed = known.withColumn("hash", F.xxhash64("digest"))
+    repeated = hashed.groupBy("hash").count().where("count > 1")
+    suspects = attach(hashed, repeated, ["hash"], "left_semi")
+    return suspects.where("is_new").select(RECORD_KEY).join(first_sendings(suspects), RECORD_KEY, "left_anti")
 
 
 def _remember(memory: Table, prints: DataFrame, now_millis: int, step: Step) -> None:

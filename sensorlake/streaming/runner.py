@@ -19,6 +19,12 @@ LOGGER = logging.getLogger("sensorlake.streaming")
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
+_JOB_DEFAULTS = {
+    # A batch is cached for seconds, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Room for all the batches that a backlog can take between two looks at a job's progress.
+    "spark.sql.streaming.numRecentProgressUpdates": "1000",
+}
 _STATE_DEFAULTS = {
     # State lives off the heap and on disk, and a checkpoint uploads only the batch's changes.
     "rocksdb": {
@@ -111,6 +117,7 @@ def _start(
     defaults = {
         # Each state partition is a store of its own, and their number is fixed at the first start.
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        **_JOB_DEFAULTS,
         **_STATE_DEFAULTS[settings.state_store],
         **(_MOUNTED_DEFAULTS if mounted else {}),
         **(conf or {}),
@@ -129,8 +136,7 @@ def start_together(
             started = start()
             queries += started if isinstance(started, list) else [started]
     except BaseException:
-        for query in queries:
-            query.stop()
+        stop(*queries)
         raise
     return queries
 
@@ -140,14 +146,18 @@ def job_of(query: StreamingQuery) -> str:
     return query.name.rpartition("-")[0]
 
 
+def stop(*queries: StreamingQuery) -> None:
+    for query in queries:
+        query.stop()
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait for ``queries`` to end. If one fails, stop the others and raise its error."""
     try:
         for query in queries:
             query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        stop(*queries)
 
 
 def in_bounded_batches(spark: SparkSession, settings: Settings) -> Settings:

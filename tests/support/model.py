@@ -128,12 +128,12 @@ def objects_in(content: bytes, max_braces: int | None = None) -> list[str]:
     return objects
 
 
-def archived_objects(files: list[tuple]) -> dict[str, list[str]]:
-    """The objects of each intact, delivered file. No test payload closes twenty braces."""
+def archived_objects(files: list[tuple], folder: str = "ingesta/") -> dict[str, list[str]]:
+    """The objects of each intact file under ``folder``. No test payload closes twenty braces."""
     found = {}
     for key, _, packed in files:
         try:
-            if key.startswith("ingesta/") and packed:
+            if key.startswith(folder) and packed:
                 found[key] = objects_in(gzip.decompress(packed), max_braces=20)
         except (OSError, EOFError, zlib.error):
             continue
