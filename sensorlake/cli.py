@@ -6,12 +6,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.plans import archive, maintenance, quarantine, rollups
+from sensorlake.plans import archive, drift, lateness, maintenance, quarantine, rollups, shards
 from sensorlake.reports import REPORTS, Deployment, named_queries
-from sensorlake.schemas import MAIN_STREAM, SCAN_STATES
+from sensorlake.schemas import LOG, MAIN_STREAM, SCAN_STATES
 from sensorlake.session import build_session
 from sensorlake.settings import SOURCE_FORMATS, STATE_STORES, Settings, SettingsError
 from sensorlake.sources import lake
+from sensorlake.sources.log import write_log
 from sensorlake.sources.table import TableError
 from sensorlake.streaming import (
     alarms,
@@ -66,11 +67,13 @@ TABLES = {
     "throughput_alarms_datapoints": alarms.datapoints_table,
     "sensor_rollup": rollups.rollup_table,
     "hourly_activity": rollups.activity_table,
+    "retained_log": shards.retained_log,
+    "strict_aggregates": lateness.strict_table,
 }
 
 _OPTIONS = {
     "lake": {"required": True, "help": "folder of the tables and checkpoints"},
-    "source": {"help": "the log: a file or folder, or host:port/topic for Kafka"},
+    "source": {"help": "the log: a file or folder, host:port/topic for Kafka, an ARN for Kinesis"},
     "source_format": {"choices": SOURCE_FORMATS, "default": "parquet"},
     "continuous": {"action": "store_true", "help": "keep running instead of draining once"},
     "interval_seconds": {"type": float, "default": 60, "help": "time between commits"},
@@ -91,6 +94,10 @@ _OPTIONS = {
     "pause_seconds": {"type": float, "default": 0, "help": "pause after each batch"},
     "table": {"choices": TABLES, "default": "sensor_aggregates", "metavar": "TABLE"},
     "keep_versions": {"type": int, "default": 10, "help": "versions that must stay readable"},
+    "set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "change a report's default"},
+    "records": {"required": True, "help": "Parquet data of log records, such as a replayed archive"},
+    "target": {"required": True, "help": "where to write"},
+    "target_format": {"choices": SOURCE_FORMATS, "default": "parquet"},
     "data": {"required": True, "help": "folder that holds the tables as NAME.parquet"},
     "output": {"help": "write the whole result to this new Parquet folder"},
     "rows": {"type": int, "default": 50, "help": "rows to print when there is no --output"},
@@ -104,6 +111,10 @@ def _settings(args: Arguments) -> Settings:
     return Settings(**{name: getattr(args, name) for name in _SOURCE + _PACE if name in args})
 
 
+def _log(args: Arguments) -> DataFrame:
+    return Deployment(build_session(), args.lake, args.source, args.source_format).log()
+
+
 def _run_job(args: Arguments) -> None:
     settings = _settings(args)
     start, options = JOBS[args.command]
@@ -136,9 +147,31 @@ def _superseded(args: Arguments) -> None:
 
 def _merge_late(args: Arguments) -> DataFrame:
     """Merge records that the cold path has not counted into the lakehouse table."""
-    deployment = Deployment(build_session(), args.lake, args.source, args.source_format)
-    table = lake.lakehouse_table(deployment.spark, args.lake).existing()
-    return maintenance.merge_events(deployment.log(), table).where("action <> 'unchanged'")
+    log = _log(args)
+    table = lake.lakehouse_table(log.sparkSession, args.lake).existing()
+    return maintenance.merge_events(log, table).where("action <> 'unchanged'")
+
+
+def _rebuild_strictly(args: Arguments) -> None:
+    """Store the log's minute averages, with lateness judged record by record, as strict_aggregates."""
+    log = _log(args)
+    lateness.rebuild_strictly(log, lateness.strict_table(log.sparkSession, args.lake))
+
+
+def _retain_log(args: Arguments) -> DataFrame:
+    """Store the log's last 24 hours as retained_log, and report what expires."""
+    log = _log(args)
+    return shards.apply_retention(log, shards.retained_log(log.sparkSession, args.lake))
+
+
+def _widen_view(args: Arguments) -> DataFrame:
+    """Write the hot view with battery, firmware and position as typed columns."""
+    return drift.write_widened_view(Deployment(build_session(), args.lake).view(), args.target).read()
+
+
+def _publish(args: Arguments) -> None:
+    """Send stored log records to a log."""
+    write_log(build_session().read.schema(LOG).parquet(args.records), args.target, args.target_format)
 
 
 def _backfill(args: Arguments) -> DataFrame:
@@ -159,7 +192,8 @@ def _roll_up(args: Arguments) -> None:
 def _report(args: Arguments) -> DataFrame:
     """Run a report on a lake and its log."""
     inputs = args.source, args.source_format, args.archive, args.metrics
-    return Deployment(build_session(), args.lake, *inputs).report(args.report)
+    options = {name: value for name, _, value in (option.partition("=") for option in args.set)}
+    return Deployment(build_session(), args.lake, *inputs).report(args.report, options)
 
 
 def _sql(args: Arguments) -> DataFrame:
@@ -200,9 +234,13 @@ def build_parser() -> argparse.ArgumentParser:
     add("compact", _compact, ["lake", "table"])
     add("superseded", _superseded, ["lake", "table", "keep_versions"])
     add("merge-late", _merge_late, _SOURCE + _RESULT)
+    add("rebuild-strictly", _rebuild_strictly, _SOURCE)
+    add("retain-log", _retain_log, _SOURCE + _RESULT)
+    add("widen-view", _widen_view, ["lake", "target", *_RESULT])
+    add("publish", _publish, ["records", "target", "target_format"])
     add("backfill", _backfill, ["lake", "archive", *_RESULT])
     add("roll-up", _roll_up, ["lake"])
-    add("report", _report, [*_SOURCE, "archive", "metrics", *_RESULT]).add_argument(
+    add("report", _report, [*_SOURCE, "archive", "metrics", "set", *_RESULT]).add_argument(
         "report", choices=REPORTS, metavar="REPORT", help="one of: %(choices)s"
     )
     add("sql", _sql, ["lake", *_RESULT]).add_argument("statement")

@@ -14,8 +14,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sensorlake.functions.evaluation import using
-
 _INTEGER = r"-?(?:0|[1-9]\d{0,8})"
 _DECIMAL = rf"{_INTEGER}(?:\.\d{{1,20}})?"
 # Printable ASCII without quote and backslash, so that what fits is valid UTF-8 too.
@@ -51,10 +49,14 @@ def fits(text: Column, *, further_members: bool = True) -> Column:
     return text.rlike(rf"{_OPENING}{rest}\}}\z")
 
 
-def values(text: Column, names: Iterable[str]) -> Column:
-    """A struct of the typed values that some of the five members have in a text that ``fits``."""
-    pieces = F.split(text, '"', _PIECE["timestamp"] + 2)
-    return using(pieces, lambda cut: F.struct(*(_typed(cut[_PIECE[name]], name) for name in names)))
+def cut(text: Column) -> Column:
+    """The pieces of ``text`` for ``values`` to read, or null unless it ``fits``."""
+    return F.when(fits(text), F.split(text, '"', _PIECE["timestamp"] + 2))
+
+
+def values(pieces: Column, names: Iterable[str]) -> Column:
+    """A struct of the typed values of some of the five members."""
+    return F.struct(*(_typed(pieces[_PIECE[name]], name) for name in names))
 
 
 def _typed(piece: Column, name: str) -> Column:

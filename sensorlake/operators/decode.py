@@ -45,16 +45,23 @@ EVENT_FIELDS = {
 }
 
 
-def _fields(text: Column, fields: Mapping[str, Field]) -> Column:
-    """A struct of the typed ``fields``; null unless ``text`` is a JSON object."""
+def _with_fields(rows: DataFrame, text: Column, fields: Mapping[str, Field]) -> DataFrame:
+    """Add ``sent``: a struct of the typed ``fields``, or null unless ``text`` is a JSON object."""
 
     def typed(members: Column) -> Column:
-        values = [f.typed(payload.member(members, name, *f.aliases)).alias(name) for name, f in fields.items()]
+        values = (
+            field.typed(payload.member(members, name, *field.aliases)).alias(name)
+            for name, field in fields.items()
+        )
         return F.when(members.isNotNull(), F.struct(*values))
 
     names = [spelling for name, field in fields.items() for spelling in (name, *field.aliases)]
-    parsed = using(payload.named_members(text, names), typed)
-    return once(F.when(stock_layout.fits(text), stock_layout.values(text, fields)).otherwise(parsed))
+    pieces, parsed = F.col("pieces"), using(payload.named_members(text, names), typed)
+    return (
+        rows.withColumn("pieces", stock_layout.cut(text))
+        .withColumn("sent", F.when(pieces.isNull(), parsed).otherwise(stock_layout.values(pieces, fields)))
+        .withColumn("sent", once(F.col("sent")))
+    )
 
 
 def is_object(text: Column) -> Column:
@@ -88,7 +95,7 @@ def decode_readings(rows: DataFrame, text: str, measurements: Sequence[str]) ->
     """
     fields = {name: EVENT_FIELDS[name] for name in ("sensor_id", "timestamp", *measurements)}
     return (
-        rows.withColumn("sent", _fields(F.col(text).cast("string"), fields))
+        _with_fields(rows, F.col(text).cast("string"), fields)
         .where("sent.sensor_id IS NOT NULL")
         .select(*(name for name in rows.columns if name != text), "sent.*")
         .withColumnRenamed("timestamp", "event_timestamp")
@@ -146,7 +153,7 @@ def view_rows(log: DataFrame) -> DataFrame:
     """The hot view's row for every record that holds valid JSON."""
     text = payload_text()
     return (
-        log.withColumn("sent", _fields(text, VIEW_FIELDS))
+        _with_fields(log, text, VIEW_FIELDS)
         .where(F.col("sent").isNotNull() | payload.is_other_json(text))
         .select(
             *ENVELOPE.names,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions import clock
 from sensorlake.functions.measures import is_finite, weighted_mean
-from sensorlake.schemas import AGGREGATES, RECORD_KEY, WINDOW_KEY
+from sensorlake.schemas import AGGREGATES, WINDOW_KEY
 
 # How far behind the newest event time the watermark runs.
 WATERMARK_DELAY_MS = 10 * clock.SECOND_MS
@@ -41,12 +41,11 @@ def watermark_of(events: DataFrame) -> int:
     return -clock.LAST_MS if newest is None else newest - WATERMARK_DELAY_MS
 
 
-def in_open_minutes(events: DataFrame) -> DataFrame:
-    """Watermark a stream of events, add each one's ``minute`` and pass each record on once.
+def in_closed_minutes(events: DataFrame) -> DataFrame:
+    """Watermark a stream of events, and pass each on once, with its ``minute``, when that closes.
 
-    Spark decides lateness by the watermarked column that an operator sees. Only the minute is
-    left in view, so an event behind the watermark still counts while its minute is open, and a
-    record's key is remembered exactly that long.
+    Lateness goes by the minute, so an event behind the watermark still counts while its minute is
+    open. Grouping, unlike a stream's ``dropDuplicates``, collapses copies before the shuffle.
 
     Watermarks start at 1970, so a clock before then is timed as the first minute of 1970.
     """
@@ -54,8 +53,8 @@ def in_open_minutes(events: DataFrame) -> DataFrame:
     return (
         events.withColumn("instant", instant)
         .withWatermark("instant", f"{WATERMARK_DELAY_MS} milliseconds")
-        .select(*events.columns, F.window("instant", "1 minute").alias("minute"))
-        .dropDuplicates([*RECORD_KEY, "minute"])
+        .groupBy(*events.columns, F.window("instant", "1 minute").alias("minute"))
+        .agg(F.count("*").alias("deliveries"))
     )
 
 

@@ -30,9 +30,10 @@ def zero_filled_minutes(log: DataFrame) -> DataFrame:
         )
 
     window = ["sensor_id", "window_end_millis"]
+    both = F.array(bias("temperature", "temperature"), bias("air_quality", "air_quality_index"))
     return (
         events.groupBy(window)
-        .agg(F.array(bias("temperature", "temperature"), bias("air_quality", "air_quality_index")).alias("both"))
+        .agg(both.alias("both"))
         .select(*window, F.inline("both"))
         .where("unusable_count > 0")
     )

@@ -15,10 +15,10 @@ from sensorlake.operators import ordered
 from sensorlake.operators.decode import AVERAGED, decode_events
 from sensorlake.operators.records import once_per_record
 from sensorlake.operators.windows import WATERMARK_DELAY_MS, minute_averages
-from sensorlake.schemas import ARRIVAL, LOG_ORDER, RECORD_KEY, WINDOW_KEY
+from sensorlake.schemas import AGGREGATES, ARRIVAL, LOG_ORDER, RECORD_KEY, WINDOW_KEY
 from sensorlake.session import cached, scratch_path
 from sensorlake.sources.datasets import load_for_parsing
-from sensorlake.sources.lake import lakehouse_table
+from sensorlake.sources.lake import by_window_date
 from sensorlake.sources.table import Table
 
 LOGGER = logging.getLogger(__name__)
@@ -48,6 +48,11 @@ def late_events(log: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame
     return late.select(*RECORD_KEY, *WINDOW_KEY, "window_end_millis", watermark)
 
 
+def strict_table(spark: SparkSession, lake: str) -> Table:
+    """A lakehouse table beside the cold path's own, for ``rebuild_strictly`` to fill."""
+    return Table(spark, f"{lake}/strict_aggregates", AGGREGATES, by_window_date())
+
+
 def rebuild_strictly(log: DataFrame, table: Table, delay_ms: int = WATERMARK_DELAY_MS) -> int:
     """Make ``table`` the closed minutes of the punctual events; return how many were dropped."""
     late = is_late(delay_ms)
@@ -162,7 +167,7 @@ def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_lateness_minute_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lakehouse table as a live run would have written it, one record at a time."""
-    table = lakehouse_table(spark, scratch_path(spark, "lake"))
+    table = strict_table(spark, scratch_path(spark, "lake"))
     rebuild_strictly(load_for_parsing(spark, data_dir), table)
     return table.read()
 

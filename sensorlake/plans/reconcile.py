@@ -65,7 +65,8 @@ def join_coverage(view: DataFrame, aggregates: DataFrame) -> DataFrame:
     * misspelled: the lakehouse knows it as ``likely_id``, but for case, padding or length.
     * no_history: the lakehouse does not know it.
     """
-    sides = view.select("sensor_id", F.lit(True).alias("hot")).union(aggregates.select("sensor_id", F.lit(False)))
+    readings = view.select("sensor_id", F.lit(True).alias("hot"))
+    sides = readings.union(aggregates.select("sensor_id", F.lit(False)))
     sensors = materialize(
         sides.groupBy("sensor_id").agg(
             F.count_if("hot").alias("reading_count"),
@@ -102,7 +103,9 @@ def outages(aggregates: DataFrame, min_minutes: int = MIN_OUTAGE_MINUTES) -> Dat
 
 def hybrid_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sensors the hybrid query can answer for, and why it loses the readings of the others."""
-    return join_coverage(load(spark, data_dir, "stored_telemetry"), load(spark, data_dir, "sensor_aggregates"))
+    return join_coverage(
+        load(spark, data_dir, "stored_telemetry"), load(spark, data_dir, "sensor_aggregates")
+    )
 
 
 def lakehouse_outages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,10 +122,11 @@ def even_hash_ranges(log: DataFrame, shard_count: int = PLANNED_SHARD_COUNT) ->
     middle record lies. No key can be split, so one that outweighs a share leaves numbers unused.
     """
     keys = materialize(_key_loads(log))
-    lined_up = ordered.with_running(keys, [], ["hash", "partition_key"], {"so_far": ordered.summed("record_count")})
+    so_far = {"so_far": ordered.summed("record_count")}
     target = F.expr(f"int((2 * so_far - record_count) * {shard_count:d} div (2 * total))")
     return (
-        lined_up.withColumn("total", keys.agg(F.sum("record_count")).scalar())
+        ordered.with_running(keys, [], ["hash", "partition_key"], so_far)
+        .withColumn("total", keys.agg(F.sum("record_count")).scalar())
         .groupBy(target.alias("target_shard"))
         .agg(
             F.min("hash").alias("starting_hash"),
@@ -188,6 +189,10 @@ def read_peaks(
     )
 
 
+def retained_log(spark: SparkSession, lake: str) -> Table:
+    return Table(spark, f"{lake}/retained_log", LOG, by_arrival_date())
+
+
 def apply_retention(log: DataFrame, retained: Table, retention: timedelta = RETENTION) -> DataFrame:
     """Make ``retained`` the records within the retention, and tell per shard what stays and goes."""
     stays = is_retained(latest_arrival(log), retention)
@@ -239,5 +244,5 @@ def shard_read_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_retention_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the last 24 hours of the log, and report per shard what stays and what expires."""
-    retained = Table(spark, scratch_path(spark, "retained-log"), LOG, by_arrival_date())
+    retained = retained_log(spark, scratch_path(spark, "lake"))
     return apply_retention(load(spark, data_dir, "sensor_log"), retained)

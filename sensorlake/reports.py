@@ -2,9 +2,11 @@
 
 import importlib
 import inspect
+import json
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,7 @@ from sensorlake.plans import (
     decoding,
     deviations,
     drift,
+    forecast,
     hybrid,
     imputation,
     lateness,
@@ -54,6 +57,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "trailing-averages": series.trailing_averages,
     "filled-series": series.filled_series,
     "worst-air": rollups.worst_air,
+    "forecast": forecast.backtest,
     "active-sensors": rollups.active_sensors,
     "site-kinds": clusters.site_kinds,
     "data-quality": quality.daily_quality,
@@ -107,10 +111,13 @@ class Deployment:
     archive_path: str | None = None
     metrics_path: str | None = None
 
-    def report(self, name: str) -> DataFrame:
+    def report(self, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Run one of ``REPORTS``, with ``options`` as the text of other values for its defaults."""
         parameters = inspect.signature(REPORTS[name]).parameters.values()
-        inputs = [getattr(self, p.name)() for p in parameters if p.default is p.empty]
-        return REPORTS[name](*inputs)
+        defaults = {p.name: p.default for p in parameters if p.default is not p.empty}
+        chosen = {option: _parse_option(option, text, defaults) for option, text in (options or {}).items()}
+        inputs = [getattr(self, p.name)() for p in parameters if p.name not in defaults]
+        return REPORTS[name](*inputs, **chosen)
 
     def view(self) -> DataFrame:
         return hot_view(self.spark, self.lake).existing().read()
@@ -145,6 +152,25 @@ class Deployment:
         return hot_path.refresh_log(self.spark, self.lake).existing().read()
 
 
+def _parse_option(option: str, text: str, defaults: Mapping[str, object]) -> object:
+    """``text`` as a value like the option's default: text, a UTC time, hours, or else JSON."""
+    if option not in defaults:
+        raise SettingsError(f"no option {option}; this report has: {', '.join(defaults) or 'none'}")
+    try:
+        match defaults[option]:
+            case str():
+                return text
+            case datetime():
+                moment = datetime.fromisoformat(text)
+                return moment.replace(tzinfo=moment.tzinfo or UTC)
+            case timedelta():
+                return timedelta(hours=float(text))
+            case _:
+                return json.loads(text)
+    except ValueError as error:
+        raise SettingsError(f"{text!r} is no value for {option}") from error
+
+
 def named_queries() -> dict[str, Query]:
     """Every public ``query(spark, data_dir) -> DataFrame`` of the batch and streaming jobs."""
     queries = {}

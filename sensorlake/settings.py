@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-SOURCE_FORMATS = ("parquet", "json", "kafka")
+FILE_FORMATS = ("parquet", "json")
+SOURCE_FORMATS = (*FILE_FORMATS, "kafka", "kinesis")
 STATE_STORES = ("rocksdb", "memory")
 
 
@@ -15,7 +16,8 @@ class Settings:
     """Source, destination and pace of a job.
 
     Attributes:
-        source: File or folder to read as a stream; for Kafka, ``host:port[,host:port]/topic``.
+        source: File or folder to read as a stream; for Kafka, ``host:port[,host:port]/topic``;
+            for Kinesis, the stream's ARN.
         lake: Folder under which the job keeps its tables and its checkpoint.
         source_format: One of ``SOURCE_FORMATS``.
         continuous: Keep running and commit every ``interval_seconds``. Otherwise the job reads
@@ -52,6 +54,10 @@ class Settings:
             max_batch_records=self.max_batch_records,
         )
 
+    @property
+    def reads_files(self) -> bool:
+        return self.source_format in FILE_FORMATS
+
     def path(self, name: str) -> str:
         """The place of a table or folder in the lake."""
         return f"{self.lake.rstrip('/')}/{name}"

@@ -1,4 +1,4 @@
-"""The sharded log as a streaming source."""
+"""Reading and writing the sharded log, whether it is kept in files, Kafka or Kinesis."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,8 +7,10 @@ from pyspark.sql.types import StructType
 from sensorlake.functions import clock
 from sensorlake.functions.routing import shard_name
 from sensorlake.schemas import ARRIVAL, LOG, PAYLOAD
-from sensorlake.settings import Settings
+from sensorlake.session import materialize
+from sensorlake.settings import Settings, SettingsError
 from sensorlake.sources.datasets import spread_small_file
+from sensorlake.sources.kinesis import KinesisLog
 from sensorlake.sources.storage import Storage
 
 # The name under which each batch's progress report tells how far it has read.
@@ -17,6 +19,8 @@ READ_MARK = "read_mark"
 
 def stream_files(spark: SparkSession, settings: Settings, schema: StructType) -> DataFrame:
     """The source's files as a stream: those there now, and those that arrive later."""
+    if not settings.reads_files:
+        raise SettingsError(f"this job reads files, not {settings.source_format}")
     path = settings.source
     if Storage(spark, path).is_file(path):
         # A file stream watches a folder or a pattern, so name the file by a pattern.
@@ -28,10 +32,14 @@ def stream_files(spark: SparkSession, settings: Settings, schema: StructType) ->
     return reader.option("recursiveFileLookup", True).load(path)
 
 
-def read_log(spark: SparkSession, settings: Settings) -> DataFrame:
-    """What a log of files holds now, as a batch."""
-    reader = spark.read.format(settings.source_format).schema(LOG)
-    return reader.option("recursiveFileLookup", True).load(settings.source)
+def _kafka_options(address: str, topic_option: str) -> dict[str, str]:
+    servers, _, topic = address.rpartition("/")
+    return {"kafka.bootstrap.servers": servers, topic_option: topic}
+
+
+def _kinesis_format(spark: SparkSession) -> str:
+    spark.dataSource.register(KinesisLog)
+    return KinesisLog.name()
 
 
 def from_kafka(messages: DataFrame) -> DataFrame:
@@ -45,15 +53,26 @@ def from_kafka(messages: DataFrame) -> DataFrame:
     )
 
 
+def read_log(spark: SparkSession, settings: Settings) -> DataFrame:
+    """What the log holds now, as a batch that later arrivals don't change."""
+    if settings.source_format == "kafka":
+        options = _kafka_options(settings.source, "subscribe")
+        return materialize(from_kafka(spark.read.load(format="kafka", **options)))
+    if settings.source_format == "kinesis":
+        return materialize(spark.read.load(settings.source, _kinesis_format(spark)))
+    return spark.read.load(settings.source, settings.source_format, LOG, recursiveFileLookup=True)
+
+
 def stream_log(spark: SparkSession, settings: Settings) -> DataFrame:
     """The log's records, from the start or from where the job's checkpoint left off."""
     if settings.source_format == "kafka":
-        servers, _, topic = settings.source.rpartition("/")
-        options = {"kafka.bootstrap.servers": servers, "subscribe": topic}
+        options = _kafka_options(settings.source, "subscribe")
         reader = spark.readStream.format("kafka").options(startingOffsets="earliest", **options)
         if settings.max_batch_records:
             reader = reader.option("maxOffsetsPerTrigger", settings.max_batch_records)
         log = from_kafka(reader.load())
+    elif settings.source_format == "kinesis":
+        log = spark.readStream.load(settings.source, _kinesis_format(spark))
     else:
         log = stream_files(spark, settings, LOG)
     return log.observe(READ_MARK, clock.epoch_micros(F.max(ARRIVAL)).alias("arrival_micros"))
@@ -62,4 +81,15 @@ def stream_log(spark: SparkSession, settings: Settings) -> DataFrame:
 def stream_log_for_parsing(spark: SparkSession, settings: Settings) -> DataFrame:
     """``stream_log`` for a job that parses the payloads before its first shuffle."""
     log = stream_log(spark, settings)
-    return log if settings.source_format == "kafka" else spread_small_file(log, settings.source)
+    return spread_small_file(log, settings.source) if settings.reads_files else log
+
+
+def write_log(records: DataFrame, target: str, log_format: str = "parquet") -> None:
+    """Append ``records`` to a log. Kafka and Kinesis take key and payload and assign the rest anew."""
+    if log_format == "kafka":
+        messages = records.select(F.col("partition_key").alias("key"), F.col(PAYLOAD).alias("value"))
+        messages.write.save(format="kafka", mode="append", **_kafka_options(target, "topic"))
+    elif log_format == "kinesis":
+        records.write.save(target, _kinesis_format(records.sparkSession), "append")
+    else:
+        records.write.save(target, log_format, "append")

@@ -47,7 +47,7 @@ def supervise(spark: SparkSession, settings: Settings, queries: Sequence[Streami
     def record_progress() -> None:
         """Ingestion matters more than its monitoring, so a failure here stops nothing."""
         try:
-            recorder.record(queries, None if settings.source_format == "kafka" else read_log(spark, settings))
+            recorder.record(queries, read_log(spark, settings) if settings.reads_files else None)
         except Exception:
             runner.LOGGER.exception("could not record the jobs' progress")
 

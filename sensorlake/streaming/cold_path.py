@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions import clock
 from sensorlake.operators import decode
-from sensorlake.operators.windows import event_averages, in_open_minutes
+from sensorlake.operators.windows import event_averages, in_closed_minutes
 from sensorlake.plans.quarantine import quarantine_table
 from sensorlake.schemas import AGGREGATES, RECORD_KEY, WINDOW_KEY
 from sensorlake.settings import Settings
@@ -28,7 +28,7 @@ def closed_minutes(events: DataFrame) -> DataFrame:
     """A stream of events as a stream of lakehouse rows."""
     end = clock.minute_end(F.col("event_time_millis")).alias("event_time_millis")
     return (
-        in_open_minutes(events.select(*RECORD_KEY, *WINDOW_KEY, *decode.AVERAGED))
+        in_closed_minutes(events.select(*RECORD_KEY, *WINDOW_KEY, *decode.AVERAGED))
         .groupBy("sensor_id", "minute", end)
         .agg(*event_averages())
         .select(AGGREGATES.names)

@@ -54,7 +54,7 @@ def cold_path_with_stops(log: DataFrame, lake: str, stops: Sequence[datetime]) -
     written = []
     for number, source in _runs(log, stops):
         before = table.version()
-        runner.finish(*cold_path.start(spark, Settings(source, lake, state_store=state_store)))
+        runner.finish(cold_path.start_averaging(spark, Settings(source, lake, state_store=state_store)))
         written.append(table.read(table.folders_since(before)).withColumn("run_number", F.lit(number)))
     return reduce(DataFrame.union, written)
 
@@ -75,9 +75,9 @@ def progress_through_backlog(log: DataFrame, lake: str, stretches: int = BACKLOG
     spark = log.sparkSession
     first, last = log.agg(F.min(ARRIVAL), F.max(ARRIVAL)).first()
     stops = [first + (last - first) * part / stretches for part in range(1, stretches) if first]
-    spool = _spooled(log, stops)
-    pace = {"continuous": True, "interval_seconds": _POLL_SECONDS}
-    queries = all_paths.start(spark, Settings(spool.source, lake, state_store=runner.state_store_for(log), **pace))
+    spool, store = _spooled(log, stops), runner.state_store_for(log)
+    live = Settings(spool.source, lake, continuous=True, interval_seconds=_POLL_SECONDS, state_store=store)
+    queries = all_paths.start(spark, live)
     try:
         for portion in spool.waiting():
             spool.admit(portion)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions.measures import MEASUREMENTS
 from sensorlake.operators.decode import decode_events
-from sensorlake.operators.windows import in_open_minutes
+from sensorlake.operators.windows import in_closed_minutes
 from sensorlake.schemas import RECORD_KEY, WINDOW_KEY
 from sensorlake.settings import Settings
 from sensorlake.sources.log import stream_log_for_parsing
@@ -24,7 +24,7 @@ def sliding_averages(events: DataFrame, minutes: int = 5) -> DataFrame:
     """Each window once it has closed. Events are late by the cold path's rule, so both agree."""
     window = F.window("minute", f"{minutes} minutes", "1 minute")
     return (
-        in_open_minutes(events.select(*RECORD_KEY, *WINDOW_KEY, *MEASUREMENTS))
+        in_closed_minutes(events.select(*RECORD_KEY, *WINDOW_KEY, *MEASUREMENTS))
         .groupBy("sensor_id", window)
         .agg(
             F.unix_millis("window.end").alias("window_end_millis"),

@@ -1,5 +1,6 @@
 """The command line, on one lake that the paths have filled from the awkward log."""
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from sensorlake import cli
 from sensorlake.reports import REPORTS, Deployment
 from sensorlake.sources.datasets import location
-from tests.support.compare import assert_matches_definition
+from tests.support.compare import assert_matches_definition, assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -29,8 +30,9 @@ def lake(awkward_dir, tmp_path_factory) -> str:
 @pytest.fixture
 def result_of(spark, tmp_path):
     def run(*arguments: str):
-        cli.main([*arguments, "--output", f"{tmp_path}/result"])
-        return spark.read.parquet(f"{tmp_path}/result")
+        output = f"{tmp_path}/{uuid.uuid4()}"
+        cli.main([*arguments, "--output", output])
+        return spark.read.parquet(output)
 
     return run
 
@@ -41,6 +43,8 @@ def result_of(spark, tmp_path):
         (["cold-path"], "missing settings: source"),
         (["raw-path", "--source", "log", "--buffer-bytes", "0"], "buffer_bytes must be positive"),
         (["report", "latest-readings"], "there is no table"),
+        (["report", "latest-readings", "--set", "size=3"], "this report has: count"),
+        (["report", "forecast", "--set", "test_from=soon"], "no value for test_from"),
     ],
 )
 def test_mistakes_end_with_a_message(capsys, tmp_path, arguments, complaint):
@@ -59,6 +63,28 @@ def test_a_report_answers_from_the_lake(lake, awkward_dir, result_of):
     assert_matches_definition(deviations, awkward_dir, "all_paths_end_to_end")
 
 
+def test_a_report_takes_other_values_for_its_defaults(lake, result_of):
+    assert result_of("report", "latest-readings", "--lake", lake, "--set", "count=3").count() == 3
+
+
+def test_upkeep_commands_store_their_tables(awkward_dir, tmp_path, result_of):
+    where = ["--source", location(awkward_dir, "sensor_log"), "--lake", f"{tmp_path}/lake"]
+    assert_matches_definition(result_of("retain-log", *where), awkward_dir, "log_retention_expiry")
+    cli.main(["rebuild-strictly", *where])
+    rebuilt = result_of("sql", "SELECT * FROM strict_aggregates", *where[2:])
+    assert_matches_definition(rebuilt, awkward_dir, "strict_lateness_minute_averages")
+
+
+def test_a_replayed_archive_can_be_published_and_read_again(lake, tmp_path, result_of):
+    replayed, log, second_lake = (f"{tmp_path}/{name}" for name in ("replayed", "log", "lake"))
+    cli.main(["report", "replayed-archive", "--lake", lake, "--output", replayed])
+    cli.main(["publish", "--records", replayed, "--target", log, "--target-format", "json"])
+    cli.main(["hot-path", "--source", log, "--source-format", "json", "--lake", second_lake])
+    widened = result_of("widen-view", "--lake", second_lake, "--target", f"{tmp_path}/widened")
+    sent = widened.sparkSession.read.parquet(replayed).selectExpr("string(kinesis_data)")
+    assert_same_rows(widened.select("raw_payload"), rows_of(sent))
+
+
 def test_a_query_answers_from_a_data_folder(awkward_dir, result_of):
     balance = result_of("query", "shard_balance", "--data", awkward_dir)
     assert_matches_definition(balance, awkward_dir, "shard_balance")
