@@ -1,12 +1,15 @@
 """The command line: run the streaming jobs, look after the lake and ask for reports."""
 
 import argparse
+import inspect
 import logging
+import textwrap
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.plans import archive, drift, lateness, maintenance, quarantine, rollups, shards
+from sensorlake.plans import archive, drift, lateness, maintenance, quarantine, repair, rollups, shards
 from sensorlake.reports import REPORTS, Deployment, named_queries
 from sensorlake.schemas import LOG, MAIN_STREAM, SCAN_STATES
 from sensorlake.session import build_session
@@ -93,6 +96,7 @@ _OPTIONS = {
     "batch_records": {"type": int, "help": "most records to take into one batch"},
     "pause_seconds": {"type": float, "default": 0, "help": "pause after each batch"},
     "table": {"choices": TABLES, "default": "sensor_aggregates", "metavar": "TABLE"},
+    "since": {"type": datetime.fromisoformat, "help": "UTC time from which to look (default: always)"},
     "keep_versions": {"type": int, "default": 10, "help": "versions that must stay readable"},
     "set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "change a report's default"},
     "records": {"required": True, "help": "Parquet data of log records, such as a replayed archive"},
@@ -139,14 +143,21 @@ def _compact(args: Arguments) -> None:
 
 
 def _superseded(args: Arguments) -> None:
-    """List the folders that a table no longer needs, for an operator to remove."""
+    """List the folders and version files that a table no longer needs, for an operator to remove."""
     table = TABLES[args.table](build_session(), args.lake).existing()
-    for folder in table.superseded(args.keep_versions):
-        print(folder)
+    for path in table.superseded(args.keep_versions) + table.superseded_versions(args.keep_versions):
+        print(path)
+
+
+def _repair(args: Arguments) -> DataFrame:
+    """Count again, from the hot view, the minutes in which the cold path missed readings."""
+    spark = build_session()
+    table = lake.lakehouse_table(spark, args.lake).existing()
+    return repair.repair(Deployment(spark, args.lake).view(), table, args.since)
 
 
 def _merge_late(args: Arguments) -> DataFrame:
-    """Merge records that the cold path has not counted into the lakehouse table."""
+    """Add a log that the cold path has never read to the lakehouse table; for its own, use repair."""
     log = _log(args)
     table = lake.lakehouse_table(log.sparkSession, args.lake).existing()
     return maintenance.merge_events(log, table).where("action <> 'unchanged'")
@@ -215,6 +226,12 @@ def _query(args: Arguments) -> DataFrame:
     return named_queries()[args.query](build_session(), args.data)
 
 
+def _queries(args: Arguments) -> None:
+    """Describe the named queries."""
+    for name, query in sorted(named_queries().items()):
+        print(f"{name}\n{textwrap.indent(inspect.getdoc(query), '    ')}\n")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sensorlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -233,6 +250,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("catch-up", _catch_up, _SOURCE + backlog + _RESULT)
     add("compact", _compact, ["lake", "table"])
     add("superseded", _superseded, ["lake", "table", "keep_versions"])
+    add("repair", _repair, ["lake", "since", *_RESULT])
     add("merge-late", _merge_late, _SOURCE + _RESULT)
     add("rebuild-strictly", _rebuild_strictly, _SOURCE)
     add("retain-log", _retain_log, _SOURCE + _RESULT)
@@ -244,6 +262,7 @@ def build_parser() -> argparse.ArgumentParser:
         "report", choices=REPORTS, metavar="REPORT", help="one of: %(choices)s"
     )
     add("sql", _sql, ["lake", *_RESULT]).add_argument("statement")
+    add("queries", _queries, [])
     add("query", _query, ["data", *_RESULT]).add_argument(
         "query", choices=sorted(named_queries()), metavar="QUERY", help="one of: %(choices)s"
     )

@@ -4,9 +4,12 @@ Stored timestamps are UTC without a zone. Nothing here converts through the sess
 zone, so results are the same in every session, across daylight-saving changes too.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1)
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
@@ -14,7 +17,7 @@ DAY_MS = 24 * HOUR_MS
 # The last millisecond of the year 9999.
 LAST_MS = 253_402_300_799_999
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_EPOCH_SQL = f"TIMESTAMP_NTZ '{EPOCH}'"
 # Spaces and control characters, which Spark's casts skip at both ends of a text.
 _PADDING = r"[\x00-\x20]*+"
 _DATE = r"\d{4}-\d\d-\d\d"
@@ -22,7 +25,7 @@ _TIME = r"\d\d:\d\d:\d\d"
 
 
 def _epoch_seconds(timestamp: Column) -> Column:
-    return (timestamp - F.expr(_EPOCH)).cast("decimal(18,6)")
+    return (timestamp - F.expr(_EPOCH_SQL)).cast("decimal(18,6)")
 
 
 def epoch_micros(timestamp: Column) -> Column:
@@ -35,12 +38,12 @@ def epoch_millis(timestamp: Column) -> Column:
 
 
 def from_millis(millis: Column) -> Column:
-    return F.timestamp_add("MILLISECOND", millis, F.expr(_EPOCH))
+    return F.timestamp_add("MILLISECOND", millis, F.expr(_EPOCH_SQL))
 
 
 def without_zone(instant: Column) -> Column:
     """A zoned timestamp as the UTC time that the tables store."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH_SQL))
 
 
 def millis_between(earlier: Column, later: Column) -> Column:

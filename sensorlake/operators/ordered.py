@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sensorlake.session import materialize
+from sensorlake.session import materialize, partition_count
 
 SLICE = "_slice"
 
@@ -53,7 +53,7 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column
 
 def _by_slice(sliced: DataFrame) -> DataFrame:
     """Keep each slice in a task of its own; hashing would pile several into one."""
-    return sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), SLICE)
+    return sliced.repartitionById(partition_count(sliced), SLICE)
 
 
 def with_running(

@@ -28,6 +28,11 @@ def timestamp_literal(moment: datetime | None) -> Column:
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
+def is_between(column: str, first: datetime | None, last: datetime | None) -> Column:
+    """Whether a timestamp lies within collected bounds, which are null if there were no rows."""
+    return F.col(column).between(timestamp_literal(first), timestamp_literal(last))
+
+
 def latest_arrival(log: DataFrame) -> Column:
     """The log's own "now", as a literal. It is null for an empty log."""
     return timestamp_literal(log.agg(F.max(ARRIVAL)).first()[0])

@@ -22,7 +22,6 @@ from sensorlake.sources.archive_reader import (
     scan_files,
 )
 from sensorlake.sources.datasets import load, load_for_parsing
-from sensorlake.sources.lake import not_yet_in
 from sensorlake.sources.table import Table
 
 LOGGER = logging.getLogger(__name__)
@@ -98,7 +97,9 @@ def backfill(files: DataFrame, table: Table) -> Backfill:
         )
         with cached(events):
             skipped = texts.count() - events.count()
-            folders = table.append(not_yet_in(table, minute_averages(events), WINDOW_KEY))
+            windows = minute_averages(events)
+            stored = table.read(table.folders(like=windows)).select(WINDOW_KEY).distinct()
+            folders = table.append(windows.join(stored, WINDOW_KEY, "left_anti"))
     LOGGER.info("skipped %d objects without a sensor id or a usable time", skipped)
     return Backfill(table.read(folders), recovery.damaged_files, skipped)
 

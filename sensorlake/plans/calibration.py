@@ -10,7 +10,7 @@ from sensorlake.functions.measures import is_plausible, weighted_mean, without_n
 from sensorlake.operators import ordered
 from sensorlake.operators.lookup import Lookup, attach
 from sensorlake.operators.windows import sound_rows, sound_windows
-from sensorlake.session import materialize
+from sensorlake.session import cached, materialize, partition_count
 from sensorlake.sources.datasets import load
 
 CLIP_DEVIATIONS = 3
@@ -94,27 +94,29 @@ def _clip_across_tasks(values: DataFrame) -> DataFrame:
 
 
 def _hourly_cells(rows: DataFrame) -> DataFrame:
-    """Each sensor's mean temperature per hour. Both fits pass over these cells many times."""
+    """Each sensor's mean temperature per hour."""
     hour = clock.period_of_window(F.col("event_time_millis"), clock.HOUR_MS).alias("hour")
-    return materialize(rows.groupBy("sensor_id", hour).agg(weighted_mean("avg_temperature").alias("cell")))
+    return rows.groupBy("sensor_id", hour).agg(weighted_mean("avg_temperature").alias("cell"))
 
 
 def fleet_offsets(aggregates: DataFrame, passes: int = OFFSET_FIT_PASSES) -> DataFrame:
     """Fit ``cell = level of the hour + offset of the sensor`` by alternating means.
 
-    A sensor has one cell per hour at most, so the calendar bounds the window over its cells. An
-    hour has a cell per sensor, so hours are only ever aggregated.
+    A sensor has one cell per hour at most, so the calendar bounds the window over its cells. They
+    are partitioned by sensor once, and a pass then shuffles only its partial sums per hour.
     """
-    cells = _hourly_cells(sound_rows(aggregates))
     cell, offset = F.col("cell"), F.col("offset")
     refitted = F.avg(cell - F.col("level")).over(Window.partitionBy("sensor_id"))
     level = F.avg(cell - offset).alias("level")
-    fitted = cells.withColumn("offset", F.lit(0.0))
-    for _ in range(passes):
-        fitted = attach(cells, fitted.groupBy("hour").agg(level), ["hour"]).withColumn("offset", refitted)
-    return fitted.groupBy("sensor_id").agg(
-        F.count("*").alias("hour_count"), without_noise(F.max(offset)).alias("temperature_offset")
-    )
+    summary = F.count("*").alias("hour_count"), without_noise(F.max(offset)).alias("temperature_offset")
+
+    stored = materialize(_hourly_cells(sound_rows(aggregates)))
+    by_sensor = stored.repartition(partition_count(stored), "sensor_id").sortWithinPartitions("sensor_id")
+    with cached(by_sensor) as cells:
+        fitted = cells.withColumn("offset", F.lit(0.0))
+        for _ in range(passes):
+            fitted = attach(cells, fitted.groupBy("hour").agg(level), ["hour"]).withColumn("offset", refitted)
+        return materialize(fitted.groupBy("sensor_id").agg(*summary))
 
 
 def _hourly_medians(cells: DataFrame) -> DataFrame:
@@ -131,7 +133,7 @@ def _hourly_medians(cells: DataFrame) -> DataFrame:
 def fleet_drift(aggregates: DataFrame, min_hours: int = MIN_DRIFT_HOURS) -> DataFrame:
     """Per sensor, the least-squares trend of its hourly difference from the fleet's median."""
     plausible = (F.col("event_count") > 0) & is_plausible("temperature", F.col("avg_temperature"))
-    cells = _hourly_cells(aggregates.where(plausible).distinct())
+    cells = materialize(_hourly_cells(aggregates.where(plausible).distinct()))
     residual = F.col("cell") - F.col("median")
     return (
         attach(cells, _hourly_medians(cells), ["hour"])

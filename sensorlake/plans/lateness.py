@@ -139,6 +139,32 @@ def watermark_over_shards(log: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) ->
     return ordered.with_running(per_minute, [], ["minute_start"], watermark)
 
 
+def closing_delays(log: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+    """Per closed minute, its windows and the arrival of the event that moved the watermark past it.
+
+    ``close_delay_ms`` runs from the minute's end to that arrival: the least age at which the cold
+    path can write the minute. It is negative if a clock that ran ahead closed the minute early.
+    """
+    time = F.col("event_time_millis")
+    # An event belongs to one minute, and closes an earlier one together with all before that.
+    belongs = F.struct(clock.minute_end(time), "sensor_id", F.lit(None))
+    closes = F.struct(clock.floor_to(time - delay_ms, clock.MINUTE_MS), F.lit(None), ARRIVAL)
+    role = "struct<window_end_millis: long, sensor_id: string, closing: timestamp_ntz>"
+    minutes = (
+        decode_events(log, ())
+        .select(F.inline(F.array(belongs.cast(role), closes.cast(role))))
+        .groupBy("window_end_millis")
+        .agg(F.count_distinct("sensor_id").alias("window_count"), F.min("closing").alias("closing"))
+    )
+    closed_at = {"closed_at": ordered.least("closing")}
+    delay = clock.epoch_millis(F.col("closed_at")) - F.col("window_end_millis")
+    return (
+        ordered.with_running(minutes, [], [F.desc("window_end_millis")], closed_at)
+        .where("window_count > 0 AND closed_at IS NOT NULL")
+        .select("window_end_millis", "window_count", "closed_at", delay.alias("close_delay_ms"))
+    )
+
+
 def ingest_delays(log: DataFrame) -> DataFrame:
     """Per shard and hour, quantiles of arrival minus event time, from mergeable summaries."""
     arrival = clock.epoch_millis(F.col(ARRIVAL))
@@ -187,6 +213,14 @@ def shard_watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return watermark_over_shards(load_for_parsing(spark, data_dir))
 
 
+def window_close_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cold path's latency: how long after its end the watermark closed each minute.
+
+    One row per closed minute with events, with the number of sensors that have a window in it.
+    """
+    return closing_delays(load_for_parsing(spark, data_dir))
+
+
 def ingest_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long readings take from the sensor's clock to the log, per shard and hour."""
     return ingest_delays(load_for_parsing(spark, data_dir))

@@ -30,6 +30,7 @@ from sensorlake.plans import (
     quarantine,
     reconcile,
     refreshes,
+    repair,
     rollups,
     series,
     shards,
@@ -75,8 +76,10 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "fast-clocks": lateness.losses_to_fast_clocks,
     "shard-watermarks": lateness.watermark_over_shards,
     "ingest-delays": lateness.ingest_delays,
+    "closing-delays": lateness.closing_delays,
     "violations": maintenance.violations,
     "count-differences": reconcile.count_differences,
+    "undercounted-windows": repair.undercounted_windows,
     "join-coverage": reconcile.join_coverage,
     "outages": reconcile.outages,
     "archive-files": archive.file_health,

@@ -9,8 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A streaming query runs in a clone of the session. Isolated, each clone would compile its code anew
+# and start Python workers of its own.
+SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
+
 _POOL_PROPERTY = "spark.scheduler.pool"
 _SESSION_DEFAULTS = {
+    **SHARED_CODE,
+    # Room for the generated classes of all jobs, so that no batch compiles what the last one did.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Each streaming job has a pool of its own, so that one with a backlog starves no other.
@@ -60,6 +67,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def partition_count(materialized: DataFrame) -> int:
+    """The number of partitions, at least one, that Spark chose for rows of this size."""
+    return max(materialized.rdd.getNumPartitions(), 1)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. Blocks lost with an executor are computed again."""

@@ -86,7 +86,8 @@ class _Stream:
                 if span.start_ms <= (arrival := _arrival_ms(record)) < span.end_ms:
                     places[arrival] += 1
                     number = arrival * _NUMBERS_PER_MILLISECOND + places[arrival]
-                    rows.append((arrival * 1000, record["PartitionKey"], span.shard_id, number, record["Data"]))
+                    envelope = arrival * 1000, record["PartitionKey"], span.shard_id, number
+                    rows.append((*envelope, record["Data"]))
             if rows:
                 yield pa.record_batch(list(map(list, zip(*rows))), schema=to_arrow_schema(LOG))
 

@@ -1,15 +1,15 @@
 """The tables of a lake that several jobs share, and appending to them without repeats."""
 
-import operator
 from collections.abc import Sequence
 from contextlib import nullcontext
-from functools import reduce
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions import clock
-from sensorlake.operators.records import timestamp_literal
+from sensorlake.operators.records import is_between
 from sensorlake.schemas import (
     AGGREGATES,
     ARRIVAL,
@@ -22,6 +22,13 @@ from sensorlake.session import cached
 from sensorlake.sources.table import Step, Table, is_own
 
 
+class NewRecords(NamedTuple):
+    """Records that a table lacks, and the ``newest`` time to append them with, if it is known."""
+
+    rows: DataFrame
+    newest: datetime | None
+
+
 def by_arrival_date() -> dict[str, Column]:
     return {"arrival_date": F.to_date(ARRIVAL)}
 
@@ -54,41 +61,32 @@ def register_view(table: Table, name: str) -> None:
     rows.createOrReplaceTempView(name)
 
 
-def not_yet_in(table: Table, rows: DataFrame, keys: Sequence[str] = RECORD_SORT_KEY) -> DataFrame:
-    """One of ``rows`` per key that ``table`` does not hold yet; appending them is idempotent.
+def not_yet_in(table: Table, records: DataFrame, keys: Sequence[str] = RECORD_SORT_KEY) -> NewRecords:
+    """One of ``records`` per key that ``table`` does not hold yet; appending them is idempotent.
 
-    Unlike a watermarked ``dropDuplicates``, this never loses a row for coming late. Of the table,
-    it reads only the key columns in the partitions that ``rows`` touch, and for log records only
-    the row groups within their span. ``rows`` is read more than once, so cache it.
+    Unlike a watermarked ``dropDuplicates``, this never loses a record for coming late. Copies share
+    their arrival, so of the table it reads only the keys in the folders and row groups that overlap
+    ``records`` in time, which in a steady stream are none. It reads ``records`` twice; cache them.
     """
-    unique = rows.dropDuplicates(list(keys))
-    folders = table.folders(like=rows)
+    unique = records.dropDuplicates(list(keys))
+    if not table.folders():
+        return NewRecords(unique, None)
+    edges = [edge(name) for name in ("sequence_number", ARRIVAL) for edge in (F.min, F.max)]
+    partitions, low, high, first, last = records.agg(table.partition_names(), *edges).first()
+    folders = table.folders_in(partitions, since=first)
     if not folders:
-        return unique
-    stored = table.read(folders)
-    if "sequence_number" in keys:
-        # Copies share their arrival, but data that the table took over may have been timed anew.
-        stored = stored.where(_within_span(rows, by_arrival=all(map(is_own, folders))))
-    stored = stored.select(*keys)
-    same = [
-        unique[key].eqNullSafe(stored[key]) if table.schema[key].nullable else unique[key] == stored[key]
-        for key in keys
-    ]
-    return unique.join(stored, reduce(operator.and_, same), "left_anti")
+        return NewRecords(unique, last)
+    stored = table.read(folders).where(F.col("sequence_number").between(low, high))
+    # Data that the table took over from elsewhere may have been timed anew.
+    if all(map(is_own, folders)):
+        stored = stored.where(is_between(ARRIVAL, first, last))
+    return NewRecords(unique.join(stored, list(keys), "left_anti").select(records.columns), last)
 
 
 def append_new(
-    table: Table, rows: DataFrame, keys: Sequence[str] = RECORD_SORT_KEY, step: Step | None = None
+    table: Table, records: DataFrame, keys: Sequence[str] = RECORD_SORT_KEY, step: Step | None = None
 ) -> list[str]:
-    """Append what is ``not_yet_in`` the table, computing ``rows`` once, and return the new folders."""
-    with cached(rows) if table.folders() else nullcontext():
-        return table.append(not_yet_in(table, rows, keys), step)
-
-
-def _within_span(records: DataFrame, by_arrival: bool) -> Column:
-    """Literal bounds on the sequence numbers and arrivals of ``records``, for a scan to skip by."""
-    bounds = [edge(name) for name in ("sequence_number", ARRIVAL) for edge in (F.min, F.max)]
-    low, high, first, last = records.agg(*bounds).first()
-    numbered = F.col("sequence_number").between(low, high)
-    timed = F.col(ARRIVAL).between(timestamp_literal(first), timestamp_literal(last))
-    return numbered & timed if by_arrival else numbered
+    """Append what is ``not_yet_in`` the table, computing ``records`` once; return the new folders."""
+    with cached(records) if table.folders() else nullcontext():
+        new = not_yet_in(table, records, keys)
+        return table.append(new.rows, step, new.newest)

@@ -5,9 +5,11 @@ define. A spool gives that control back: the stream watches a folder, and each p
 into it when its turn has come. Which portions still wait is in the folders, so it survives a stop.
 """
 
+import re
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.schemas import LOG
@@ -15,6 +17,7 @@ from sensorlake.sources.storage import Storage
 
 # Small row groups let all cores share a portion that only a few tasks wrote.
 _ROW_GROUP_BYTES = 2 * 1024 * 1024
+_SIZE_FILE = "_portion_records"
 
 
 class Spool:
@@ -31,18 +34,28 @@ class Spool:
         return self._storage.exists(self._waiting)
 
     def fill(self, records: DataFrame, portion: Column) -> None:
-        """Store ``records`` by their ``portion``, a number from zero up; all of them or none."""
-        draft = f"{self._home}/_draft-{uuid.uuid4().hex}"
-        numbered = records.select(*LOG.names, F.lpad(portion.cast("string"), 12, "0").alias("portion"))
-        numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(draft, partitionBy="portion")
+        """Store ``records`` by their ``portion``, a number from zero up."""
+        numbered = records.select(*LOG.names, portion.alias("portion"))
+        self._move(self._draft(numbered.write.partitionBy("portion")), self._waiting)
+
+    def fill_in_order(self, records: DataFrame, order: Sequence[str], portion_records: int) -> None:
+        """Store ``records`` in ``order``, in portions of one file and at most ``portion_records``."""
+        in_order = records.select(LOG.names).orderBy(*order)
+        draft = self._draft(in_order.write.option("maxRecordsPerFile", portion_records))
+        self._storage.publish_text(f"{draft}/{_SIZE_FILE}", str(portion_records))
         self._move(draft, self._waiting)
 
+    def portion_records(self) -> int:
+        """The most records that a portion holds after ``fill_in_order``."""
+        return int(self._storage.read_text(f"{self._waiting}/{_SIZE_FILE}"))
+
     def has_admitted(self) -> bool:
         return bool(self._storage.names(self.source))
 
     def waiting(self) -> list[str]:
-        """The portions that the stream cannot see yet, in order."""
-        return self._storage.names(self._waiting)
+        """The portions that the stream cannot see yet, in the order in which Spark numbered them."""
+        names = self._storage.names(self._waiting)
+        return sorted(names, key=lambda name: list(map(int, re.findall(r"\d+", name))))
 
     def admit(self, portion: str) -> None:
         self._move(f"{self._waiting}/{portion}", f"{self.source}/{portion}")
@@ -53,6 +66,12 @@ class Spool:
             if int(portion.removeprefix("portion=")) <= number:
                 self.admit(portion)
 
+    def _draft(self, writer: DataFrameWriter) -> str:
+        """Write the portions aside first, so that a spool is either filled or empty."""
+        draft = f"{self._home}/_draft-{uuid.uuid4().hex}"
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(draft)
+        return draft
+
     def _move(self, source: str, target: str) -> None:
         if not self._storage.move(source, target):
             raise OSError(f"cannot move {source} to {target}")

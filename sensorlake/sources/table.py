@@ -14,8 +14,9 @@ stores, run one writer per table at a time.
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
 
@@ -42,16 +43,25 @@ class Step(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """A state of a table: its folders, and the last step that each writer applied."""
+    """A state of a table.
+
+    Attributes:
+        steps: The last step that each writer applied.
+        newest: For the folders whose writer knew it, a time that none of their rows is after.
+    """
 
     number: int = -1
     columns: str = ""
     folders: list[str] = field(default_factory=list)
     steps: dict[str, int] = field(default_factory=dict)
+    newest: dict[str, str] = field(default_factory=dict)
 
     def includes(self, step: Step | None) -> bool:
         return step is not None and self.steps.get(step.writer, -1) >= step.number
 
+    def ends_before(self, folder: str, moment: datetime) -> bool:
+        return folder in self.newest and datetime.fromisoformat(self.newest[folder]) < moment
+
 
 class Table:
     """A table at ``path``, in folders by ``partitions``: a name and an expression per level."""
@@ -97,9 +107,8 @@ class Table:
         if number is not None:
             return Version(**json.loads(self._storage.read_text(self._version_file(number))))
         latest = self._latest.number
-        if latest < 0:
-            names = self._storage.names(f"{self.path}/versions")
-            latest = int(names[-1].removesuffix(".json")) if names else -1
+        if latest < 0 or not self._storage.exists(self._version_file(latest)):
+            latest = max(self._version_numbers(), default=-1)
         while self._storage.exists(self._version_file(latest + 1)):
             latest += 1
         if latest != self._latest.number:
@@ -111,12 +120,21 @@ class Table:
         folders = self.version().folders
         if like is None or not self.partitions or not any(map(is_own, folders)):
             return folders
-        values = [F.coalesce(v.cast("string"), F.lit(_NULL_PARTITION)) for v in self.partitions.values()]
-        wanted = {
-            "/".join(f"{name}={value}" for name, value in zip(self.partitions, row))
-            for row in like.select(values).distinct().collect()
-        }
-        return [name for name in folders if not is_own(name) or partition_of(name) in wanted]
+        return self.folders_in(like.agg(self.partition_names()).first()[0])
+
+    def partition_names(self) -> Column:
+        """Aggregate: the partitions that rows fall into, which the calendar keeps few."""
+        levels = (
+            F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION)))
+            for name, value in self.partitions.items()
+        )
+        return F.collect_set(F.concat_ws("/", *levels))
+
+    def folders_in(self, partition_names: Iterable[str], since: datetime | None = None) -> list[str]:
+        """The folders that can hold rows of these partitions; with ``since``, rows that recent."""
+        version, wanted = self.version(), set(partition_names)
+        folders = [name for name in version.folders if not is_own(name) or partition_of(name) in wanted]
+        return [name for name in folders if not (since and version.ends_before(name, since))]
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The rows of ``folders``, or else of the latest version. Later commits don't change them."""
@@ -149,26 +167,47 @@ class Table:
             ]
         return folders
 
-    def commit(self, add: Sequence[str], drop: Sequence[str] = (), step: Step | None = None) -> None:
-        """Swap the folders ``drop`` for ``add`` in one move, unless ``step`` is applied already."""
+    def commit(
+        self,
+        add: Sequence[str],
+        drop: Sequence[str] = (),
+        step: Step | None = None,
+        newest: datetime | None = None,
+    ) -> None:
+        """Swap the folders ``drop`` for ``add`` in one move, unless ``step`` is applied already.
+
+        ``newest`` is a time that no added row is after. It lets ``folders_in`` pass them over.
+        """
         dropped = set(drop)
+        added_times = dict.fromkeys(add, newest.isoformat()) if newest else {}
         while not (base := self.version()).includes(step):
             if not dropped.issubset(base.folders):
                 raise TableError(f"another job rewrote the same rows of {self.path}; run this again")
-            folders = [folder for folder in base.folders if folder not in dropped] + list(add)
-            steps = {**base.steps, step.writer: step.number} if step else base.steps
-            if self._publish(Version(base.number + 1, self.schema.simpleString(), folders, steps)):
+            changed = Version(
+                number=base.number + 1,
+                columns=self.schema.simpleString(),
+                folders=[folder for folder in base.folders if folder not in dropped] + list(add),
+                steps={**base.steps, step.writer: step.number} if step else base.steps,
+                newest={name: at for name, at in base.newest.items() if name not in dropped} | added_times,
+            )
+            if self._publish(changed):
                 return
 
-    def append(self, rows: DataFrame, step: Step | None = None) -> list[str]:
-        return self.replace([], rows, step)
+    def append(self, rows: DataFrame, step: Step | None = None, newest: datetime | None = None) -> list[str]:
+        return self.replace([], rows, step, newest)
 
-    def replace(self, folders: Sequence[str], rows: DataFrame, step: Step | None = None) -> list[str]:
+    def replace(
+        self,
+        folders: Sequence[str],
+        rows: DataFrame,
+        step: Step | None = None,
+        newest: datetime | None = None,
+    ) -> list[str]:
         """Put ``rows`` in the place of ``folders``; return theirs, or none if ``step`` was applied."""
         if self.version().includes(step):
             return []
         staged = self.stage(rows)
-        self.commit(staged, folders, step)
+        self.commit(staged, folders, step, newest)
         return staged
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -184,12 +223,24 @@ class Table:
 
     def superseded(self, keep_versions: int = 1) -> list[str]:
         """The paths of the table's own folders that only versions before the last few list."""
-        oldest_kept = max(self.version().number - max(keep_versions, 1) + 1, 0)
-        former = {folder for number in range(oldest_kept) for folder in self.version(number).folders}
-        unused = former.difference(self.version(oldest_kept).folders)
+        old = self._old_numbers(keep_versions)
+        if not old:
+            return []
+        former = {folder for number in old for folder in self.version(number).folders}
+        unused = former.difference(self.version(old[-1] + 1).folders)
         paths = (f"{self.path}/data/{folder}" for folder in sorted(unused) if is_own(folder))
         return list(filter(self._storage.exists, paths))
 
+    def superseded_versions(self, keep_versions: int = 1) -> list[str]:
+        """The files of the versions before the last few. They may be removed, in this order."""
+        return list(map(self._version_file, self._old_numbers(keep_versions)))
+
+    def _old_numbers(self, keep_versions: int) -> list[int]:
+        return self._version_numbers()[: -max(keep_versions, 1)]
+
+    def _version_numbers(self) -> list[int]:
+        return [int(name.removesuffix(".json")) for name in self._storage.names(f"{self.path}/versions")]
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, StringType, StructType, TimestampNTZType
 
-from sensorlake.operators.records import timestamp_literal
+from sensorlake.operators.records import is_between
 from sensorlake.plans.throttling import alarm_states, throttle_datapoints
 from sensorlake.schemas import STREAM_METRICS, required
 from sensorlake.session import cached
 from sensorlake.settings import Settings
-from sensorlake.sources.lake import not_yet_in
 from sensorlake.sources.log import stream_files
 from sensorlake.sources.table import Step, Table
 from sensorlake.streaming import runner
@@ -55,12 +54,15 @@ def start(spark: SparkSession, settings: Settings) -> StreamingQuery:
 
     def update(batch: DataFrame, step: Step) -> None:
         with cached(batch):
-            datapoints.append(not_yet_in(datapoints, batch, STREAM_METRICS.names), step)
-            span = batch.agg(F.min("period_start"), F.max("period_start")).first()
-            touched = F.col("period_start").between(*map(timestamp_literal, span))
-            current = alarm_states(datapoints.read(datapoints.folders(like=batch)).where(touched))
-            outdated = alarms.folders(like=batch)
-            alarms.replace(outdated, alarms.read(outdated).where(~touched).unionByName(current), step)
+            span = datapoints.partition_names(), F.min("period_start"), F.max("period_start")
+            dates, first, last = batch.agg(*span).first()
+            touched = is_between("period_start", first, last)
+            folders = datapoints.folders_in(dates, since=first)
+            new = batch.distinct().subtract(datapoints.read(folders).where(touched))
+            folders += datapoints.append(new, step, last)
+        current = alarm_states(datapoints.read(folders).where(touched))
+        outdated = alarms.folders_in(dates)
+        alarms.replace(outdated, alarms.read(outdated).where(~touched).unionByName(current), step)
 
     metrics = stream_files(spark, runner.in_bounded_batches(spark, settings), STREAM_METRICS)
     return runner.start_batches(throttle_datapoints(metrics), settings, JOB, update)

@@ -1,7 +1,7 @@
 """Bringing a stalled consumer up to date from its saved shard positions, at a bounded rate.
 
-The backlog is first spooled into portions of a fixed number of records, in sequence order, which
-also saves it from expiring while it waits. The portions then enter the stream one at a time.
+The backlog is first spooled into portions of a bounded number of records, in sequence order, which
+also saves it from expiring while it waits. The portions then enter the stream a few at a time.
 Whenever the job stops, everything up to the saved positions has been read, and a new start goes
 on with the next portion.
 """
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from sensorlake.functions import clock
-from sensorlake.operators import ordered
 from sensorlake.operators.lookup import attach
 from sensorlake.operators.records import is_retained, latest_arrival, payload_bytes
 from sensorlake.plans.consumers import reports_of
@@ -69,16 +68,21 @@ class CatchUp:
     ) -> None:
         """Read at most ``batch_records`` per batch, until done or for ``max_batches`` batches.
 
-        The first run fixes the size of the batches, by default to suit the cluster.
+        By default the batches suit the cluster. A batch takes one portion per core, and the first
+        run fixes the size of the portions, so a later run cannot ask for less than one of them.
         """
         require_positive(batch_records=batch_records)
+        cores = self._spark.sparkContext.defaultParallelism
+        batch_records = batch_records or BATCH_RECORDS_PER_CORE * cores
         if not self._spool.is_filled():
-            default = BATCH_RECORDS_PER_CORE * self._spark.sparkContext.defaultParallelism
-            self._spool_backlog(scan_states, batch_records or default)
+            self._spool_backlog(scan_states, max(batch_records // cores, 1))
         if self._spool.has_admitted():
             self._read_admitted()
-        for portion in self._spool.waiting()[:max_batches]:
-            self._spool.admit(portion)
+        waiting = self._spool.waiting()
+        per_batch = max(batch_records // self._spool.portion_records(), 1)
+        for first in range(0, len(waiting), per_batch)[:max_batches]:
+            for portion in waiting[first : first + per_batch]:
+                self._spool.admit(portion)
             self._read_admitted()
             time.sleep(pause_seconds)
 
@@ -96,7 +100,7 @@ class CatchUp:
             .withColumn("end_sequence", F.coalesce("end_sequence", "start_sequence"))
         )
 
-    def _spool_backlog(self, scan_states: DataFrame, batch_records: int) -> None:
+    def _spool_backlog(self, scan_states: DataFrame, portion_records: int) -> None:
         log = read_log(self._spark, self._settings)
         starts = (
             reports_of(scan_states, self._stream, self._view)
@@ -113,8 +117,7 @@ class CatchUp:
         self._starts.replace(self._starts.folders(), shards)
 
         backlog = placed.where(unread & retained).select(LOG.names).distinct()
-        queue = ordered.with_running(backlog, [], RECORD_SORT_KEY, {"place": ordered.counted()})
-        self._spool.fill(queue, F.expr(f"(place - 1) div {batch_records:d}"))
+        self._spool.fill_in_order(backlog, RECORD_SORT_KEY, portion_records)
 
     def _read_admitted(self) -> None:
         settings = Settings(self._spool.source, self._settings.lake)

@@ -47,8 +47,9 @@ def start(spark: SparkSession, settings: Settings) -> StreamingQuery:
         refresh_type = _refresh_type(view, settings)
         try:
             with cached(batch):
+                new = not_yet_in(view, batch)
                 # Payloads are parsed last, so copies and known records cost no parsing.
-                view.append(view_rows(not_yet_in(view, batch)))
+                view.append(view_rows(new.rows), newest=new.newest)
                 positions = batch.groupBy("shard_id").agg(F.max("sequence_number"))
                 notes.append(_note(positions, refresh_type, "ready"), step)
         except Exception:

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
+from sensorlake.functions import clock
 from sensorlake.operators.records import timestamp_literal
 from sensorlake.schemas import ARRIVAL, optional, required
 from sensorlake.sources.log import READ_MARK
@@ -31,8 +32,6 @@ PROGRESS = StructType(
     ]
 )
 
-_EPOCH = datetime(1970, 1, 1)
-
 
 def progress_table(spark: SparkSession, lake: str) -> Table:
     """Per batch: when it ran, what it read and dropped, its watermark, and the backlog left.
@@ -69,7 +68,7 @@ class ProgressRecorder:
                 continue
             mark = report.observedMetrics.get(READ_MARK)
             micros = mark["arrival_micros"] if mark else None
-            newest = None if micros is None else _EPOCH + timedelta(microseconds=micros)
+            newest = None if micros is None else clock.EPOCH + timedelta(microseconds=micros)
             self._last[query.id] = {
                 "job": job_of(query),
                 "batch_id": report.batchId,

@@ -57,14 +57,14 @@ def start(
 
     def land(batch: DataFrame, step: Step) -> None:
         with cached(batch):
-            records = not_yet_in(ledger, batch)
-            packed = archive_writer.pack(records, archive, buffer_bytes)
+            new = not_yet_in(ledger, batch)
+            packed = archive_writer.pack(new.rows, archive, buffer_bytes)
             folders = receipts.append(packed.withColumn("batch_id", F.lit(step.number)), step)
             # A batch that runs again has written no folders; its receipts are among the old ones.
             own = receipts.read(folders or None).where(F.col("batch_id") == step.number)
             if failed := archive_writer.deliver(own, archive):
                 runner.LOGGER.warning("%d files went to %s", failed, archive_reader.FAILED)
-            ledger.append(records, step)
+            ledger.append(new.rows, step, new.newest)
 
     log = stream_log(spark, runner.in_bounded_batches(spark, settings))
     return runner.start_batches(log, settings, JOB, land)

@@ -5,7 +5,7 @@ a new record. Both kinds of duplicate are recognised by a table of fingerprints.
 restarts, and each hour of it is dropped once the log's retention has passed over that hour.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from sensorlake.functions import clock
-from sensorlake.operators.lookup import Lookup, attach
-from sensorlake.operators.records import RETENTION
+from sensorlake.operators.lookup import attach
+from sensorlake.operators.records import RETENTION, is_between
 from sensorlake.schemas import (
     ARRIVAL,
     ENVELOPE,
@@ -25,7 +25,7 @@ from sensorlake.schemas import (
     RECORD_SORT_KEY,
     required,
 )
-from sensorlake.session import cached
+from sensorlake.session import cached, materialize
 from sensorlake.settings import Settings
 from sensorlake.sources.lake import by_arrival_date, not_yet_in
 from sensorlake.sources.log import stream_log
@@ -56,6 +56,11 @@ def fingerprints_table(spark: SparkSession, lake: str) -> Table:
     return Table(spark, f"{lake}/{JOB}_fingerprints", _FINGERPRINTS, {"hour_start": hour_start})
 
 
+def _hour_end(folder: str) -> datetime:
+    start = int(partition_of(folder).removeprefix("hour_start="))
+    return clock.EPOCH + timedelta(milliseconds=start, hours=1)
+
+
 def fingerprints(records: DataFrame) -> DataFrame:
     """Each record's place in the log and a SHA-256 digest of its sender and bytes."""
     sender = F.concat(F.hex("partition_key"), F.lit(":")).cast("binary")
@@ -99,28 +104,34 @@ def start(spark: SparkSession, settings: Settings) -> StreamingQuery:
             return
         with (
             cached(batch),
-            cached(not_yet_in(memory, batch)) as records,
+            cached(not_yet_in(memory, batch).rows) as records,
             cached(fingerprints(records)) as prints,
         ):
-            retries = Lookup(_retries(prints, memory), RECORD_SORT_KEY)
-            kept.append(retries.attach_to(records, "left_anti"), step)
-            deliveries, now = batch.agg(F.count("*"), clock.epoch_millis(F.max(ARRIVAL))).first()
-            counts = (step.number, deliveries, deliveries - prints.count(), retries.rows.count())
+            deliveries, first, last = batch.agg(F.count("*"), F.min(ARRIVAL), F.max(ARRIVAL)).first()
+            if not deliveries:
+                return
+            retries = materialize(_retries(prints, _recall(memory, first, last)))
+            # The records are partitioned by this key already, so their payloads stay where they are.
+            kept.append(records.join(retries, list(RECORD_SORT_KEY), "left_anti"), step)
+            counts = (step.number, deliveries, deliveries - prints.count(), retries.count())
             removals.append(spark.sql("SELECT ?, ?, ?, ?", list(counts)).toDF(*REMOVALS.names), step)
-            if deliveries:
-                _remember(memory, prints, now, step)
+            _remember(memory, prints, last, step)
 
     return runner.start_batches(stream_log(spark, settings), settings, JOB, clean)
 
 
-def _retries(prints: DataFrame, memory: Table) -> DataFrame:
-    """The keys of the retries among ``prints``, given the remembered records just before them.
+def _recall(memory: Table, first: datetime, last: datetime) -> DataFrame:
+    """The remembered records of which one that arrived from ``first`` to ``last`` can be a retry."""
+    since, version = first - timedelta(seconds=RETRY_SECONDS), memory.version()
+    folders = [folder for folder in version.folders if not version.ends_before(folder, since)]
+    return memory.read(folders).where(is_between(ARRIVAL, since, last))
+
+
+def _retries(prints: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The keys of the retries among ``prints``, given the ``earlier`` fingerprints just before them.
 
     Few digests occur twice. A count over short hashes finds those, and only they are put in order.
     """
-    arrival = F.col(ARRIVAL)
-    reach = F.array(arrival, arrival - F.make_dt_interval(secs=F.lit(RETRY_SECONDS)))
-    earlier = memory.read(memory.folders(like=prints.select(F.explode(reach).alias(ARRIVAL))))
     known = prints.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
     hashed = known.withColumn("hash", F.xxhash64("digest"))
     repeated = hashed.groupBy("hash").count().where("count > 1")
@@ -128,16 +139,12 @@ def _retries(prints: DataFrame, memory: Table) -> DataFrame:
     return suspects.where("is_new").select(RECORD_KEY).join(first_sendings(suspects), RECORD_KEY, "left_anti")
 
 
-def _remember(memory: Table, prints: DataFrame, now_millis: int, step: Step) -> None:
+def _remember(memory: Table, prints: DataFrame, now: datetime, step: Step) -> None:
     """Add the fingerprints that are within the retention and drop the hours that have left it."""
-    horizon = now_millis - RETENTION // timedelta(milliseconds=1)
-    expired = [
-        folder
-        for folder in memory.folders()
-        if int(partition_of(folder).removeprefix("hour_start=")) + clock.HOUR_MS <= horizon
-    ]
-    retained = prints.where(clock.epoch_millis(F.col(ARRIVAL)) >= horizon)
-    memory.replace(expired, memory.clustered(retained), step)
+    horizon = now - RETENTION
+    expired = [folder for folder in memory.folders() if _hour_end(folder) <= horizon]
+    retained = prints.where(is_between(ARRIVAL, horizon, now))
+    memory.replace(expired, memory.clustered(retained), step, now)
 
 
 def producer_retry_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sensorlake.session import defaulting, heap_bytes, scheduler_pool, scratch_path
+from sensorlake.session import SHARED_CODE, defaulting, heap_bytes, scheduler_pool, scratch_path
 from sensorlake.settings import Settings
 from sensorlake.sources import datasets
 from sensorlake.sources.storage import Storage
@@ -20,6 +20,7 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 _JOB_DEFAULTS = {
+    **SHARED_CODE,
     # A batch is cached for seconds, which does not repay compressing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Room for all the batches that a backlog can take between two looks at a job's progress.

@@ -6,9 +6,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from sensorlake import cli
-from sensorlake.reports import REPORTS, Deployment
+from sensorlake.reports import REPORTS, Deployment, named_queries
 from sensorlake.sources.datasets import location
 from tests.support.compare import assert_matches_definition, assert_same_rows, rows_of
+from tests.support.tables import at, reading, window
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -90,6 +91,21 @@ def test_a_query_answers_from_a_data_folder(awkward_dir, result_of):
     assert_matches_definition(balance, awkward_dir, "shard_balance")
 
 
+def test_every_query_is_described(capsys):
+    cli.main(["queries"])
+    assert set(named_queries()) <= set(capsys.readouterr().out.splitlines())
+
+
+def test_a_repair_restores_what_the_cold_path_dropped_as_late(log, result_of):
+    for records in ([reading(1, 0), reading(2, 70)], [reading(3, 80, timestamp=str(at(9)), temperature=30)]):
+        log.deliver(*records)
+        cli.main(["all-paths", "--source", log.settings.source, "--lake", log.lake])
+    assert result_of("repair", "--lake", log.lake, "--since", str(at(60))).isEmpty()
+    result_of("repair", "--lake", log.lake)
+    stored = result_of("sql", "SELECT * FROM sensor_aggregates", "--lake", log.lake)
+    assert_same_rows(stored, [window("a", 60, 25.0, count=2)])
+
+
 def test_a_catch_up_reports_on_the_backlog(awkward_dir, tmp_path, result_of):
     log, positions = (location(awkward_dir, name) for name in ("sensor_log", "scan_states"))
     inputs = ["--source", log, "--scan-states", positions, "--view", "mv_street_panels"]

@@ -89,4 +89,30 @@ def test_only_unknown_records_are_new_however_old_they_are(spark, tmp_path):
     stored = [reading(5, 0), reading(9, 86_400)]
     table.append(frame(spark, stored))
     new = [reading(1, -86_400), reading(7, 0), reading(5, 0, shard="s1")]
-    assert_same_rows(not_yet_in(table, frame(spark, stored + new + new)), new)
+    assert_same_rows(not_yet_in(table, frame(spark, stored + new + new)).rows, new)
+
+
+def test_the_search_for_copies_opens_only_the_commits_that_reach_into_the_batch(spark, tmp_path):
+    table = Table(spark, str(tmp_path), LOG, by_arrival_date())
+    records = [reading(minute, 60 * minute) for minute in range(4)]
+    commits = [table.append(frame(spark, [r]), newest=r.arrival) for r in records]
+    following = reading(9, 240)
+    assert not_yet_in(table, frame(spark, [following])).rows.inputFiles() == []
+
+    new = not_yet_in(table, frame(spark, [records[2], following]))
+    assert_same_rows(new.rows, [following])
+    assert new.newest == following.arrival
+    assert set(new.rows.inputFiles()) == set(table.read(commits[2] + commits[3]).inputFiles())
+
+
+def test_a_writer_that_slept_through_the_removal_of_old_versions_loses_nothing(spark, table):
+    sleeper = Table(spark, table.path, table.schema, table.partitions).existing()
+    for _ in range(3):
+        table.replace(table.folders(), _windows(spark, TODAY))
+    old_versions = table.superseded_versions(keep_versions=2)
+    assert len(old_versions) == 2
+    for file in old_versions:
+        Path(file).unlink()
+    sleeper.append(_windows(spark, TOMORROW))
+    assert_same_rows(table.read(), [TODAY, TOMORROW])
+    assert len(table.superseded()) == 1

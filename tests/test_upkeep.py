@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.operators.decode import rejected_records
-from sensorlake.plans import drift, hybrid, lateness, maintenance, quarantine, rollups, shards
+from sensorlake.plans import drift, hybrid, lateness, maintenance, quarantine, repair, rollups, shards
 from sensorlake.schemas import AGGREGATES, LOG, TELEMETRY
 from sensorlake.sources.lake import append_new, by_arrival_date, lakehouse_table
 from sensorlake.sources.table import Table, TableError, partition_of
@@ -75,6 +75,23 @@ def test_late_readings_are_merged_once_through_failures_and_overlapping_logs(spa
     assert_same_rows(again, [(*row, "unchanged") for row in merged])
 
 
+def test_a_repair_recounts_only_the_minutes_that_the_view_covers_and_the_table_has_passed(spark, table):
+    before_the_view = [reading(number, 0, timestamp=str(at(-5))) for number in (1, 2)]
+    fewer_than_stored, still_open = reading(3, 5), reading(4, 86_470)
+    counted, late = reading(5, 5, "b"), reading(6, 900, "b", timestamp=str(at(6)), temperature=30)
+    missed = record(7, 130, b'{"sensorId": "c", "temperature": "21"}')
+    records = [*before_the_view, fewer_than_stored, still_open, counted, late, missed]
+    view = frame(spark, map(model.view_row, records), TELEMETRY)
+    corrected, inserted = window("b", 60, 25.0, count=2), window("c", 180, 21.0, 0.0)
+
+    with dying("before", "sensor_aggregates"):
+        repair.repair(view, table)
+    assert_same_rows(table.read(), STORED)
+    assert_same_rows(repair.repair(view, table), [(*corrected, 1), (*inserted, 0)])
+    assert repair.repair(view, table).isEmpty()
+    assert_same_rows(table.read(), [STORED[0], corrected, inserted, STORED[2]])
+
+
 def test_validation_refuses_missing_mistyped_and_null_columns(spark):
     rows = frame(spark, STORED, AGGREGATES)
     maintenance.check_columns(rows)
