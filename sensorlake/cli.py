@@ -5,10 +5,10 @@ import inspect
 import logging
 import textwrap
 from collections.abc import Callable, Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake.functions.clock import utc_time
 from sensorlake.plans import archive, drift, lateness, maintenance, quarantine, repair, rollups, shards
 from sensorlake.reports import REPORTS, Deployment, named_queries
 from sensorlake.schemas import LOG, MAIN_STREAM, SCAN_STATES
@@ -83,6 +83,7 @@ _OPTIONS = {
     "max_batch_bytes": {"type": int, "help": "most source bytes to take into one batch"},
     "max_batch_records": {"type": int, "help": "most Kafka messages to take into one batch"},
     "state_store": {"choices": STATE_STORES, "default": "rocksdb", "help": "where open windows live"},
+    "state_partitions": {"type": int, "help": "stores to split them into; fixed by the first run"},
     "catalog_table": {"help": "append to this table of the catalog instead of the lake's own"},
     "catalog_format": {"default": "parquet", "help": "format of the catalog table, such as iceberg"},
     "live_clock": {"action": "store_true", "help": "give broken timestamps the current time"},
@@ -96,7 +97,7 @@ _OPTIONS = {
     "batch_records": {"type": int, "help": "most records to take into one batch"},
     "pause_seconds": {"type": float, "default": 0, "help": "pause after each batch"},
     "table": {"choices": TABLES, "default": "sensor_aggregates", "metavar": "TABLE"},
-    "since": {"type": datetime.fromisoformat, "help": "UTC time from which to look (default: always)"},
+    "since": {"type": utc_time, "help": "UTC time from which to look (default: always)"},
     "keep_versions": {"type": int, "default": 10, "help": "versions that must stay readable"},
     "set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "change a report's default"},
     "records": {"required": True, "help": "Parquet data of log records, such as a replayed archive"},
@@ -107,12 +108,13 @@ _OPTIONS = {
     "rows": {"type": int, "default": 50, "help": "rows to print when there is no --output"},
 }
 _SOURCE = ["source", "source_format", "lake"]
-_PACE = ["continuous", "interval_seconds", "max_batch_bytes", "max_batch_records", "state_store"]
+_PACE = ["continuous", "interval_seconds", "max_batch_bytes", "max_batch_records"]
+_STATE = ["state_store", "state_partitions"]
 _RESULT = ["output", "rows"]
 
 
 def _settings(args: Arguments) -> Settings:
-    return Settings(**{name: getattr(args, name) for name in _SOURCE + _PACE if name in args})
+    return Settings(**{name: getattr(args, name) for name in _SOURCE + _PACE + _STATE if name in args})
 
 
 def _log(args: Arguments) -> DataFrame:
@@ -194,10 +196,7 @@ def _backfill(args: Arguments) -> DataFrame:
 
 def _roll_up(args: Arguments) -> None:
     """Store the hourly and daily averages and the hourly sensor sketches."""
-    spark = build_session()
-    aggregates = Deployment(spark, args.lake).aggregates()
-    rollups.rollup_table(spark, args.lake).replace_partitions(rollups.roll_up(aggregates))
-    rollups.activity_table(spark, args.lake).replace_partitions(rollups.hourly_activity(aggregates))
+    rollups.store_summaries(Deployment(build_session(), args.lake).aggregates(), args.lake, args.since)
 
 
 def _report(args: Arguments) -> DataFrame:
@@ -245,7 +244,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     for name, (start, options) in JOBS.items():
-        add(name, _run_job, _SOURCE + _PACE + options, start.__doc__)
+        add(name, _run_job, _SOURCE + _PACE + _STATE + options, start.__doc__)
     backlog = ["scan_states", "view", "stream", "name", "batch_records", "pause_seconds"]
     add("catch-up", _catch_up, _SOURCE + backlog + _RESULT)
     add("compact", _compact, ["lake", "table"])
@@ -257,7 +256,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("widen-view", _widen_view, ["lake", "target", *_RESULT])
     add("publish", _publish, ["records", "target", "target_format"])
     add("backfill", _backfill, ["lake", "archive", *_RESULT])
-    add("roll-up", _roll_up, ["lake"])
+    add("roll-up", _roll_up, ["lake", "since"])
     add("report", _report, [*_SOURCE, "archive", "metrics", "set", *_RESULT]).add_argument(
         "report", choices=REPORTS, metavar="REPORT", help="one of: %(choices)s"
     )

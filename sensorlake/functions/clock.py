@@ -4,7 +4,7 @@ Stored timestamps are UTC without a zone. Nothing here converts through the sess
 zone, so results are the same in every session, across daylight-saving changes too.
 """
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,12 @@ _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d"
 
 
+def utc_time(text: str) -> datetime:
+    """An ISO date or time as the tables store it. Without an offset, it is taken to be UTC."""
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def _epoch_seconds(timestamp: Column) -> Column:
     return (timestamp - F.expr(_EPOCH_SQL)).cast("decimal(18,6)")
 

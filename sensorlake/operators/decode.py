@@ -8,6 +8,7 @@ Nothing here shuffles or removes redelivered copies, so everything works on stre
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -45,8 +46,12 @@ EVENT_FIELDS = {
 }
 
 
-def _with_fields(rows: DataFrame, text: Column, fields: Mapping[str, Field]) -> DataFrame:
-    """Add ``sent``: a struct of the typed ``fields``, or null unless ``text`` is a JSON object."""
+@cache
+def _sent(text: str, **fields: Field) -> Column:
+    """The typed ``fields``, from ``pieces`` if there are any and else by parsing the column ``text``.
+
+    It is built once, because that takes longer than a small batch takes to run.
+    """
 
     def typed(members: Column) -> Column:
         values = (
@@ -56,10 +61,15 @@ def _with_fields(rows: DataFrame, text: Column, fields: Mapping[str, Field]) ->
         return F.when(members.isNotNull(), F.struct(*values))
 
     names = [spelling for name, field in fields.items() for spelling in (name, *field.aliases)]
-    pieces, parsed = F.col("pieces"), using(payload.named_members(text, names), typed)
+    pieces, parsed = F.col("pieces"), using(payload.named_members(F.col(text).cast("string"), names), typed)
+    return F.when(pieces.isNull(), parsed).otherwise(stock_layout.values(pieces, fields))
+
+
+def _with_fields(rows: DataFrame, text: str, fields: Mapping[str, Field]) -> DataFrame:
+    """Add ``sent``: a struct of the typed ``fields``, or null unless ``text`` holds a JSON object."""
     return (
-        rows.withColumn("pieces", stock_layout.cut(text))
-        .withColumn("sent", F.when(pieces.isNull(), parsed).otherwise(stock_layout.values(pieces, fields)))
+        rows.withColumn("pieces", stock_layout.cut(F.col(text).cast("string")))
+        .withColumn("sent", _sent(text, **fields))
         .withColumn("sent", once(F.col("sent")))
     )
 
@@ -95,7 +105,7 @@ def decode_readings(rows: DataFrame, text: str, measurements: Sequence[str]) ->
     """
     fields = {name: EVENT_FIELDS[name] for name in ("sensor_id", "timestamp", *measurements)}
     return (
-        _with_fields(rows, F.col(text).cast("string"), fields)
+        _with_fields(rows, text, fields)
         .where("sent.sensor_id IS NOT NULL")
         .select(*(name for name in rows.columns if name != text), "sent.*")
         .withColumnRenamed("timestamp", "event_timestamp")
@@ -153,7 +163,7 @@ def view_rows(log: DataFrame) -> DataFrame:
     """The hot view's row for every record that holds valid JSON."""
     text = payload_text()
     return (
-        _with_fields(log, text, VIEW_FIELDS)
+        _with_fields(log, PAYLOAD, VIEW_FIELDS)
         .where(F.col("sent").isNotNull() | payload.is_other_json(text))
         .select(
             *ENVELOPE.names,

@@ -49,9 +49,13 @@ class Lookup:
         hot = F.broadcast(self._hot_keys(facts, tasks))
         unmatchable = reduce(operator.or_, (F.col(key).isNull() for key in self.keys))
         salts = F.coalesce("_salts", F.lit(1))
-        dealt = facts.join(hot, self.keys, "left").select(
-            *facts.columns,
-            F.pmod(F.hash(*facts.columns), F.when(unmatchable, tasks).otherwise(salts)).alias("_salt"),
+        # The task's number parts even rows that are equal, and is the same when the task runs again.
+        lot = F.hash(F.spark_partition_id(), *facts.columns)
+        dealt = (
+            facts.withColumn("_lot", lot)
+            .join(hot, self.keys, "left")
+            .withColumn("_salt", F.pmod("_lot", F.when(unmatchable, tasks).otherwise(salts)))
+            .select(*facts.columns, "_salt")
         )
         copied = self.rows.join(hot, self.keys, "left").select(
             *self.rows.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")

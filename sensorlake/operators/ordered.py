@@ -42,13 +42,18 @@ def counted() -> Total:
 
 
 def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """Add ``SLICE``, which rises along ``keys`` and ``order``, with one partition per slice.
+    """Add ``SLICE``, which rises along ``keys`` and ``order``, and partition the rows by it."""
+    return _by_slice(_cut(rows, keys, order))
+
+
+def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Add ``SLICE``. Rows that tie are told apart by the task they come from, so ties can be cut too.
 
     Spark samples the range bounds anew for every evaluation. The slices are therefore written
     down once, so that all later steps, and tasks retried after a failure, see the same ones.
     """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
-    return materialize(ranged)
+    ranged = rows.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(*keys, *order, SLICE)
+    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 
 
 def _by_slice(sliced: DataFrame) -> DataFrame:
@@ -66,10 +71,10 @@ def with_running(
 ) -> DataFrame:
     """Add each of ``totals`` over the rows of the same key that come earlier in ``order``.
 
-    ``keys`` may be empty, for one order over the whole table. Rows that tie in ``order`` stay in
-    one slice and follow each other in any order, so ``order`` should tell the rows of a key apart.
+    ``keys`` may be empty, for one order over the whole table. Rows that tie in ``order`` follow
+    each other in any order.
     """
-    sliced = in_slices(rows, keys, order)
+    sliced = _cut(rows, keys, order)
     own_slice = (
         Window.partitionBy(SLICE, *keys)
         .orderBy(*order)

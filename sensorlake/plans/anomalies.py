@@ -77,5 +77,9 @@ def anomaly_scores(view: DataFrame, limit: float = ANOMALY_SCORE) -> DataFrame:
 
 
 def multivariate_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each reading's temperature, humidity and air quality are, taken together."""
+    """How unusual each reading's temperature, humidity and air quality are, taken together.
+
+    One row per complete reading of a sensor with at least ten plausible ones, with its squared
+    Mahalanobis distance as ``score``.
+    """
     return anomaly_scores(load(spark, data_dir, "stored_telemetry"))

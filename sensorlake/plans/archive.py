@@ -158,7 +158,11 @@ def replay(files: DataFrame, shard_count: int = producer.DEFAULT_SHARD_COUNT) ->
 
 
 def archive_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The single JSON objects in the landed gzip files, numbered within each file."""
+    """The single JSON objects in the landed gzip files, numbered within each file.
+
+    A broken payload costs only its own bytes, while a damaged file yields nothing. Both are counted
+    in the log output.
+    """
     return recover(load(spark, data_dir, "landed_files"), scratch_path(spark, "recovered")).objects
 
 
@@ -173,7 +177,11 @@ def failed_delivery_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_backfill_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the holes of a copy of the lakehouse table from the archive; return the new windows."""
+    """Fill the holes of a copy of the lakehouse table from the archive; return the new windows.
+
+    A sensor's minute is a hole if the table has no row for it. Without arrival times, nothing is
+    late.
+    """
     return backfill(load(spark, data_dir, "landed_files"), scratch_copy(spark, data_dir)).appended
 
 
@@ -183,5 +191,9 @@ def archive_replay_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_missing_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log's readings that the raw path has failed to deliver."""
+    """The log's readings that the raw path has failed to deliver.
+
+    One row per record whose text no intact file holds, although it arrived over 60 seconds before the
+    last file was written.
+    """
     return unarchived_records(load_for_parsing(spark, data_dir), load(spark, data_dir, "landed_files"))

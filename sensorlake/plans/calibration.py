@@ -148,15 +148,27 @@ def fleet_drift(aggregates: DataFrame, min_hours: int = MIN_DRIFT_HOURS) -> Data
 
 
 def clipped_sensor_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's temperature baseline after up to ten passes of three-sigma clipping."""
+    """Each sensor's temperature baseline after up to ten passes of three-sigma clipping.
+
+    One row per sensor: the mean and spread of the windows that are left, and how many passes removed
+    any.
+    """
     return clipped_baselines(load(spark, data_dir, "sensor_aggregates"))
 
 
 def sensor_offset_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's constant offset from the fleet, whatever the hours in which it reports."""
+    """Each sensor's constant offset from the fleet, whatever the hours in which it reports.
+
+    One row per sensor, in degrees, after ten passes that alternate between the hours' levels and the
+    offsets.
+    """
     return fleet_offsets(load(spark, data_dir, "sensor_aggregates"))
 
 
 def temperature_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each probe moves away from the fleet, in degrees per day."""
+    """How fast each probe moves away from the fleet, in degrees per day.
+
+    One row per sensor that reported in at least five hours. Each hour is taken against the fleet's
+    median, which removes the weather.
+    """
     return fleet_drift(load(spark, data_dir, "sensor_aggregates"))

@@ -72,5 +72,8 @@ def site_kinds(aggregates: DataFrame, kinds: int = SITE_KINDS) -> DataFrame:
 
 
 def sensor_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensors in four kinds of site, by their air quality at night, morning, noon and evening."""
+    """The sensors in four kinds of site, by their air quality at night, morning, noon and evening.
+
+    One row per sensor with its four means and its ``cluster``, from 0 to 3.
+    """
     return site_kinds(load(spark, data_dir, "sensor_aggregates"))

@@ -53,12 +53,16 @@ def scan_lag(
     """Per view and shard: the records behind its position and how long the oldest has waited.
 
     The views' positions cut each shard into a few stretches. Records are counted once per stretch,
-    not once per view, and a view then adds up the stretches from its own position on.
+    not once per view, and a view then adds up the stretches from its own position on. What all views
+    have read is left out before any shuffle.
     """
     positions = materialize(_positions(reports_of(scan_states, stream), log))
-    cuts = positions.groupBy("shard_id").agg(F.collect_set("position").alias("cuts"))
+    cuts = positions.groupBy("shard_id").agg(
+        F.collect_set("position").alias("cuts"), F.bool_or(F.isnull("position")).alias("unstarted_view")
+    )
     last_cut_before = F.array_max(F.filter("cuts", lambda cut: cut < F.col("sequence_number")))
-    records = attach(log.select(LOG_ORDER), cuts, ["shard_id"])
+    unread = F.col("unstarted_view") | (F.col("sequence_number") > F.array_min("cuts"))
+    records = attach(log.select(LOG_ORDER), cuts, ["shard_id"]).where(unread)
     stretches = (
         once_per_record(records, ARRIVAL, last_cut_before.alias("position"))
         .groupBy("shard_id", "position")
@@ -130,10 +134,18 @@ def scan_state_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_scan_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each view has read each shard, what is unread and whether retention overtook it."""
+    """How far each view has read each shard, what is unread and whether retention overtook it.
+
+    One row per view and shard of the main stream, also where the view has never reported. ``lag_ms``
+    runs from the oldest unread arrival to the log's newest.
+    """
     return scan_lag(load(spark, data_dir, "scan_states"), load(spark, data_dir, "sensor_log"))
 
 
 def record_visibility_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hot path's latency: from a record's arrival until the view reports having read it."""
+    """The hot path's latency: from a record's arrival until the view reports having read it.
+
+    One row per shard and hour of arrival, with the records still unread and those read within 60
+    seconds.
+    """
     return visibility_delays(load(spark, data_dir, "scan_states"), load(spark, data_dir, "sensor_log"))

@@ -40,13 +40,21 @@ def zero_filled_minutes(log: DataFrame) -> DataFrame:
 
 
 def decode_sensor_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log's events as the cold path sees them: aliases accepted, unusable measurements zero."""
+    """The log's events as the cold path sees them: aliases accepted, unusable measurements zero.
+
+    One row per record that is a JSON object with a sensor id. A producer's retry is an event of its
+    own.
+    """
     events = decode.decode_events(load_for_parsing(spark, data_dir))
     return once_per_record(events, "sensor_id", *MEASUREMENTS, "event_time_millis")
 
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored reading's event time and window, and which form of timestamp gave them."""
+    """Each stored reading's event time and window, and which form of timestamp gave them.
+
+    ``time_source`` is pattern, iso or millis, or else arrival if the text names no instant from 1970
+    to 9999.
+    """
     return decode.with_event_time(load(spark, data_dir, "stored_telemetry")).select(
         *RECORD_KEY,
         "event_time_millis",
@@ -56,5 +64,9 @@ def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zero_fill_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far counting a missing measurement as zero distorts the minute averages."""
+    """How far counting a missing measurement as zero distorts the minute averages.
+
+    One row per sensor, minute and measure with an unusable value: the mean with zeros, and the mean
+    without them.
+    """
     return zero_filled_minutes(load_for_parsing(spark, data_dir))

@@ -113,20 +113,34 @@ def _view_and_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 
 def deviation_from_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading against its sensor's one consolidated historical average."""
+    """Every reading against its sensor's one consolidated historical average.
+
+    One row per reading whose sensor has a history, with the deviations to two decimals.
+    """
     return against_baseline(*_view_and_history(spark, data_dir))
 
 
 def deviation_from_last_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading against the latest window of its sensor that had ended when it arrived."""
+    """Every reading against the latest window of its sensor that had ended when it arrived.
+
+    One row per reading. The window's columns are null if there was none yet.
+    """
     return against_last_window(*_view_and_history(spark, data_dir))
 
 
 def reading_rank_in_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every reading, how many of its sensor's windows were cooler and how many cleaner."""
+    """For every reading, how many of its sensor's windows were cooler and how many cleaner.
+
+    This sums up the whole hybrid join without forming its pairs. Readings of sensors without a
+    history are left out.
+    """
     return rank_in_history(*_view_and_history(spark, data_dir))
 
 
 def hour_of_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings that lie far from what their sensor usually measures at that hour of the day."""
+    """Readings that lie far from what their sensor usually measures at that hour of the day.
+
+    One row per reading and measure with a z-score beyond 3, where that hour has at least five windows
+    that vary.
+    """
     return unusual_for_the_hour(*_view_and_history(spark, data_dir))

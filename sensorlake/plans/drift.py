@@ -1,6 +1,8 @@
 """Schema drift: which attributes the firmware sends, and promoting them to typed columns."""
 
+import operator
 from collections.abc import Callable, Mapping
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,7 +85,10 @@ def attribute_census(log: DataFrame) -> DataFrame:
 
 
 def with_attributes(view: DataFrame, attributes: Mapping[str, Attribute]) -> DataFrame:
-    """Add a column per attribute from ``raw_payload``, which is parsed once for all of them."""
+    """Add a column per attribute from ``raw_payload``, which is parsed once for all of them.
+
+    A payload is not parsed at all if it has none of the names and no escape that could spell one.
+    """
 
     def column(attribute: Attribute) -> Column:
         value = payload.member(F.col("members"), attribute.path[0])
@@ -92,7 +97,10 @@ def with_attributes(view: DataFrame, attributes: Mapping[str, Attribute]) -> Dat
         return attribute.typed(value)
 
     top_level = sorted({attribute.path[0] for attribute in attributes.values()})
-    return view.withColumn("members", once(payload.named_members(F.col("raw_payload"), top_level))).select(
+    text = F.col("raw_payload")
+    may_have_one = reduce(operator.or_, map(text.contains, [*top_level, "\\"]))
+    members = F.when(may_have_one, payload.named_members(text, top_level))
+    return view.withColumn("members", once(members)).select(
         *view.columns, *(column(attribute).alias(name) for name, attribute in attributes.items())
     )
 
@@ -108,12 +116,20 @@ def write_widened_view(
 
 
 def payload_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which attributes and value types occur in the log, from how many senders and since when."""
+    """Which attributes and value types occur in the log, from how many senders and since when.
+
+    One row per top-level name and JSON type. ``in_view`` tells whether the hot view has a column for
+    the name.
+    """
     return attribute_census(load_for_parsing(spark, data_dir))
 
 
 def view_promote_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Widen the hot view by battery, firmware and position, filled in for its old rows too."""
+    """Widen the hot view by battery, firmware and position, filled in for its old rows too.
+
+    One row per stored row. A new column is null unless the payload has its member with the right JSON
+    type.
+    """
     view = load_for_parsing(spark, data_dir, "stored_telemetry")
     widened = write_widened_view(view, scratch_path(spark, "widened-view"))
     return widened.read().select(*RECORD_KEY, "sensor_id", *NEWER_ATTRIBUTES)

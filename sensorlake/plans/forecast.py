@@ -1,6 +1,6 @@
 """Forecasting each sensor's air quality one minute ahead."""
 
-from datetime import UTC, datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from sensorlake.schemas import WINDOW_KEY
 from sensorlake.session import materialize
 from sensorlake.sources.datasets import load
 
-TEST_FROM = datetime(2024, 12, 30, tzinfo=UTC)
+TEST_FROM = datetime(2024, 12, 30)
 LOOK_BACK_WINDOWS = (1, 3, 10)
 
 # How far a look-back may reach into the day before.
@@ -59,7 +59,7 @@ def backtest(aggregates: DataFrame, test_from: datetime = TEST_FROM) -> DataFram
     levels = [F.coalesce(*names[at:], last_resort) for at in range(len(names))]
 
     actual = F.col("actual_air_quality")
-    is_past = F.col("event_time_millis") < int(test_from.timestamp() * clock.SECOND_MS)
+    is_past = F.col("event_time_millis") < (test_from - clock.EPOCH) // timedelta(milliseconds=1)
     training = windows.where(is_past & is_plausible("air_quality_index", actual))
     forecast = linear_fit(training, actual, levels, default=levels[1])
     return windows.where(~is_past).select(
@@ -71,5 +71,8 @@ def backtest(aggregates: DataFrame, test_from: datetime = TEST_FROM) -> DataFram
 
 
 def air_quality_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-minute forecasts from 2024-12-30 on, beside the actual and the previous value."""
+    """One-minute forecasts from 2024-12-30 on, beside the actual and the previous value.
+
+    The model learns only from earlier windows. One row per window that directly follows another.
+    """
     return backtest(load(spark, data_dir, "sensor_aggregates"))

@@ -23,14 +23,22 @@ def latest_deviations(
 ) -> DataFrame:
     """The newest ``count`` pairs of a reading and any lakehouse row of its sensor.
 
-    The whole join would pair every reading with every window of its sensor. The answer can only
-    involve the ``count`` newest readings that have a window at all, and the ``count`` newest
-    windows of their sensors, so only those are paired.
+    The whole join would pair every reading with every window of its sensor. Nearly always the
+    ``count`` newest readings give enough pairs, which takes one scan of each table. Failing that,
+    the answer lies among the ``count`` newest readings that have a window at all.
     """
-    readings = view.select(*LOG_ORDER, "sensor_id", "event_timestamp", "temperature", "air_quality_index")
+    typed = ["sensor_id", "event_timestamp", "temperature", "air_quality_index"]
+    readings = view.select(*LOG_ORDER, *typed).where("sensor_id IS NOT NULL")
+    pairs = materialize(_newest_pairs(readings, aggregates, count, decimals))
+    if pairs.count() == count:
+        return pairs
     with_history = attach(readings, aggregates.select("sensor_id").distinct(), ["sensor_id"], "left_semi")
-    newest = F.broadcast(materialize(latest_readings(with_history, count)))
+    return _newest_pairs(with_history, aggregates, count, decimals)
 
+
+def _newest_pairs(readings: DataFrame, aggregates: DataFrame, count: int, decimals: int) -> DataFrame:
+    """The first ``count`` pairs of the ``count`` newest readings and their sensors' newest windows."""
+    newest = F.broadcast(materialize(latest_readings(readings, count)))
     newest_first = Window.partitionBy("sensor_id").orderBy(*map(F.desc, _WINDOW_ORDER))
     windows = (
         aggregates.join(newest, "sensor_id", "left_semi")
@@ -74,7 +82,11 @@ def lakehouse_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hybrid_deviation_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 newest deviations of live readings from their sensor's lakehouse windows."""
+    """The 50 newest deviations of live readings from their sensor's lakehouse windows.
+
+    Each reading meets every window of its sensor, newest first, so the 50 pairs often share one
+    reading. Both tables are read by their catalog names.
+    """
     return latest_deviations(
         _by_name(spark, data_dir, "stored_telemetry"), _by_name(spark, data_dir, "sensor_aggregates")
     )

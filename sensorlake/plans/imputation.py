@@ -71,5 +71,9 @@ def estimate_temperatures(view: DataFrame, hold_out: bool = True) -> DataFrame:
 
 
 def temperature_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates for the hot view's unknown temperatures, and for hidden known ones as a test."""
+    """Estimates for the hot view's unknown temperatures, and for hidden known ones as a test.
+
+    One row per estimate. Where ``held_out`` is true, ``actual_temperature`` is the value that the
+    model never saw.
+    """
     return estimate_temperatures(load(spark, data_dir, "stored_telemetry"))

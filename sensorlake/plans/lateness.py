@@ -187,29 +187,47 @@ def ingest_delays(log: DataFrame) -> DataFrame:
 
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that a ten-second watermark, advanced record by record, would drop."""
+    """The events that a ten-second watermark, advanced record by record, would drop.
+
+    One row per dropped event, with the end of its minute and the watermark that had already passed
+    it.
+    """
     return late_events(load_for_parsing(spark, data_dir))
 
 
 def strict_lateness_minute_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lakehouse table as a live run would have written it, one record at a time."""
+    """The lakehouse table as a live run would have written it, one record at a time.
+
+    It lacks the events of ``late_event_audit``, whose number is logged, and the minutes that are
+    still open at the log's end.
+    """
     table = strict_table(spark, scratch_path(spark, "lake"))
     rebuild_strictly(load_for_parsing(spark, data_dir), table)
     return table.read()
 
 
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events and windows lost under delays from none to an hour, to weigh the ten seconds."""
+    """The events and windows lost under delays from none to an hour, to weigh the ten seconds.
+
+    One row per delay. A window is affected if it loses an event, and lost if it loses them all.
+    """
     return losses_by_delay(load_for_parsing(spark, data_dir))
 
 
 def fast_clock_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensors whose clocks run ahead, and how many punctual events each has caused to be dropped."""
+    """The sensors whose clocks run ahead, and how many punctual events each has caused to be dropped.
+
+    One row per such sensor, with its greatest lead and the number of sensors that lost events to it.
+    """
     return losses_to_fast_clocks(load_for_parsing(spark, data_dir))
 
 
 def shard_watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A watermark over the shards, minute by minute, and the shard that holds it back."""
+    """A watermark over the shards, minute by minute, and the shard that holds it back.
+
+    One row per minute with arrivals. A shard without one in that minute is idle and holds nothing
+    back.
+    """
     return watermark_over_shards(load_for_parsing(spark, data_dir))
 
 
@@ -222,5 +240,9 @@ def window_close_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long readings take from the sensor's clock to the log, per shard and hour."""
+    """How long readings take from the sensor's clock to the log, per shard and hour.
+
+    The median and the 95th and 99th percentiles are estimates; the count and the maximum are exact.
+    Events without a usable clock are left out.
+    """
     return ingest_delays(load_for_parsing(spark, data_dir))

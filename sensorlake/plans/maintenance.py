@@ -150,19 +150,30 @@ def scratch_copy(spark: SparkSession, data_dir: str) -> Table:
 
 
 def lakehouse_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lakehouse table's breaches of exactly-once writing, alignment and value ranges."""
+    """The lakehouse table's breaches of exactly-once writing, alignment and value ranges.
+
+    One row per window and broken rule, so a clean table gives none. A missing, mistyped or null
+    column raises ``TableError``.
+    """
     aggregates = spark.read.parquet(location(data_dir, "sensor_aggregates"))
     check_columns(aggregates)
     return violations(aggregates)
 
 
 def lakehouse_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite a copy of the lakehouse table into few files per date, and take stock of them."""
+    """Rewrite a copy of the lakehouse table into few files per date, and take stock of them.
+
+    One row per date of the windows' ends, read from the rewritten files. Repeated and implausible
+    rows stay.
+    """
     table = scratch_copy(spark, data_dir)
     compact(table)
     return date_inventory(table)
 
 
 def lakehouse_late_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the log into a copy of the lakehouse table, so that late readings correct old windows."""
+    """Merge the log into a copy of the lakehouse table, so that late readings correct old windows.
+
+    Returns the whole table, one row per window, each marked as inserted, updated or unchanged.
+    """
     return merge_events(load_for_parsing(spark, data_dir), scratch_copy(spark, data_dir))

@@ -81,15 +81,25 @@ def daily_quantiles(view: DataFrame) -> DataFrame:
 
 
 def sensor_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sending device's missing, implausible and mislabelled readings per day."""
+    """Each sending device's missing, implausible and mislabelled readings per day.
+
+    A reading can have several flaws. ``clean_share`` is the fraction that has none.
+    """
     return daily_quality(load(spark, data_dir, "stored_telemetry"))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stuck probes: sensors that report exactly the same temperature six or more times in a row."""
+    """Stuck probes: sensors that report exactly the same temperature six or more times in a row.
+
+    One row per run, named by its first record. Readings without a usable temperature don't interrupt
+    a run.
+    """
     return stuck_runs(load(spark, data_dir, "stored_telemetry"))
 
 
 def reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's daily 5th, 50th and 95th percentiles, which spikes cannot distort."""
+    """Each sensor's daily 5th, 50th and 95th percentiles, which spikes cannot distort.
+
+    One row per sensor, date of arrival and measure. Each estimate is one of the actual readings.
+    """
     return daily_quantiles(load(spark, data_dir, "stored_telemetry"))

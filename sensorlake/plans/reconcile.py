@@ -102,19 +102,29 @@ def outages(aggregates: DataFrame, min_minutes: int = MIN_OUTAGE_MINUTES) -> Dat
 
 
 def hybrid_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which sensors the hybrid query can answer for, and why it loses the readings of the others."""
+    """Which sensors the hybrid query can answer for, and why it loses the readings of the others.
+
+    One row per sensor id of either table; ``join_coverage`` explains each status.
+    """
     return join_coverage(
         load(spark, data_dir, "stored_telemetry"), load(spark, data_dir, "sensor_aggregates")
     )
 
 
 def lakehouse_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarter-hours and longer in which the cold path wrote nothing, and which call for a backfill."""
+    """The quarter-hours and longer in which the cold path wrote nothing, and which call for a backfill.
+
+    One row per outage, from the end of the last window before it to the start of the first after it.
+    """
     return outages(load(spark, data_dir, "sensor_aggregates"))
 
 
 def hot_cold_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensor minutes for which the hot view and the lakehouse table disagree on the count."""
+    """The sensor minutes for which the hot view and the lakehouse table disagree on the count.
+
+    Only the span of the view's arrivals is compared. ``kind`` is hot_only, cold_only or
+    count_differs.
+    """
     return count_differences(
         load(spark, data_dir, "stored_telemetry"), load(spark, data_dir, "sensor_aggregates")
     )

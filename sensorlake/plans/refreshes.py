@@ -50,10 +50,17 @@ def punctuality(refreshes: DataFrame, target_ms: int = REFRESH_TARGET_MS) -> Dat
 
 
 def view_refresh_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hot view's state and last refresh in every database, and whether it is overdue."""
+    """The hot view's state and last refresh in every database, and whether it is overdue.
+
+    One row per database and schema. A view that was never refreshed has no age and is overdue.
+    """
     return current_states(load(spark, data_dir, "view_refreshes"))
 
 
 def view_refresh_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and how long each view has missed its refresh target."""
+    """How often and how long each view has missed its refresh target.
+
+    One row per view. ``fresh_share`` is the part of the time in which its last refresh was at most 60
+    seconds old.
+    """
     return punctuality(load(spark, data_dir, "view_refreshes"))

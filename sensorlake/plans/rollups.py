@@ -1,5 +1,7 @@
 """The lakehouse table by hour and by day: averages, the worst air and the active sensors."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType
@@ -120,20 +122,38 @@ def active_sensors(activity: DataFrame) -> DataFrame:
     return periods.union(activity.agg(F.lit("all"), F.lit(None), *totals))
 
 
+def store_summaries(aggregates: DataFrame, lake: str, since: datetime | None = None) -> None:
+    """Renew the lake's rollup and sensor sketches: for all days, or from the day of ``since`` on."""
+    if since:
+        day_start = (since - clock.EPOCH).days * clock.DAY_MS
+        aggregates = aggregates.where(F.col("event_time_millis") > day_start)
+    rollup_table(aggregates.sparkSession, lake).replace_partitions(roll_up(aggregates))
+    activity_table(aggregates.sparkSession, lake).replace_partitions(hourly_activity(aggregates))
+
+
 def lakehouse_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store hourly and daily averages, per sensor and for the fleet, and return them."""
+    """Store hourly and daily averages, per sensor and for the fleet, and return them.
+
+    Averages are weighted by their readings. The fleet's rows have a null ``sensor_id``.
+    """
     table = rollup_table(spark, scratch_path(spark, "lake"))
     table.replace_partitions(roll_up(load(spark, data_dir, "sensor_aggregates")))
     return table.read()
 
 
 def daily_worst_air_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten sensors with the worst air on each day, next to the fleet's average."""
+    """The ten sensors with the worst air on each day, next to the fleet's average.
+
+    Sensors rank by their day's weighted mean index, and equal ones by id.
+    """
     return worst_air(load(spark, data_dir, "sensor_aggregates"))
 
 
 def active_sensor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store hourly sketches, and estimate from them the sensors per hour, per day and overall."""
+    """Store hourly sketches, and estimate from them the sensors per hour, per day and overall.
+
+    ``row_count`` is exact, and ``active_sensors`` has a standard error of under 1%.
+    """
     table = activity_table(spark, scratch_path(spark, "lake"))
     table.replace_partitions(hourly_activity(load(spark, data_dir, "sensor_aggregates")))
     return active_sensors(table.read())

@@ -111,15 +111,26 @@ def filled_series(aggregates: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES)
 
 
 def air_quality_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of three or more consecutive minutes with a sensor's index above 100."""
+    """Stretches of three or more consecutive minutes with a sensor's index above 100.
+
+    One row per episode with its first and last window, its peak and its mean. A missing minute ends
+    it.
+    """
     return bad_air_episodes(load(spark, data_dir, "sensor_aggregates"))
 
 
 def trailing_day_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every window with its sensor's averages over the preceding 24 hours, a moving baseline."""
+    """Every window with its sensor's averages over the preceding 24 hours, a moving baseline.
+
+    The span includes the window itself and goes by time, however few windows fall into it.
+    """
     return trailing_averages(load(spark, data_dir, "sensor_aggregates"))
 
 
 def minute_series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's regular minute series, interpolated across gaps of up to 30 minutes."""
+    """Each sensor's regular minute series, interpolated across gaps of up to 30 minutes.
+
+    Added rows are marked as ``interpolated`` and count no events. Windows that end off the minute are
+    ignored.
+    """
     return filled_series(load(spark, data_dir, "sensor_aggregates"))

@@ -213,36 +213,61 @@ def apply_retention(log: DataFrame, retained: Table, retention: timedelta = RETE
 
 
 def shard_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How evenly the records spread over the shards, and which key loads each shard most."""
+    """How evenly the records spread over the shards, and which key loads each shard most.
+
+    One row per shard. Only ``deliveries`` counts redelivered copies.
+    """
     return balance(load(spark, data_dir, "sensor_log"))
 
 
 def hot_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The partition keys with at least 1% of the traffic, enough to make a shard hot."""
+    """The partition keys with at least 1% of the traffic, enough to make a shard hot.
+
+    Every delivery counts, copies and invalid payloads too, since each loads the shard.
+    """
     return heavy_keys(load(spark, data_dir, "sensor_log"))
 
 
 def reshard_key_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shard's load if the stream had 2, 6, 16 or 48 shards."""
+    """Each shard's load if the stream had 2, 6, 16 or 48 shards.
+
+    Shards split the MD5 range of the partition keys evenly. One row per shard count and target shard,
+    empty ones included.
+    """
     return load_after_resharding(load(spark, data_dir, "sensor_log"))
 
 
 def balanced_hash_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hash at which each of eight shards should start for all to carry a similar load."""
+    """The hash at which each of eight shards should start for all to carry a similar load.
+
+    One row per shard, with the keys, records and bytes that it would get.
+    """
     return even_hash_ranges(load(spark, data_dir, "sensor_log"))
 
 
 def shard_write_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shard's peak write rate per minute against 1,000 records and 1 MiB a second."""
+    """Each shard's peak write rate per minute against 1,000 records and 1 MiB a second.
+
+    One row per shard and minute with arrivals. The excess adds up what its seconds had beyond each
+    limit.
+    """
     return write_peaks(load(spark, data_dir, "sensor_log"))
 
 
 def shard_read_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shard's peak read rate per minute, with three consumers, against 2 MiB a second."""
+    """Each shard's peak read rate per minute, with three consumers, against 2 MiB a second.
+
+    One row per shard and minute with arrivals, with the number of consumers that its busiest second
+    could serve.
+    """
     return read_peaks(load(spark, data_dir, "sensor_log"))
 
 
 def log_retention_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the last 24 hours of the log, and report per shard what stays and what expires."""
+    """Store the last 24 hours of the log, and report per shard what stays and what expires.
+
+    The 24 hours count back from the log's newest arrival, so the result does not depend on when the
+    job runs.
+    """
     retained = retained_log(spark, scratch_path(spark, "lake"))
     return apply_retention(load(spark, data_dir, "sensor_log"), retained)

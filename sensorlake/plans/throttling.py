@@ -98,10 +98,17 @@ def top_writers_in_alarm(
 
 
 def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The throughput alarms as incidents, with the times at which each was raised and cleared."""
+    """The throughput alarms as incidents, with the times at which each was raised and cleared.
+
+    One row per unbroken run of alarm minutes of a stream and metric, with its total and its worst
+    minute.
+    """
     return incidents(load(spark, data_dir, "stream_metrics"))
 
 
 def alarm_top_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each minute in which the write alarm fired, the three keys that wrote the most."""
+    """For each minute in which the write alarm fired, the three keys that wrote the most.
+
+    Each comes with its records and their share of all that arrived in the minute.
+    """
     return top_writers_in_alarm(load(spark, data_dir, "stream_metrics"), load(spark, data_dir, "sensor_log"))

@@ -6,11 +6,12 @@ import json
 import pkgutil
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake import plans, streaming
+from sensorlake.functions.clock import utc_time
 from sensorlake.plans import (
     anomalies,
     archive,
@@ -164,8 +165,7 @@ def _parse_option(option: str, text: str, defaults: Mapping[str, object]) -> obj
             case str():
                 return text
             case datetime():
-                moment = datetime.fromisoformat(text)
-                return moment.replace(tzinfo=moment.tzinfo or UTC)
+                return utc_time(text)
             case timedelta():
                 return timedelta(hours=float(text))
             case _:

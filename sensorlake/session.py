@@ -82,16 +82,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def defaulting(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``defaults`` that the session has not set itself."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+def configured(
+    spark: SparkSession, defaults: Mapping[str, str], fixed: Mapping[str, str] | None = None
+) -> Iterator[None]:
+    """Within the block, apply ``fixed``, and those of ``defaults`` that the session has not set itself."""
+    fixed = fixed or {}
+    before = {key: spark.conf.get(key, None) for key in {**defaults, **fixed}}
+    changes = {**{key: value for key, value in defaults.items() if before[key] is None}, **fixed}
     try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
+        for key, value in changes.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key in changes:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])
 
 
 @contextmanager

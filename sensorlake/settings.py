@@ -28,6 +28,8 @@ class Settings:
         max_batch_records: The same bound for Kafka, in messages.
         state_store: One of ``STATE_STORES``. Memory is faster, but must hold all open windows.
             A checkpoint keeps the store that it began with.
+        state_partitions: Into how many stores the state is split, which a checkpoint keeps too.
+            By default, the session's number of shuffle partitions if it has set one, else one per core.
     """
 
     source: str
@@ -38,6 +40,7 @@ class Settings:
     max_batch_bytes: int | None = None
     max_batch_records: int | None = None
     state_store: str = "rocksdb"
+    state_partitions: int | None = None
 
     def __post_init__(self) -> None:
         missing = [name for name in ("source", "lake") if not (getattr(self, name) or "").strip()]
@@ -52,6 +55,7 @@ class Settings:
             interval_seconds=self.interval_seconds,
             max_batch_bytes=self.max_batch_bytes,
             max_batch_records=self.max_batch_records,
+            state_partitions=self.state_partitions,
         )
 
     @property

@@ -48,13 +48,13 @@ def hot_view(spark: SparkSession, lake: str) -> Table:
 
 
 def register_view(table: Table, name: str) -> None:
-    """Name the table, as it is now, in the session's catalog.
+    """Name the table, as it is now and with its partition columns, in the session's catalog.
 
     A ``raw_payload`` also appears as the VARIANT ``attributes``, so that SQL reaches members that
     have no typed column: ``try_variant_get(attributes, '$.gps.lat', 'double')``. For that, the
     session is set to let the last of a repeated name win, as it does in the typed columns.
     """
-    rows = table.read()
+    rows = table.read(with_partitions=True)
     if "raw_payload" in rows.columns:
         table.spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
         rows = rows.withColumn("attributes", F.try_parse_json("raw_payload"))

@@ -136,22 +136,33 @@ class Table:
         folders = [name for name in version.folders if not is_own(name) or partition_of(name) in wanted]
         return [name for name in folders if not (since and version.ends_before(name, since))]
 
-    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """The rows of ``folders``, or else of the latest version. Later commits don't change them."""
+    def read(self, folders: Sequence[str] | None = None, *, with_partitions: bool = False) -> DataFrame:
+        """The rows of ``folders``, or else of the latest version. Later commits don't change them.
+
+        ``with_partitions`` adds the partition columns, so that a filter on them skips whole folders.
+        """
         folders = self.folders() if folders is None else folders
-        scans = [self.spark.read.schema(self.schema).parquet(f) for f in folders if not is_own(f)]
         own = [f"{self.path}/data/{folder}" for folder in folders if is_own(folder)]
+        scans = [self.spark.read.schema(self.schema).parquet(f) for f in folders if not is_own(f)]
+        if not folders:
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
+            scans.append(self.spark.range(1).select(nulls).limit(0))
+        names = self.schema.names
+        if with_partitions:
+            scans = [scan.withColumns(self.partitions) for scan in scans]
+            names = list(dict.fromkeys([*names, *self.partitions]))
         if own:
             reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
             scans.append(reader.parquet(*own))
-        if not scans:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return self.spark.range(1).select(nulls).limit(0)
-        return reduce(DataFrame.union, (scan.select(self.schema.names) for scan in scans))
+        return reduce(DataFrame.union, (scan.select(names) for scan in scans))
 
     def clustered(self, rows: DataFrame) -> DataFrame:
-        """Shuffle ``rows`` into few files per partition. Spark splits a large partition again."""
-        return rows.withColumns(self.partitions).hint("rebalance", *self.partitions)
+        """Shuffle ``rows`` into few files per partition, in the order of the table's first column.
+
+        Spark splits a large partition again. The order lets later scans skip row groups.
+        """
+        rebalanced = rows.withColumns(self.partitions).hint("rebalance", *self.partitions)
+        return rebalanced.sortWithinPartitions(*self.partitions, self.schema.names[0])
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write ``rows`` where no reader looks yet, and return their folders for ``commit``."""

@@ -69,7 +69,11 @@ def start(spark: SparkSession, settings: Settings) -> StreamingQuery:
 
 
 def throughput_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the datapoints and return each alarm's state for every minute that has data."""
+    """Stream the datapoints and return each alarm's state for every minute that has data.
+
+    One row per stream, metric and minute: the throttled requests of all shards, and ALARM if there
+    were any.
+    """
     settings = runner.replay_settings(spark, data_dir, "stream_metrics")
     runner.finish(start(spark, settings))
     return alarms_table(spark, settings.lake).read()

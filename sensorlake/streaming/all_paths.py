@@ -72,7 +72,10 @@ def supervise(spark: SparkSession, settings: Settings, queries: Sequence[Streami
 
 
 def all_paths_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all three paths over the log, then answer the hybrid query from what they stored."""
+    """Run all three paths over the log, then answer the hybrid query from what they stored.
+
+    The lake starts empty, so the readings are compared with the closed minutes of the same log.
+    """
     settings = runner.replay_settings(spark, data_dir, stateful=True)
     supervise(spark, settings, start(spark, settings))
     view, lakehouse = hot_view(spark, settings.lake), lakehouse_table(spark, settings.lake)

@@ -138,7 +138,11 @@ class CatchUp:
 
 
 def backlog_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the stalled street-panel view's backlog, and report what it read and what it lost."""
+    """Drain the stalled street-panel view's backlog, and report what it read and what it lost.
+
+    One row per shard. Unread records are lost if they are 24 hours or more older than the log's
+    newest.
+    """
     catch_up = CatchUp(spark, runner.replay_settings(spark, data_dir), STREET_PANELS_VIEW)
     catch_up.run(load(spark, data_dir, "scan_states"))
     return catch_up.report()

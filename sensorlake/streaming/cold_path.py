@@ -114,10 +114,18 @@ def _drain(spark: SparkSession, data_dir: str, live_clock: bool) -> DataFrame:
 
 
 def cold_path_minute_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log into an empty lakehouse table and return the table: all closed minutes."""
+    """Stream the log into an empty lakehouse table and return the table: all closed minutes.
+
+    One row per sensor and minute of event time, named by the minute's end. The stored log is a single
+    backlog, so no event is late, and only the minutes that the final watermark has not reached are
+    missing.
+    """
     return _drain(spark, data_dir, live_clock=False)
 
 
 def cold_path_live_clock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the cold path with the current time, not the arrival, standing in for a broken clock."""
+    """Run the cold path with the current time, not the arrival, standing in for a broken clock.
+
+    Returns the lakehouse table. The windows of such events depend on when the job runs.
+    """
     return _drain(spark, data_dir, live_clock=True)

@@ -62,7 +62,10 @@ def start(
 
 
 def live_deviation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log against the stored history and return the alerts that it raised."""
+    """Stream the log against the stored history and return the alerts that it raised.
+
+    One row per record and measure with a z-score beyond 3. An unusable measurement raises no alert.
+    """
     settings = runner.replay_settings(spark, data_dir)
     runner.finish(start(spark, settings, load(spark, data_dir, "sensor_aggregates")))
     return alerts_table(spark, settings.lake).read().drop(ARRIVAL)

@@ -128,7 +128,11 @@ def _note(positions: DataFrame, refresh_type: str, state: str) -> DataFrame:
 
 
 def hot_path_telemetry_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log into an empty hot view and return the view: one row per valid record."""
+    """Stream the log into an empty hot view and return the view: one row per valid record.
+
+    A row has the record's envelope, five typed members, which are null where unusable, and the whole
+    payload.
+    """
     settings = runner.replay_settings(spark, data_dir)
     runner.finish(start(spark, settings))
     return hot_view(spark, settings.lake).read()

@@ -54,7 +54,10 @@ def start(spark: SparkSession, settings: Settings) -> StreamingQuery:
 
 
 def sensor_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log into a table of each sensor's newest reading and return the table."""
+    """Stream the log into a table of each sensor's newest reading and return the table.
+
+    One row per sensor. Newest goes by event time, so a late reading never replaces a newer one.
+    """
     settings = runner.replay_settings(spark, data_dir)
     runner.finish(start(spark, settings))
     return state_table(spark, settings.lake).read().drop(ARRIVAL)

@@ -36,12 +36,11 @@ def _spooled(log: DataFrame, stops: Sequence[datetime]) -> Spool:
     return spool
 
 
-def _runs(log: DataFrame, stops: Sequence[datetime]) -> Iterator[tuple[int, str]]:
-    """Each run's number and source, which holds the log up to each stop and then, twice, all of it."""
-    spool = _spooled(log, stops)
+def _runs(spool: Spool, stops: Sequence[datetime]) -> Iterator[int]:
+    """Each run's number, once the spool shows the log up to its stop; the last two see all of it."""
     for stretch in range(len(stops) + 2):
         spool.admit_through(stretch)
-        yield stretch + 1, spool.source
+        yield stretch + 1
 
 
 def cold_path_with_stops(log: DataFrame, lake: str, stops: Sequence[datetime]) -> DataFrame:
@@ -49,23 +48,24 @@ def cold_path_with_stops(log: DataFrame, lake: str, stops: Sequence[datetime]) -
 
     A last run finds no new records and so adds nothing.
     """
-    spark = log.sparkSession
-    table, state_store = lakehouse_table(spark, lake), runner.state_store_for(log)
+    spark, spool = log.sparkSession, _spooled(log, stops)
+    settings = runner.with_state_for(log, Settings(spool.source, lake))
+    table = lakehouse_table(spark, lake)
     written = []
-    for number, source in _runs(log, stops):
+    for number in _runs(spool, stops):
         before = table.version()
-        runner.finish(cold_path.start_averaging(spark, Settings(source, lake, state_store=state_store)))
+        runner.finish(cold_path.start_averaging(spark, settings))
         written.append(table.read(table.folders_since(before)).withColumn("run_number", F.lit(number)))
     return reduce(DataFrame.union, written)
 
 
 def refreshes_with_stops(log: DataFrame, lake: str, stops: Sequence[datetime]) -> DataFrame:
     """Refresh the hot view at each of ``stops``, at the log's end and once more; report on each."""
+    spool = _spooled(log, stops)
+    settings = Settings(spool.source, lake)
     reports = (
-        hot_path.refresh(log.sparkSession, Settings(source, lake)).select(
-            F.lit(number).alias("refresh_number"), "*"
-        )
-        for number, source in _runs(log, stops)
+        hot_path.refresh(log.sparkSession, settings).select(F.lit(number).alias("refresh_number"), "*")
+        for number in _runs(spool, stops)
     )
     return reduce(DataFrame.union, reports)
 
@@ -75,9 +75,9 @@ def progress_through_backlog(log: DataFrame, lake: str, stretches: int = BACKLOG
     spark = log.sparkSession
     first, last = log.agg(F.min(ARRIVAL), F.max(ARRIVAL)).first()
     stops = [first + (last - first) * part / stretches for part in range(1, stretches) if first]
-    spool, store = _spooled(log, stops), runner.state_store_for(log)
-    live = Settings(spool.source, lake, continuous=True, interval_seconds=_POLL_SECONDS, state_store=store)
-    queries = all_paths.start(spark, live)
+    spool = _spooled(log, stops)
+    live = Settings(spool.source, lake, continuous=True, interval_seconds=_POLL_SECONDS)
+    queries = all_paths.start(spark, runner.with_state_for(log, live))
     try:
         for portion in spool.waiting():
             spool.admit(portion)
@@ -90,18 +90,29 @@ def progress_through_backlog(log: DataFrame, lake: str, stretches: int = BACKLOG
 
 
 def cold_path_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the cold path in mid-minute and resume it: open minutes survive, closed ones stay closed."""
+    """Stop the cold path in mid-minute and resume it: open minutes survive, closed ones stay closed.
+
+    Returns the lakehouse rows with the ``run_number`` that wrote each. The second run drops the
+    events whose minute the first had closed.
+    """
     log = load_for_parsing(spark, data_dir)
     return cold_path_with_stops(log, scratch_path(spark, "lake"), [COLD_PATH_STOP])
 
 
 def hot_path_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a copy of the stored view three times, each adding only what it does not hold yet."""
+    """Refresh a copy of the stored view three times, each adding only what it does not hold yet.
+
+    The first refresh sees the log up to ``HOT_PATH_STOP``, the others all of it. One row per refresh
+    and shard, with the rows added, the shard's total and its greatest sequence number.
+    """
     lake = scratch_path(spark, "lake")
     hot_view(spark, lake).create_if_missing(copy_of=location(data_dir, "stored_telemetry"))
     return refreshes_with_stops(load(spark, data_dir, "sensor_log"), lake, [HOT_PATH_STOP])
 
 
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per path and batch while the log drains: time, rows read, watermark, late drops and backlog."""
+    """Per path and batch while the log drains: time, rows read, watermark, late drops and backlog.
+
+    The log reaches the continuously running paths in three stretches of arrival time.
+    """
     return progress_through_backlog(load_for_parsing(spark, data_dir), scratch_path(spark, "lake"))

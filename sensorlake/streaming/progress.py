@@ -72,10 +72,10 @@ class ProgressRecorder:
             self._last[query.id] = {
                 "job": job_of(query),
                 "batch_id": report.batchId,
-                "refresh_time": _utc_time(report.timestamp),
+                "refresh_time": _reported_time(report.timestamp),
                 "duration_ms": report.batchDuration,
                 "rows_read": report.numInputRows,
-                "watermark": _utc_time(report.eventTime.get("watermark")),
+                "watermark": _reported_time(report.eventTime.get("watermark")),
                 "late_rows_dropped": sum(s.numRowsDroppedByWatermark for s in report.stateOperators),
                 "read_up_to": max(filter(None, (newest, last["read_up_to"])), default=None),
             }
@@ -95,8 +95,6 @@ def _add_backlog(rows: list[dict], log: DataFrame) -> None:
             row["backlog_ms"] = (max(latest or mark, mark) - mark) // timedelta(milliseconds=1)
 
 
-def _utc_time(reported: str | None) -> datetime | None:
+def _reported_time(reported: str | None) -> datetime | None:
     """A reported instant; null beyond the year 9999, where its text starts with a sign."""
-    if not reported or not reported[0].isdigit():
-        return None
-    return datetime.fromisoformat(reported.removesuffix("Z"))
+    return clock.utc_time(reported) if reported and reported[0].isdigit() else None

@@ -85,7 +85,10 @@ def landed_totals(receipts: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the log in an empty archive, read the files back and total them per year."""
+    """Land the log in an empty archive, read the files back and total them per year.
+
+    One row per year of arrival: its folder, the records landed there and their unpacked bytes.
+    """
     settings = runner.replay_settings(spark, data_dir)
     runner.finish(start(spark, settings))
     files = archive_reader.read_archive(spark, settings.path(ARCHIVE))

@@ -1,6 +1,7 @@
 """Starting streaming jobs with the platform's trigger, checkpoint and state settings."""
 
 import logging
+import math
 import zlib
 from collections.abc import Callable, Mapping
 from dataclasses import replace
@@ -8,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sensorlake.session import SHARED_CODE, defaulting, heap_bytes, scheduler_pool, scratch_path
+from sensorlake.session import SHARED_CODE, configured, heap_bytes, scheduler_pool, scratch_path
 from sensorlake.settings import Settings
 from sensorlake.sources import datasets
 from sensorlake.sources.storage import Storage
@@ -16,8 +17,11 @@ from sensorlake.sources.table import Step, Table
 
 LOGGER = logging.getLogger("sensorlake.streaming")
 
+BatchHandler = Callable[[DataFrame, Step], None]
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _JOB_DEFAULTS = {
     **SHARED_CODE,
@@ -45,22 +49,17 @@ _MOUNTED_DEFAULTS = {
 }
 # The most state that one record can cause: its own key and five sliding windows.
 _STATE_BYTES_PER_RECORD = 2048
+# A store costs files in every batch, so it should get some records; and it must fit a local disk.
+_LEAST_RECORDS_PER_STORE = 50_000
+_MOST_RECORDS_PER_STORE = 20_000_000
 # What one core takes into a batch of a job that is free to cut its backlog anywhere.
 _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 _BATCH_RECORDS_PER_CORE = 2_000_000
 
 
-def start_batches(
-    stream: DataFrame, settings: Settings, job: str, handle: Callable[[DataFrame, Step], None]
-) -> StreamingQuery:
-    """Call ``handle`` with each batch and its step. After a failure, both come again."""
-
-    def with_step(batch: DataFrame, batch_id: int) -> None:
-        # The query's id lives in its checkpoint: it survives restarts, as batch numbers do.
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, Step(f"{job}/{query_id}", batch_id))
-
-    return _start(stream.sparkSession, stream.writeStream.foreachBatch(with_step), settings, job)
+def start_batches(stream: DataFrame, settings: Settings, job: str, handle: BatchHandler) -> StreamingQuery:
+    """Call ``handle`` with each batch of a stream without state. After a failure, it comes again."""
+    return _start(stream.sparkSession, _batch_writer(stream, job, handle), settings, job)
 
 
 def start_appending(stream: DataFrame, settings: Settings, job: str, table: Table) -> StreamingQuery:
@@ -73,37 +72,54 @@ def start_appending(stream: DataFrame, settings: Settings, job: str, table: Tabl
         else:
             table.append(batch, step)
 
-    return start_batches(stream, settings, job, append)
+    return _start_with_state(stream.sparkSession, _batch_writer(stream, job, append), settings, job)
 
 
-def start_parquet(
-    stream: DataFrame, settings: Settings, job: str, conf: Mapping[str, str] | None = None
-) -> StreamingQuery:
+def start_parquet(stream: DataFrame, settings: Settings, job: str) -> StreamingQuery:
     """Append to the lake's folder ``job`` exactly once, for output that no other job changes."""
     writer = stream.writeStream.format("parquet").option("path", settings.path(job))
-    return _start(stream.sparkSession, writer, settings, job, conf=conf)
+    return _start_with_state(stream.sparkSession, writer, settings, job)
 
 
 def start_to_catalog(
     stream: DataFrame, settings: Settings, job: str, table: str, table_format: str
 ) -> StreamingQuery:
     """Append to a table of the session's catalog, exactly once by its format's own sink."""
-    return _start(stream.sparkSession, stream.writeStream.format(table_format), settings, job, table)
+    writer = stream.writeStream.format(table_format)
+    return _start_with_state(stream.sparkSession, writer, settings, job, table)
 
 
 def start_console(stream: DataFrame, settings: Settings, job: str, rows: int) -> StreamingQuery:
     """Print up to ``rows`` rows of each batch."""
     writer = stream.writeStream.format("console").options(numRows=rows, truncate=False)
-    return _start(stream.sparkSession, writer, settings, job)
+    return _start_with_state(stream.sparkSession, writer, settings, job)
+
+
+def _batch_writer(stream: DataFrame, job: str, handle: BatchHandler) -> DataStreamWriter:
+    def with_step(batch: DataFrame, batch_id: int) -> None:
+        # The query's id lives in its checkpoint: it survives restarts, as batch numbers do.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(batch, Step(f"{job}/{query_id}", batch_id))
+
+    return stream.writeStream.foreachBatch(with_step)
+
+
+def _start_with_state(
+    spark: SparkSession, writer: DataStreamWriter, settings: Settings, job: str, table: str | None = None
+) -> StreamingQuery:
+    defaults = {
+        _PARTITIONS: str(spark.sparkContext.defaultParallelism),
+        # Tasks merge their own records into sessions first, so a hot sender shuffles only a few rows.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        **_STATE_DEFAULTS[settings.state_store],
+    }
+    fixed = {_PARTITIONS: str(settings.state_partitions)} if settings.state_partitions else {}
+    with configured(spark, defaults, fixed):
+        return _start(spark, writer, settings, job, table)
 
 
 def _start(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    settings: Settings,
-    job: str,
-    table: str | None = None,
-    conf: Mapping[str, str] | None = None,
+    spark: SparkSession, writer: DataStreamWriter, settings: Settings, job: str, table: str | None = None
 ) -> StreamingQuery:
     writer = (
         writer.outputMode("append")
@@ -115,15 +131,9 @@ def _start(
     else:
         writer = writer.trigger(availableNow=True)
     mounted = Storage(spark, settings.lake).uri(settings.lake).startswith("file:")
-    defaults = {
-        # Each state partition is a store of its own, and their number is fixed at the first start.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        **_JOB_DEFAULTS,
-        **_STATE_DEFAULTS[settings.state_store],
-        **(_MOUNTED_DEFAULTS if mounted else {}),
-        **(conf or {}),
-    }
-    with defaulting(spark, defaults), scheduler_pool(spark, job):
+    defaults = {**_JOB_DEFAULTS, **(_MOUNTED_DEFAULTS if mounted else {})}
+    # A query takes a copy of the session's settings when it starts.
+    with configured(spark, defaults), scheduler_pool(spark, job):
         return writer.toTable(table) if table else writer.start()
 
 
@@ -175,10 +185,16 @@ def in_bounded_batches(spark: SparkSession, settings: Settings) -> Settings:
     )
 
 
-def state_store_for(log: DataFrame) -> str:
-    """The store for a job that ends with ``log``: memory if all its state is sure to fit there."""
-    fits = log.count() * _STATE_BYTES_PER_RECORD <= heap_bytes(log.sparkSession)
-    return "memory" if fits else "rocksdb"
+def with_state_for(log: DataFrame, settings: Settings) -> Settings:
+    """``settings`` with state sized for a job that ends with ``log``: in memory if it is sure to fit."""
+    spark, records = log.sparkSession, log.count()
+    fits = records * _STATE_BYTES_PER_RECORD <= heap_bytes(spark)
+    useful = min(records // _LEAST_RECORDS_PER_STORE + 1, spark.sparkContext.defaultParallelism)
+    return replace(
+        settings,
+        state_store="memory" if fits else "rocksdb",
+        state_partitions=max(useful, math.ceil(records / _MOST_RECORDS_PER_STORE)),
+    )
 
 
 def replay_settings(
@@ -186,6 +202,4 @@ def replay_settings(
 ) -> Settings:
     """Settings that drain a table of a data folder, as one backlog, into a new scratch lake."""
     settings = Settings(datasets.location(data_dir, table), scratch_path(spark, "lake"))
-    if stateful:
-        return replace(settings, state_store=state_store_for(datasets.load(spark, data_dir, table)))
-    return settings
+    return with_state_for(datasets.load(spark, data_dir, table), settings) if stateful else settings

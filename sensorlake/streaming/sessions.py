@@ -21,8 +21,6 @@ _SCHEMA = (
 # Watermarks count in milliseconds and arrivals in microseconds. On a clock that runs a thousand
 # times as fast, a session ends as soon as the pause exceeds the limit by a single microsecond.
 _SPEED = 1000
-# Tasks merge their own records into sessions first, so a hot sender shuffles only a few rows.
-_PRE_MERGE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 def finished_sessions(log: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
@@ -51,7 +49,7 @@ def finished_sessions(log: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataF
 def start(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Append each finished session once. Open sessions wait in the checkpoint."""
     sessions = finished_sessions(stream_log(spark, settings))
-    return runner.start_parquet(sessions, settings, JOB, _PRE_MERGE)
+    return runner.start_parquet(sessions, settings, JOB)
 
 
 def stored_sessions(spark: SparkSession, lake: str) -> DataFrame:
@@ -59,7 +57,11 @@ def stored_sessions(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def sensor_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log and return the sessions that had ended by its last arrival."""
+    """Stream the log and return the sessions that had ended by its last arrival.
+
+    One row per partition key and session, with its first and last arrival, its records and their
+    bytes.
+    """
     settings = runner.replay_settings(spark, data_dir, stateful=True)
     runner.finish(start(spark, settings))
     return stored_sessions(spark, settings.lake)

@@ -49,7 +49,10 @@ def stored_windows(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def sliding_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log into five-minute averages, one per sensor and minute, and return them."""
+    """Stream the log into five-minute averages, one per sensor and minute, and return them.
+
+    Each event is in five windows. A window appears once the watermark has reached its end.
+    """
     settings = runner.replay_settings(spark, data_dir, stateful=True)
     runner.finish(start(spark, settings))
     return stored_windows(spark, settings.lake)

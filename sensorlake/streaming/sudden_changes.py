@@ -101,7 +101,10 @@ def start(spark: SparkSession, settings: Settings) -> StreamingQuery:
 
 
 def live_vs_previous_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log and return how far each event lies from its sensor's previous minute."""
+    """Stream the log and return how far each event lies from its sensor's previous minute.
+
+    One row per event whose previous minute has readings and is closed.
+    """
     settings = runner.replay_settings(spark, data_dir)
     runner.finish(start(spark, settings))
     return changes_table(spark, settings.lake).read()

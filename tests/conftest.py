@@ -15,7 +15,8 @@ SESSION_TIME_ZONE = "Australia/Adelaide"
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # A failed task gets a second attempt, as on a cluster.
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.default.parallelism": "3",

@@ -44,7 +44,8 @@ INVALID = [
     *(b'{"sensor_id": "a"},{"sensor_id": "b"}', b'{"sensor_id": "a"}]', b'{"sensor_id": "a",}'),
     *(b'{"sensor_id": "a", "temperature": NaN}', b'{"sensor_id": "a", "x": [-Infinity]}', b"1,2"),
     *(b'{"sensor_id": "a", "x": 01}', b'{sensor_id: "a"}', b'{"sensor_id": "a\tb"}', b'{"sensor_id": "\\x"}'),
-    *(b'{"sensor_id": "a"},{"end":""}]}', b'{"sensor_id": "\xff"}', b'{"sensor_id": "\xed\xa0\x80"}', b"\xc0\x80"),
+    *(b'{"sensor_id": "a"},{"end":""}]}', b'{"sensor_id": "\xff"}'),
+    *(b'{"sensor_id": "\xed\xa0\x80"}', b"\xc0\x80"),
 ]
 EXTRAS = {
     "battery": ["87", "12.5", '"87"', "null"],
@@ -206,7 +207,8 @@ def _refreshes(rng: random.Random) -> list[tuple]:
         )
         for _ in range(150)
     ]
-    never, once = ("new", "public", HOT_VIEW, None, None, None), ("one", "public", HOT_VIEW, None, None, at(0))
+    never = "new", "public", HOT_VIEW, None, None, None
+    once = "one", "public", HOT_VIEW, None, None, at(0)
     return _repeated(rng, [*rows, never, once])
 
 

@@ -15,6 +15,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain("formatted")`` prints it."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of ``sql`` over the tables of a data folder."""
     with duckdb.connect() as database:

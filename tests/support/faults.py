@@ -1,10 +1,12 @@
-"""Making a job die at a chosen commit, as it would if its process were lost."""
+"""Making a job die at a chosen commit, or its tasks at their end, as if their process were lost."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from sensorlake.sources.table import Table
 
@@ -25,3 +27,14 @@ def dying(moment: str, table_name: str) -> Iterator[None]:
 
     with patch.object(Table, "commit", fatal_commit), pytest.raises(Exception, match="staged failure"):
         yield
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """``rows``, but each task does all its work and then fails, until it is attempted again."""
+
+    def pass_on(batches: Iterator) -> Iterator:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("staged failure")
+
+    return rows.mapInArrow(pass_on, rows.schema)

@@ -38,7 +38,8 @@ def _file(name: str, *payloads: bytes) -> tuple:
 
 def test_objects_of_any_length_are_found_among_broken_payloads():
     # Made up for the test, like the corrupted payloads between them.
-    whole = [json.dumps({"note": "}{" + "ñ " * size, "bins": [1e-7] * size}).encode() for size in (0, 1, 34, 35, 36, 80, 320)]
+    sizes = 0, 1, 34, 35, 36, 80, 320
+    whole = [json.dumps({"note": "}{" + "ñ " * size, "bins": [1e-7] * size}).encode() for size in sizes]
     content = b"".join(part for parts in zip(awkward.INVALID, whole * 4) for part in (*parts, parts[1][:-9]))
     assert list(json_objects(content)) == model.objects_in(content)
 
@@ -89,7 +90,8 @@ def test_missing_records(spark, data_dir, files, texts):
 
 def test_backfilled_windows(spark, data_dir, texts):
     minutes = defaultdict(list)
-    for sensor, temperature, _, index, time in (model.event(t, None) for t in texts if not model.error_type(t)):
+    events = (model.event(text, None) for text in texts if not model.error_type(text))
+    for sensor, temperature, _, index, time in events:
         if time is not None:
             minutes[sensor, time - time % 60_000 + 60_000].append((temperature, float(index)))
     stored = {(sensor, end) for sensor, *_, end in read_table(data_dir, "sensor_aggregates")}
@@ -113,7 +115,8 @@ def test_a_replay_holds_each_archived_reading_once_in_numbered_shards(spark, dat
 
 def test_damage_and_skipped_bytes_are_reported_per_file(spark, tmp_path):
     mixed, (key, time, packed) = _file("mixed", b"{}", b"\xffjunk", b'{"a": 1}'), _file("cut", b"{}")
-    recovery = archive.recover(frame(spark, [mixed, (key, time, packed[:-1])], LANDED_FILES), f"{tmp_path}/out")
+    files = frame(spark, [mixed, (key, time, packed[:-1])], LANDED_FILES)
+    recovery = archive.recover(files, f"{tmp_path}/out")
     reports = recovery.files.selectExpr("object_key", "object_count", "skipped_bytes", "damage IS NOT NULL")
     assert_same_rows(reports, [(mixed[0], 2, 5, False), (key, 0, None, True)])
     assert (recovery.damaged_files, recovery.skipped_bytes) == (1, 5)

@@ -74,9 +74,8 @@ def test_the_usual_payloads_need_no_parser(spark, sample_dir):
 
 
 def test_events(spark, records):
-    expected = [
-        (*r.key, *model.event(r.payload, millis(r.arrival))) for r in records if not model.error_type(r.payload)
-    ]
+    decodable = [r for r in records if not model.error_type(r.payload)]
+    expected = [(*r.key, *model.event(r.payload, millis(r.arrival))) for r in decodable]
     events = decode.decode_events(frame(spark, records))
     assert_same_rows(events.select(*RECORD_KEY, "sensor_id", *MEASUREMENTS, "event_time_millis"), expected)
 
@@ -104,11 +103,14 @@ def test_attribute_census(spark, records):
 
 
 def test_promoted_attributes_take_only_their_own_type(spark):
+    complete = json.dumps({"battery": 87, "firmware": " 2.1", "gps": {"lat": -1.5, "lon": 2}})
+    repeated_names = '{"battery": 1, "battery": 2, "gps": {"lon": 9}, "gps": {"lat": 3, "lat": 4}}'
     cases = {
-        json.dumps({"battery": 87, "firmware": " 2.1", "gps": {"lat": -1.5, "lon": 2}}): (87.0, " 2.1", -1.5, 2.0),
+        complete: (87.0, " 2.1", -1.5, 2.0),
         json.dumps({"battery": "87", "firmware": 2.1, "gps": {"lat": "1", "lon": None}}): (None,) * 4,
         json.dumps({"gps": json.dumps({"lat": 1}), "lat": 1, "Battery": 1}): (None,) * 4,
-        '{"battery": 1, "battery": 2, "gps": {"lon": 9}, "gps": {"lat": 3, "lat": 4}}': (2.0, None, 4.0, None),
+        repeated_names: (2.0, None, 4.0, None),
+        '{"\\u0062attery": 5}': (5.0, None, None, None),
         '{"battery": 1e999}': (None,) * 4,
         '{"battery": 1} and more': (None,) * 4,
         '[{"battery": 1}]': (None,) * 4,

@@ -1,25 +1,35 @@
 """Every query that SQL can state returns what its SQL returns, on usual, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
 
 from sensorlake.definitions import definition, is_defined
 from sensorlake.reports import named_queries
-from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.compare import assert_same_rows, plan_of, rows_of, run_sql
 
 QUERIES = {name: query for name, query in named_queries().items() if is_defined(name)}
+# Operators that pair all rows or call Python row by row.
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+class Run(NamedTuple):
+    columns: list[str]
+    rows: list[tuple]
+    plan: str
 
 
 @pytest.fixture(scope="module")
 def runs(request, spark, data_dir):
     """The selected queries, running side by side: on small tables, planning takes most of the time."""
 
-    def run(name: str) -> tuple[list[str], list[tuple]]:
+    def run(name: str) -> Run:
         result = QUERIES[name](spark.newSession(), data_dir)
-        return result.columns, rows_of(result)
+        return Run(result.columns, rows_of(result), plan_of(result))
 
-    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = {item.callspec.params["name"] for item in tests}
     pool = ThreadPoolExecutor(max_workers=5)
     yield {name: pool.submit(run, name) for name in QUERIES if name in selected}
     pool.shutdown(cancel_futures=True)
@@ -28,6 +38,7 @@ def runs(request, spark, data_dir):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_sql(runs, data_dir, name):
     expected_columns, expected_rows = run_sql(data_dir, definition(name))
-    columns, rows = runs[name].result()
-    assert columns == expected_columns
-    assert_same_rows(rows, expected_rows)
+    run = runs[name].result()
+    assert run.columns == expected_columns
+    assert_same_rows(run.rows, expected_rows)
+    assert not [operator for operator in UNSCALABLE if operator in run.plan]

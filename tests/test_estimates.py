@@ -7,13 +7,22 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.plans import anomalies, calibration, clusters, forecast, imputation, lateness, quality, rollups
+from sensorlake.plans import (
+    anomalies,
+    calibration,
+    clusters,
+    forecast,
+    imputation,
+    lateness,
+    quality,
+    rollups,
+)
 from sensorlake.schemas import AGGREGATES, ARRIVAL, RECORD_KEY, WINDOW_KEY
 from sensorlake.sources.datasets import load
 from tests.support.compare import assert_matches_definition, assert_same_rows, rows_of, run_sql
 from tests.support.tables import frame, millis, window
 
-TEST_FROM_MILLIS = millis(forecast.TEST_FROM.replace(tzinfo=None))
+TEST_FROM_MILLIS = millis(forecast.TEST_FROM)
 
 
 def _assert_quantiles(estimates, shares, values, tolerance):
@@ -136,7 +145,8 @@ def test_every_test_window_that_follows_another_gets_a_plausible_forecast(spark,
 
 def test_the_forecast_beats_repeating_the_previous_minute(spark, sample_dir):
     found = rows_of(forecast.air_quality_forecast(spark, sample_dir))
-    errors = [(abs(guess - actual), abs(last - actual)) for *_, actual, last, guess in found if 0 <= actual <= 200]
+    plausible = [row[-3:] for row in found if 0 <= row[-3] <= 200]
+    errors = [(abs(guess - actual), abs(last - actual)) for actual, last, guess in plausible]
     of_model, of_previous = map(mean, zip(*errors))
     assert of_model <= 0.95 * of_previous
 
@@ -175,7 +185,8 @@ def test_estimates_halve_the_error_of_the_mean_without_seeing_the_hidden_values(
     of_model, of_mean = map(mean, zip(*errors))
     assert of_model <= 0.5 * of_mean
 
-    altered = view.withColumn("temperature", F.when(known & in_tenth_second, 38.0).otherwise(view.temperature))
+    hidden_changed = F.when(known & in_tenth_second, 38.0).otherwise(view.temperature)
+    altered = view.withColumn("temperature", hidden_changed)
     again = rows_of(imputation.estimate_temperatures(altered), *RECORD_KEY, "estimated_temperature")
     assert {row[:2]: row[-1] for row in again} == pytest.approx({row[:2]: row[-1] for row in found})
 

@@ -27,7 +27,8 @@ def test_a_minute_holds_its_start_but_not_its_end(spark):
 
 def test_a_window_ending_at_midnight_covers_the_old_day_and_is_stored_under_the_new(spark):
     midnight = F.lit(clock.DAY_MS)
-    columns = clock.period_of_window(midnight, clock.DAY_MS), clock.hour_of_window(midnight), clock.utc_date(midnight)
+    day = clock.period_of_window(midnight, clock.DAY_MS)
+    columns = day, clock.hour_of_window(midnight), clock.utc_date(midnight)
     assert _values(spark, *columns) == [0, 23, date(1970, 1, 2)]
 
 

@@ -47,5 +47,6 @@ def test_sql_reaches_attributes_that_have_no_column(spark, log):
     hot_path.refresh(spark, log.settings)
     session = spark.newSession()
     register_view(hot_view(session, log.lake), "live")
-    found = session.sql("SELECT sequence_number, try_variant_get(attributes, '$.gps.lat', 'double') FROM live")
+    latitude = "try_variant_get(attributes, '$.gps.lat', 'double')"
+    found = session.sql(f"SELECT sequence_number, {latitude} FROM live")
     assert_same_rows(found, [(1, -34.5), (2, None), (3, 2.0)])

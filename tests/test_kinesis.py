@@ -52,7 +52,8 @@ class StandIn:
     def get_records(self, **request):
         shard, place = request["ShardIterator"]
         left = self._records(shard)[place:]
-        return {"Records": left[:2], "NextShardIterator": (shard, place + 2), "MillisBehindLatest": len(left[2:])}
+        page, rest = left[:2], left[2:]
+        return {"Records": page, "NextShardIterator": (shard, place + 2), "MillisBehindLatest": len(rest)}
 
     def put_records(self, **request):
         payloads = [entry["Data"] for entry in request["Records"]]
@@ -96,7 +97,8 @@ def test_batches_part_anywhere_without_losing_or_renumbering_records(service):
     def read(*cuts: int) -> list[tuple]:
         offsets = [{"arrived_before_ms": millis(at(cut))} for cut in cuts]
         spans = [span for start, end in zip(offsets, offsets[1:]) for span in reader.partitions(start, end)]
-        return [tuple(row.values()) for span in spans for page in reader.read(span) for row in page.to_pylist()]
+        pages = (page for span in spans for page in reader.read(span))
+        return [tuple(row.values()) for page in pages for row in page.to_pylist()]
 
     assert len(read(0, 40)) == 11
     assert_same_rows(read(*range(41)), read(0, 40))
@@ -107,7 +109,8 @@ def test_a_job_resumes_from_its_checkpoint_and_finds_a_new_shard(spark, service,
     hot_path.refresh(spark, settings)
     just_settled = time.time() - kinesis.DISORDER_MS / 1000
     service.fill("s1", (datetime.fromtimestamp(just_settled, UTC), b"2"))
-    assert sorted(rows_of(hot_path.refresh(spark, settings), "shard_id", "rows_added")) == [("s0", 0), ("s1", 1)]
+    added = rows_of(hot_path.refresh(spark, settings), "shard_id", "rows_added")
+    assert sorted(added) == [("s0", 0), ("s1", 1)]
     assert_same_rows(hot_view(spark, settings.lake).read().select("raw_payload"), [("1",), ("2",)])
 
 

@@ -98,3 +98,20 @@ def test_a_lookup_too_large_to_broadcast_spreads_hot_and_null_keys(wide):
     wide.conf.set(BROADCAST_LIMIT_SETTING, 0)
     lookup = Lookup(wide.range(300).selectExpr("id AS key", "id AS other"), ["key"])
     assert _largest_task_share(lookup.attach_to(_facts(wide, 200_000), "left")) < 2.5 / TASKS
+
+
+def _copies(session):
+    """One row, many times over, in many tasks."""
+    return session.range(120_000, numPartitions=10 * TASKS).selectExpr("id DIV 1000000 AS key")
+
+
+def test_a_lookup_too_large_to_broadcast_spreads_copies_of_one_row(wide):
+    wide.conf.set(BROADCAST_LIMIT_SETTING, 0)
+    lookup = Lookup(wide.range(300).selectExpr("id AS key", "id AS other"), ["key"])
+    assert _largest_task_share(lookup.attach_to(_copies(wide))) < 3 / TASKS
+
+
+def test_rows_that_tie_are_spread_and_still_counted_one_by_one(wide):
+    counted = ordered.with_running(_copies(wide), [], ["key"], {"place": ordered.counted()})
+    assert rows_of(counted.agg(F.count_distinct("place"), F.max("place"))) == [(120_000, 120_000)]
+    assert _largest_task_share(counted) < 2 / TASKS

@@ -3,10 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from sensorlake.sources import archive_writer
 from sensorlake.sources.archive_reader import read_archive, recovered_objects, scan_files
 from sensorlake.streaming import raw_path, runner
 from tests.support.compare import assert_same_rows
-from tests.support.faults import MOMENTS, dying
+from tests.support.faults import MOMENTS, dying, failing_once
 from tests.support.tables import reading, record
 
 
@@ -15,7 +16,8 @@ def _land(spark, log, **options) -> dict[str, list[bytes]]:
     runner.finish(raw_path.start(spark, log.settings, **options))
     archive, folders = Path(log.lake, raw_path.ARCHIVE), {}
     for file in archive.glob("ingesta*/**/*.gz"):
-        folders.setdefault(str(file.parent.relative_to(archive)), []).append(gzip.decompress(file.read_bytes()))
+        folder = str(file.parent.relative_to(archive))
+        folders.setdefault(folder, []).append(gzip.decompress(file.read_bytes()))
     return folders
 
 
@@ -48,6 +50,13 @@ def test_a_batch_that_dies_at_any_step_lands_once(spark, log, moment, table):
     assert _bytes_in(_land(spark, log)) == {"ingesta/year=2025": b"ab"}
 
 
+def test_the_files_of_a_task_that_is_lost_never_reach_the_archive(spark, log, monkeypatch):
+    pack = archive_writer.pack
+    monkeypatch.setattr(archive_writer, "pack", lambda *arguments: failing_once(pack(*arguments)))
+    log.deliver(record(1, 0, b"a"), record(2, 0, b"b"))
+    assert _bytes_in(_land(spark, log)) == {"ingesta/year=2025": b"ab"}
+
+
 def test_what_cannot_be_delivered_goes_to_the_error_folder(spark, log):
     blocked = Path(log.lake, raw_path.ARCHIVE, "ingesta", "year=2024")
     blocked.parent.mkdir(parents=True)

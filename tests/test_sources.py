@@ -25,7 +25,7 @@ def test_published_readings_decode_to_what_was_measured(spark):
     measured = [("b", 21.5, 40.0, 7, at(2.9)), ("b", 22.0, 41.5, 0, at(1)), ("a", -3.0, 90.0, 200, at(3))]
     columns = "sensor_id string, temperature double, humidity double, air_quality_index int, at timestamp_ntz"
     log = producer.as_log(producer.as_messages(spark.createDataFrame(measured, columns), "at"), 2, 100)
-    events = decode_events(log).select("shard_id", "sequence_number", "sensor_id", *MEASUREMENTS, "event_time_millis")
+    events = decode_events(log).select(*RECORD_KEY, "sensor_id", *MEASUREMENTS, "event_time_millis")
     assert_same_rows(
         events,
         [
@@ -38,7 +38,8 @@ def test_published_readings_decode_to_what_was_measured(spark):
 
 def test_the_republished_view_decodes_to_its_own_readings(spark, data_dir):
     expected = []
-    for arrival, *_, sensor, timestamp, temperature, humidity, index, _ in read_table(data_dir, "stored_telemetry"):
+    view = read_table(data_dir, "stored_telemetry")
+    for arrival, *_, sensor, timestamp, temperature, humidity, index, _ in view:
         time, _ = model.clock(timestamp) or (millis(arrival), "arrival")
         values = model.number(temperature) or 0.0, model.number(humidity) or 0.0, index or 0
         if sensor is not None:
@@ -52,13 +53,17 @@ def test_kafka_messages_become_log_records(spark):
         [(b"a", b"\xff", 3, 17, at(1).replace(tzinfo=UTC)), (None, None, 0, 0, at(2).replace(tzinfo=UTC))],
         "key binary, value binary, partition int, offset long, timestamp timestamp",
     )
-    expected = [(at(1), "a", "shardId-000000000003", 17, b"\xff"), (at(2), "", "shardId-000000000000", 0, b"")]
+    expected = [
+        (at(1), "a", "shardId-000000000003", 17, b"\xff"),
+        (at(2), "", "shardId-000000000000", 0, b""),
+    ]
     assert_same_rows(from_kafka(messages), expected)
 
 
 def test_a_log_of_json_lines_carries_its_payloads_in_base64(spark, log):
     sent = reading(1, 5)
-    line = dict(zip(LOG.names, [sent.arrival.isoformat(), *sent[1:4], base64.b64encode(sent.payload).decode()]))
+    encoded = base64.b64encode(sent.payload).decode()
+    line = dict(zip(LOG.names, [sent.arrival.isoformat(), *sent[1:4], encoded]))
     Path(log.settings.source, "records.json").write_text(json.dumps(line))
     hot_path.refresh(spark, replace(log.settings, source_format="json"))
     assert_same_rows(hot_view(spark, log.lake).read(), [model.view_row(sent)])
@@ -71,6 +76,7 @@ def _cluster(settings: dict[str, str]) -> SimpleNamespace:
 
 
 def test_a_cluster_must_name_the_shared_folder():
-    assert scratch_path(_cluster({SHARED_FOLDER_SETTING: "hdfs:///shared/"}), "x").startswith("hdfs:///shared/x-")
+    cluster = _cluster({SHARED_FOLDER_SETTING: "hdfs:///shared/"})
+    assert scratch_path(cluster, "x").startswith("hdfs:///shared/x-")
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
         shared_folder(_cluster({}))

@@ -84,12 +84,14 @@ def test_a_late_reading_never_overwrites_the_latest_state(spark, log):
     for delivered in (reading(1, 100, temperature=30), reading(2, 200, timestamp=str(at(99)))):
         log.deliver(delivered)
         runner.finish(latest_state.start(spark, log.settings))
-    assert rows_of(latest_state.state_table(spark, log.lake).read(), "sensor_id", "temperature") == [("a", 30)]
+    state = latest_state.state_table(spark, log.lake).read()
+    assert rows_of(state, "sensor_id", "temperature") == [("a", 30)]
 
 
 def test_duplicates_are_counted_and_fingerprints_expire_with_the_log(spark, log):
     sent = record(1, -30, b"same")
-    for records in ([sent, sent], [sent, record(2, 30, b"same"), record(3, 91, b"same")], [reading(4, 90_100)]):
+    retry, sent_anew = record(2, 30, b"same"), record(3, 91, b"same")
+    for records in ([sent, sent], [sent, retry, sent_anew], [reading(4, 90_100)]):
         log.deliver(*records)
         runner.finish(retry_dedup.start(spark, log.settings))
     removals = retry_dedup.removals_table(spark, log.lake).read()
@@ -106,7 +108,8 @@ def test_alarms_count_each_datapoint_once_in_whatever_order_they_come(spark, tmp
         runner.finish(alarms.start(spark, metrics.settings))
     metrics.deliver(*datapoints[-6:])
     runner.finish(alarms.start(spark, metrics.settings))
-    assert_matches_definition(alarms.alarms_table(spark, metrics.lake).read(), awkward_dir, "throughput_alarms")
+    states = alarms.alarms_table(spark, metrics.lake).read()
+    assert_matches_definition(states, awkward_dir, "throughput_alarms")
 
 
 def test_a_catch_up_keeps_to_its_batch_size_and_resumes_in_mid_backlog(spark, log):

@@ -10,6 +10,7 @@ from sensorlake.sources.datasets import location
 from sensorlake.sources.lake import by_arrival_date, lakehouse_table, not_yet_in
 from sensorlake.sources.table import Step, Table, TableError
 from tests.support.compare import assert_same_rows
+from tests.support.faults import failing_once
 from tests.support.tables import frame, reading, window, write_folder
 
 TODAY, TOMORROW = window("a", 60), window("b", 86_400)
@@ -49,6 +50,11 @@ def test_a_step_is_applied_once_even_by_a_restarted_writer(spark, table):
     assert_same_rows(table.read(), [TODAY, TOMORROW])
 
 
+def test_a_task_that_is_lost_and_runs_again_writes_its_rows_once(spark, table):
+    table.append(failing_once(_windows(spark, TODAY, TOMORROW)))
+    assert_same_rows(table.read(), [TODAY, TOMORROW])
+
+
 def test_a_null_in_a_required_column_fails_the_whole_write(spark, table):
     rows = _windows(spark, TODAY, TOMORROW).withColumn("sensor_id", F.nullif("sensor_id", F.lit("b")))
     with pytest.raises(Exception, match="required column sensor_id is null"):

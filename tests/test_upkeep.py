@@ -57,7 +57,8 @@ def test_compaction_rewrites_only_the_dates_with_several_commits(table):
 
 
 def test_a_compaction_that_loses_a_row_is_not_published(table):
-    with patch.object(table, "clustered", lambda rows: rows.limit(1)), pytest.raises(TableError, match="differ"):
+    losing_rows = patch.object(table, "clustered", lambda rows: rows.limit(1))
+    with losing_rows, pytest.raises(TableError, match="differ"):
         maintenance.compact(table)
     assert_same_rows(table.read(), STORED)
 
@@ -113,6 +114,15 @@ def test_a_rollup_replaces_its_periods_and_keeps_the_others(spark, tmp_path):
     assert_same_rows(fleet_days.select("event_count"), [(7,), (1,)])
 
 
+def test_summaries_are_renewed_by_whole_days(spark, tmp_path):
+    rollups.store_summaries(frame(spark, STORED, AGGREGATES), str(tmp_path))
+    grown = [*STORED, window("c", 86_400), window("c", 90_000)]
+    rollups.store_summaries(frame(spark, grown, AGGREGATES), str(tmp_path), since=at(88_000))
+    stored = rollups.rollup_table(spark, str(tmp_path)).read()
+    fleet_days = stored.where("grain = 'day' AND sensor_id IS NULL")
+    assert_same_rows(fleet_days.select("event_count"), [(4,), (2,)])
+
+
 def test_a_strict_rebuild_counts_what_it_drops(spark, table):
     log = [reading(1, 5), reading(2, 70), reading(3, 71, timestamp=str(at(59)))]
     assert lateness.rebuild_strictly(frame(spark, log), table) == 1
