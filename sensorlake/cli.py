@@ -16,7 +16,8 @@ from sensorlake.session import build_session
 from sensorlake.settings import SOURCE_FORMATS, STATE_STORES, Settings, SettingsError
 from sensorlake.sources import lake
 from sensorlake.sources.log import write_log
-from sensorlake.sources.table import TableError
+from sensorlake.sources.storage import Storage
+from sensorlake.sources.table import Table, TableError
 from sensorlake.streaming import (
     alarms,
     all_paths,
@@ -73,6 +74,13 @@ TABLES = {
     "retained_log": shards.retained_log,
     "strict_aggregates": lateness.strict_table,
 }
+# Outputs that Spark's own file sink keeps, each with the function that reads it.
+SINK_FOLDERS = {
+    sessions.JOB: sessions.stored_sessions,
+    sliding_windows.JOB: sliding_windows.stored_windows,
+}
+# Its job drops old folders as it goes, which would collide with a compaction.
+_SELF_PRUNING = {"clean_log_fingerprints"}
 
 _OPTIONS = {
     "lake": {"required": True, "help": "folder of the tables and checkpoints"},
@@ -96,7 +104,7 @@ _OPTIONS = {
     "name": {"help": "folder for this catch-up in the lake; a later stall needs a new one"},
     "batch_records": {"type": int, "help": "most records to take into one batch"},
     "pause_seconds": {"type": float, "default": 0, "help": "pause after each batch"},
-    "table": {"choices": TABLES, "default": "sensor_aggregates", "metavar": "TABLE"},
+    "table": {"choices": TABLES, "metavar": "TABLE", "help": "one of: %(choices)s (default: all)"},
     "since": {"type": utc_time, "help": "UTC time from which to look (default: always)"},
     "keep_versions": {"type": int, "default": 10, "help": "versions that must stay readable"},
     "set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "change a report's default"},
@@ -121,6 +129,21 @@ def _log(args: Arguments) -> DataFrame:
     return Deployment(build_session(), args.lake, args.source, args.source_format).log()
 
 
+def _stored_tables(args: Arguments) -> dict[str, Table]:
+    """The table that was asked for, or else all that the lake holds."""
+    spark = build_session()
+    if args.table:
+        return {args.table: TABLES[args.table](spark, args.lake).existing()}
+    if tables := _tables_in(spark, args.lake):
+        return tables
+    raise TableError(f"there is no table in {args.lake}")
+
+
+def _tables_in(spark: SparkSession, lake_path: str) -> dict[str, Table]:
+    tables = {name: open_table(spark, lake_path) for name, open_table in TABLES.items()}
+    return {name: table for name, table in tables.items() if table.exists()}
+
+
 def _run_job(args: Arguments) -> None:
     settings = _settings(args)
     start, options = JOBS[args.command]
@@ -140,15 +163,17 @@ def _catch_up(args: Arguments) -> DataFrame:
 
 
 def _compact(args: Arguments) -> None:
-    """Rewrite a table's small files into few large ones."""
-    maintenance.compact(TABLES[args.table](build_session(), args.lake).existing())
+    """Rewrite the tables' small files into few large ones."""
+    for name, table in _stored_tables(args).items():
+        if args.table or name not in _SELF_PRUNING:
+            maintenance.compact(table)
 
 
 def _superseded(args: Arguments) -> None:
-    """List the folders and version files that a table no longer needs, for an operator to remove."""
-    table = TABLES[args.table](build_session(), args.lake).existing()
-    for path in table.superseded(args.keep_versions) + table.superseded_versions(args.keep_versions):
-        print(path)
+    """List the folders and version files that the tables no longer need, for an operator to remove."""
+    for table in _stored_tables(args).values():
+        for path in table.superseded(args.keep_versions) + table.superseded_versions(args.keep_versions):
+            print(path)
 
 
 def _repair(args: Arguments) -> DataFrame:
@@ -209,17 +234,13 @@ def _report(args: Arguments) -> DataFrame:
 def _sql(args: Arguments) -> DataFrame:
     """Run Spark SQL on the lake's tables, by name."""
     spark = build_session()
-    _register_tables(spark, args.lake)
+    for name, table in _tables_in(spark, args.lake).items():
+        lake.register_view(table, name)
+    for name in SINK_FOLDERS.keys() & Storage(spark, args.lake).names(args.lake):
+        SINK_FOLDERS[name](spark, args.lake).createOrReplaceTempView(name)
     return spark.sql(args.statement)
 
 
-def _register_tables(spark: SparkSession, lake_path: str) -> None:
-    for name, open_table in TABLES.items():
-        table = open_table(spark, lake_path)
-        if table.exists():
-            lake.register_view(table, name)
-
-
 def _query(args: Arguments) -> DataFrame:
     """Run a named query on a folder of Parquet tables, leaving them as they are."""
     return named_queries()[args.query](build_session(), args.data)

@@ -108,7 +108,6 @@ def _start_with_state(
     spark: SparkSession, writer: DataStreamWriter, settings: Settings, job: str, table: str | None = None
 ) -> StreamingQuery:
     defaults = {
-        _PARTITIONS: str(spark.sparkContext.defaultParallelism),
         # Tasks merge their own records into sessions first, so a hot sender shuffles only a few rows.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         **_STATE_DEFAULTS[settings.state_store],
@@ -131,7 +130,11 @@ def _start(
     else:
         writer = writer.trigger(availableNow=True)
     mounted = Storage(spark, settings.lake).uri(settings.lake).startswith("file:")
-    defaults = {**_JOB_DEFAULTS, **(_MOUNTED_DEFAULTS if mounted else {})}
+    defaults = {
+        _PARTITIONS: str(spark.sparkContext.defaultParallelism),
+        **_JOB_DEFAULTS,
+        **(_MOUNTED_DEFAULTS if mounted else {}),
+    }
     # A query takes a copy of the session's settings when it starts.
     with configured(spark, defaults), scheduler_pool(spark, job):
         return writer.toTable(table) if table else writer.start()

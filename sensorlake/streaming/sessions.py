@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions import clock
-from sensorlake.operators.records import payload_bytes
+from sensorlake.operators.records import payload_bytes, with_fewer_copies
 from sensorlake.schemas import ARRIVAL, ENVELOPE, RECORD_KEY
 from sensorlake.settings import Settings
 from sensorlake.sources.log import stream_log
@@ -31,9 +31,10 @@ def finished_sessions(log: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataF
     fast_clock = F.timestamp_micros(clock.epoch_micros(F.col(ARRIVAL)) * _SPEED)
     session = F.session_window("fast_clock", f"{idle_seconds * _SPEED} seconds")
     return (
-        log.withColumn("fast_clock", fast_clock)
+        with_fewer_copies(log.select(*ENVELOPE.names, payload_bytes()))
+        .withColumn("fast_clock", fast_clock)
         .withWatermark("fast_clock", "1 millisecond")
-        .select(*ENVELOPE.names, payload_bytes(), session)
+        .select(*ENVELOPE.names, "payload_bytes", session)
         .dropDuplicates([*RECORD_KEY, "session_window"])
         .groupBy("partition_key", "session_window")
         .agg(

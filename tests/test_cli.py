@@ -25,6 +25,7 @@ def lake(awkward_dir, tmp_path_factory) -> str:
     cli.main(["all-paths", "--source", location(awkward_dir, "sensor_log"), "--lake", lake])
     cli.main(["roll-up", "--lake", lake])
     cli.main(["compact", "--lake", lake, "--table", "refresh_log"])
+    cli.main(["compact", "--lake", lake])
     return lake
 
 
@@ -44,6 +45,7 @@ def result_of(spark, tmp_path):
         (["cold-path"], "missing settings: source"),
         (["raw-path", "--source", "log", "--buffer-bytes", "0"], "buffer_bytes must be positive"),
         (["report", "latest-readings"], "there is no table"),
+        (["compact"], "there is no table"),
         (["report", "latest-readings", "--set", "size=3"], "this report has: count"),
         (["report", "forecast", "--set", "test_from=soon"], "no value for test_from"),
     ],
@@ -59,6 +61,13 @@ def test_sql_reads_the_tables_by_name(lake, awkward_dir, result_of):
     assert_matches_definition(stored, awkward_dir, "cold_path_minute_averages")
 
 
+def test_sql_reads_the_output_of_a_file_sink_too(lake, awkward_dir, result_of):
+    log = location(awkward_dir, "sensor_log")
+    cli.main(["sessions", "--source", log, "--lake", lake, "--state-partitions", "2"])
+    stored = result_of("sql", "SELECT * FROM activity_sessions", "--lake", lake)
+    assert_matches_definition(stored, awkward_dir, "sensor_activity_sessions")
+
+
 def test_a_report_answers_from_the_lake(lake, awkward_dir, result_of):
     deviations = result_of("report", "latest-deviations", "--lake", lake)
     assert_matches_definition(deviations, awkward_dir, "all_paths_end_to_end")
@@ -103,7 +112,7 @@ def test_a_repair_restores_what_the_cold_path_dropped_as_late(log, result_of):
     assert result_of("repair", "--lake", log.lake, "--since", str(at(60))).isEmpty()
     result_of("repair", "--lake", log.lake)
     stored = result_of("sql", "SELECT * FROM sensor_aggregates", "--lake", log.lake)
-    assert_same_rows(stored, [window("a", 60, 25.0, count=2)])
+    assert_same_rows(stored, [(*window("a", 60, 25.0, count=2), at(60).date())])
 
 
 def test_a_catch_up_reports_on_the_backlog(awkward_dir, tmp_path, result_of):
