@@ -14,6 +14,11 @@ from sensorlake.schemas import ARRIVAL, HOT_VIEW, LOG_ORDER, MAIN_STREAM
 from sensorlake.session import materialize
 from sensorlake.sources.datasets import load
 
+# Up to this many views, a shard's positions are few enough to go with each of its records.
+FEW_VIEWS = 100
+# The rows for all views and shards are produced in this many parts, so that neither list is gathered.
+_VIEW_BLOCKS = 64
+
 
 def reports_of(scan_states: DataFrame, stream: str, view: str | None = None) -> DataFrame:
     """The reports about one stream, by one view or by all."""
@@ -26,16 +31,11 @@ def latest_reports(scan_states: DataFrame, count: int = 10) -> DataFrame:
     return scan_states.orderBy(*map(F.desc, order)).limit(count)
 
 
-def _positions(reports: DataFrame, log: DataFrame) -> DataFrame:
-    """Every view's position and latest status in every shard; null where it never reported.
-
-    A stream has a handful of registered consumers, however large it grows, so their names fit in
-    one array.
-    """
-    views = reports.agg(F.collect_set("view_name")).scalar()
+def _positions(reports: DataFrame, views: DataFrame, log: DataFrame) -> DataFrame:
+    """Every view's position and latest status in every shard; null where it never reported."""
     shards = reports.select("shard_id").union(log.select("shard_id")).distinct()
-    blanks = shards.select("shard_id", views.alias("views")).select(
-        "shard_id", F.explode("views").alias("view_name")
+    blanks = views.withColumn("block", F.pmod(F.hash("view_name"), F.lit(_VIEW_BLOCKS))).join(
+        shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(_VIEW_BLOCKS - 1)))), "block"
     )
     return (
         reports.unionByName(blanks, allowMissingColumns=True)
@@ -47,16 +47,13 @@ def _positions(reports: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def scan_lag(
-    scan_states: DataFrame, log: DataFrame, stream: str = MAIN_STREAM, retention: timedelta = RETENTION
-) -> DataFrame:
-    """Per view and shard: the records behind its position and how long the oldest has waited.
+def _unread_by_few_views(positions: DataFrame, log: DataFrame) -> DataFrame:
+    """Add to ``positions`` the number of ``records`` beyond each and their ``oldest`` arrival.
 
-    The views' positions cut each shard into a few stretches. Records are counted once per stretch,
-    not once per view, and a view then adds up the stretches from its own position on. What all views
+    The positions cut each shard into a few stretches. Records are counted once per stretch, not
+    once per view, and a view then adds up the stretches from its own position on. What all views
     have read is left out before any shuffle.
     """
-    positions = materialize(_positions(reports_of(scan_states, stream), log))
     cuts = positions.groupBy("shard_id").agg(
         F.collect_set("position").alias("cuts"), F.bool_or(F.isnull("position")).alias("unstarted_view")
     )
@@ -69,12 +66,34 @@ def scan_lag(
         .agg(F.count("*").alias("records"), F.min(ARRIVAL).alias("oldest"))
     )
     from_here_on = Window.partitionBy("shard_id").orderBy(F.desc_nulls_last("position"))
+    return positions.unionByName(stretches, allowMissingColumns=True).withColumns(
+        {"records": F.sum("records").over(from_here_on), "oldest": F.min("oldest").over(from_here_on)}
+    )
+
+
+def _unread_by_many_views(positions: DataFrame, log: DataFrame) -> DataFrame:
+    """The same for any number of views, by walking each shard's records and positions backward."""
+    records = once_per_record(log, ARRIVAL).withColumnRenamed("sequence_number", "position")
+    totals = {"records": ordered.summed(F.isnotnull(ARRIVAL).cast("int")), "oldest": ordered.least(ARRIVAL)}
+    # A position has no arrival, and nulls sort first, so it comes before the record of its own number.
+    line = positions.unionByName(records, allowMissingColumns=True)
+    return ordered.with_running(line, ["shard_id"], [F.desc_nulls_last("position"), ARRIVAL], totals)
+
+
+def scan_lag(
+    scan_states: DataFrame,
+    log: DataFrame,
+    stream: str = MAIN_STREAM,
+    retention: timedelta = RETENTION,
+    few_views: int = FEW_VIEWS,
+) -> DataFrame:
+    """Per view and shard: the records behind its position and how long the oldest has waited."""
+    reports = reports_of(scan_states, stream)
+    views = reports.select("view_name").distinct()
+    with_unread = _unread_by_few_views if views.count() <= few_views else _unread_by_many_views
     now = log.agg(F.max(ARRIVAL)).scalar()
     return (
-        positions.unionByName(stretches, allowMissingColumns=True)
-        .withColumns(
-            {"records": F.sum("records").over(from_here_on), "oldest": F.min("oldest").over(from_here_on)}
-        )
+        with_unread(materialize(_positions(reports, views, log)), log)
         .where(F.col("view_name").isNotNull())
         .select(
             "view_name",

@@ -186,6 +186,33 @@ def ingest_delays(log: DataFrame) -> DataFrame:
     )
 
 
+def clock_health(log: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+    """Per sensor, its events without a usable clock and those over ``delay_ms`` off their arrival.
+
+    The network delays some events of every sensor, so it takes most of a sensor's events to give
+    its clock the ``status`` unusable, slow or fast rather than ok.
+    """
+    behind = clock.epoch_millis(F.col(ARRIVAL)) - F.col("event_time_millis")
+    by_own_clock = F.when(F.col("time_source") != "arrival", behind).alias("delay")
+    delay, events = F.col("delay"), F.count("*")
+    counts = {
+        "unusable": F.count_if(delay.isNull()),
+        "slow": F.count_if(delay > delay_ms),
+        "fast": F.count_if(delay < -delay_ms),
+    }
+    status = F.coalesce(*(F.when(count * 2 > events, name) for name, count in counts.items()), F.lit("ok"))
+    return (
+        once_per_record(decode_events(log, ()), "sensor_id", by_own_clock)
+        .groupBy("sensor_id")
+        .agg(
+            events.alias("event_count"),
+            *(count.alias(f"{name}_events") for name, count in counts.items()),
+            F.min(delay).alias("min_delay_ms"),
+            status.alias("status"),
+        )
+    )
+
+
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that a ten-second watermark, advanced record by record, would drop.
 
@@ -222,6 +249,14 @@ def fast_clock_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses_to_fast_clocks(load_for_parsing(spark, data_dir))
 
 
+def sensor_clock_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sensors need their clocks set, because the watermark drops what a slow clock stamps.
+
+    One row per sensor. ``min_delay_ms`` is its quickest delivery, and so about its clock's error.
+    """
+    return clock_health(load_for_parsing(spark, data_dir))
+
+
 def shard_watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """A watermark over the shards, minute by minute, and the shard that holds it back.
 

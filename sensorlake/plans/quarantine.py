@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from sensorlake.operators.decode import rejected_records
+from sensorlake.functions.measures import MEASUREMENTS
+from sensorlake.operators.decode import decode_events, rejected_records
 from sensorlake.operators.records import payload_bytes
-from sensorlake.schemas import ARRIVAL, LOG, RECORD_KEY, required
+from sensorlake.schemas import ARRIVAL, LOG, PAYLOAD, RECORD_KEY, required
 from sensorlake.session import scratch_path
+from sensorlake.sources.archive_reader import objects_within
 from sensorlake.sources.datasets import load_for_parsing
 from sensorlake.sources.lake import append_new
 from sensorlake.sources.table import Table
@@ -33,11 +35,36 @@ def quarantine_listing(quarantined: DataFrame) -> DataFrame:
     )
 
 
+def salvaged_events(quarantined: DataFrame) -> DataFrame:
+    """The whole readings inside payloads that are no JSON, such as two that were run together."""
+    objects = F.posexplode(objects_within(F.col(PAYLOAD))).alias("place", PAYLOAD)
+    broken = quarantined.where(~F.col("error_type").isin(*KEPT_BY_VIEW))
+    return decode_events(broken.select(*RECORD_KEY, ARRIVAL, objects)).select(
+        *RECORD_KEY,
+        (F.col("place") + 1).alias("object_number"),
+        "sensor_id",
+        *MEASUREMENTS,
+        "event_time_millis",
+    )
+
+
+def _quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
+    quarantine = quarantine_table(spark, scratch_path(spark, "lake"))
+    append_new(quarantine, rejected_records(load_for_parsing(spark, data_dir)))
+    return quarantine.read()
+
+
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the log's undecodable records aside and list them with the reason.
 
     The reason is the first of bad_utf8, bad_json, not_object and no_sensor_id that applies.
     """
-    quarantine = quarantine_table(spark, scratch_path(spark, "lake"))
-    append_new(quarantine, rejected_records(load_for_parsing(spark, data_dir)))
-    return quarantine_listing(quarantine.read())
+    return quarantine_listing(_quarantined(spark, data_dir))
+
+
+def quarantine_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that both the cold and the hot path lose although they arrived whole.
+
+    One row per JSON object with a sensor id within a broken payload, decoded as a cold-path event.
+    """
+    return salvaged_events(_quarantined(spark, data_dir))

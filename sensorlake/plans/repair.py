@@ -53,8 +53,9 @@ def undercounted_windows(view: DataFrame, aggregates: DataFrame) -> DataFrame:
 def repair(view: DataFrame, table: Table, since: datetime | None = None) -> DataFrame:
     """Put the ``undercounted_windows`` in the place of their stored rows, and return them.
 
-    Windows are replaced rather than added to, so this is safe beside a running cold path and a
-    second run changes nothing. With ``since``, only the minutes from that time on are looked at.
+    Windows are replaced rather than added to, so a second run changes nothing. With ``since``, only
+    the minutes from that time on are looked at. A table that was written by the live clock cannot be
+    repaired this way, because the times that it gave to broken timestamps cannot be worked out again.
     """
     if since:
         view = view.where(F.col(ARRIVAL) >= timestamp_literal(since))

@@ -70,11 +70,13 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "probe-drift": calibration.fleet_drift,
     "estimated-temperatures": imputation.estimate_temperatures,
     "quarantine": quarantine.quarantine_listing,
+    "salvaged-events": quarantine.salvaged_events,
     "payload-drift": drift.attribute_census,
     "zero-fill-bias": decoding.zero_filled_minutes,
     "late-events": lateness.late_events,
     "watermark-losses": lateness.losses_by_delay,
     "fast-clocks": lateness.losses_to_fast_clocks,
+    "clock-health": lateness.clock_health,
     "shard-watermarks": lateness.watermark_over_shards,
     "ingest-delays": lateness.ingest_delays,
     "closing-delays": lateness.closing_delays,

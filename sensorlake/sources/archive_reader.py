@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -107,6 +107,16 @@ def with_unpacked_bytes(files: DataFrame) -> DataFrame:
     return files.withColumn("unpacked_bytes", unpacked_size("gzip_bytes"))
 
 
+def objects_within(content: Column) -> Column:
+    """An array of the ``json_objects`` in a binary column."""
+
+    @F.arrow_udf("array<string>")
+    def find_objects(contents: pa.Array) -> pa.Array:
+        return pa.array([list(json_objects(one.as_py())) for one in contents], pa.list_(pa.string()))
+
+    return find_objects(content)
+
+
 def unpack(packed: bytes) -> bytes:
     if not packed:
         raise EOFError("empty file")

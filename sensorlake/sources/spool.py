@@ -10,7 +10,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from sensorlake.schemas import LOG
 from sensorlake.sources.storage import Storage

@@ -8,13 +8,13 @@ from statistics import mean
 
 import pytest
 
-from sensorlake.plans import archive
+from sensorlake.plans import archive, quarantine
 from sensorlake.schemas import AGGREGATES, LANDED_FILES
 from sensorlake.sources.archive_reader import json_objects
 from sensorlake.sources.lake import lakehouse_table
 from tests.support import awkward, model
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import at, frame, read_records, read_table, reading, window
+from tests.support.tables import at, frame, millis, read_records, read_table, reading, window
 
 
 @pytest.fixture(scope="module")
@@ -88,6 +88,17 @@ def test_missing_records(spark, data_dir, files, texts):
     assert_same_rows(archive.archive_missing_records(spark, data_dir), expected)
 
 
+def test_whole_readings_are_salvaged_from_broken_payloads(spark, data_dir):
+    expected = [
+        (*record.key, number, *model.event(text.encode(), millis(record.arrival)))
+        for record in read_records(data_dir)
+        if model.error_type(record.payload) in ("bad_utf8", "bad_json")
+        for number, text in enumerate(model.objects_in(record.payload), 1)
+        if not model.error_type(text.encode())
+    ]
+    assert_same_rows(quarantine.quarantine_salvage(spark, data_dir), expected)
+
+
 def test_backfilled_windows(spark, data_dir, texts):
     minutes = defaultdict(list)
     events = (model.event(text, None) for text in texts if not model.error_type(text))

@@ -2,11 +2,12 @@
 
 import re
 
-from sensorlake.plans import hybrid, refreshes, rollups, shards, throttling
+from sensorlake.plans import consumers, hybrid, refreshes, rollups, shards, throttling
 from sensorlake.schemas import AGGREGATES, TELEMETRY
+from sensorlake.sources.datasets import load
 from sensorlake.sources.lake import lakehouse_table, register_view
 from tests.support import model
-from tests.support.compare import assert_same_rows, plan_of, rows_of
+from tests.support.compare import assert_matches_definition, assert_same_rows, plan_of, rows_of
 from tests.support.tables import frame, reading, window
 
 
@@ -47,3 +48,8 @@ def test_the_hybrid_query_looks_past_newer_readings_that_have_no_window(spark):
     pairs = hybrid.latest_deviations(view, frame(spark, [window("a", 60), window("a", 120)], AGGREGATES), 3)
     ends = [window("a", end)[-1] for end in (120, 60, 120)]
     assert_same_rows(pairs.select("sequence_number", "event_time_millis"), zip([9, 9, 2], ends))
+
+
+def test_the_lag_of_too_many_views_to_list_comes_out_the_same(spark, data_dir):
+    scan_states, log = load(spark, data_dir, "scan_states"), load(spark, data_dir, "sensor_log")
+    assert_matches_definition(consumers.scan_lag(scan_states, log, few_views=1), data_dir, "shard_scan_lag")
