@@ -80,16 +80,15 @@ def with_running(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     )
+    within = {name: t.aggregate(t.value).over(own_slice) for name, t in totals.items()}
+    running = _by_slice(sliced).withColumns(within)
+    if partition_count(sliced) == 1:
+        return running.drop(SLICE)
     # A boundary splits at most one key, so there are fewer carries than slices.
     carries = F.broadcast(_carries(sliced, keys, totals))
-    return (
-        _by_slice(sliced)
-        .withColumns({name: t.aggregate(t.value).over(own_slice) for name, t in totals.items()})
-        .join(carries, F.struct(SLICE, *keys) == F.col("_into"), "left")
-        .select(
-            *rows.columns,
-            *(t.combine(F.col(name), F.col(f"_carry.{name}")).alias(name) for name, t in totals.items()),
-        )
+    return running.join(carries, F.struct(SLICE, *keys) == F.col("_into"), "left").select(
+        *rows.columns,
+        *(t.combine(F.col(name), F.col(f"_carry.{name}")).alias(name) for name, t in totals.items()),
     )
 
 
