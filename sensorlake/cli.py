@@ -37,13 +37,15 @@ from sensorlake.streaming import (
 
 Arguments = argparse.Namespace
 
+_COLD = ["live_clock", "catalog_table", "catalog_format"]
+_RAW = ["archive", "buffer_bytes"]
 # Each job's start function, with the options that it takes beyond the common settings.
 JOBS = {
-    "all-paths": (all_paths.start, ["live_clock", "archive", "buffer_bytes"]),
-    "cold-path": (cold_path.start, ["live_clock", "catalog_table", "catalog_format"]),
+    "all-paths": (all_paths.start, _COLD + _RAW),
+    "cold-path": (cold_path.start, _COLD),
     "print-windows": (cold_path.start_printing, ["live_clock"]),
     "hot-path": (hot_path.start, []),
-    "raw-path": (raw_path.start, ["archive", "buffer_bytes"]),
+    "raw-path": (raw_path.start, _RAW),
     "sliding-windows": (sliding_windows.start, []),
     "sessions": (sessions.start, []),
     "latest-state": (latest_state.start, []),
@@ -92,7 +94,7 @@ _OPTIONS = {
     "max_batch_records": {"type": int, "help": "most Kafka messages to take into one batch"},
     "state_store": {"choices": STATE_STORES, "default": "rocksdb", "help": "where open windows live"},
     "state_partitions": {"type": int, "help": "stores to split them into; fixed by the first run"},
-    "catalog_table": {"help": "append to this table of the catalog instead of the lake's own"},
+    "catalog_table": {"help": "the table of the catalog that holds the minute averages (default: in LAKE)"},
     "catalog_format": {"default": "parquet", "help": "format of the catalog table, such as iceberg"},
     "live_clock": {"action": "store_true", "help": "give broken timestamps the current time"},
     "archive": {"help": "folder of the gzip files (default: LAKE/archive)"},
@@ -221,12 +223,13 @@ def _backfill(args: Arguments) -> DataFrame:
 
 def _roll_up(args: Arguments) -> None:
     """Store the hourly and daily averages and the hourly sensor sketches."""
-    rollups.store_summaries(Deployment(build_session(), args.lake).aggregates(), args.lake, args.since)
+    deployment = Deployment(build_session(), args.lake, catalog_table=args.catalog_table)
+    rollups.store_summaries(deployment.aggregates(), args.lake, args.since)
 
 
 def _report(args: Arguments) -> DataFrame:
     """Run a report on a lake and its log."""
-    inputs = args.source, args.source_format, args.archive, args.metrics
+    inputs = args.source, args.source_format, args.archive, args.metrics, args.catalog_table
     options = {name: value for name, _, value in (option.partition("=") for option in args.set)}
     return Deployment(build_session(), args.lake, *inputs).report(args.report, options)
 
@@ -277,8 +280,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("widen-view", _widen_view, ["lake", "target", *_RESULT])
     add("publish", _publish, ["records", "target", "target_format"])
     add("backfill", _backfill, ["lake", "archive", *_RESULT])
-    add("roll-up", _roll_up, ["lake", "since"])
-    add("report", _report, [*_SOURCE, "archive", "metrics", "set", *_RESULT]).add_argument(
+    add("roll-up", _roll_up, ["lake", "catalog_table", "since"])
+    add("report", _report, [*_SOURCE, "archive", "metrics", "catalog_table", "set", *_RESULT]).add_argument(
         "report", choices=REPORTS, metavar="REPORT", help="one of: %(choices)s"
     )
     add("sql", _sql, ["lake", *_RESULT]).add_argument("statement")

@@ -37,7 +37,7 @@ from sensorlake.plans import (
     shards,
     throttling,
 )
-from sensorlake.schemas import STREAM_METRICS
+from sensorlake.schemas import AGGREGATES, STREAM_METRICS
 from sensorlake.settings import Settings, SettingsError
 from sensorlake.sources.archive_reader import read_archive
 from sensorlake.sources.lake import hot_view, lakehouse_table
@@ -116,6 +116,7 @@ class Deployment:
     log_format: str = "parquet"
     archive_path: str | None = None
     metrics_path: str | None = None
+    catalog_table: str | None = None
 
     def report(self, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
         """Run one of ``REPORTS``, with ``options`` as the text of other values for its defaults."""
@@ -129,6 +130,8 @@ class Deployment:
         return hot_view(self.spark, self.lake).existing().read()
 
     def aggregates(self) -> DataFrame:
+        if self.catalog_table:
+            return self.spark.table(self.catalog_table).select(AGGREGATES.names)
         return lakehouse_table(self.spark, self.lake).existing().read()
 
     def activity(self) -> DataFrame:

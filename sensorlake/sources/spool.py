@@ -5,6 +5,7 @@ define. A spool gives that control back: the stream watches a folder, and each p
 into it when its turn has come. Which portions still wait is in the folders, so it survives a stop.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Sequence
@@ -16,6 +17,8 @@ from sensorlake.sources.storage import Storage
 
 # Small row groups let all cores share a portion that only a few tasks wrote.
 _ROW_GROUP_BYTES = 2 * 1024 * 1024
+# Ranges come out a little uneven, so they aim below a full portion rather than spill into a second.
+_FILL = 0.9
 _SIZE_FILE = "_portion_records"
 
 
@@ -38,8 +41,11 @@ class Spool:
         self._move(self._draft(numbered.write.partitionBy("portion")), self._waiting)
 
     def fill_in_order(self, records: DataFrame, order: Sequence[str], portion_records: int) -> None:
-        """Store ``records`` in ``order``, in portions of one file and at most ``portion_records``."""
-        in_order = records.select(LOG.names).orderBy(*order)
+        """Store each record once, in ``order``, in portions of one file and at most ``portion_records``."""
+        cores = records.sparkSession.sparkContext.defaultParallelism
+        ranges = max(math.ceil(records.count() / (portion_records * _FILL)), cores)
+        in_ranges = records.select(LOG.names).distinct().repartitionByRange(ranges, *order)
+        in_order = in_ranges.sortWithinPartitions(*order)
         draft = self._draft(in_order.write.option("maxRecordsPerFile", portion_records))
         self._storage.publish_text(f"{draft}/{_SIZE_FILE}", str(portion_records))
         self._move(draft, self._waiting)

@@ -27,13 +27,15 @@ def start(
     live_clock: bool = False,
     archive: str | None = None,
     buffer_bytes: int = raw_path.BUFFER_BYTES,
+    catalog_table: str | None = None,
+    catalog_format: str = "parquet",
 ) -> list[StreamingQuery]:
     """Start all three paths, or none if a setting or a table is wrong."""
     require_positive(buffer_bytes=buffer_bytes)
     return runner.start_together(
         lambda: raw_path.start(spark, settings, archive, buffer_bytes),
         lambda: hot_path.start(spark, settings),
-        lambda: cold_path.start(spark, settings, live_clock),
+        lambda: cold_path.start(spark, settings, live_clock, catalog_table, catalog_format),
     )
 
 

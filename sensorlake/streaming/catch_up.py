@@ -115,9 +115,7 @@ class CatchUp:
             F.count_distinct(F.when(unread & ~retained, sequence)).alias("lost_records")
         )
         self._starts.replace(self._starts.folders(), shards)
-
-        backlog = placed.where(unread & retained).select(LOG.names).distinct()
-        self._spool.fill_in_order(backlog, RECORD_SORT_KEY, portion_records)
+        self._spool.fill_in_order(placed.where(unread & retained), RECORD_SORT_KEY, portion_records)
 
     def _read_admitted(self) -> None:
         settings = Settings(self._spool.source, self._settings.lake)

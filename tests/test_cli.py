@@ -73,6 +73,13 @@ def test_a_report_answers_from_the_lake(lake, awkward_dir, result_of):
     assert_matches_definition(deviations, awkward_dir, "all_paths_end_to_end")
 
 
+def test_the_paths_and_the_reports_can_share_a_table_of_the_catalog(awkward_dir, tmp_path, result_of):
+    where = ["--lake", f"{tmp_path}/lake", "--catalog-table", f"averages_{uuid.uuid4().hex}"]
+    cli.main(["all-paths", "--source", location(awkward_dir, "sensor_log"), *where])
+    deviations = result_of("report", "latest-deviations", *where)
+    assert_matches_definition(deviations, awkward_dir, "all_paths_end_to_end")
+
+
 def test_a_report_takes_other_values_for_its_defaults(lake, result_of):
     assert result_of("report", "latest-readings", "--lake", lake, "--set", "count=3").count() == 3
 
