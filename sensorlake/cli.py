@@ -251,8 +251,8 @@ def _query(args: Arguments) -> DataFrame:
 
 def _queries(args: Arguments) -> None:
     """Describe the named queries."""
-    for name, query in sorted(named_queries().items()):
-        print(f"{name}\n{textwrap.indent(inspect.getdoc(query), '    ')}\n")
+    queries = sorted(named_queries().items())
+    print("\n\n".join(f"{name}\n{textwrap.indent(inspect.getdoc(query), '    ')}" for name, query in queries))
 
 
 def build_parser() -> argparse.ArgumentParser:

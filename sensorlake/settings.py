@@ -1,12 +1,25 @@
 """What a streaming job must know before it starts."""
 
+import re
 from dataclasses import dataclass
+from typing import NamedTuple
 
 FILE_FORMATS = ("parquet", "json")
 SOURCE_FORMATS = (*FILE_FORMATS, "kafka", "kinesis")
 STATE_STORES = ("rocksdb", "memory")
 
 
+class _Address(NamedTuple):
+    pattern: str
+    example: str
+
+
+_ADDRESSES = {
+    "kafka": _Address(r".+:\d+/[\w.-]+", "host:port/topic"),
+    "kinesis": _Address(r"arn:.+:kinesis:.+:\d+:stream/.+", "arn:aws:kinesis:REGION:ACCOUNT:stream/NAME"),
+}
+
+
 class SettingsError(ValueError):
     """A job was asked to start with missing or senseless settings."""
 
@@ -49,6 +62,9 @@ class Settings:
         for name, choices in {"source_format": SOURCE_FORMATS, "state_store": STATE_STORES}.items():
             if getattr(self, name) not in choices:
                 raise SettingsError(f"{name} must be one of {', '.join(choices)}")
+        address = _ADDRESSES.get(self.source_format)
+        if address and not re.fullmatch(address.pattern, self.source):
+            raise SettingsError(f"a {self.source_format} source is written {address.example}")
         if self.path("").startswith(self.source.rstrip("/") + "/"):
             raise SettingsError("the lake lies inside the source, so the job would read its output")
         require_positive(

@@ -2,7 +2,8 @@
 
 A producer that misses an acknowledgement sends the same bytes again, and the log takes them for
 a new record. Both kinds of duplicate are recognised by a table of fingerprints. It outlives
-restarts, and each hour of it is dropped once the log's retention has passed over that hour.
+restarts, and each batch of it, or each hour of a longer batch, is dropped once the log's retention
+has passed over it.
 """
 
 from datetime import datetime, timedelta
@@ -140,9 +141,9 @@ def _retries(prints: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def _remember(memory: Table, prints: DataFrame, now: datetime, step: Step) -> None:
-    """Add the fingerprints that are within the retention and drop the hours that have left it."""
-    horizon = now - RETENTION
-    expired = [folder for folder in memory.folders() if _hour_end(folder) <= horizon]
+    """Add the fingerprints that are within the retention and drop the folders that have left it."""
+    horizon, version = now - RETENTION, memory.version()
+    expired = [f for f in version.folders if _hour_end(f) <= horizon or version.ends_before(f, horizon)]
     retained = prints.where(is_between(ARRIVAL, horizon, now))
     memory.replace(expired, memory.clustered(retained), step, now)
 

@@ -34,7 +34,16 @@ def _wait_for(spark, lake, sizes):
 
 @pytest.mark.parametrize(
     "wrong",
-    [{"source": ""}, {"lake": " "}, {"lake": "/log/lake"}, {"source_format": "csv"}, {"interval_seconds": 0}],
+    [
+        {"source": ""},
+        {"lake": " "},
+        {"lake": "/log/lake"},
+        {"source_format": "csv"},
+        {"source_format": "kafka"},
+        {"source_format": "kinesis", "source": "telemetry-main"},
+        {"interval_seconds": 0},
+        {"state_partitions": 0},
+    ],
 )
 def test_wrong_settings_are_refused(wrong):
     with pytest.raises(SettingsError):

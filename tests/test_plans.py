@@ -42,6 +42,15 @@ def test_sql_on_a_date_opens_only_its_folders(spark, tmp_path):
     assert rows_of(found) == [("b",)]
 
 
+def test_a_date_too_large_for_one_task_is_rewritten_by_several(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    one_day = session.range(100_000, numPartitions=8).selectExpr("string(id)", "1d", "2d", "3L", "id")
+    table = lakehouse_table(session, str(tmp_path))
+    table.replace_partitions(one_day.toDF(*AGGREGATES.names))
+    assert len(table.folders()) == 1 and len(table.read().inputFiles()) >= 4
+
+
 def test_the_hybrid_query_looks_past_newer_readings_that_have_no_window(spark):
     records = [reading(1, 0), reading(2, 1), reading(9, 30), *(reading(n, n, "new") for n in range(3, 9))]
     view = frame(spark, map(model.view_row, records), TELEMETRY)

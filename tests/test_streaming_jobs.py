@@ -99,6 +99,14 @@ def test_duplicates_are_counted_and_fingerprints_expire_with_the_log(spark, log)
     assert rows_of(retry_dedup.fingerprints_table(spark, log.lake).read(), "sequence_number") == [(4,)]
 
 
+def test_a_batch_is_forgotten_as_soon_as_the_retention_has_passed_over_it(spark, log):
+    for number, seconds in enumerate([60, 180, 86_400 + 120]):
+        log.deliver(reading(number, seconds))
+        runner.finish(retry_dedup.start(spark, log.settings))
+    remembered = retry_dedup.fingerprints_table(spark, log.lake).read()
+    assert_same_rows(remembered.select("sequence_number"), [(1,), (2,)])
+
+
 def test_alarms_count_each_datapoint_once_in_whatever_order_they_come(spark, tmp_path, awkward_dir):
     metrics, datapoints = GrowingLog(tmp_path, STREAM_METRICS), read_table(awkward_dir, "stream_metrics")
     metrics.deliver(*datapoints[:200])
