@@ -1,6 +1,8 @@
 """The few file operations that jobs need, on whatever file system the session reaches."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +42,16 @@ class Storage:
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 
+    @contextmanager
+    def temporary_folder(self, parent: str, label: str) -> Iterator[str]:
+        """A new folder under ``parent``, which is removed with its content after the block."""
+        folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> bool:
         """Rename ``source`` unless ``target`` exists, and tell whether it happened."""
         return not self.exists(target) and self._files.rename(self._path(source), self._path(target))
