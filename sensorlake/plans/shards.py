@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import islice, pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from sensorlake.operators.records import (
     payload_bytes,
 )
 from sensorlake.schemas import ARRIVAL, LOG, RECORD_KEY
-from sensorlake.session import materialize, scratch_path
+from sensorlake.session import local_frame, materialize, scratch_path
 from sensorlake.sources.datasets import load
 from sensorlake.sources.lake import by_arrival_date
 from sensorlake.sources.table import Table
@@ -33,6 +35,8 @@ HOT_KEY_PERCENT = 1
 CONSUMERS = 3
 
 _LOADS = ("key_count", "record_count", "payload_bytes")
+_HASH_SPACE = 2**128
+_CELLS_PER_SHARD = 64
 
 
 def balance(log: DataFrame) -> DataFrame:
@@ -118,22 +122,43 @@ def load_after_resharding(
 def even_hash_ranges(log: DataFrame, shard_count: int = PLANNED_SHARD_COUNT) -> DataFrame:
     """Where to cut the hash space so that shards get about equally many records, not hashes.
 
-    The keys are lined up by hash, and each goes to the shard in whose share of the records its
-    middle record lies. No key can be split, so one that outweighs a share leaves numbers unused.
+    The ranges start at zero and cover the space. No key can be split, so a heavy one gets a shard
+    to itself and the others share the rest. With fewer keys than shards, some shards stay empty.
     """
     keys = materialize(_key_loads(log))
-    so_far = {"so_far": ordered.summed("record_count")}
-    target = F.expr(f"int((2 * so_far - record_count) * {shard_count:d} div (2 * total))")
-    return (
-        ordered.with_running(keys, [], ["hash", "partition_key"], so_far)
-        .withColumn("total", keys.agg(F.sum("record_count")).scalar())
-        .groupBy(target.alias("target_shard"))
-        .agg(
-            F.min("hash").alias("starting_hash"),
-            *(F.sum(name).alias(name) for name in _LOADS),
-            (F.sum("record_count") / F.max("total")).alias("record_share"),
-        )
+    total = keys.agg(F.sum("record_count")).first()[0] or 1
+    # Lined up by hash, the keys are summed into a fixed number of cells, by where their middle record lies.
+    cell = F.floor((F.col("so_far") - F.col("record_count") / 2) * (_CELLS_PER_SHARD * shard_count / total))
+    cells = sorted(
+        ordered.with_running(keys, [], ["hash", "partition_key"], {"so_far": ordered.summed("record_count")})
+        .groupBy(cell)
+        .agg(F.min("hash").alias("hash"), *(F.sum(name).alias(name) for name in _LOADS))
+        .collect()
     )
+    cuts = _most_even_cuts([cell["record_count"] for cell in cells], shard_count)
+    ranges = {int(cells[first]["hash"], 16) if first else 0: cells[first:end] for first, end in pairwise(cuts)}
+    spare = (start for start in (0, *range(_HASH_SPACE - 1, _HASH_SPACE - shard_count, -1)) if start not in ranges)
+    ranges |= dict.fromkeys(islice(spare, shard_count - len(ranges)), [])
+    rows = [
+        (shard, f"{start:032x}", *(sum(cell[name] for cell in ranges[start]) for name in _LOADS))
+        for shard, start in enumerate(sorted(ranges))
+    ]
+    columns = "target_shard int, starting_hash string, " + ", ".join(f"{name} long" for name in _LOADS)
+    return local_frame(log.sparkSession, rows, columns).withColumn("record_share", F.col("record_count") / total)
+
+
+def _most_even_cuts(loads: Sequence[int], parts: int) -> list[int]:
+    """The bounds of at most ``parts`` runs of ``loads`` whose squared sums are least."""
+    before = np.cumsum([0, *loads], dtype=np.float64)
+    cost, choices = np.where(np.arange(len(before)) == 0, 0.0, np.inf), []
+    for _ in range(min(parts, len(loads))):
+        starts = [0, *(int(np.argmin(cost[:n] + (before[n] - before[:n]) ** 2)) for n in range(1, len(before)))]
+        cost = np.append(np.inf, (cost[starts] + (before - before[starts]) ** 2)[1:])
+        choices.append(starts)
+    cuts = [len(loads)]
+    for starts in reversed(choices):
+        cuts.insert(0, starts[cuts[0]])
+    return cuts
 
 
 def _seconds_by_minute(log: DataFrame) -> GroupedData:

@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -61,6 +64,13 @@ def heap_bytes(spark: SparkSession) -> int:
     return sum(executor.totalOnHeapStorageMemory() for executor in executors)
 
 
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows that were worked out here as a DataFrame, without starting a Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
