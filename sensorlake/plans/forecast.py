@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions import clock
 from sensorlake.functions.measures import clamped, is_plausible
 from sensorlake.operators.regression import linear_fit
-from sensorlake.operators.windows import in_days, sound_windows
+from sensorlake.operators.windows import sound_windows
 from sensorlake.schemas import WINDOW_KEY
 from sensorlake.session import materialize
 from sensorlake.sources.datasets import load
@@ -16,11 +16,32 @@ from sensorlake.sources.datasets import load
 TEST_FROM = datetime(2024, 12, 30)
 LOOK_BACK_WINDOWS = (1, 3, 10)
 
-# How far a look-back may reach into the day before.
-_REACH_MS = 2 * clock.HOUR_MS
 
+def _with_history(windows: DataFrame) -> DataFrame:
+    """Add ``day``, and repeat in each of a sensor's days, as ``borrowed``, what it looks back on.
 
-def _with_recent_levels(windows: DataFrame) -> DataFrame:
+    That is the sensor's last windows before the day, however old they are, and those of its last
+    minute. So a task sorts a sensor's day rather than its whole history.
+    """
+    end, depth = F.col("event_time_millis"), max(LOOK_BACK_WINDOWS)
+    dated = materialize(windows.drop("avg_temperature").withColumn("day", clock.floor_to(end, clock.DAY_MS)))
+    from_the_end = F.row_number().over(Window.partitionBy("sensor_id", "day").orderBy(end.desc()))
+    tails = (
+        dated.withColumn("place", from_the_end)
+        .where((F.col("place") <= depth) | (end >= F.col("day") + clock.DAY_MS - clock.MINUTE_MS))
+        .groupBy("sensor_id", "day")
+        .agg(F.collect_list(F.struct(end, "avg_air_quality", "event_count")).alias("tail"))
+    )
+    days_before = Window.partitionBy("sensor_id").orderBy("day").rowsBetween(-depth, -1)
+    needed = F.filter(
+        F.sort_array(F.flatten(F.collect_list("tail").over(days_before)), asc=False),
+        lambda window, place: (place < depth) | (window["event_time_millis"] >= F.col("day") - clock.MINUTE_MS),
+    )
+    borrowed = tails.withColumn("needed", needed).select("sensor_id", "day", F.inline("needed"))
+    return dated.withColumn("borrowed", F.lit(False)).unionByName(borrowed.withColumn("borrowed", F.lit(True)))
+
+
+def with_recent_levels(windows: DataFrame) -> DataFrame:
     """The windows that directly follow another, with the sensor's level over each look-back.
 
     A level is the weighted mean of the plausible windows, so that an error value misleads no
@@ -36,7 +57,7 @@ def _with_recent_levels(windows: DataFrame) -> DataFrame:
 
     minute_before = in_time.rangeBetween(-clock.MINUTE_MS, -clock.MINUTE_MS)
     return (
-        in_days(windows, _REACH_MS)
+        _with_history(windows)
         .select(
             *WINDOW_KEY,
             index.alias("actual_air_quality"),
@@ -53,7 +74,7 @@ def backtest(aggregates: DataFrame, test_from: datetime = TEST_FROM) -> DataFram
 
     The model is a linear blend of the sensor's levels over its last 1, 3 and 10 windows.
     """
-    windows = materialize(_with_recent_levels(sound_windows(aggregates)))
+    windows = materialize(with_recent_levels(sound_windows(aggregates)))
     names = [f"level_{length}" for length in LOOK_BACK_WINDOWS]
     last_resort = clamped("air_quality_index", F.col("previous_air_quality"))
     levels = [F.coalesce(*names[at:], last_resort) for at in range(len(names))]

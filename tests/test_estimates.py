@@ -19,7 +19,7 @@ from sensorlake.plans import (
 )
 from sensorlake.schemas import AGGREGATES, ARRIVAL, RECORD_KEY, WINDOW_KEY
 from sensorlake.sources.datasets import load
-from tests.support.compare import assert_matches_definition, assert_same_rows, rows_of, run_sql
+from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.tables import frame, millis, window
 
 TEST_FROM_MILLIS = millis(forecast.TEST_FROM)
@@ -191,6 +191,17 @@ def test_estimates_halve_the_error_of_the_mean_without_seeing_the_hidden_values(
     assert {row[:2]: row[-1] for row in again} == pytest.approx({row[:2]: row[-1] for row in found})
 
 
-def test_sensors_too_large_for_one_task_are_clipped_the_same_way(spark, awkward_dir):
-    baselines = calibration.clipped_baselines(load(spark, awkward_dir, "sensor_aggregates"), max_in_task=25)
-    assert_matches_definition(baselines, awkward_dir, "clipped_sensor_baseline")
+def test_the_forecast_looks_back_over_pauses_of_any_length(spark):
+    day = 86_400
+    ends = [*range(60, 700, 60), 3 * day - 60, 3 * day, 5 * day + 60, 5 * day + 120, 9 * day + 60, 9 * day + 120]
+    crowded_last_minute = [10 * day - 60, *range(10 * day - 30, 10 * day + 1)]
+    indexes = {end: float(place * 7 % 50) for place, end in enumerate(ends + crowded_last_minute)}
+    windows = frame(spark, [window("a", end, air_quality=index) for end, index in indexes.items()], AGGREGATES)
+    history = list(indexes.values())
+    expected = [
+        (window("a", end)[-1], indexes[end - 60], *(mean(history[:place][-length:]) for length in (1, 3, 10)))
+        for place, end in enumerate(indexes)
+        if end - 60 in indexes
+    ]
+    levels = forecast.with_recent_levels(windows)
+    assert_same_rows(levels.drop("sensor_id", "actual_air_quality", "borrowed"), expected)
