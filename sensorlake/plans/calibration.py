@@ -1,7 +1,5 @@
 """The temperature probes' calibration: robust baselines, constant offsets and slow drift."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,28 +15,15 @@ CLIP_DEVIATIONS = 3
 MAX_CLIP_PASSES = 10
 OFFSET_FIT_PASSES = 10
 MIN_DRIFT_HOURS = 5
-# Up to this many windows, about two years, a sensor is clipped in one task, in 8 MB of memory.
-MAX_WINDOWS_IN_TASK = 1_000_000
 
 # Keeps rounding noise from clipping values that are all the same.
 _CLIP_SLACK = 1e-9
-_CLIPPED = "sensor_id string, window_count long, kept_count long, passes long, mean double, spread double"
 
 
-def clipped_baselines(aggregates: DataFrame, max_in_task: int = MAX_WINDOWS_IN_TASK) -> DataFrame:
-    """Each sensor's mean and spread after removing its outlying windows again and again.
-
-    Sensors of a checked, modest size are done in one shuffle. Any larger ones get the same result
-    from one distributed aggregation per pass.
-    """
+def clipped_baselines(aggregates: DataFrame) -> DataFrame:
+    """Each sensor's mean and spread after removing its outlying windows again and again."""
     values = sound_windows(aggregates).select("sensor_id", F.col("avg_temperature").alias("value"))
-    values = materialize(values)
-    sizes = values.groupBy("sensor_id").agg(F.count("*").alias("window_count"))
-    large = Lookup(sizes.where(F.col("window_count") > max_in_task), ["sensor_id"])
-    clipped = _clip_in_tasks(large.attach_to(values, "left_anti"))
-    if not large.rows.isEmpty():
-        clipped = clipped.unionByName(_clip_across_tasks(materialize(large.attach_to(values))))
-    return clipped.select(
+    return _clip(materialize(values)).select(
         "sensor_id",
         "window_count",
         "kept_count",
@@ -48,30 +33,8 @@ def clipped_baselines(aggregates: DataFrame, max_in_task: int = MAX_WINDOWS_IN_T
     )
 
 
-def _clip_in_tasks(values: DataFrame) -> DataFrame:
-    def clip(windows: pa.Table) -> pa.Table:
-        kept, passes = windows["value"].to_numpy(), 0
-        while passes < MAX_CLIP_PASSES:
-            outlying = np.abs(kept - kept.mean()) > CLIP_DEVIATIONS * kept.std() + _CLIP_SLACK
-            if not outlying.any():
-                break
-            kept, passes = kept[~outlying], passes + 1
-        return pa.table(
-            {
-                "sensor_id": windows["sensor_id"][:1],
-                "window_count": [len(windows)],
-                "kept_count": [len(kept)],
-                "passes": [passes],
-                "mean": [kept.mean()],
-                "spread": [kept.std()],
-            }
-        )
-
-    return values.groupBy("sensor_id").applyInArrow(clip, _CLIPPED)
-
-
-def _clip_across_tasks(values: DataFrame) -> DataFrame:
-    """What is left of a sensor is always an interval of its values, so two bounds describe it."""
+def _clip(values: DataFrame) -> DataFrame:
+    """One aggregation per pass. What is left of a sensor is an interval of its values, so two bounds describe it."""
     value = F.col("value")
     summary = [
         F.count("*").alias("kept_count"),
@@ -80,14 +43,14 @@ def _clip_across_tasks(values: DataFrame) -> DataFrame:
         F.min(value).alias("low"),
         F.max(value).alias("high"),
     ]
-    keys = ["sensor_id", "window_count"]
     outlying = F.abs(value - F.col("mean")) > CLIP_DEVIATIONS * F.col("spread") + _CLIP_SLACK
+    start = F.count("*").alias("window_count"), F.lit(0).alias("passes")
     passes = F.max("passes") + (F.count("*") < F.max("kept_count")).cast("int")
 
-    state = Lookup(values.groupBy(keys).agg(F.lit(0).alias("passes"), *summary), keys)
+    state = Lookup(values.groupBy("sensor_id").agg(*start, *summary), ["sensor_id"])
     for number in range(1, MAX_CLIP_PASSES + 1):
         kept = state.attach_to(values).where(value.between(F.col("low"), F.col("high")) & ~outlying)
-        state = Lookup(kept.groupBy(keys).agg(passes.alias("passes"), *summary), keys)
+        state = Lookup(kept.groupBy("sensor_id", "window_count").agg(passes.alias("passes"), *summary), ["sensor_id"])
         if state.rows.where(F.col("passes") == number).isEmpty():
             break
     return state.rows.drop("low", "high")

@@ -61,10 +61,10 @@ def cluster_profiles(profiles: DataFrame, kinds: int = SITE_KINDS) -> DataFrame:
         moved = F.expr("count_if(cluster <> previous)").alias("moved")
         summary = assigned.groupBy("cluster").agg(centre, moved).collect()
         if sum(row["moved"] for row in summary) <= _SETTLED_SHARE * sensors:
-            break
+            # It is the previous assignment whose own centres have just been shown to hold it in place.
+            return ranked.select(*profiles.columns, previous.alias("cluster"))
         previous, cluster = cluster, _nearest({row["cluster"]: row["centre"] for row in summary})
-    # It is the previous assignment whose own centres have just been shown to hold it in place.
-    return ranked.select(*profiles.columns, previous.alias("cluster"))
+    raise RuntimeError(f"the clusters have not settled after {_MAX_PASSES} passes")
 
 
 def site_kinds(aggregates: DataFrame, kinds: int = SITE_KINDS) -> DataFrame:

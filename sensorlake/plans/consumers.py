@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions import clock
@@ -14,9 +14,8 @@ from sensorlake.schemas import ARRIVAL, HOT_VIEW, LOG_ORDER, MAIN_STREAM
 from sensorlake.session import materialize
 from sensorlake.sources.datasets import load
 
-# Up to this many views, a shard's positions are few enough to go with each of its records.
-FEW_VIEWS = 100
-# The rows for all views and shards are produced in this many parts, so that neither list is gathered.
+# The report pairs every view with every shard. The pairs are made in this many parts, so that neither
+# list is gathered.
 _VIEW_BLOCKS = 64
 
 
@@ -47,32 +46,8 @@ def _positions(reports: DataFrame, views: DataFrame, log: DataFrame) -> DataFram
     )
 
 
-def _unread_by_few_views(positions: DataFrame, log: DataFrame) -> DataFrame:
-    """Add to ``positions`` the number of ``records`` beyond each and their ``oldest`` arrival.
-
-    The positions cut each shard into a few stretches. Records are counted once per stretch, not
-    once per view, and a view then adds up the stretches from its own position on. What all views
-    have read is left out before any shuffle.
-    """
-    cuts = positions.groupBy("shard_id").agg(
-        F.collect_set("position").alias("cuts"), F.bool_or(F.isnull("position")).alias("unstarted_view")
-    )
-    last_cut_before = F.array_max(F.filter("cuts", lambda cut: cut < F.col("sequence_number")))
-    unread = F.col("unstarted_view") | (F.col("sequence_number") > F.array_min("cuts"))
-    records = attach(log.select(LOG_ORDER), cuts, ["shard_id"]).where(unread)
-    stretches = (
-        once_per_record(records, ARRIVAL, last_cut_before.alias("position"))
-        .groupBy("shard_id", "position")
-        .agg(F.count("*").alias("records"), F.min(ARRIVAL).alias("oldest"))
-    )
-    from_here_on = Window.partitionBy("shard_id").orderBy(F.desc_nulls_last("position"))
-    return positions.unionByName(stretches, allowMissingColumns=True).withColumns(
-        {"records": F.sum("records").over(from_here_on), "oldest": F.min("oldest").over(from_here_on)}
-    )
-
-
-def _unread_by_many_views(positions: DataFrame, log: DataFrame) -> DataFrame:
-    """The same for any number of views, by walking each shard's records and positions backward."""
+def _with_unread(positions: DataFrame, log: DataFrame) -> DataFrame:
+    """Add the ``records`` beyond each position and their ``oldest`` arrival, walking each shard backward."""
     records = once_per_record(log, ARRIVAL).withColumnRenamed("sequence_number", "position")
     totals = {"records": ordered.summed(F.isnotnull(ARRIVAL).cast("int")), "oldest": ordered.least(ARRIVAL)}
     # A position has no arrival, and nulls sort first, so it comes before the record of its own number.
@@ -85,15 +60,13 @@ def scan_lag(
     log: DataFrame,
     stream: str = MAIN_STREAM,
     retention: timedelta = RETENTION,
-    few_views: int = FEW_VIEWS,
 ) -> DataFrame:
     """Per view and shard: the records behind its position and how long the oldest has waited."""
     reports = reports_of(scan_states, stream)
     views = reports.select("view_name").distinct()
-    with_unread = _unread_by_few_views if views.count() <= few_views else _unread_by_many_views
     now = log.agg(F.max(ARRIVAL)).scalar()
     return (
-        with_unread(materialize(_positions(reports, views, log)), log)
+        _with_unread(materialize(_positions(reports, views, log)), log)
         .where(F.col("view_name").isNotNull())
         .select(
             "view_name",
