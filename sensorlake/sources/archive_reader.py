@@ -5,11 +5,11 @@ the files are taken apart in Python, one at a time, in the task that scans them.
 """
 
 import gzip
-import json
-import re
+import io
 import sys
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sensorlake.functions import clock
+from sensorlake.sources.run_together import json_objects
 from sensorlake.sources.storage import Storage
 
 # Send this module's code along with the tasks, so that executors need not have it installed.
@@ -30,11 +31,7 @@ DELIVERED = "ingesta"
 FAILED = "ingesta-errores"
 
 _ROWS_PER_BATCH = 10_000
-_FIRST_REACH = 512
-# Outside a string, a cut is reported at most this many characters before it.
-_LONGEST_TOKEN = 16
-# Decoding with "surrogateescape" turns each byte that is not UTF-8 into one of these.
-_BAD_BYTE = re.compile("[\udc80-\udcff]")
+_PORTION_BYTES = 1024 * 1024
 
 
 class Finding(NamedTuple):
@@ -102,7 +99,7 @@ def with_unpacked_bytes(files: DataFrame) -> DataFrame:
 
     @F.arrow_udf("long")
     def unpacked_size(packed: pa.Array) -> pa.Array:
-        return pa.array([len(unpack(file.as_py())) for file in packed], pa.int64())
+        return pa.array([_unpacked_size(file.as_py()) for file in packed], pa.int64())
 
     return files.withColumn("unpacked_bytes", unpacked_size("gzip_bytes"))
 
@@ -112,66 +109,35 @@ def objects_within(content: Column) -> Column:
 
     @F.arrow_udf("array<string>")
     def find_objects(contents: pa.Array) -> pa.Array:
-        return pa.array([list(json_objects(one.as_py())) for one in contents], pa.list_(pa.string()))
+        return pa.array([list(json_objects([one.as_py()])) for one in contents], pa.list_(pa.string()))
 
     return find_objects(content)
 
 
-def unpack(packed: bytes) -> bytes:
+def _unpacked(packed: bytes) -> Iterator[bytes]:
+    """A file's content in portions, so that one that unpacks to gigabytes is never held whole."""
     if not packed:
         raise EOFError("empty file")
-    return gzip.decompress(packed)
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _object_at(text: str, start: int, decoder: json.JSONDecoder) -> str | None:
-    """The JSON object that begins at ``start``, if there is one.
-
-    The decoder sees a short piece, and a longer one only if it ran into the piece's end. Given the
-    whole text, it would count lines from the top for every broken payload.
-    """
-    reach = _FIRST_REACH
-    while True:
-        piece = text[start : start + reach]
-        try:
-            return piece[: decoder.raw_decode(piece)[1]]
-        except json.JSONDecodeError as error:
-            at_end = error.pos >= reach - _LONGEST_TOKEN or error.msg.startswith("Unterminated")
-            if len(piece) < reach or not at_end:
-                return None
-        except (ValueError, RecursionError):
-            return None
-        reach *= 8
-
-
-def json_objects(content: bytes) -> Iterator[str]:
-    """From left to right, each complete, strict JSON object in ``content``."""
-    decoder = json.JSONDecoder(parse_constant=_refuse, parse_int=str, parse_float=str)
-    text = content.decode(errors="surrogateescape")
-    start = text.find("{")
-    while start >= 0:
-        candidate = _object_at(text, start, decoder)
-        if candidate and (candidate.isascii() or not _BAD_BYTE.search(candidate)):
-            yield candidate
-            start = text.find("{", start + len(candidate))
-        else:
-            start = text.find("{", start + 1)
+    with gzip.GzipFile(fileobj=io.BytesIO(packed)) as file:
+        yield from iter(partial(file.read, _PORTION_BYTES), b"")
+
+
+def _unpacked_size(packed: bytes) -> int:
+    return sum(map(len, _unpacked(packed)))
 
 
 def _scan_file(key: str, packed: bytes) -> Iterator[Finding]:
+    """A damaged file must yield no object, so it is read to its checksum before it is scanned."""
     try:
-        content = unpack(packed)
+        size = _unpacked_size(packed)
     except (OSError, EOFError, zlib.error) as error:
         yield Finding(key, 0, damage=str(error))
         return
     number = taken = 0
-    for number, payload in enumerate(json_objects(content), 1):
+    for number, payload in enumerate(json_objects(_unpacked(packed)), 1):
         taken += len(payload.encode())
         yield Finding(key, number, payload)
-    yield Finding(key, number, unpacked_bytes=len(content), skipped_bytes=len(content) - taken)
+    yield Finding(key, number, unpacked_bytes=size, skipped_bytes=size - taken)
 
 
 def _scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

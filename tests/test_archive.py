@@ -10,8 +10,8 @@ import pytest
 
 from sensorlake.plans import archive, quarantine
 from sensorlake.schemas import AGGREGATES, LANDED_FILES
-from sensorlake.sources.archive_reader import json_objects
 from sensorlake.sources.lake import lakehouse_table
+from sensorlake.sources.run_together import json_objects
 from tests.support import awkward, model
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import at, frame, millis, read_records, read_table, reading, window
@@ -36,12 +36,21 @@ def _file(name: str, *payloads: bytes) -> tuple:
     return f"ingesta/year=2025/{name}.gz", at(0), gzip.compress(b"".join(payloads))
 
 
-def test_objects_of_any_length_are_found_among_broken_payloads():
+@pytest.mark.parametrize("portion", [1, 700, 10**6])
+def test_objects_of_any_length_are_found_among_broken_payloads(portion):
     # Made up for the test, like the corrupted payloads between them.
     sizes = 0, 1, 34, 35, 36, 80, 320
     whole = [json.dumps({"note": "}{" + "ñ " * size, "bins": [1e-7] * size}).encode() for size in sizes]
     content = b"".join(part for parts in zip(awkward.INVALID, whole * 4) for part in (*parts, parts[1][:-9]))
-    assert list(json_objects(content)) == model.objects_in(content)
+    portions = (content[start : start + portion] for start in range(0, len(content), portion))
+    assert list(json_objects(portions)) == model.objects_in(content)
+
+
+@pytest.mark.parametrize("core", ['{"a": [1.5e3, "]", null], "b": {}}, []', "1,", "NaN", "01", '{"a" 1}', "[}", "1 2"])
+def test_an_object_too_deep_for_the_parser_is_judged_like_a_shallow_one(core):
+    deep = '{"a": ' + "[" * 100_000 + core + "]" * 100_000 + "}"
+    is_valid = model.members(f'{{"a": [{core}]}}'.encode()) is not None
+    assert list(json_objects([deep.encode(), b'{"b": 1}'])) == [deep] * is_valid + ['{"b": 1}']
 
 
 def test_read_back(spark, data_dir, objects):
