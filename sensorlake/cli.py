@@ -5,31 +5,35 @@ import inspect
 import logging
 import textwrap
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.functions.clock import utc_time
-from sensorlake.plans import archive, drift, lateness, maintenance, quarantine, repair, rollups, shards
+from sensorlake.plans import archive, daily_upkeep, drift, lateness, maintenance, quarantine, repair, rollups, shards
 from sensorlake.reports import REPORTS, Deployment, named_queries
-from sensorlake.schemas import LOG, MAIN_STREAM, SCAN_STATES
+from sensorlake.schemas import HOT_VIEW, LAKEHOUSE_DATABASE, LAKEHOUSE_TABLE, LOG, MAIN_STREAM
 from sensorlake.session import build_session
 from sensorlake.settings import SOURCE_FORMATS, STATE_STORES, Settings, SettingsError
 from sensorlake.sources import lake
+from sensorlake.sources.journal import TableError
 from sensorlake.sources.log import write_log
 from sensorlake.sources.storage import Storage
-from sensorlake.sources.table import Table, TableError
+from sensorlake.sources.table import Table
 from sensorlake.streaming import (
     alarms,
     all_paths,
     catch_up,
     cold_path,
+    cutover,
     deviation_alerts,
     hot_path,
+    landing_buffers,
     latest_state,
+    paced,
     progress,
     raw_path,
     retry_dedup,
-    runner,
     sessions,
     sliding_windows,
     sudden_changes,
@@ -46,11 +50,13 @@ JOBS = {
     "print-windows": (cold_path.start_printing, ["live_clock"]),
     "hot-path": (hot_path.start, []),
     "raw-path": (raw_path.start, _RAW),
+    "landing-buffers": (landing_buffers.start, _RAW),
+    "cutover": (cutover.start, ["archive"]),
     "sliding-windows": (sliding_windows.start, []),
-    "sessions": (sessions.start, []),
+    "sessions": (sessions.start, ["disorder_seconds"]),
     "latest-state": (latest_state.start, []),
     "sudden-changes": (sudden_changes.start, []),
-    "deviation-alerts": (deviation_alerts.start, []),
+    "deviation-alerts": (deviation_alerts.start, ["catalog_table", "reload_seconds"]),
     "clean-log": (retry_dedup.start, []),
     "alarms": (alarms.start, []),
 }
@@ -61,28 +67,24 @@ TABLES = {
     "refresh_log": hot_path.refresh_log,
     "stream_progress": progress.progress_table,
     "archive_receipts": raw_path.receipts_table,
-    "archive_ledger": raw_path.ledger_table,
     "latest_state": latest_state.state_table,
-    "sudden_changes": sudden_changes.changes_table,
-    "sudden_changes_recent_events": sudden_changes.recent_events_table,
     "deviation_alerts": deviation_alerts.alerts_table,
     "clean_log": retry_dedup.clean_log,
     "clean_log_removals": retry_dedup.removals_table,
-    "clean_log_fingerprints": retry_dedup.fingerprints_table,
     "throughput_alarms": alarms.alarms_table,
-    "throughput_alarms_datapoints": alarms.datapoints_table,
     "sensor_rollup": rollups.rollup_table,
     "hourly_activity": rollups.activity_table,
     "retained_log": shards.retained_log,
     "strict_aggregates": lateness.strict_table,
 }
-# Outputs that Spark's own file sink keeps, each with the function that reads it.
+# Outputs that no job rewrites, each with the function that reads it.
 SINK_FOLDERS = {
     sessions.JOB: sessions.stored_sessions,
     sliding_windows.JOB: sliding_windows.stored_windows,
+    sudden_changes.JOB: sudden_changes.stored_changes,
+    cutover.TABLE: cutover.stored_windows,
+    landing_buffers.JOB: landing_buffers.listed_buffers,
 }
-# Its job drops old folders as it goes, which would collide with a compaction.
-_SELF_PRUNING = {"clean_log_fingerprints"}
 
 _OPTIONS = {
     "lake": {"required": True, "help": "folder of the tables and checkpoints"},
@@ -91,9 +93,15 @@ _OPTIONS = {
     "continuous": {"action": "store_true", "help": "keep running instead of draining once"},
     "interval_seconds": {"type": float, "default": 60, "help": "time between commits"},
     "max_batch_bytes": {"type": int, "help": "most source bytes to take into one batch"},
-    "max_batch_records": {"type": int, "help": "most Kafka messages to take into one batch"},
+    "max_batch_records": {"type": int, "help": "most Kafka or Kinesis records to take into one batch"},
     "state_store": {"choices": STATE_STORES, "default": "rocksdb", "help": "where open windows live"},
     "state_partitions": {"type": int, "help": "stores to split them into; fixed by the first run"},
+    "database": {"default": LAKEHOUSE_DATABASE, "help": "where the catalog names the view and the table"},
+    "view_name": {"default": f"{LAKEHOUSE_DATABASE}.{HOT_VIEW}", "help": "the hot view's name in the catalog"},
+    "table_name": {"default": f"{LAKEHOUSE_DATABASE}.{LAKEHOUSE_TABLE}", "help": "the lakehouse table's name"},
+    "disorder_seconds": {"type": float, "help": "how long a session waits for overtaken records"},
+    "reload_seconds": {"type": float, "default": 0, "help": "least time between two loads of the baselines"},
+    "after": {"help": "Parquet data of the shard positions to start after"},
     "catalog_table": {"help": "the table of the catalog that holds the minute averages (default: in LAKE)"},
     "catalog_format": {"default": "parquet", "help": "format of the catalog table, such as iceberg"},
     "live_clock": {"action": "store_true", "help": "give broken timestamps the current time"},
@@ -103,7 +111,7 @@ _OPTIONS = {
     "scan_states": {"required": True, "help": "Parquet data of the saved shard positions"},
     "view": {"required": True, "help": "the consumer that has stalled"},
     "stream": {"default": MAIN_STREAM},
-    "name": {"help": "folder for this catch-up in the lake; a later stall needs a new one"},
+    "name": {"help": "folder for this consumer in the lake"},
     "batch_records": {"type": int, "help": "most records to take into one batch"},
     "pause_seconds": {"type": float, "default": 0, "help": "pause after each batch"},
     "table": {"choices": TABLES, "metavar": "TABLE", "help": "one of: %(choices)s (default: all)"},
@@ -124,7 +132,7 @@ _RESULT = ["output", "rows"]
 
 
 def _settings(args: Arguments) -> Settings:
-    return Settings(**{name: getattr(args, name) for name in _SOURCE + _PACE + _STATE if name in args})
+    return Settings(**{name: getattr(args, name) for name in [*_SOURCE, *_PACE, *_STATE, "database"] if name in args})
 
 
 def _log(args: Arguments) -> DataFrame:
@@ -151,7 +159,7 @@ def _run_job(args: Arguments) -> None:
     start, options = JOBS[args.command]
     spark = build_session()
     chosen = {name: getattr(args, name) for name in options}
-    all_paths.supervise(spark, settings, runner.start_together(lambda: start(spark, settings, **chosen)))
+    all_paths.supervise(spark, settings, partial(start, **chosen))
 
 
 def _catch_up(args: Arguments) -> DataFrame:
@@ -159,23 +167,47 @@ def _catch_up(args: Arguments) -> DataFrame:
     settings = _settings(args)
     spark = build_session()
     job = catch_up.CatchUp(spark, settings, args.view, args.stream, args.name)
-    positions = spark.read.schema(SCAN_STATES).parquet(args.scan_states)
-    job.run(positions, args.batch_records, args.pause_seconds)
+    job.run(spark.read.parquet(args.scan_states), args.batch_records, args.pause_seconds)
     return job.report()
 
 
+def _pace(args: Arguments) -> DataFrame:
+    """Copy the log in bounded batches that keep the shards in step, and tell the positions reached."""
+    spark = build_session()
+    reader = paced.PacedReader(spark, _settings(args), args.name or paced.JOB)
+
+    def wanted(log: DataFrame) -> DataFrame:
+        return paced.after(log, spark.read.parquet(args.after)) if args.after else log
+
+    all_paths.supervise(spark, _settings(args), lambda *_: reader.start(args.batch_records, wanted, args.pause_seconds))
+    return reader.positions()
+
+
+def _daily_upkeep(args: Arguments) -> None:
+    """Repair, refresh, merge, backfill and compact the view and the table, from a log that no path reads."""
+    deployment = Deployment(build_session(), args.lake, args.source, args.source_format, args.archive)
+    daily_upkeep.run_daily_upkeep(deployment.log(), deployment.files(), args.view_name, args.table_name, args.lake)
+
+
+def _catalog(args: Arguments) -> None:
+    """Print the Spark SQL that names the lake's tables, for a session that does not share the jobs' catalog."""
+    for name, table in _stored_tables(args).items():
+        print(*table.statements(f"{args.database}.{name}"), sep=";\n", end=";\n")
+
+
 def _compact(args: Arguments) -> None:
     """Rewrite the tables' small files into few large ones."""
-    for name, table in _stored_tables(args).items():
-        if args.table or name not in _SELF_PRUNING:
-            maintenance.compact(table)
+    for table in _stored_tables(args).values():
+        maintenance.compact(table)
 
 
 def _superseded(args: Arguments) -> None:
-    """List the folders and version files that the tables no longer need, for an operator to remove."""
-    for table in _stored_tables(args).values():
-        for path in table.superseded(args.keep_versions) + table.superseded_versions(args.keep_versions):
-            print(path)
+    """List the folders that the tables and the archive's ledger no longer need, for an operator to remove."""
+    paths = [path for table in _stored_tables(args).values() for path in table.superseded(args.keep_versions)]
+    if not args.table:
+        paths += raw_path.expired_folders(build_session(), args.lake)
+    for path in paths:
+        print(path)
 
 
 def _repair(args: Arguments) -> DataFrame:
@@ -268,9 +300,12 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     for name, (start, options) in JOBS.items():
-        add(name, _run_job, _SOURCE + _PACE + _STATE + options, start.__doc__)
+        add(name, _run_job, [*_SOURCE, *_PACE, *_STATE, "database", *options], start.__doc__)
     backlog = ["scan_states", "view", "stream", "name", "batch_records", "pause_seconds"]
     add("catch-up", _catch_up, _SOURCE + backlog + _RESULT)
+    add("pace", _pace, [*_SOURCE, "name", "after", "batch_records", "pause_seconds", *_RESULT])
+    add("daily-upkeep", _daily_upkeep, [*_SOURCE, "archive", "view_name", "table_name"])
+    add("catalog", _catalog, ["lake", "table", "database"])
     add("compact", _compact, ["lake", "table"])
     add("superseded", _superseded, ["lake", "table", "keep_versions"])
     add("repair", _repair, ["lake", "since", *_RESULT])

@@ -103,15 +103,28 @@ def decode_readings(rows: DataFrame, text: str, measurements: Sequence[str]) ->
     Adds ``sensor_id``, the unparsed ``event_timestamp`` and the chosen ``measurements``, which
     are null where unusable. Members that are not asked for are skipped.
     """
-    fields = {name: EVENT_FIELDS[name] for name in ("sensor_id", "timestamp", *measurements)}
     return (
-        _with_fields(rows, text, fields)
+        _with_fields(rows, text, _event_fields(measurements))
         .where("sent.sensor_id IS NOT NULL")
         .select(*(name for name in rows.columns if name != text), "sent.*")
         .withColumnRenamed("timestamp", "event_timestamp")
     )
 
 
+def readings_or_payloads(log: DataFrame, measurements: Sequence[str]) -> DataFrame:
+    """``log_readings`` that keeps the other records too, without a ``sensor_id`` and with their payload."""
+    undecoded = F.when(F.isnull("sent.sensor_id"), F.col(PAYLOAD)).alias(PAYLOAD)
+    return (
+        _with_fields(log, PAYLOAD, _event_fields(measurements))
+        .select(*ENVELOPE.names, undecoded, "sent.*")
+        .withColumnRenamed("timestamp", "event_timestamp")
+    )
+
+
+def _event_fields(measurements: Sequence[str]) -> dict[str, Field]:
+    return {name: EVENT_FIELDS[name] for name in ("sensor_id", "timestamp", *measurements)}
+
+
 def log_readings(log: DataFrame, measurements: Sequence[str]) -> DataFrame:
     """``decode_readings`` for log records, keeping their envelope."""
     return decode_readings(log, PAYLOAD, measurements)

@@ -1,9 +1,7 @@
 """The log as a set of records: redelivery and retention."""
 
-from collections.abc import Iterator
 from datetime import datetime, timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,20 +19,6 @@ def once_per_record(rows: DataFrame, *columns: str | Column) -> DataFrame:
     return rows.select(*RECORD_KEY, *columns).distinct()
 
 
-def with_fewer_copies(rows: DataFrame) -> DataFrame:
-    """Collapse the equal rows within each Arrow batch, without a shuffle and without state.
-
-    A stream's ``dropDuplicates`` has no such first step and sends every copy of a row to one task.
-    """
-
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(collapse, rows.schema)
-
-
 def payload_bytes() -> Column:
     return F.octet_length(PAYLOAD).cast("long").alias("payload_bytes")
 

@@ -35,29 +35,26 @@ def minute_averages(events: DataFrame) -> DataFrame:
     return events.groupBy("sensor_id", end).agg(*event_averages()).select(AGGREGATES.names)
 
 
-def watermark_of(events: DataFrame) -> int:
-    """The time up to which minutes are closed after ``events``; before all time without any."""
-    newest = events.agg(F.max("event_time_millis")).first()[0]
-    return -clock.LAST_MS if newest is None else newest - WATERMARK_DELAY_MS
-
-
-def in_closed_minutes(events: DataFrame) -> DataFrame:
-    """Watermark a stream of events, and pass each on once, with its ``minute``, when that closes.
+def in_minutes(events: DataFrame) -> DataFrame:
+    """Watermark a stream of events, and give each its ``minute``.
 
     Lateness goes by the minute, so an event behind the watermark still counts while its minute is
-    open. Grouping, unlike a stream's ``dropDuplicates``, collapses copies before the shuffle.
-
-    Watermarks start at 1970, so a clock before then is timed as the first minute of 1970.
+    open. Watermarks start at 1970, so a clock before then is timed as the first minute of 1970.
     """
     instant = F.timestamp_millis(F.greatest("event_time_millis", F.lit(0)))
     return (
         events.withColumn("instant", instant)
         .withWatermark("instant", f"{WATERMARK_DELAY_MS} milliseconds")
-        .groupBy(*events.columns, F.window("instant", "1 minute").alias("minute"))
-        .agg(F.count("*").alias("deliveries"))
+        .select(*events.columns, F.window("instant", "1 minute").alias("minute"))
     )
 
 
+def closed_minutes(events: DataFrame, *more: Column) -> DataFrame:
+    """A stream of distinct events as a stream of lakehouse rows, each with its ``minute`` and ``more`` aggregates."""
+    end = clock.minute_end(F.col("event_time_millis")).alias("event_time_millis")
+    return in_minutes(events).groupBy("sensor_id", "minute", end).agg(*event_averages(), *more)
+
+
 def sound_rows(aggregates: DataFrame) -> DataFrame:
     """Lakehouse rows that describe real readings, with rows appended twice counted once."""
     finite = is_finite(F.col("avg_temperature")) & is_finite(F.col("avg_air_quality"))

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import decode
+from sensorlake.operators.buffers import BUFFER_SECONDS
 from sensorlake.operators.lookup import attach
 from sensorlake.operators.records import timestamp_literal
 from sensorlake.operators.windows import minute_averages
 from sensorlake.plans.maintenance import scratch_copy
 from sensorlake.schemas import ARRIVAL, PAYLOAD, RECORD_KEY, WINDOW_KEY
-from sensorlake.session import cached, materialize, scratch_path
+from sensorlake.session import materialize, scratch_path
 from sensorlake.sources import producer
 from sensorlake.sources.archive_reader import (
     delivered_files,
@@ -21,13 +22,11 @@ from sensorlake.sources.archive_reader import (
     recovered_objects,
     scan_files,
 )
-from sensorlake.sources.datasets import load, load_for_parsing
+from sensorlake.sources.datasets import load
 from sensorlake.sources.table import Table
 
 LOGGER = logging.getLogger(__name__)
 
-# How long the raw path may hold a record before it is in a file.
-BUFFER_SECONDS = 60
 _JSON_WHITE_SPACE = " \t\n\r"
 
 
@@ -40,6 +39,14 @@ class Recovery(NamedTuple):
     skipped_bytes: int
 
 
+class ArchivedEvents(NamedTuple):
+    """The events that an archive holds, and what of it could not be used."""
+
+    events: DataFrame
+    damaged_files: int
+    skipped_objects: int
+
+
 class Backfill(NamedTuple):
     """The windows that a backfill appended, and what it could not use."""
 
@@ -81,27 +88,39 @@ def file_health(files: DataFrame) -> DataFrame:
     )
 
 
-def backfill(files: DataFrame, table: Table) -> Backfill:
-    """Append the archive's windows that ``table`` has no row for. Stored rows stay as they are.
+def archived_events(files: DataFrame) -> ArchivedEvents:
+    """The archive's readings as events, each with the ``digest`` of its text.
 
     The archive has no envelopes. So equal texts count as one reading, and an object without a
     usable time of its own is skipped, as is one without a sensor id.
     """
     recovery = recover(files, scratch_path(files.sparkSession, "recovered"))
-    with cached(recovery.objects.select("payload").distinct()) as texts:
-        readings = decode.with_sensor_clock(decode.decode_readings(texts, "payload", decode.AVERAGED))
-        events = (
-            readings.select("sensor_id", F.col("clock_millis").alias("event_time_millis"), *decode.AVERAGED)
-            .dropna(subset="event_time_millis")
-            .fillna(0)
-        )
-        with cached(events):
-            skipped = texts.count() - events.count()
-            windows = minute_averages(events)
-            stored = table.read(table.folders(like=windows)).select(WINDOW_KEY).distinct()
-            folders = table.append(windows.join(stored, WINDOW_KEY, "left_anti"))
+    texts = recovery.objects.select("payload", _digest(F.col("payload")))
+    readings = decode.with_sensor_clock(decode.decode_readings(texts, "payload", decode.AVERAGED))
+    events = materialize(
+        readings.select("sensor_id", F.col("clock_millis").alias("event_time_millis"), *decode.AVERAGED, "digest")
+        .dropna(subset="event_time_millis")
+        .fillna(0)
+        .distinct()
+    )
+    skipped = texts.select("digest").distinct().count() - events.count()
     LOGGER.info("skipped %d objects without a sensor id or a usable time", skipped)
-    return Backfill(table.read(folders), recovery.damaged_files, skipped)
+    return ArchivedEvents(events, recovery.damaged_files, skipped)
+
+
+def backfill(files: DataFrame, table: Table) -> Backfill:
+    """Add the windows of the ``archived_events`` that ``table`` has no row for. Stored rows stay as they are."""
+    found, base = archived_events(files), table.settled()
+    windows = minute_averages(found.events)
+    stored = table.read(table.folders_like(base, windows)).select(WINDOW_KEY).distinct()
+    folders = table.stage(windows.join(stored, WINDOW_KEY, "left_anti"))
+    table.commit(base, folders)
+    return Backfill(table.read(folders), found.damaged_files, found.skipped_objects)
+
+
+def payload_digest() -> Column:
+    """The digest that a log record's payload has if it is recovered from the archive."""
+    return _digest(F.btrim(decode.payload_text(), F.lit(_JSON_WHITE_SPACE)))
 
 
 def _digest(text: Column) -> Column:
@@ -130,10 +149,9 @@ def unarchived_records(
     """
     last_file = timestamp_literal(files.agg(F.max("last_modified")).first()[0])
     due = log.where(F.col(ARRIVAL) < last_file - F.make_dt_interval(secs=F.lit(buffer_seconds)))
-    text = decode.payload_text()
     records = (
-        due.where(decode.is_object(text))
-        .select(*RECORD_KEY, "partition_key", ARRIVAL, _digest(F.btrim(text, F.lit(_JSON_WHITE_SPACE))))
+        due.where(decode.is_object(decode.payload_text()))
+        .select(*RECORD_KEY, "partition_key", ARRIVAL, payload_digest())
         .distinct()
     )
     return attach(materialize(records), _archived_digests(files), ["digest"], "left_anti").drop("digest")
@@ -196,4 +214,4 @@ def archive_missing_records(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per record whose text no intact file holds, although it arrived over 60 seconds before the
     last file was written.
     """
-    return unarchived_records(load_for_parsing(spark, data_dir), load(spark, data_dir, "landed_files"))
+    return unarchived_records(load(spark, data_dir, "sensor_log"), load(spark, data_dir, "landed_files"))

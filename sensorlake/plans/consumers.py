@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions import clock
 from sensorlake.operators import ordered
-from sensorlake.operators.lookup import attach
 from sensorlake.operators.records import RETENTION, once_per_record
 from sensorlake.plans.refreshes import REFRESH_TARGET_MS
-from sensorlake.schemas import ARRIVAL, HOT_VIEW, LOG_ORDER, MAIN_STREAM
+from sensorlake.schemas import ARRIVAL, HOT_VIEW, MAIN_STREAM
 from sensorlake.session import materialize
 from sensorlake.sources.datasets import load
 

@@ -8,7 +8,7 @@ from sensorlake.functions.measures import MEASUREMENTS
 from sensorlake.operators import decode
 from sensorlake.operators.records import once_per_record
 from sensorlake.schemas import RECORD_KEY
-from sensorlake.sources.datasets import load, load_for_parsing
+from sensorlake.sources.datasets import load
 
 
 def zero_filled_minutes(log: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def decode_sensor_events(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per record that is a JSON object with a sensor id. A producer's retry is an event of its
     own.
     """
-    events = decode.decode_events(load_for_parsing(spark, data_dir))
+    events = decode.decode_events(load(spark, data_dir, "sensor_log"))
     return once_per_record(events, "sensor_id", *MEASUREMENTS, "event_time_millis")
 
 
@@ -69,4 +69,4 @@ def zero_fill_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per sensor, minute and measure with an unusable value: the mean with zeros, and the mean
     without them.
     """
-    return zero_filled_minutes(load_for_parsing(spark, data_dir))
+    return zero_filled_minutes(load(spark, data_dir, "sensor_log"))

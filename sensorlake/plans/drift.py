@@ -14,7 +14,7 @@ from sensorlake.operators.decode import VIEW_FIELDS, payload_text
 from sensorlake.operators.records import once_per_record
 from sensorlake.schemas import ARRIVAL, RECORD_KEY
 from sensorlake.session import scratch_path
-from sensorlake.sources.datasets import load_for_parsing
+from sensorlake.sources.datasets import load
 from sensorlake.sources.lake import by_arrival_date
 from sensorlake.sources.table import Table
 
@@ -111,7 +111,7 @@ def write_widened_view(
     """Store ``view`` with the further columns at ``path``, in place of an earlier result."""
     widened = with_attributes(view, attributes)
     table = Table(view.sparkSession, path, widened.schema, by_arrival_date())
-    table.replace(table.folders(), widened)
+    table.overwrite(widened)
     return table
 
 
@@ -121,7 +121,7 @@ def payload_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per top-level name and JSON type. ``in_view`` tells whether the hot view has a column for
     the name.
     """
-    return attribute_census(load_for_parsing(spark, data_dir))
+    return attribute_census(load(spark, data_dir, "sensor_log"))
 
 
 def view_promote_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +130,6 @@ def view_promote_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per stored row. A new column is null unless the payload has its member with the right JSON
     type.
     """
-    view = load_for_parsing(spark, data_dir, "stored_telemetry")
+    view = load(spark, data_dir, "stored_telemetry")
     widened = write_widened_view(view, scratch_path(spark, "widened-view"))
     return widened.read().select(*RECORD_KEY, "sensor_id", *NEWER_ATTRIBUTES)

@@ -17,7 +17,7 @@ from sensorlake.operators.records import once_per_record
 from sensorlake.operators.windows import WATERMARK_DELAY_MS, minute_averages
 from sensorlake.schemas import AGGREGATES, ARRIVAL, LOG_ORDER, RECORD_KEY, WINDOW_KEY
 from sensorlake.session import cached, scratch_path
-from sensorlake.sources.datasets import load_for_parsing
+from sensorlake.sources.datasets import load
 from sensorlake.sources.lake import by_window_date
 from sensorlake.sources.table import Table
 
@@ -60,7 +60,7 @@ def rebuild_strictly(log: DataFrame, table: Table, delay_ms: int = WATERMARK_DEL
     with cached(events):
         dropped, newest = events.agg(F.count_if("late"), F.max("event_time_millis")).first()
         closed = F.col("event_time_millis") <= F.lit(newest).cast("long") - delay_ms
-        table.replace(table.folders(), minute_averages(events.where("NOT late")).where(closed))
+        table.overwrite(minute_averages(events.where("NOT late")).where(closed))
     LOGGER.info("dropped %d late events while rebuilding %s", dropped, table.path)
     return dropped
 
@@ -219,7 +219,7 @@ def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per dropped event, with the end of its minute and the watermark that had already passed
     it.
     """
-    return late_events(load_for_parsing(spark, data_dir))
+    return late_events(load(spark, data_dir, "sensor_log"))
 
 
 def strict_lateness_minute_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +229,7 @@ def strict_lateness_minute_averages(spark: SparkSession, data_dir: str) -> DataF
     still open at the log's end.
     """
     table = strict_table(spark, scratch_path(spark, "lake"))
-    rebuild_strictly(load_for_parsing(spark, data_dir), table)
+    rebuild_strictly(load(spark, data_dir, "sensor_log"), table)
     return table.read()
 
 
@@ -238,7 +238,7 @@ def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per delay. A window is affected if it loses an event, and lost if it loses them all.
     """
-    return losses_by_delay(load_for_parsing(spark, data_dir))
+    return losses_by_delay(load(spark, data_dir, "sensor_log"))
 
 
 def fast_clock_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +246,7 @@ def fast_clock_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per such sensor, with its greatest lead and the number of sensors that lost events to it.
     """
-    return losses_to_fast_clocks(load_for_parsing(spark, data_dir))
+    return losses_to_fast_clocks(load(spark, data_dir, "sensor_log"))
 
 
 def sensor_clock_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +254,7 @@ def sensor_clock_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per sensor. ``min_delay_ms`` is its quickest delivery, and so about its clock's error.
     """
-    return clock_health(load_for_parsing(spark, data_dir))
+    return clock_health(load(spark, data_dir, "sensor_log"))
 
 
 def shard_watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,7 +263,7 @@ def shard_watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per minute with arrivals. A shard without one in that minute is idle and holds nothing
     back.
     """
-    return watermark_over_shards(load_for_parsing(spark, data_dir))
+    return watermark_over_shards(load(spark, data_dir, "sensor_log"))
 
 
 def window_close_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +271,7 @@ def window_close_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per closed minute with events, with the number of sensors that have a window in it.
     """
-    return closing_delays(load_for_parsing(spark, data_dir))
+    return closing_delays(load(spark, data_dir, "sensor_log"))
 
 
 def ingest_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,4 +280,4 @@ def ingest_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     The median and the 95th and 99th percentiles are estimates; the count and the maximum are exact.
     Events without a usable clock are left out.
     """
-    return ingest_delays(load_for_parsing(spark, data_dir))
+    return ingest_delays(load(spark, data_dir, "sensor_log"))

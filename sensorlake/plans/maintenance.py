@@ -12,9 +12,10 @@ from sensorlake.operators.decode import AVERAGED, decode_events
 from sensorlake.operators.windows import combine_windows, minute_averages, sound_rows
 from sensorlake.schemas import AGGREGATES, ENVELOPE, LOG_ORDER, WINDOW_KEY, required
 from sensorlake.session import scratch_path
-from sensorlake.sources.datasets import load_for_parsing, location
-from sensorlake.sources.lake import append_new, by_arrival_date, by_window_date, lakehouse_table
-from sensorlake.sources.table import Step, Table, TableError, is_own, partition_of
+from sensorlake.sources.datasets import load, location
+from sensorlake.sources.journal import RecordJournal, TableError
+from sensorlake.sources.lake import by_window_date, lakehouse_table
+from sensorlake.sources.table import Table, partition_of
 
 _MERGED_EVENTS = StructType(
     [
@@ -24,7 +25,7 @@ _MERGED_EVENTS = StructType(
         required("air_quality_index", IntegerType()),
     ]
 )
-_MERGE_WRITER = "merged_events"
+_MERGED = "merged"
 
 
 def check_columns(aggregates: DataFrame) -> None:
@@ -65,28 +66,16 @@ def violations(aggregates: DataFrame) -> DataFrame:
     )
 
 
-def _checksum(rows: DataFrame) -> tuple:
-    """The number of rows and the sum of their hashes, which no order or file layout changes."""
-    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first())
-
-
 def compact(table: Table, everything: bool = False) -> None:
-    """Rewrite the partitions that more than one commit has added to, into few files each.
+    """Rewrite the appended rows, and the partitions that lie in several folders, into few files each.
 
     The result is published only if it holds the same rows; until then, and after a failure,
     readers see the table as it was. Rows that are appended meanwhile stay.
     """
-    folders = table.folders()
-    if not everything and all(map(is_own, folders)):
-        commits = Counter(map(partition_of, folders))
-        folders = [folder for folder in folders if commits[partition_of(folder)] > 1]
-    if not folders:
-        return
-    rows = table.read(folders)
-    rewritten = table.stage(table.clustered(rows))
-    if _checksum(table.read(rewritten)) != _checksum(rows):
-        raise TableError(f"the compacted rows of {table.path} differ from the original")
-    table.commit(rewritten, drop=folders)
+    base = table.settled()
+    writes = Counter(map(partition_of, base.folders))
+    if folders := [folder for folder in base.folders if everything or writes[partition_of(folder)] > 1]:
+        table.commit(base, table.restage(table.read(folders)), folders)
 
 
 def date_inventory(table: Table) -> DataFrame:
@@ -116,22 +105,24 @@ def date_inventory(table: Table) -> DataFrame:
 def merge_events(log: DataFrame, table: Table) -> DataFrame:
     """Add the events of ``log``, which the table has not counted yet, to their windows.
 
-    Only the dates with new events are rewritten, to one sound row per window, and all of them
-    change in one commit. No record is merged twice, even if it comes again in an overlapping log:
-    new events first enter a ledger, and the table notes up to which ledger version it has counted.
+    The dates with new events, and those that other jobs have written since the last merge, are
+    rewritten to one sound row per window, all in one commit. No record is merged twice, even if it
+    comes again in an overlapping log: new events first enter a ledger, and the table notes up to
+    which batch of the ledger it has counted.
 
     Returns:
         The whole table with each row's ``action``: inserted, updated or unchanged.
     """
-    ledger = Table(table.spark, f"{table.path}/{_MERGE_WRITER}", _MERGED_EVENTS, by_arrival_date())
-    ledger.create_if_missing()
-    append_new(ledger, decode_events(log, AVERAGED).select(_MERGED_EVENTS.names))
-
-    counted = ledger.version(table.version().steps.get(_MERGE_WRITER, 0))
-    additions = minute_averages(ledger.read(ledger.folders_since(counted)))
-    outdated = table.folders(like=additions)
+    base = table.settled()
+    ledger = RecordJournal(table.spark, f"{table.path}/_upkeep/{_MERGED}_events", _MERGED_EVENTS)
+    last = ledger.append_new(decode_events(log, AVERAGED).select(_MERGED_EVENTS.names))
+
+    additions = minute_averages(ledger.read(range(base.marks.get(_MERGED, -1) + 1, last + 1)))
+    unmerged = [folder for folder in base.folders if not folder.startswith(f"write={_MERGED}")]
+    dates = set(map(partition_of, unmerged + table.folders_like(base, additions)))
+    outdated = [folder for folder in base.folders if partition_of(folder) in dates]
     merged = combine_windows(sound_rows(table.read(outdated)).union(additions))
-    table.replace(outdated, table.clustered(merged), Step(_MERGE_WRITER, ledger.version().number))
+    table.commit(base, table.stage(table.clustered(merged), _MERGED), outdated, **{_MERGED: last})
 
     added = F.col("added")
     action = (
@@ -146,7 +137,8 @@ def merge_events(log: DataFrame, table: Table) -> DataFrame:
 def scratch_copy(spark: SparkSession, data_dir: str) -> Table:
     """A copy of a data folder's lakehouse table that jobs may change."""
     table = lakehouse_table(spark, scratch_path(spark, "lake"))
-    return table.create_if_missing(copy_of=location(data_dir, "sensor_aggregates"))
+    table.overwrite(load(spark, data_dir, "sensor_aggregates"))
+    return table
 
 
 def lakehouse_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +159,7 @@ def lakehouse_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     rows stay.
     """
     table = scratch_copy(spark, data_dir)
-    compact(table)
+    compact(table, everything=True)
     return date_inventory(table)
 
 
@@ -176,4 +168,4 @@ def lakehouse_late_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the whole table, one row per window, each marked as inserted, updated or unchanged.
     """
-    return merge_events(load_for_parsing(spark, data_dir), scratch_copy(spark, data_dir))
+    return merge_events(load(spark, data_dir, "sensor_log"), scratch_copy(spark, data_dir))

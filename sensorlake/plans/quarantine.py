@@ -10,8 +10,8 @@ from sensorlake.operators.records import payload_bytes
 from sensorlake.schemas import ARRIVAL, LOG, PAYLOAD, RECORD_KEY, required
 from sensorlake.session import scratch_path
 from sensorlake.sources.archive_reader import objects_within
-from sensorlake.sources.datasets import load_for_parsing
-from sensorlake.sources.lake import append_new
+from sensorlake.sources.datasets import load
+from sensorlake.sources.journal import RecordJournal
 from sensorlake.sources.table import Table
 
 QUARANTINE = StructType([*LOG, required("error_type", StringType())])
@@ -22,7 +22,7 @@ KEPT_BY_VIEW = ("not_object", "no_sensor_id")
 def quarantine_table(spark: SparkSession, lake: str) -> Table:
     """Rejected records with envelope and original bytes, in folders by error type and year."""
     folders = {"error_type": F.col("error_type"), "year": F.year(ARRIVAL)}
-    return Table(spark, f"{lake}/quarantine", QUARANTINE, folders)
+    return Table(spark, f"{lake}/quarantine", QUARANTINE, folders, RecordJournal)
 
 
 def quarantine_listing(quarantined: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def salvaged_events(quarantined: DataFrame) -> DataFrame:
 
 def _quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = quarantine_table(spark, scratch_path(spark, "lake"))
-    append_new(quarantine, rejected_records(load_for_parsing(spark, data_dir)))
+    quarantine.journal.append_new(rejected_records(load(spark, data_dir, "sensor_log")))
     return quarantine.read()
 
 

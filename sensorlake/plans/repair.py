@@ -18,7 +18,7 @@ from sensorlake.operators.windows import minute_averages, sound_rows
 from sensorlake.plans.maintenance import scratch_copy
 from sensorlake.schemas import AGGREGATES, ARRIVAL, PAYLOAD, WINDOW_KEY
 from sensorlake.session import materialize
-from sensorlake.sources.datasets import load_for_parsing
+from sensorlake.sources.datasets import load
 from sensorlake.sources.table import Table
 
 
@@ -50,20 +50,22 @@ def undercounted_windows(view: DataFrame, aggregates: DataFrame) -> DataFrame:
     )
 
 
-def repair(view: DataFrame, table: Table, since: datetime | None = None) -> DataFrame:
+def repair(view: DataFrame, table: Table, since: datetime | None = None, **marks: int) -> DataFrame:
     """Put the ``undercounted_windows`` in the place of their stored rows, and return them.
 
     Windows are replaced rather than added to, so a second run changes nothing. With ``since``, only
     the minutes from that time on are looked at. A table that was written by the live clock cannot be
     repaired this way, because the times that it gave to broken timestamps cannot be worked out again.
+    The table notes ``marks`` in the same commit.
     """
     if since:
         view = view.where(F.col(ARRIVAL) >= timestamp_literal(since))
-    repaired = materialize(undercounted_windows(view, table.read()))
-    if not repaired.isEmpty():
-        outdated = table.folders(like=repaired)
-        others = attach(table.read(outdated), repaired.select(WINDOW_KEY), WINDOW_KEY, "left_anti")
-        table.replace(outdated, table.clustered(others.unionByName(repaired.drop("stored_count"))))
+    base = table.settled()
+    repaired = materialize(undercounted_windows(view, table.read(base.folders)))
+    outdated = table.folders_like(base, repaired)
+    others = attach(table.read(outdated), repaired.select(WINDOW_KEY), WINDOW_KEY, "left_anti")
+    corrected = others.unionByName(repaired.drop("stored_count"))
+    table.commit(base, table.stage(table.clustered(corrected)), outdated, **marks)
     return repaired
 
 
@@ -72,4 +74,4 @@ def lakehouse_repair_from_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per corrected or inserted window, with its new averages and its former count.
     """
-    return repair(load_for_parsing(spark, data_dir, "stored_telemetry"), scratch_copy(spark, data_dir))
+    return repair(load(spark, data_dir, "stored_telemetry"), scratch_copy(spark, data_dir))

@@ -221,7 +221,7 @@ def retained_log(spark: SparkSession, lake: str) -> Table:
 def apply_retention(log: DataFrame, retained: Table, retention: timedelta = RETENTION) -> DataFrame:
     """Make ``retained`` the records within the retention, and tell per shard what stays and goes."""
     stays = is_retained(latest_arrival(log), retention)
-    retained.replace(retained.folders(), log.where(stays).distinct())
+    retained.overwrite(log.where(stays).distinct())
 
     kept = retained.read().select("shard_id", F.col("sequence_number").alias("kept_sequence"))
     expired = once_per_record(log.where(~stays), payload_bytes())

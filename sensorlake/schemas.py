@@ -26,6 +26,7 @@ WINDOW_KEY = ["sensor_id", "event_time_millis"]
 
 MAIN_STREAM = "telemetry-main"
 HOT_VIEW = "mv_sensor_telemetry_stream"
+LAKEHOUSE_DATABASE = "lakehouse_db"
 LAKEHOUSE_TABLE = "sensor_aggregates"
 
 

@@ -58,12 +58,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def heap_bytes(spark: SparkSession) -> int:
-    """The memory that all executors together have for data."""
-    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
-    return sum(executor.totalOnHeapStorageMemory() for executor in executors)
-
-
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows that were worked out here as a DataFrame, without starting a Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -35,14 +35,14 @@ class Settings:
         source_format: One of ``SOURCE_FORMATS``.
         continuous: Keep running and commit every ``interval_seconds``. Otherwise the job reads
             what the source holds now and stops.
-        max_batch_bytes: Upper bound on the source files taken into one batch. Without it, a job
-            that goes by the order of events takes a backlog as one batch, so that none of it is
-            late, and any other job takes as much as suits the cluster.
-        max_batch_records: The same bound for Kafka, in messages.
+        max_batch_bytes: The most that one batch takes of files or of Kinesis payloads. No bound changes
+            a result. By default, a job takes as much as suits the cluster.
+        max_batch_records: The same bound for Kafka and Kinesis, in records.
         state_store: One of ``STATE_STORES``. Memory is faster, but must hold all open windows.
             A checkpoint keeps the store that it began with.
         state_partitions: Into how many stores the state is split, which a checkpoint keeps too.
             By default, the session's number of shuffle partitions if it has set one, else one per core.
+        database: The database of the catalog in which the lakehouse table and the hot view get their names.
     """
 
     source: str
@@ -54,6 +54,7 @@ class Settings:
     max_batch_records: int | None = None
     state_store: str = "rocksdb"
     state_partitions: int | None = None
+    database: str | None = None
 
     def __post_init__(self) -> None:
         missing = [name for name in ("source", "lake") if not (getattr(self, name) or "").strip()]
@@ -67,6 +68,8 @@ class Settings:
             raise SettingsError(f"a {self.source_format} source is written {address.example}")
         if self.path("").startswith(self.source.rstrip("/") + "/"):
             raise SettingsError("the lake lies inside the source, so the job would read its output")
+        if self.max_batch_records and self.reads_files or self.max_batch_bytes and self.source_format == "kafka":
+            raise SettingsError("files are bounded by max_batch_bytes, and Kafka by max_batch_records")
         require_positive(
             interval_seconds=self.interval_seconds,
             max_batch_bytes=self.max_batch_bytes,
@@ -82,6 +85,9 @@ class Settings:
         """The place of a table or folder in the lake."""
         return f"{self.lake.rstrip('/')}/{name}"
 
+    def catalog_name(self, table: str) -> str | None:
+        return f"{self.database}.{table}" if self.database else None
+
     def checkpoint(self, job: str) -> str:
         """Every job has its own checkpoint, and with it its own read position."""
         return self.path(f"checkpoints/{job}")

@@ -11,7 +11,7 @@ import sys
 import time
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sensorlake.schemas import ARRIVAL, PAYLOAD
+from sensorlake.schemas import ARRIVAL, LOG_ORDER, PAYLOAD
 from sensorlake.sources.archive_reader import DELIVERED, FAILED
 from sensorlake.sources.storage import Storage
 
@@ -48,10 +48,17 @@ def pack(records: DataFrame, root: str, file_bytes: int) -> DataFrame:
 
     A larger payload gets a file to itself. Every evaluation writes new files, so store the result.
     """
-    payloads = records.select(F.year(ARRIVAL), PAYLOAD)
+    payloads = records.select(F.year(ARRIVAL), F.lit(None).cast("string"), PAYLOAD)
     return payloads.mapInArrow(partial(_pack_batches, _uri(records, root), file_bytes), RECEIPTS)
 
 
+def pack_groups(records: DataFrame, root: str, keys: Sequence[str]) -> DataFrame:
+    """``pack`` with one file for each value of ``keys``, whose records must be few, in the order of the log."""
+    in_order = records.repartition(*keys).sortWithinPartitions(*keys, *LOG_ORDER)
+    payloads = in_order.select(F.year(ARRIVAL), F.concat_ws(" ", *keys), PAYLOAD)
+    return payloads.mapInArrow(partial(_pack_batches, _uri(records, root), sys.maxsize), RECEIPTS)
+
+
 def deliver(receipts: DataFrame, root: str) -> int:
     """Move the receipts' staged files into the archive; return how many went to the error folder."""
     names = receipts.select("file_name", "year")
@@ -77,8 +84,12 @@ def _pack_batches(
             file.write(gzip.compress(b"".join(payloads), compresslevel=6))
         return pa.record_batch([[name], [year], [len(payloads)], [sizes.pop(year)]], schema=_RECEIPTS)
 
+    current = None
     for batch in batches:
-        for year, payload in zip(*(column.to_pylist() for column in batch.columns)):
+        for year, group, payload in zip(*(column.to_pylist() for column in batch.columns)):
+            if group != current:
+                current = group
+                yield from map(flush, list(buffers))
             if sizes[year] and sizes[year] + len(payload) > file_bytes:
                 yield flush(year)
             buffers[year].append(payload)

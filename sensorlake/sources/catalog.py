@@ -1,22 +1,67 @@
 """Catalog names for stored tables, so that analysts and jobs need not know their paths."""
 
 import hashlib
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from sensorlake.schemas import HOT_VIEW
-from sensorlake.session import shared_folder
+from sensorlake.session import configured, shared_folder
 from sensorlake.settings import SettingsError
 from sensorlake.sources import datasets
 from sensorlake.sources.storage import Storage
 
+# Of a member name that a payload repeats, the last counts, as in the typed columns. A view remembers this.
+LAST_NAME_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+_PATH_PROPERTY = "sensorlake.path"
 _CATALOG_NAMES = {"stored_telemetry": HOT_VIEW}
 
 
-def _location_clause(spark: SparkSession, path: str) -> str:
-    escaped = Storage(spark, path).qualified(path).replace("\\", "\\\\").replace("'", "\\'")
-    return f"LOCATION '{escaped}'"
+def quoted(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def location_clause(spark: SparkSession, path: str) -> str:
+    return f"LOCATION {quoted(Storage(spark, path).qualified(path))}"
+
+
+def parquet_at(spark: SparkSession, path: str) -> str:
+    return f"parquet.`{Storage(spark, path).qualified(path).replace('`', '``')}`"
+
+
+def full_name(spark: SparkSession, name: str) -> str:
+    if not re.fullmatch(r"(\w+\.)?\w+", name, re.ASCII):
+        raise SettingsError(f"{name!r} is not a name of the form database.table")
+    return name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
+
+
+def path_of(spark: SparkSession, name: str) -> str | None:
+    """The folder of the table that is published as ``name``: empty for a foreign object, null for none."""
+    if not spark.catalog.tableExists(name):
+        return None
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_PATH_PROPERTY, "")
+
+
+def view_statements(name: str, path: str, query: str, preparation: Sequence[str]) -> list[str]:
+    """SQL that makes ``query`` the view ``name``. Unlike replacing a view, altering it leaves no gap."""
+    database = name.partition(".")[0]
+    return [
+        f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {quoted(path.rpartition('/')[0] + f'/{database}.db')}",
+        *preparation,
+        f"CREATE VIEW IF NOT EXISTS {name} TBLPROPERTIES ('{_PATH_PROPERTY}' = {quoted(path)}) AS {query}",
+        f"ALTER VIEW {name} AS {query}",
+    ]
+
+
+def run_statements(spark: SparkSession, statements: Sequence[str]) -> None:
+    """Run them in a session of their own, so that the caller's remembers no list of files."""
+    with configured(session := spark.newSession(), {}, LAST_NAME_WINS):
+        for statement in statements:
+            session.sql(statement)
 
 
 def create_table_if_missing(
@@ -26,14 +71,14 @@ def create_table_if_missing(
     if not table_format.isidentifier():
         raise SettingsError(f"{table_format!r} is not the name of a table format")
     statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toDDL()}) USING {table_format}"
-    spark.sql(f"{statement} {_location_clause(spark, path)}" if path else statement, {"name": name})
+    spark.sql(f"{statement} {location_clause(spark, path)}" if path else statement, {"name": name})
 
 
 def register_dataset(spark: SparkSession, data_dir: str, table: str) -> str:
     """Register a table of a data folder, in a database of that folder's own, and return its name."""
     folder = Storage(spark, data_dir).qualified(data_dir)
     database = f"sensorlake_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
-    home = _location_clause(spark, f"{shared_folder(spark)}/{database}.db")
+    home = location_clause(spark, f"{shared_folder(spark)}/{database}.db")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {home}")
     name = f"{database}.{_CATALOG_NAMES.get(table, table)}"
     create_table_if_missing(spark, name, datasets.SCHEMAS[table], path=datasets.location(folder, table))

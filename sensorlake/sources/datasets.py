@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake import schemas
-from sensorlake.sources.storage import Storage
 
 SCHEMAS = {
     "sensor_log": schemas.LOG,
@@ -15,8 +14,6 @@ SCHEMAS = {
     "view_refreshes": schemas.VIEW_REFRESHES,
 }
 
-_SMALL_FILE_BYTES = 32 * 1024 * 1024
-
 
 def location(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -25,20 +22,3 @@ def location(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema, so that no footer is read to infer one."""
     return spark.read.schema(SCHEMAS[name]).parquet(location(data_dir, name))
-
-
-def load_for_parsing(spark: SparkSession, data_dir: str, name: str = "sensor_log") -> DataFrame:
-    """``load`` for a table of records whose payloads are about to be parsed."""
-    return spread_small_file(load(spark, data_dir, name), location(data_dir, name))
-
-
-def spread_small_file(records: DataFrame, path: str) -> DataFrame:
-    """Deal the records of one small file over all cores; leave any other input as it is.
-
-    Spark reads such a file in a task or two, and parsing JSON costs far more than this shuffle.
-    """
-    spark = records.sparkSession
-    storage = Storage(spark, path)
-    if storage.is_file(path) and storage.size(path) <= _SMALL_FILE_BYTES:
-        return records.repartition(spark.sparkContext.defaultParallelism, *schemas.RECORD_KEY)
-    return records

@@ -1,20 +1,26 @@
 """An Amazon Kinesis data stream as a Spark data source. It needs ``boto3`` on every node.
 
-A batch is a span of arrival times, read with one task per shard. A time means the same in every
-shard, so a checkpoint stays valid when shards are split or merged.
+Offsets are the service's own sequence numbers, one per shard, and a task reads from just after one
+through the next. No clock decides what is read. Arrival times only help to choose the record at
+which a batch ends, so that the shards stay in step and no task gets more than half an hour of one.
 
-The service's sequence numbers do not fit 64 bits. A record is numbered instead by the millisecond
-of its arrival and its place among the shard's records of that millisecond, which every read repeats.
+Those numbers do not fit 64 bits. They come as the text ``source_sequence``, and ``sequence_number``
+stands in for them. It rises in the same order and is the same for every reader: the millisecond at
+which the record was due, times a million, plus its place among the records due then.
 """
 
+import heapq
+import json
+import math
 import sys
 import time
-from collections import Counter
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
-from itertools import count, islice
-from typing import Any
+from itertools import count, islice, takewhile
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -28,21 +34,24 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from sensorlake.schemas import LOG, PAYLOAD
+from sensorlake.schemas import LOG, PAYLOAD, required
 
 # Send this module's code along with the tasks, so that executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Arrival times are approximate. This is how far they may run against a shard's order, and against
-# this machine's clock; a record is read once it is that old.
-DISORDER_MS = 5_000
+SOURCE_SEQUENCE = "source_sequence"
+KINESIS_LOG = StructType([*LOG, required(SOURCE_SEQUENCE, StringType())])
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _MILLISECOND = timedelta(milliseconds=1)
 _NUMBERS_PER_MILLISECOND = 1_000_000
-# The service's limits on one request to put records.
+_BATCH_SPAN_MS = 30 * 60_000
+# A shard's end is sought to within this span, and then read.
+_NEAR_MS = 1000
+# The service's limits on one request.
+_GET_RECORDS = 10_000
 _PUT_RECORDS = 500
 _PUT_BYTES = 5 * 1024 * 1024
 _ATTEMPTS = 10
@@ -59,76 +68,171 @@ def connect(stream_arn: str) -> Any:
     return boto3.client("kinesis", region_name=stream_arn.split(":")[3], config=retries)
 
 
+class _Record(NamedTuple):
+    arrival_micros: int
+    partition_key: str
+    shard_id: str
+    number: int
+    data: bytes
+    sequence: str
+
+    @property
+    def position(self) -> dict:
+        return {"sequence": self.sequence, "number": self.number}
+
+    @property
+    def due_ms(self) -> int:
+        return self.number // _NUMBERS_PER_MILLISECOND
+
+    def is_after(self, position: dict) -> bool:
+        return int(self.sequence) > int(position["sequence"])
+
+
 @dataclass
-class _ShardSpan(InputPartition):
+class _Shard:
+    client: Any
+    arn: str
     shard_id: str
-    start_ms: int
-    end_ms: int
+    behind_ms: int = 0
+
+    def after(self, position: dict | None, page: int = _GET_RECORDS) -> Iterator[_Record]:
+        if position is None:
+            return self._records(0, page, ShardIteratorType="TRIM_HORIZON")
+        start = {"ShardIteratorType": "AFTER_SEQUENCE_NUMBER", "StartingSequenceNumber": position["sequence"]}
+        return self._records(position["number"], page, **start)
+
+    def end_after(self, first: _Record, horizon_ms: float, exact: bool) -> _Record:
+        """The first record due at the horizon, or else the shard's last, found by a few probes.
+
+        Unless ``exact``, a busy shard's last second is left for the next batch rather than read here.
+        """
+        high = min(horizon_ms, first.due_ms + self.behind_ms - _NEAR_MS)
+        if found := self._first_due(high, first):
+            if high == horizon_ms or not exact:
+                return found
+            first = found
+        while high - first.due_ms > _NEAR_MS:
+            middle = (first.due_ms + high) // 2
+            first, high = (found, high) if (found := self._first_due(middle, first)) else (first, middle)
+        rest = takewhile(lambda record: record.due_ms <= horizon_ms, self.after(first.position))
+        return (deque(rest, maxlen=1) or [first])[0]
+
+    def _first_due(self, millis: int, beyond: _Record) -> _Record | None:
+        if millis <= beyond.due_ms:
+            return None
+        start = {"ShardIteratorType": "AT_TIMESTAMP", "Timestamp": _EPOCH + millis * _MILLISECOND}
+        found = next(self._records(0, 1, **start), None)
+        return found if found and found.is_after(beyond.position) else None
+
+    def _records(self, number: int, page: int, **start: object) -> Iterator[_Record]:
+        cursor = self.client.get_shard_iterator(StreamARN=self.arn, ShardId=self.shard_id, **start)["ShardIterator"]
+        while cursor:
+            answer = self.client.get_records(StreamARN=self.arn, ShardIterator=cursor, Limit=page)
+            self.behind_ms = answer["MillisBehindLatest"]
+            for record in answer["Records"]:
+                arrival = (record["ApproximateArrivalTimestamp"] - _EPOCH) // _MILLISECOND
+                number = max(number, arrival * _NUMBERS_PER_MILLISECOND) + 1
+                sender, sequence = record["PartitionKey"], record["SequenceNumber"]
+                yield _Record(arrival * 1000, sender, self.shard_id, number, record["Data"], sequence)
+            at_end = self.behind_ms == 0 and len(answer["Records"]) < page
+            cursor = None if at_end else answer.get("NextShardIterator")
+
+
+@dataclass
+class _Range(InputPartition):
+    shard_id: str
+    after: dict | None
+    through: dict
 
 
 @dataclass
 class _Stream:
+    """A stream, and the positions that the batches planned so far have ``reached``.
+
+    With ``max_records`` or ``max_bytes``, a batch's records are counted while it is planned, which
+    costs a second read of them. A reader that ``drains`` stops where the shards ended when it began.
+    """
+
     arn: str
     connect: Callable[[str], Any]
-
-    def spans(self, start_ms: int, end_ms: int) -> list[_ShardSpan]:
+    max_records: int | None = None
+    max_bytes: int | None = None
+    drains: bool = True
+    reached: dict[str, dict] = field(default_factory=dict)
+    _last_records: dict[str, dict] | None = None
+
+    def advance(self) -> dict[str, dict]:
+        """Plan one more batch, and return the positions after it."""
+        unread = self._first_unread()
+        if self.drains:
+            if self._last_records is None:
+                ends = _in_parallel(lambda shard, first: shard.end_after(first, math.inf, exact=True), unread)
+                self._last_records = {end.shard_id: end.position for end in ends}
+            last = self._last_records
+            unread = [(s, first) for s, first in unread if s.shard_id in last and not first.is_after(last[s.shard_id])]
+        horizon = min((first.due_ms for _, first in unread), default=0) + _BATCH_SPAN_MS
+        due = [(shard, first) for shard, first in unread if first.due_ms <= horizon]
+        if self.max_records or self.max_bytes:
+            ends = self._within_bounds([shard for shard, _ in unread])
+        else:
+            ends = _in_parallel(lambda shard, first: shard.end_after(first, horizon, self.drains), due)
+        self.reached = dict(sorted((self.reached | {end.shard_id: end.position for end in ends}).items()))
+        return self.reached
+
+    def read(self, part: _Range) -> Iterator[pa.RecordBatch]:
+        shard = _Shard(self.connect(self.arn), self.arn, part.shard_id)
+        records = takewhile(lambda record: not record.is_after(part.through), shard.after(part.after))
+        while page := list(islice(records, _GET_RECORDS)):
+            yield pa.record_batch(list(map(list, zip(*page))), schema=to_arrow_schema(KINESIS_LOG))
+
+    def _first_unread(self) -> list[tuple[_Shard, _Record]]:
         client = self.connect(self.arn)
         pages = [client.list_shards(StreamARN=self.arn)]
         while token := pages[-1].get("NextToken"):
             pages.append(client.list_shards(NextToken=token))
-        return [_ShardSpan(shard["ShardId"], start_ms, end_ms) for page in pages for shard in page["Shards"]]
-
-    def read(self, span: _ShardSpan) -> Iterator[pa.RecordBatch]:
-        places: Counter[int] = Counter()
-        for records in self._pages(span):
-            rows = []
-            for record in records:
-                if span.start_ms <= (arrival := _arrival_ms(record)) < span.end_ms:
-                    places[arrival] += 1
-                    number = arrival * _NUMBERS_PER_MILLISECOND + places[arrival]
-                    envelope = arrival * 1000, record["PartitionKey"], span.shard_id, number
-                    rows.append((*envelope, record["Data"]))
-            if rows:
-                yield pa.record_batch(list(map(list, zip(*rows))), schema=to_arrow_schema(LOG))
-
-    def _pages(self, span: _ShardSpan) -> Iterator[list[dict]]:
-        """The shard's records from a little before the span to a little after it, or to its end."""
-        client = self.connect(self.arn)
-        position = client.get_shard_iterator(
-            StreamARN=self.arn,
-            ShardId=span.shard_id,
-            ShardIteratorType="AT_TIMESTAMP",
-            Timestamp=_EPOCH + max(span.start_ms - DISORDER_MS, 0) * _MILLISECOND,
-        )["ShardIterator"]
-        while position:
-            page = client.get_records(StreamARN=self.arn, ShardIterator=position)
-            yield (records := page["Records"])
-            is_past = records and _arrival_ms(records[-1]) >= span.end_ms + DISORDER_MS
-            position = None if is_past or page["MillisBehindLatest"] == 0 else page.get("NextShardIterator")
+        shards = [_Shard(client, self.arn, shard["ShardId"]) for page in pages for shard in page["Shards"]]
+        firsts = _in_parallel(lambda shard: next(shard.after(self.reached.get(shard.shard_id), 1), None), zip(shards))
+        return [(shard, first) for shard, first in zip(shards, firsts) if first]
+
+    def _within_bounds(self, shards: list[_Shard]) -> Iterator[_Record]:
+        """The next records in the order in which they are due: as many as the bounds allow, but at least one."""
+        page = min(self.max_records or _GET_RECORDS, _GET_RECORDS // max(len(shards), 1) + 1, _GET_RECORDS)
+        unread = (shard.after(self.reached.get(shard.shard_id), page) for shard in shards)
+        size = 0
+        for place, record in enumerate(islice(heapq.merge(*unread, key=lambda r: r.number), self.max_records)):
+            size += len(record.data)
+            if place and size > (self.max_bytes or math.inf):
+                return
+            yield record
 
 
-def _arrival_ms(record: dict) -> int:
-    return (record["ApproximateArrivalTimestamp"] - _EPOCH) // _MILLISECOND
+def _in_parallel(function: Callable, arguments: Iterable[tuple]) -> list:
+    with ThreadPoolExecutor() as pool:
+        return list(pool.map(lambda given: function(*given), arguments))
 
 
-def _settled_ms() -> int:
-    return int(time.time() * 1000) - DISORDER_MS
+def _ranges(start: dict[str, dict], end: dict[str, dict]) -> list[_Range]:
+    return [_Range(shard, start.get(shard), last) for shard, last in end.items() if last != start.get(shard)]
 
 
 class _Reader(_Stream, DataSourceReader):
-    def partitions(self) -> list[_ShardSpan]:
-        return self.spans(0, _settled_ms())
+    def partitions(self) -> list[_Range]:
+        return [part for batch in iter(lambda: _ranges(self.reached, self.advance()), []) for part in batch]
+
+    def read(self, part: _Range | None) -> Iterator[pa.RecordBatch]:
+        """Spark asks an empty stream for one partition all the same."""
+        return super().read(part) if part else iter(())
 
 
 class _StreamReader(_Stream, DataSourceStreamReader):
     def initialOffset(self) -> dict:
-        return {"arrived_before_ms": 0}
+        return {}
 
     def latestOffset(self) -> dict:
-        return {"arrived_before_ms": _settled_ms()}
+        return self.advance()
 
-    def partitions(self, start: dict, end: dict) -> list[_ShardSpan]:
-        return self.spans(start["arrived_before_ms"], end["arrived_before_ms"])
+    def partitions(self, start: dict, end: dict) -> list[_Range]:
+        return _ranges(start, end)
 
 
 class _Writer(_Stream, DataSourceWriter):
@@ -167,13 +271,13 @@ class KinesisLog(DataSource):
         return "kinesis_log"
 
     def schema(self) -> StructType:
-        return LOG
+        return KINESIS_LOG
 
     def reader(self, schema: StructType) -> DataSourceReader:
         return _Reader(self.options["path"], self.connect)
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return _StreamReader(self.options["path"], self.connect)
+        return _StreamReader(self.options["path"], self.connect, **json.loads(self.options.get("pace", "{}")))
 
     def writer(self, schema: StructType, overwrite: bool) -> DataSourceWriter:
         return _Writer(self.options["path"], self.connect)

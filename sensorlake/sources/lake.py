@@ -1,32 +1,46 @@
-"""The tables of a lake that several jobs share, and appending to them without repeats."""
-
-from collections.abc import Sequence
-from contextlib import nullcontext
-from datetime import datetime
-from typing import NamedTuple
+"""The two tables of a lake that analysts query."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from sensorlake.functions import clock
-from sensorlake.operators.records import is_between
-from sensorlake.schemas import (
-    AGGREGATES,
-    ARRIVAL,
-    HOT_VIEW,
-    LAKEHOUSE_TABLE,
-    RECORD_SORT_KEY,
-    TELEMETRY,
-)
-from sensorlake.session import cached
-from sensorlake.sources.table import Step, Table, is_own
+from sensorlake.schemas import AGGREGATES, ARRIVAL, HOT_VIEW, LAKEHOUSE_TABLE, TELEMETRY, required
+from sensorlake.sources import catalog
+from sensorlake.sources.journal import RecordJournal, checked
+from sensorlake.sources.table import Table
+
+
+class Lakehouse(Table):
+    """The minute averages. The cold path appends them through Spark's file sink, not the journal."""
+
+    # The end of the minute by which the watermark closed a window. Windows close in this order.
+    position = "closed_millis"
+
+    def as_appended(self, windows: DataFrame) -> DataFrame:
+        """The columns that the sink writes."""
+        stored = StructType([*self.schema, required(self.position, LongType())])
+        return checked(windows, stored).withColumns(self.partitions)
+
+    def _has_appended(self) -> bool:
+        return self._storage.exists(f"{self.path}/_spark_metadata")
+
+    def _not_taken_in(self, mark: int) -> str:
+        return f"{self.position} > {mark} AND window_date >= date_from_unix_date({mark // clock.DAY_MS})"
+
+    def _appended_in_sql(self, name: str) -> tuple[list[str], str]:
+        columns = f"{self._partitioned_schema.toDDL()}, {self.position} BIGINT"
+        layout = f"USING parquet PARTITIONED BY (window_date) {catalog.location_clause(self.spark, self.path)}"
+        return [f"CREATE TABLE IF NOT EXISTS {name}_appended ({columns}) {layout}"], f"{name}_appended"
+
+    def _spare_batches(self) -> list[int]:
+        return []
 
 
-class NewRecords(NamedTuple):
-    """Records that a table lacks, and the ``newest`` time to append them with, if it is known."""
+class HotView(Table):
+    """The typed records. In SQL, ``attributes`` reaches the members that have no column of their own."""
 
-    rows: DataFrame
-    newest: datetime | None
+    derived = {"attributes": "try_parse_json(raw_payload)"}
 
 
 def by_arrival_date() -> dict[str, Column]:
@@ -37,56 +51,17 @@ def by_window_date() -> dict[str, Column]:
     return {"window_date": clock.utc_date(F.col("event_time_millis"))}
 
 
-def lakehouse_table(spark: SparkSession, lake: str) -> Table:
-    """The minute averages that the cold path appends."""
-    return Table(spark, f"{lake}/{LAKEHOUSE_TABLE}", AGGREGATES, by_window_date())
+def lakehouse_table(spark: SparkSession, lake: str) -> Lakehouse:
+    return Lakehouse(spark, f"{lake}/{LAKEHOUSE_TABLE}", AGGREGATES, by_window_date())
 
 
-def hot_view(spark: SparkSession, lake: str) -> Table:
-    """The typed records that the hot path stores."""
-    return Table(spark, f"{lake}/{HOT_VIEW}", TELEMETRY, by_arrival_date())
+def hot_view(spark: SparkSession, lake: str) -> HotView:
+    return HotView(spark, f"{lake}/{HOT_VIEW}", TELEMETRY, by_arrival_date(), RecordJournal)
 
 
 def register_view(table: Table, name: str) -> None:
-    """Name the table, as it is now and with its partition columns, in the session's catalog.
-
-    A ``raw_payload`` also appears as the VARIANT ``attributes``, so that SQL reaches members that
-    have no typed column: ``try_variant_get(attributes, '$.gps.lat', 'double')``. For that, the
-    session is set to let the last of a repeated name win, as it does in the typed columns.
-    """
-    rows = table.read(with_partitions=True)
-    if "raw_payload" in rows.columns:
-        table.spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
-        rows = rows.withColumn("attributes", F.try_parse_json("raw_payload"))
-    rows.createOrReplaceTempView(name)
-
-
-def not_yet_in(table: Table, records: DataFrame, keys: Sequence[str] = RECORD_SORT_KEY) -> NewRecords:
-    """One of ``records`` per key that ``table`` does not hold yet; appending them is idempotent.
-
-    Unlike a watermarked ``dropDuplicates``, this never loses a record for coming late. Copies share
-    their arrival, so of the table it reads only the keys in the folders and row groups that overlap
-    ``records`` in time, which in a steady stream are none. It reads ``records`` twice; cache them.
-    """
-    unique = records.dropDuplicates(list(keys))
-    if not table.folders():
-        return NewRecords(unique, None)
-    edges = [edge(name) for name in ("sequence_number", ARRIVAL) for edge in (F.min, F.max)]
-    partitions, low, high, first, last = records.agg(table.partition_names(), *edges).first()
-    folders = table.folders_in(partitions, since=first)
-    if not folders:
-        return NewRecords(unique, last)
-    stored = table.read(folders).where(F.col("sequence_number").between(low, high))
-    # Data that the table took over from elsewhere may have been timed anew.
-    if all(map(is_own, folders)):
-        stored = stored.where(is_between(ARRIVAL, first, last))
-    return NewRecords(unique.join(stored, list(keys), "left_anti").select(records.columns), last)
-
-
-def append_new(
-    table: Table, records: DataFrame, keys: Sequence[str] = RECORD_SORT_KEY, step: Step | None = None
-) -> list[str]:
-    """Append what is ``not_yet_in`` the table, computing ``records`` once; return the new folders."""
-    with cached(records) if table.folders() else nullcontext():
-        new = not_yet_in(table, records, keys)
-        return table.append(new.rows, step, new.newest)
+    """Name the table, as it is now, for this session only, and set the session to read payloads as views do."""
+    for setting, value in catalog.LAST_NAME_WINS.items():
+        table.spark.conf.set(setting, value)
+    derived = {column: F.expr(sql) for column, sql in table.derived.items()}
+    table.read(with_partitions=True).withColumns(derived).createOrReplaceTempView(name)

@@ -1,21 +1,26 @@
 """Reading and writing the sharded log, whether it is kept in files, Kafka or Kinesis."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlake.functions import clock
 from sensorlake.functions.routing import shard_name
+from sensorlake.operators import ordered
+from sensorlake.operators.lookup import attach
 from sensorlake.schemas import ARRIVAL, LOG, PAYLOAD
 from sensorlake.session import materialize
 from sensorlake.settings import Settings, SettingsError
-from sensorlake.sources.datasets import spread_small_file
-from sensorlake.sources.kinesis import KinesisLog
+from sensorlake.sources.kinesis import SOURCE_SEQUENCE, KinesisLog
 from sensorlake.sources.storage import Storage
 
 # The name under which each batch's progress report tells how far it has read.
 READ_MARK = "read_mark"
 
+_SEQUENCE_DIGITS = 129
+
 
 def stream_files(spark: SparkSession, settings: Settings, schema: StructType) -> DataFrame:
     """The source's files as a stream: those there now, and those that arrive later."""
@@ -53,18 +58,20 @@ def from_kafka(messages: DataFrame) -> DataFrame:
     )
 
 
-def read_log(spark: SparkSession, settings: Settings) -> DataFrame:
+def read_log(spark: SparkSession, settings: Settings, with_payloads: bool = True) -> DataFrame:
     """What the log holds now, as a batch that later arrivals don't change."""
     if settings.source_format == "kafka":
-        options = _kafka_options(settings.source, "subscribe")
-        return materialize(from_kafka(spark.read.load(format="kafka", **options)))
-    if settings.source_format == "kinesis":
-        return materialize(spark.read.load(settings.source, _kinesis_format(spark)))
-    return spark.read.load(settings.source, settings.source_format, LOG, recursiveFileLookup=True)
+        log = from_kafka(spark.read.load(format="kafka", **_kafka_options(settings.source, "subscribe")))
+    elif settings.source_format == "kinesis":
+        log = spark.read.load(settings.source, _kinesis_format(spark))
+    else:
+        log = spark.read.load(settings.source, settings.source_format, LOG, recursiveFileLookup=True)
+    log = log if with_payloads else log.drop(PAYLOAD)
+    return log if settings.reads_files else materialize(log)
 
 
-def stream_log(spark: SparkSession, settings: Settings) -> DataFrame:
-    """The log's records, from the start or from where the job's checkpoint left off."""
+def stream_log(spark: SparkSession, settings: Settings, job: str) -> DataFrame:
+    """The log's records, from the start or from where the checkpoint of ``job`` left off."""
     if settings.source_format == "kafka":
         options = _kafka_options(settings.source, "subscribe")
         reader = spark.readStream.format("kafka").options(startingOffsets="earliest", **options)
@@ -72,16 +79,56 @@ def stream_log(spark: SparkSession, settings: Settings) -> DataFrame:
             reader = reader.option("maxOffsetsPerTrigger", settings.max_batch_records)
         log = from_kafka(reader.load())
     elif settings.source_format == "kinesis":
-        log = spark.readStream.load(settings.source, _kinesis_format(spark))
+        pace = {
+            "max_records": settings.max_batch_records,
+            "max_bytes": settings.max_batch_bytes,
+            "drains": not settings.continuous,
+            "reached": _last_offset(spark, settings.checkpoint(job)),
+        }
+        log = spark.readStream.load(settings.source, _kinesis_format(spark), pace=json.dumps(pace))
     else:
         log = stream_files(spark, settings, LOG)
     return log.observe(READ_MARK, clock.epoch_micros(F.max(ARRIVAL)).alias("arrival_micros"))
 
 
-def stream_log_for_parsing(spark: SparkSession, settings: Settings) -> DataFrame:
-    """``stream_log`` for a job that parses the payloads before its first shuffle."""
-    log = stream_log(spark, settings)
-    return spread_small_file(log, settings.source) if settings.reads_files else log
+def stream_log_in_order(spark: SparkSession, settings: Settings, job: str) -> DataFrame:
+    """``stream_log`` for a job whose result would change if a bound handed it files out of order."""
+    if settings.reads_files and settings.max_batch_bytes:
+        files = read_log(spark, settings).groupBy("_metadata.file_modification_time", "_metadata.file_path")
+        spans = files.agg(F.min(ARRIVAL).alias("first"), F.max(ARRIVAL).alias("last"))
+        so_far = {"reached": ordered.greatest("last")}
+        # Files of the same age can come in any order, so the worst is assumed.
+        in_turn = ordered.with_running(spans, [], [spans[0], F.desc("first")], so_far, include_current=False)
+        if not in_turn.where("first < reached").isEmpty():
+            raise SettingsError(f"the files of {settings.source} overlap in time, so {job} takes no max_batch_bytes")
+    return stream_log(spark, settings, job)
+
+
+def with_source_sequence(records: DataFrame) -> DataFrame:
+    """Add ``source_sequence``, the source's own number as text, which differs only for Kinesis."""
+    if SOURCE_SEQUENCE in records.columns:
+        return records
+    return records.withColumn(SOURCE_SEQUENCE, F.col("sequence_number").cast("string"))
+
+
+def positions_in(log: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each shard's greatest ``sequence_number`` in ``reports``, as ``log`` numbers its records.
+
+    Numbers given as text are the source's own, as any other consumer of a Kinesis stream saves them.
+    """
+    if dict(reports.dtypes)["sequence_number"] == "string":
+        saved = reports.groupBy("shard_id").agg(F.max(F.lpad("sequence_number", _SEQUENCE_DIGITS, "0")).alias("saved"))
+        placed = attach(with_source_sequence(log), saved, ["shard_id"])
+        reports = placed.where(F.lpad(SOURCE_SEQUENCE, _SEQUENCE_DIGITS, "0") <= F.col("saved"))
+    return reports.groupBy("shard_id").agg(F.max("sequence_number").alias("sequence_number"))
+
+
+def _last_offset(spark: SparkSession, checkpoint: str) -> dict:
+    """The end of the first source's last planned batch, which Spark does not tell a Python source."""
+    storage = Storage(spark, checkpoint)
+    batch = max(map(int, storage.names(f"{checkpoint}/offsets")), default=None)
+    offset = "-" if batch is None else storage.read_text(f"{checkpoint}/offsets/{batch}").splitlines()[2]
+    return {} if offset == "-" else json.loads(offset)
 
 
 def write_log(records: DataFrame, target: str, log_format: str = "parquet") -> None:

@@ -1,9 +1,11 @@
 """The few file operations that jobs need, on whatever file system the session reaches."""
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +13,7 @@ class Storage:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -28,10 +31,6 @@ class Storage:
     def is_file(self, path: str) -> bool:
         return self._files.isFile(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes of a file, or of all files under a folder."""
-        return self._files.getContentSummary(self._path(path)).getLength()
-
     def names(self, folder: str) -> list[str]:
         """The visible entries of ``folder`` in order; none if it does not exist."""
         if not self.exists(folder):
@@ -52,10 +51,6 @@ class Storage:
         finally:
             self._files.delete(self._path(folder), True)
 
-    def move(self, source: str, target: str) -> bool:
-        """Rename ``source`` unless ``target`` exists, and tell whether it happened."""
-        return not self.exists(target) and self._files.rename(self._path(source), self._path(target))
-
     def read_text(self, file: str) -> str:
         stream = self._files.open(self._path(file))
         try:
@@ -63,12 +58,36 @@ class Storage:
         finally:
             stream.close()
 
-    def publish_text(self, file: str, text: str) -> bool:
-        """Make ``file`` appear with its whole content, unless it exists; tell whether it did."""
-        draft = f"{file.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-        stream = self._files.create(self._path(draft), False)
+    def write_text(self, file: str, text: str) -> None:
+        stream = self._files.create(self._path(file), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return self.move(draft, file)
+
+    def set_modified(self, file: str, epoch_millis: int) -> None:
+        self._files.setTimes(self._path(file), epoch_millis, -1)
+
+    def publish(self, draft: str, target: str) -> bool:
+        """Rename the non-empty folder ``draft``, and tell whether this writer got the name ``target``.
+
+        Refusing a taken name and renaming are one step on HDFS and on POSIX file systems, so of two
+        writers exactly one succeeds. Hadoop's usual rename would move the draft into the target.
+        """
+        draft, target = self.qualified(draft), self.qualified(target)
+        try:
+            if target.startswith("file:"):
+                os.rename(draft.removeprefix("file:"), target.removeprefix("file:"))
+            else:
+                self._rename_without_overwrite(draft, target)
+        except (OSError, Py4JJavaError):
+            if not (self.exists(target) and self.exists(draft)):
+                raise
+            return False
+        return True
+
+    def _rename_without_overwrite(self, source: str, target: str) -> None:
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        no_options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(self._path(source), self._path(target), no_options)

@@ -1,70 +1,53 @@
-"""Parquet tables whose changes appear all at once and exactly once.
+"""Tables whose rows can be rewritten, by compaction or an upsert, without readers seeing a mix.
 
-Plain Spark cannot swap some of a table's files for others without readers seeing a mix. So each
-write goes to a new folder, and a small numbered file lists the folders that make up the table::
+What a stream appends lies directly in the table's folder, as plain Parquet, and never changes.
+Spark cannot swap some files of such a folder for others. So rewritten rows go to new folders, and
+a numbered note lists those in force and says how much of the appended data they replace::
 
-    data/write=w1f3.../window_date=2025-01-01/part-....parquet
-    versions/0000000007.json
+    _upkeep/data/write=w1f3.../window_date=2025-01-01/part-....parquet
+    _upkeep/versions/version=7/_note.json
 
-Publishing the next version file is the commit. Nothing is ever overwritten or deleted: a failed
-write leaves a folder that no version lists, and a running query keeps the files it began with.
-Writers can work side by side where a rename refuses an existing target, as on HDFS; on other
-stores, run one writer per table at a time.
+Of two rewrites that begin with the same version, the second fails. Streams need not stop for one.
+A table that has a name is also a view of the catalog, which plain SQL reads.
 """
 
-import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
-from datetime import datetime
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import LongType, StructType
 
-from sensorlake.sources.storage import Storage
+from sensorlake.schemas import optional
+from sensorlake.sources import catalog
+from sensorlake.sources.journal import BATCH, Journal, NumberedFolders, TableError, checked, read_folders
 
-_OWN_FOLDER = "write="
+# The mark up to which the appended rows have been rewritten.
+_TAKEN_IN = "taken_in"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class TableError(RuntimeError):
-    """A table is not as a job needs it, or another writer changed it in the meantime."""
-
-
-class Step(NamedTuple):
-    """One of a writer's changes, such as a micro-batch. Numbers rise; none is applied twice."""
-
-    writer: str
-    number: int
-
-
 @dataclass(frozen=True)
 class Version:
-    """A state of a table.
-
-    Attributes:
-        steps: The last step that each writer applied.
-        newest: For the folders whose writer knew it, a time that none of their rows is after.
-    """
+    """The rewritten part of a table. ``marks`` say how far it has taken in each of its inputs."""
 
     number: int = -1
     columns: str = ""
     folders: list[str] = field(default_factory=list)
-    steps: dict[str, int] = field(default_factory=dict)
-    newest: dict[str, str] = field(default_factory=dict)
-
-    def includes(self, step: Step | None) -> bool:
-        return step is not None and self.steps.get(step.writer, -1) >= step.number
-
-    def ends_before(self, folder: str, moment: datetime) -> bool:
-        return folder in self.newest and datetime.fromisoformat(self.newest[folder]) < moment
+    marks: dict[str, int] = field(default_factory=dict)
+    name: str | None = None
 
 
 class Table:
-    """A table at ``path``, in folders by ``partitions``: a name and an expression per level."""
+    """A table at ``path``, in folders by ``partitions``. Jobs append to its ``journal``."""
+
+    # A column of the appended data in which each batch lies above all earlier ones.
+    position = BATCH
+    # Further columns that SQL sees, with their expressions.
+    derived: Mapping[str, str] = {}
 
     def __init__(
         self,
@@ -72,89 +55,74 @@ class Table:
         path: str,
         schema: StructType,
         partitions: Mapping[str, Column] | None = None,
+        journal: type[Journal] = Journal,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partitions = dict(partitions or {})
-        self._storage = Storage(spark, path)
-        self._latest = Version()
+        self.journal = journal(spark, self.path, schema, partitions)
+        self._data = f"{self.path}/_upkeep/data"
+        self._versions = NumberedFolders(spark, f"{self.path}/_upkeep/versions", "version")
+        self._storage = self._versions.storage
+
+    def version(self, number: int | None = None) -> Version:
+        """The given version, or else the latest."""
+        return Version(**self._versions.note(number))
 
     def exists(self) -> bool:
-        return self.version().number >= 0
+        return self._versions.last() >= 0
 
-    def existing(self) -> "Table":
+    def existing(self) -> Self:
         """This table, for a job to which a missing one means a wrong path rather than no rows."""
         if not self.exists():
             raise TableError(f"there is no table at {self.path}")
         return self
 
-    def create_if_missing(self, copy_of: str | None = None) -> "Table":
-        """Create the table, empty or as a copy of the Parquet data at ``copy_of``.
-
-        A copy shares the original's files, and never changes them, until a job rewrites its rows.
-        """
+    def create_if_missing(self, name: str | None = None) -> Self:
+        """Create the table, and with ``name`` also its view in the catalog and that view's database."""
         columns = self.schema.simpleString()
         if not self.exists():
-            shared = [Storage(self.spark, copy_of).qualified(copy_of)] if copy_of else []
-            self._publish(Version(0, columns, shared))
-        if self.version().columns != columns:
-            raise TableError(f"{self.path} has columns {self._latest.columns}, not {columns}")
+            self._versions.publish(self._versions.draft(), 0, vars(Version(0, columns)))
+        if (version := self.version()).columns != columns:
+            raise TableError(f"{self.path} has columns {version.columns}, not {columns}")
+        if name:
+            name = catalog.full_name(self.spark, name)
+            if not self._may_use(name):
+                raise TableError(f"the name {name} is taken by another table")
+            if name != version.name:
+                self.commit(replace(version, name=name), [])
+            else:
+                self._update_view()
         return self
 
-    def version(self, number: int | None = None) -> Version:
-        """The given version, or else the latest."""
-        if number is not None:
-            return Version(**json.loads(self._storage.read_text(self._version_file(number))))
-        latest = self._latest.number
-        if latest < 0 or not self._storage.exists(self._version_file(latest)):
-            latest = max(self._version_numbers(), default=-1)
-        while self._storage.exists(self._version_file(latest + 1)):
-            latest += 1
-        if latest != self._latest.number:
-            self._latest = self.version(latest)
-        return self._latest
-
-    def folders(self, like: DataFrame | None = None) -> list[str]:
-        """The table's folders; with ``like``, only those that can hold rows of its partitions."""
-        folders = self.version().folders
-        if like is None or not self.partitions or not any(map(is_own, folders)):
-            return folders
-        return self.folders_in(like.agg(self.partition_names()).first()[0])
-
-    def partition_names(self) -> Column:
-        """Aggregate: the partitions that rows fall into, which the calendar keeps few."""
-        levels = (
-            F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION)))
-            for name, value in self.partitions.items()
-        )
-        return F.collect_set(F.concat_ws("/", *levels))
-
-    def folders_in(self, partition_names: Iterable[str], since: datetime | None = None) -> list[str]:
-        """The folders that can hold rows of these partitions; with ``since``, rows that recent."""
-        version, wanted = self.version(), set(partition_names)
-        folders = [name for name in version.folders if not is_own(name) or partition_of(name) in wanted]
-        return [name for name in folders if not (since and version.ends_before(name, since))]
-
     def read(self, folders: Sequence[str] | None = None, *, with_partitions: bool = False) -> DataFrame:
-        """The rows of ``folders``, or else of the latest version. Later commits don't change them.
+        """The table as it is now, or only some of its rewritten ``folders``. Later changes don't show.
 
         ``with_partitions`` adds the partition columns, so that a filter on them skips whole folders.
         """
-        folders = self.folders() if folders is None else folders
-        own = [f"{self.path}/data/{folder}" for folder in folders if is_own(folder)]
-        scans = [self.spark.read.schema(self.schema).parquet(f) for f in folders if not is_own(f)]
-        if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            scans.append(self.spark.range(1).select(nulls).limit(0))
-        names = self.schema.names
-        if with_partitions:
-            scans = [scan.withColumns(self.partitions) for scan in scans]
-            names = list(dict.fromkeys([*names, *self.partitions]))
-        if own:
-            reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
-            scans.append(reader.parquet(*own))
-        return reduce(DataFrame.union, (scan.select(names) for scan in scans))
+        schema = self._partitioned_schema if with_partitions else self.schema
+        if folders is not None:
+            return read_folders(self.spark, self._data, [f"{self._data}/{folder}" for folder in folders], schema)
+        version = self.version()
+        return self.read(version.folders, with_partitions=with_partitions).union(
+            self._appended(version, schema).drop(self.position)
+        )
+
+    def settled(self) -> Version:
+        """The version that a rewrite begins with: one whose folders hold all rows appended so far."""
+        base = self.version()
+        appended = self._appended(base, self.schema)
+        last = appended.agg(F.max(self.position)).first()[0]
+        if last is None:
+            return base
+        return self.commit(base, self.restage(appended.drop(self.position)), **{_TAKEN_IN: last})
+
+    def folders_like(self, base: Version, rows: DataFrame) -> list[str]:
+        """The folders of the partitions that ``rows`` fall into, which the calendar keeps few."""
+        found = rows.withColumns(self.partitions).selectExpr(self._folder_name(*self.partitions)).distinct()
+        wanted = {name for (name,) in found.collect()}
+        return [folder for folder in base.folders if partition_of(folder) in wanted]
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Shuffle ``rows`` into few files per partition, in the order of the table's first column.
@@ -164,119 +132,114 @@ class Table:
         rebalanced = rows.withColumns(self.partitions).hint("rebalance", *self.partitions)
         return rebalanced.sortWithinPartitions(*self.partitions, self.schema.names[0])
 
-    def stage(self, rows: DataFrame) -> list[str]:
+    def stage(self, rows: DataFrame, label: str = "w") -> list[str]:
         """Write ``rows`` where no reader looks yet, and return their folders for ``commit``."""
-        write = f"{_OWN_FOLDER}w{uuid.uuid4().hex}"
-        checked = rows.selectExpr(*map(_checked_column, self.schema)).withColumns(self.partitions)
-        checked.write.parquet(f"{self.path}/data/{write}", partitionBy=list(self.partitions))
-        folders = [write]
+        folders = [f"write={label}{uuid.uuid4().hex}"]
+        stored = checked(rows, self.schema).withColumns(self.partitions)
+        stored.write.parquet(f"{self._data}/{folders[0]}", partitionBy=list(self.partitions))
         for _ in self.partitions:
-            folders = [
-                f"{parent}/{name}"
-                for parent in folders
-                for name in self._storage.names(f"{self.path}/data/{parent}")
-            ]
+            folders = [f"{top}/{name}" for top in folders for name in self._storage.names(f"{self._data}/{top}")]
         return folders
 
-    def commit(
-        self,
-        add: Sequence[str],
-        drop: Sequence[str] = (),
-        step: Step | None = None,
-        newest: datetime | None = None,
-    ) -> None:
-        """Swap the folders ``drop`` for ``add`` in one move, unless ``step`` is applied already.
-
-        ``newest`` is a time that no added row is after. It lets ``folders_in`` pass them over.
-        """
+    def restage(self, rows: DataFrame) -> list[str]:
+        """``stage`` a clustered copy of stored rows, and verify that none was lost, added or changed."""
+        folders = self.stage(self.clustered(rows))
+        if _checksum(self.read(folders)) != _checksum(rows):
+            raise TableError(f"the rewritten rows of {self.path} differ from the original")
+        return folders
+
+    def commit(self, base: Version, add: Sequence[str], drop: Sequence[str] = (), **marks: int) -> Version:
+        """Swap the folders ``drop`` for ``add`` in one move, provided that ``base`` is still the latest."""
         dropped = set(drop)
-        added_times = dict.fromkeys(add, newest.isoformat()) if newest else {}
-        while not (base := self.version()).includes(step):
-            if not dropped.issubset(base.folders):
-                raise TableError(f"another job rewrote the same rows of {self.path}; run this again")
-            changed = Version(
-                number=base.number + 1,
-                columns=self.schema.simpleString(),
-                folders=[folder for folder in base.folders if folder not in dropped] + list(add),
-                steps={**base.steps, step.writer: step.number} if step else base.steps,
-                newest={name: at for name, at in base.newest.items() if name not in dropped} | added_times,
-            )
-            if self._publish(changed):
-                return
-
-    def append(self, rows: DataFrame, step: Step | None = None, newest: datetime | None = None) -> list[str]:
-        return self.replace([], rows, step, newest)
-
-    def replace(
-        self,
-        folders: Sequence[str],
-        rows: DataFrame,
-        step: Step | None = None,
-        newest: datetime | None = None,
-    ) -> list[str]:
-        """Put ``rows`` in the place of ``folders``; return theirs, or none if ``step`` was applied."""
-        if self.version().includes(step):
-            return []
-        staged = self.stage(rows)
-        self.commit(staged, folders, step, newest)
-        return staged
+        folders = [folder for folder in base.folders if folder not in dropped] + list(add)
+        changed = Version(base.number + 1, self.schema.simpleString(), folders, base.marks | marks, base.name)
+        is_latest = self._versions.last() == base.number
+        if not (is_latest and self._versions.publish(self._versions.draft(), changed.number, vars(changed))):
+            raise TableError(f"another job changed {self.path} meanwhile; run this again")
+        self._update_view()
+        return changed
+
+    def overwrite(self, rows: DataFrame) -> None:
+        base = self.settled()
+        self.commit(base, self.stage(rows), base.folders)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Put ``rows`` in the place of the partitions that they fall into, and keep the others."""
-        staged = self.stage(self.clustered(rows))
+        base, staged = self.settled(), self.stage(self.clustered(rows))
         renewed = set(map(partition_of, staged))
-        self.commit(staged, [folder for folder in self.folders() if partition_of(folder) in renewed])
-
-    def folders_since(self, earlier: Version) -> list[str]:
-        """The folders that were added after ``earlier``."""
-        known = set(earlier.folders)
-        return [folder for folder in self.folders() if folder not in known]
+        self.commit(base, staged, [folder for folder in base.folders if partition_of(folder) in renewed])
 
     def superseded(self, keep_versions: int = 1) -> list[str]:
-        """The paths of the table's own folders that only versions before the last few list."""
-        old = self._old_numbers(keep_versions)
+        """The folders that only the versions before the last few need. They may be removed, in this order."""
+        old = self._versions.numbers()[: -max(keep_versions, 1)]
         if not old:
             return []
-        former = {folder for number in old for folder in self.version(number).folders}
-        unused = former.difference(self.version(old[-1] + 1).folders)
-        paths = (f"{self.path}/data/{folder}" for folder in sorted(unused) if is_own(folder))
-        return list(filter(self._storage.exists, paths))
-
-    def superseded_versions(self, keep_versions: int = 1) -> list[str]:
-        """The files of the versions before the last few. They may be removed, in this order."""
-        return list(map(self._version_file, self._old_numbers(keep_versions)))
-
-    def _old_numbers(self, keep_versions: int) -> list[int]:
-        return self._version_numbers()[: -max(keep_versions, 1)]
-
-    def _version_numbers(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in self._storage.names(f"{self.path}/versions")]
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/versions/{number:010d}.json"
-
-    def _publish(self, version: Version) -> bool:
-        """Write a version file, and tell whether it was this writer's that got the number."""
-        file = self._version_file(version.number)
-        won = self._storage.publish_text(file, json.dumps(vars(version)))
-        if not won and not self._storage.exists(file):
-            raise TableError(f"cannot write {file}")
-        return won
-
-
-def is_own(folder: str) -> bool:
-    """Whether the table wrote ``folder``, rather than sharing it with the data it is a copy of."""
-    return folder.startswith(_OWN_FOLDER)
+        kept = self.version(old[-1] + 1)
+        unused = {folder for number in old for folder in self.version(number).folders}.difference(kept.folders)
+        taken_in = (number for number in self._spare_batches() if number <= kept.marks.get(_TAKEN_IN, -1))
+        paths = [*(f"{self._data}/{folder}" for folder in sorted(unused)), *map(self.journal.folder, taken_in)]
+        return [*filter(self._storage.exists, paths), *map(self._versions.folder, old)]
+
+    def statements(self, name: str) -> list[str]:
+        """Plain Spark SQL that makes the table, as it is now and with later appends, the view ``name``."""
+        version, path = self.version(), self._storage.qualified(self.path)
+        columns = [f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self._partitioned_schema]
+        select = f"SELECT {', '.join([*columns, *(f'{sql} AS {alias}' for alias, sql in self.derived.items())])}"
+        preparation, appended = self._appended_in_sql(name)
+        query = f"{select} FROM {appended} WHERE {self._not_taken_in(version.marks.get(_TAKEN_IN, -1))}"
+        if version.folders:
+            in_force = ", ".join(map(catalog.quoted, version.folders))
+            listed = f"{self._folder_name('write', *self.partitions)} IN ({in_force})"
+            query += f" UNION ALL {select} FROM {catalog.parquet_at(self.spark, self._data)} WHERE {listed}"
+        return catalog.view_statements(name, path, query, preparation)
+
+    def _appended(self, version: Version, schema: StructType) -> DataFrame:
+        """The rows that ``version`` has not taken in, with their position."""
+        positioned = StructType([*self._partitioned_schema, optional(self.position, LongType())])
+        rows = read_folders(self.spark, self.path, [self.path] * self._has_appended(), positioned)
+        return rows.where(self._not_taken_in(version.marks.get(_TAKEN_IN, -1))).select(*schema.names, self.position)
+
+    def _has_appended(self) -> bool:
+        return self.journal.last() >= 0
+
+    def _not_taken_in(self, mark: int) -> str:
+        return f"{self.position} > {mark}"
+
+    def _appended_in_sql(self, name: str) -> tuple[list[str], str]:
+        """Statements to run first, and what to select the appended rows from."""
+        # SQL learns a folder's columns from a file, so there is always one, without rows.
+        sample = "/".join([self.journal.folder(-1), *(f"{level}={_NULL_PARTITION}" for level in self.partitions)])
+        if not self._storage.exists(f"{sample}/_SUCCESS"):
+            self.read([]).drop(*self.partitions).write.parquet(sample, "append")
+        return [], catalog.parquet_at(self.spark, self.path)
+
+    def _spare_batches(self) -> list[int]:
+        return self.journal.expired()
+
+    @cached_property
+    def _partitioned_schema(self) -> StructType:
+        return self.read([]).withColumns(self.partitions).schema
+
+    def _folder_name(self, *levels: str) -> str:
+        parts = "".join(f", '{level}=' || coalesce(string({level}), '{_NULL_PARTITION}')" for level in levels)
+        return f"concat_ws('/'{parts})"
+
+    def _may_use(self, name: str) -> bool:
+        return catalog.path_of(self.spark, name) in (None, self._storage.qualified(self.path))
+
+    def _update_view(self) -> None:
+        """Repeats until the view shows the latest version, in case another writer got in between."""
+        shown = None
+        while (version := self.version()).name and version != shown and self._may_use(version.name):
+            catalog.run_statements(self.spark, self.statements(version.name))
+            shown = version
 
 
 def partition_of(folder: str) -> str:
-    """The ``name=value`` part of one of a table's own folders."""
+    """The ``name=value`` part of one of a table's rewritten folders."""
     return folder.partition("/")[2]
 
 
-def _checked_column(column: StructField) -> str:
-    """SQL for a column in its declared type. Spark's Parquet writer lets nulls into any column."""
-    value = f"CAST({column.name} AS {column.dataType.simpleString()})"
-    if not column.nullable:
-        value = f"coalesce({value}, raise_error('required column {column.name} is null'))"
-    return f"{value} AS {column.name}"
+def _checksum(rows: DataFrame) -> tuple:
+    """The number of rows and the sum of their hashes, which no order or file layout changes."""
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first())

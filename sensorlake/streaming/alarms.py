@@ -5,6 +5,8 @@ all in streaming state would grow it forever, so they go to a table, and each ba
 again just the minutes that it touches.
 """
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,8 +17,9 @@ from sensorlake.plans.throttling import alarm_states, throttle_datapoints
 from sensorlake.schemas import STREAM_METRICS, required
 from sensorlake.session import cached
 from sensorlake.settings import Settings
+from sensorlake.sources.journal import Journal, Step
 from sensorlake.sources.log import stream_files
-from sensorlake.sources.table import Step, Table
+from sensorlake.sources.table import Table, partition_of
 from sensorlake.streaming import runner
 
 JOB = "throughput_alarms"
@@ -35,34 +38,30 @@ ALARM_STATES = StructType(
 )
 
 
-def _by_date(spark: SparkSession, path: str, schema: StructType) -> Table:
-    return Table(spark, path, schema, {"period_date": F.to_date("period_start")})
-
-
 def alarms_table(spark: SparkSession, lake: str) -> Table:
-    return _by_date(spark, f"{lake}/{JOB}", ALARM_STATES)
-
-
-def datapoints_table(spark: SparkSession, lake: str) -> Table:
-    return _by_date(spark, f"{lake}/{JOB}_datapoints", _DATAPOINTS)
+    return Table(spark, f"{lake}/{JOB}", ALARM_STATES, {"period_date": F.to_date("period_start")})
 
 
 def start(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Keep the alarm table current. ``settings.source`` holds the monitoring datapoints."""
     alarms = alarms_table(spark, settings.lake).create_if_missing()
-    datapoints = datapoints_table(spark, settings.lake).create_if_missing()
+    # Each batch notes the newest period up to it, so older batches need not be opened.
+    datapoints = Journal(spark, settings.path(f"{JOB}_datapoints"), _DATAPOINTS)
 
     def update(batch: DataFrame, step: Step) -> None:
         with cached(batch):
-            span = datapoints.partition_names(), F.min("period_start"), F.max("period_start")
-            dates, first, last = batch.agg(*span).first()
+            first, last = batch.agg(F.min("period_start"), F.max("period_start")).first()
+            if first is None:
+                return
             touched = is_between("period_start", first, last)
-            folders = datapoints.folders_in(dates, since=first)
-            new = batch.distinct().subtract(datapoints.read(folders).where(touched))
-            folders += datapoints.append(new, step, last)
-        current = alarm_states(datapoints.read(folders).where(touched))
-        outdated = alarms.folders_in(dates)
-        alarms.replace(outdated, alarms.read(outdated).where(~touched).unionByName(current), step)
+            reaching = takewhile(lambda noted: noted[1]["newest"] >= str(first), datapoints.notes_backward())
+            numbers = {number for number, _ in reaching}
+            new = batch.distinct().subtract(datapoints.read(numbers).where(touched))
+            numbers.add(datapoints.append(new, step, newest=max(str(last), datapoints.note().get("newest", ""))))
+        base, dates = alarms.version(), [f"period_date={moment.date()}" for moment in (first, last)]
+        outdated = [folder for folder in base.folders if dates[0] <= partition_of(folder) <= dates[1]]
+        current = alarm_states(datapoints.read(numbers).where(touched))
+        alarms.commit(base, alarms.stage(alarms.read(outdated).where(~touched).unionByName(current)), outdated)
 
     metrics = stream_files(spark, runner.in_bounded_batches(spark, settings), STREAM_METRICS)
     return runner.start_batches(throttle_datapoints(metrics), settings, JOB, update)

@@ -5,7 +5,7 @@ up none of the others, and later resumes from its own position.
 """
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from sensorlake.settings import Settings, require_positive
 from sensorlake.sources.lake import hot_view, lakehouse_table
 from sensorlake.sources.log import read_log
 from sensorlake.streaming import cold_path, hot_path, raw_path, runner
-from sensorlake.streaming.progress import ProgressRecorder
+from sensorlake.streaming.progress import ProgressRecorder, progress_table
 
 _POLL_SECONDS = 0.05
 
@@ -39,8 +39,12 @@ def start(
     )
 
 
-def supervise(spark: SparkSession, settings: Settings, queries: Sequence[StreamingQuery]) -> None:
-    """Record the queries' progress until all have ended, then raise the first failure, if any.
+def supervise(
+    spark: SparkSession,
+    settings: Settings,
+    start_jobs: Callable[[SparkSession, Settings], StreamingQuery | list[StreamingQuery]] = start,
+) -> None:
+    """Run jobs, by default all paths, and record their progress. When all have ended, raise the first failure.
 
     A failure is logged when it happens, and the other queries go on.
     """
@@ -49,26 +53,28 @@ def supervise(spark: SparkSession, settings: Settings, queries: Sequence[Streami
     def record_progress() -> None:
         """Ingestion matters more than its monitoring, so a failure here stops nothing."""
         try:
-            recorder.record(queries, read_log(spark, settings) if settings.reads_files else None)
+            recorder.record(read_log(spark, settings) if settings.reads_files else None)
         except Exception:
             runner.LOGGER.exception("could not record the jobs' progress")
 
-    running = list(queries)
     failures: list[StreamingQueryException] = []
-    recorded_at = time.monotonic()
-    try:
-        while running:
-            time.sleep(_POLL_SECONDS)
-            for query in [query for query in running if not query.isActive]:
-                running.remove(query)
-                if failure := query.exception():
-                    runner.LOGGER.error("%s failed: %s", runner.job_of(query), failure)
-                    failures.append(failure)
-            if not running or time.monotonic() - recorded_at >= settings.interval_seconds:
-                recorded_at = time.monotonic()
-                record_progress()
-    finally:
-        runner.stop(*running)
+    with recorder:
+        running = runner.start_together(lambda: start_jobs(spark, settings))
+        recorded_at = time.monotonic()
+        try:
+            while running:
+                time.sleep(_POLL_SECONDS)
+                for query in [query for query in running if not query.isActive]:
+                    running.remove(query)
+                    if failure := query.exception():
+                        runner.LOGGER.error("%s failed: %s", runner.job_of(query), failure)
+                        failures.append(failure)
+                if time.monotonic() - recorded_at >= settings.interval_seconds:
+                    recorded_at = time.monotonic()
+                    record_progress()
+        finally:
+            runner.stop(*running)
+    record_progress()
     if failures:
         raise failures[0]
 
@@ -78,7 +84,14 @@ def all_paths_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The lake starts empty, so the readings are compared with the closed minutes of the same log.
     """
-    settings = runner.replay_settings(spark, data_dir, stateful=True)
-    supervise(spark, settings, start(spark, settings))
+    settings = runner.replay_settings(spark, data_dir)
+    supervise(spark, settings)
     view, lakehouse = hot_view(spark, settings.lake), lakehouse_table(spark, settings.lake)
     return latest_deviations(view.read(), lakehouse.read())
+
+
+def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job and batch while the paths drain the log: time, rows read, watermark, late drops, state and backlog."""
+    settings = runner.replay_settings(spark, data_dir)
+    supervise(spark, settings)
+    return progress_table(spark, settings.lake).existing().read()

@@ -1,97 +1,62 @@
 """Bringing a stalled consumer up to date from its saved shard positions, at a bounded rate.
 
-The backlog is first spooled into portions of a bounded number of records, in sequence order, which
-also saves it from expiring while it waits. The portions then enter the stream a few at a time.
-Whenever the job stops, everything up to the saved positions has been read, and a new start goes
-on with the next portion.
+Whenever the job stops, everything up to its saved positions has been read, and a new start goes on
+from there.
 """
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from sensorlake.functions import clock
+from sensorlake.functions.clock import utc_time
 from sensorlake.operators.lookup import attach
-from sensorlake.operators.records import is_retained, latest_arrival, payload_bytes
+from sensorlake.operators.records import is_retained, timestamp_literal
 from sensorlake.plans.consumers import reports_of
-from sensorlake.schemas import LOG, MAIN_STREAM, RECORD_SORT_KEY, SCAN_STATES, optional, required
-from sensorlake.session import cached
-from sensorlake.settings import Settings, require_positive
+from sensorlake.schemas import ARRIVAL, LOG, MAIN_STREAM, optional, required
+from sensorlake.settings import Settings
 from sensorlake.sources.datasets import load
-from sensorlake.sources.lake import by_arrival_date
-from sensorlake.sources.log import read_log, stream_log
-from sensorlake.sources.spool import Spool
-from sensorlake.sources.table import Step, Table
+from sensorlake.sources.journal import Journal
+from sensorlake.sources.log import positions_in, read_log
 from sensorlake.streaming import runner
+from sensorlake.streaming.paced import PacedReader, after
 
 STREET_PANELS_VIEW = "mv_street_panels"
-BATCH_RECORDS_PER_CORE = 500_000
 
-_STARTS = StructType(
-    [LOG["shard_id"], optional("start_sequence", LongType()), required("lost_records", LongType())]
-)
+_STARTS = StructType([LOG["shard_id"], optional("start_sequence", LongType()), required("lost_records", LongType())])
 
 
 class CatchUp:
     """One catch-up of the consumer ``view``, kept in the lake under ``name``.
 
-    It covers the backlog that there is when it first runs. A later stall needs a new name.
+    Where it starts and what has expired are settled when it first runs. A later stall needs a new name.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        settings: Settings,
-        view: str,
-        stream: str = MAIN_STREAM,
-        name: str | None = None,
+        self, spark: SparkSession, settings: Settings, view: str, stream: str = MAIN_STREAM, name: str | None = None
     ):
-        self._spark = spark
-        self._settings = settings
-        self._view = view
-        self._stream = stream
-        self._job = name or f"catch_up_{view}"
-        home = settings.path(self._job)
-        self._spool = Spool(spark, f"{home}/spool")
-        self._starts = Table(spark, f"{home}/starts", _STARTS)
-        self.records = Table(spark, f"{home}/records", LOG, by_arrival_date())
-        self.positions = Table(spark, f"{home}/positions", SCAN_STATES)
-
-    def run(
-        self,
-        scan_states: DataFrame,
-        batch_records: int | None = None,
-        pause_seconds: float = 0,
-        max_batches: int | None = None,
-    ) -> None:
-        """Read at most ``batch_records`` per batch, until done or for ``max_batches`` batches.
-
-        By default the batches suit the cluster. A batch takes one portion per core, and the first
-        run fixes the size of the portions, so a later run cannot ask for less than one of them.
+        self._spark, self._settings, self._view, self._stream = spark, settings, view, stream
+        name = name or f"catch_up_{view}"
+        self._starts = Journal(spark, settings.path(f"{name}/starts"), _STARTS)
+        self.reader = PacedReader(spark, settings, name)
+
+    def run(self, scan_states: DataFrame, batch_records: int | None = None, pause_seconds: float = 0) -> None:
+        """Read the backlog, at most ``batch_records`` per batch.
+
+        A ``sequence_number`` of ``scan_states`` that is text is taken for the source's own number.
         """
-        require_positive(batch_records=batch_records)
-        cores = self._spark.sparkContext.defaultParallelism
-        batch_records = batch_records or BATCH_RECORDS_PER_CORE * cores
-        if not self._spool.is_filled():
-            self._spool_backlog(scan_states, max(batch_records // cores, 1))
-        if self._spool.has_admitted():
-            self._read_admitted()
-        waiting = self._spool.waiting()
-        per_batch = max(batch_records // self._spool.portion_records(), 1)
-        for first in range(0, len(waiting), per_batch)[:max_batches]:
-            for portion in waiting[first : first + per_batch]:
-                self._spool.admit(portion)
-            self._read_admitted()
-            time.sleep(pause_seconds)
+        if self._starts.last() < 0:
+            self._settle_starts(scan_states)
+        now = self._starts.note()["now"]
+        retained = is_retained(timestamp_literal(now and utc_time(now)))
+        starts = self._starts.read().withColumnRenamed("start_sequence", "sequence_number")
+        runner.finish(self.reader.start(batch_records, lambda log: after(log.where(retained), starts), pause_seconds))
 
     def report(self) -> DataFrame:
         """Per shard: where it started, what had expired, what has been read and where it is now."""
-        read = self.records.read().groupBy("shard_id").agg(
-            F.count("*").alias("read_records"),
-            F.sum(payload_bytes()).alias("read_bytes"),
-            F.max("sequence_number").alias("end_sequence"),
+        read = self.reader.batches().groupBy("shard_id").agg(
+            F.sum("record_count").alias("read_records"),
+            F.sum("payload_bytes").alias("read_bytes"),
+            F.max("last_sequence").alias("end_sequence"),
         )
         return (
             self._starts.read()
@@ -100,39 +65,18 @@ class CatchUp:
             .withColumn("end_sequence", F.coalesce("end_sequence", "start_sequence"))
         )
 
-    def _spool_backlog(self, scan_states: DataFrame, portion_records: int) -> None:
-        log = read_log(self._spark, self._settings)
-        starts = (
-            reports_of(scan_states, self._stream, self._view)
-            .groupBy("shard_id")
-            .agg(F.max("sequence_number").alias("start_sequence"))
-        )
-        placed = attach(log, starts, ["shard_id"], "left")
+    def _settle_starts(self, scan_states: DataFrame) -> None:
+        log = read_log(self._spark, self._settings, with_payloads=False)
+        now = log.agg(F.max(ARRIVAL)).first()[0]
+        starts = positions_in(log, reports_of(scan_states, self._stream, self._view)).toDF("shard_id", "start_sequence")
         start, sequence = F.col("start_sequence"), F.col("sequence_number")
-        unread, retained = start.isNull() | (sequence > start), is_retained(latest_arrival(log))
-
-        shards = placed.groupBy("shard_id", "start_sequence").agg(
-            F.count_distinct(F.when(unread & ~retained, sequence)).alias("lost_records")
+        lost = (start.isNull() | (sequence > start)) & ~is_retained(timestamp_literal(now))
+        shards = (
+            attach(log, starts, ["shard_id"], "left")
+            .groupBy("shard_id", "start_sequence")
+            .agg(F.count_distinct(F.when(lost, sequence)).alias("lost_records"))
         )
-        self._starts.replace(self._starts.folders(), shards)
-        self._spool.fill_in_order(placed.where(unread & retained), RECORD_SORT_KEY, portion_records)
-
-    def _read_admitted(self) -> None:
-        settings = Settings(self._spool.source, self._settings.lake)
-        stream = stream_log(self._spark, settings)
-        runner.finish(runner.start_batches(stream, settings, self._job, self._store))
-
-    def _store(self, batch: DataFrame, step: Step) -> None:
-        with cached(batch):
-            self.records.append(batch, step)
-            positions = batch.groupBy("shard_id").agg(
-                F.lit(self._stream).alias("stream_name"),
-                F.lit(self._view).alias("view_name"),
-                clock.without_zone(F.current_timestamp()).alias("record_time"),
-                F.max("sequence_number").alias("sequence_number"),
-                F.lit("ok").alias("status"),
-            )
-            self.positions.append(positions, step)
+        self._starts.append(shards, after=-1, now=now and now.isoformat())
 
 
 def backlog_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:

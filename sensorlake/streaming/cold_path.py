@@ -5,111 +5,123 @@ end. Events for a minute that is already written are dropped. Open minutes live
 and survive a restart. Records that cannot be decoded go to the quarantine.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions import clock
 from sensorlake.operators import decode
-from sensorlake.operators.windows import event_averages, in_closed_minutes
+from sensorlake.operators.windows import closed_minutes
 from sensorlake.plans.quarantine import quarantine_table
-from sensorlake.schemas import AGGREGATES, RECORD_KEY, WINDOW_KEY
+from sensorlake.schemas import AGGREGATES, LAKEHOUSE_TABLE, LOG
+from sensorlake.session import cached
 from sensorlake.settings import Settings
 from sensorlake.sources.catalog import create_table_if_missing
-from sensorlake.sources.lake import append_new, lakehouse_table
-from sensorlake.sources.log import stream_log_for_parsing
+from sensorlake.sources.journal import RecordJournal, Step
+from sensorlake.sources.lake import Lakehouse, lakehouse_table
 from sensorlake.streaming import runner
+from sensorlake.streaming.staging import staged_rows, start_staged
 
 JOB = "cold_path"
-QUARANTINE_JOB = "cold_path_quarantine"
-
-
-def closed_minutes(events: DataFrame) -> DataFrame:
-    """A stream of events as a stream of lakehouse rows."""
-    end = clock.minute_end(F.col("event_time_millis")).alias("event_time_millis")
-    return (
-        in_closed_minutes(events.select(*RECORD_KEY, *WINDOW_KEY, *decode.AVERAGED))
-        .groupBy("sensor_id", "minute", end)
-        .agg(*event_averages())
-        .select(AGGREGATES.names)
-    )
-
+AVERAGING_JOB = "cold_path_averages"
+EVENT_COLUMNS = "sensor_id string, event_time_millis long, temperature double, air_quality_index int"
 
-def closed_minutes_by_live_clock(log: DataFrame) -> DataFrame:
-    """``closed_minutes`` with the current time for unusable timestamps and ends up to 1970.
-
-    The current time is the batch's, which Spark repeats when it runs a batch again. It is right
-    only for a live log: in old data, one such event moves the watermark to today. And a record
-    without a usable timestamp counts again if it is redelivered in a later minute.
-    """
-    now = F.unix_millis(F.current_timestamp())
-    readings = decode.log_readings(log, decode.AVERAGED).fillna(0, list(decode.AVERAGED))
-    events = decode.with_sensor_clock(readings, earliest_millis=-clock.LAST_MS)
-    minutes = closed_minutes(events.withColumn("event_time_millis", F.coalesce("clock_millis", now)))
-    end = F.col("event_time_millis")
-    return minutes.withColumn("event_time_millis", F.when(end > 0, end).otherwise(now))
 
+def staged_events(spark: SparkSession, lake: str, job: str = JOB) -> RecordJournal:
+    return staged_rows(spark, lake, job, EVENT_COLUMNS)
 
-def _windows(log: DataFrame, live_clock: bool) -> DataFrame:
-    if live_clock:
-        return closed_minutes_by_live_clock(log)
-    return closed_minutes(decode.decode_events(log, decode.AVERAGED))
 
-
-def start_averaging(
+def start(
     spark: SparkSession,
     settings: Settings,
     live_clock: bool = False,
     catalog_table: str | None = None,
     catalog_format: str = "parquet",
-) -> StreamingQuery:
-    """Append each closed minute to the lakehouse table, which is created if it is missing.
+) -> list[StreamingQuery]:
+    """Average the readings per sensor and minute, and quarantine what cannot be decoded.
+
+    The windows go to the lake's own table, or else to ``catalog_table`` in any format that the
+    session has a streaming sink for, such as Iceberg. Either is created if it is missing.
 
-    That is the lake's own table, or else ``catalog_table`` in any format that the session has a
-    streaming sink for, such as Iceberg.
+    With ``live_clock``, the current time stands in for unusable timestamps and for window ends up to
+    1970. That is right only for a live log: in old data, one such event moves the watermark to today.
     """
-    windows = _windows(stream_log_for_parsing(spark, settings), live_clock)
     if catalog_table:
         create_table_if_missing(spark, catalog_table, AGGREGATES, catalog_format)
-        return runner.start_to_catalog(windows, settings, JOB, catalog_table, catalog_format)
-    table = lakehouse_table(spark, settings.lake).create_if_missing()
-    return runner.start_appending(windows, settings, JOB, table)
+    else:
+        lakehouse_table(spark, settings.lake).create_if_missing(settings.catalog_name(LAKEHOUSE_TABLE))
 
+    def start_second(pace: Settings) -> StreamingQuery:
+        events = staged_events(spark, settings.lake).stream()
+        if not catalog_table:
+            return start_averaging(events, pace, live_clock)
+        windows = _windows(events, live_clock).select(AGGREGATES.names)
+        return runner.start_to_catalog(windows, pace, AVERAGING_JOB, catalog_table, catalog_format)
 
-def start_quarantine(spark: SparkSession, settings: Settings) -> StreamingQuery:
-    """Set undecodable records aside, in a query of its own so that no watermark thins them out."""
-    quarantine = quarantine_table(spark, settings.lake).create_if_missing()
-    log = stream_log_for_parsing(spark, runner.in_bounded_batches(spark, settings))
-    return runner.start_batches(
-        decode.rejected_records(log), settings, QUARANTINE_JOB, lambda batch, _: append_new(quarantine, batch)
-    )
+    by_chosen_clock = partial(parse, live_clock=live_clock)
+    return start_staged(spark, settings, JOB, by_chosen_clock, storing(spark, settings), start_second)
 
 
-def start(
-    spark: SparkSession,
-    settings: Settings,
-    live_clock: bool = False,
-    catalog_table: str | None = None,
-    catalog_format: str = "parquet",
-) -> list[StreamingQuery]:
-    """Average the readings per sensor and minute, and quarantine what cannot be decoded."""
-    return runner.start_together(
-        lambda: start_averaging(spark, settings, live_clock, catalog_table, catalog_format),
-        lambda: start_quarantine(spark, settings),
-    )
+def parse(log: DataFrame, live_clock: bool = False) -> DataFrame:
+    """Every record as an event, or, if it has no ``sensor_id``, with its payload."""
+    readings = decode.readings_or_payloads(log, decode.AVERAGED).fillna(0, list(decode.AVERAGED))
+    if not live_clock:
+        return decode.with_event_time(readings)
+    timed = decode.with_sensor_clock(readings, earliest_millis=-clock.LAST_MS)
+    return timed.withColumn("event_time_millis", F.coalesce("clock_millis", F.unix_millis(F.current_timestamp())))
+
+
+def storing(spark: SparkSession, settings: Settings) -> Callable[[DataFrame, Step], None]:
+    """What the first stage does with a batch of ``parse``: stage its events and quarantine the rest."""
+    events = staged_events(spark, settings.lake)
+    quarantine = quarantine_table(spark, settings.lake).create_if_missing().journal
+
+    def store(batch: DataFrame, step: Step) -> None:
+        with cached(batch):
+            events.append_new(batch.where("sensor_id IS NOT NULL").select(events.schema.names), step)
+            quarantine.append_new(decode.rejected_records(batch.where("sensor_id IS NULL").select(LOG.names)), step)
+
+    return store
+
+
+def start_averaging(events: DataFrame, settings: Settings, live_clock: bool = False) -> StreamingQuery:
+    """The second stage: append each closed minute of a stream of events to the lake's table."""
+    table = lakehouse_table(events.sparkSession, settings.lake).create_if_missing()
+    windows = table.as_appended(_windows(events, live_clock))
+    return runner.start_parquet(windows, settings, AVERAGING_JOB, table.path, list(table.partitions))
+
+
+def start_printing(spark: SparkSession, settings: Settings, live_clock: bool = False) -> list[StreamingQuery]:
+    """Print every closing window instead of storing it, to watch a new deployment at work."""
+    job = f"{JOB}_console"
+    events = staged_events(spark, settings.lake, job)
+
+    def show(windows: DataFrame, _: Step) -> None:
+        for window in windows.toLocalIterator():
+            print(*(f"{name}={window[name]}" for name in AGGREGATES.names))
+
+    def start_second(pace: Settings) -> StreamingQuery:
+        return runner.start_batches(_windows(events.stream(), live_clock), pace, f"{job}_averages", show)
+
+    def events_of(log: DataFrame) -> DataFrame:
+        return parse(log, live_clock).where("sensor_id IS NOT NULL").select(events.schema.names)
+
+    return start_staged(spark, settings, job, events_of, events.append_new, start_second)
 
 
-def start_printing(
-    spark: SparkSession, settings: Settings, live_clock: bool = False, rows: int = 1000
-) -> StreamingQuery:
-    """Print the closing windows instead of storing them, to watch a new deployment at work."""
-    windows = _windows(stream_log_for_parsing(spark, settings), live_clock)
-    return runner.start_console(windows, settings, f"{JOB}_console", rows)
+def _windows(events: DataFrame, live_clock: bool) -> DataFrame:
+    """The current time is the batch's, which Spark repeats when it runs a batch again."""
+    minutes = closed_minutes(events).withColumn(Lakehouse.position, F.unix_millis("minute.end"))
+    end, now = F.col("event_time_millis"), F.unix_millis(F.current_timestamp())
+    return minutes.withColumn("event_time_millis", F.when(end > 0, end).otherwise(now)) if live_clock else minutes
 
 
 def _drain(spark: SparkSession, data_dir: str, live_clock: bool) -> DataFrame:
-    settings = runner.replay_settings(spark, data_dir, stateful=True)
-    runner.finish(*start(spark, settings, live_clock))
+    settings = runner.replay_settings(spark, data_dir)
+    runner.finish(start(spark, settings, live_clock))
     return lakehouse_table(spark, settings.lake).read()
 
 

@@ -1,19 +1,24 @@
 """Alerts on live readings that lie far from their sensor's history in the lakehouse table."""
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, StringType, StructType
 
 from sensorlake.operators.decode import view_rows
+from sensorlake.operators.lookup import Lookup
 from sensorlake.operators.profiles import Z_LIMIT, outliers, sensor_profiles
 from sensorlake.operators.windows import sound_windows
-from sensorlake.schemas import ARRIVAL, ENVELOPE, RECORD_KEY, RECORD_SORT_KEY, required
+from sensorlake.schemas import AGGREGATES, ARRIVAL, ENVELOPE, RECORD_KEY, RECORD_SORT_KEY, required
 from sensorlake.session import materialize
 from sensorlake.settings import Settings
 from sensorlake.sources.datasets import load
-from sensorlake.sources.lake import append_new, by_arrival_date, lakehouse_table
-from sensorlake.sources.log import stream_log_for_parsing
-from sensorlake.sources.table import Step, Table
+from sensorlake.sources.journal import RecordJournal, Step
+from sensorlake.sources.lake import by_arrival_date, lakehouse_table
+from sensorlake.sources.log import stream_log
+from sensorlake.sources.table import Table
 from sensorlake.streaming import runner
 
 JOB = "deviation_alerts"
@@ -31,7 +36,7 @@ ALERTS = StructType(
 
 
 def alerts_table(spark: SparkSession, lake: str) -> Table:
-    return Table(spark, f"{lake}/{JOB}", ALERTS, by_arrival_date())
+    return Table(spark, f"{lake}/{JOB}", ALERTS, by_arrival_date(), RecordJournal)
 
 
 def start(
@@ -39,28 +44,58 @@ def start(
     settings: Settings,
     history: DataFrame | None = None,
     z_limit: float = Z_LIMIT,
+    catalog_table: str | None = None,
+    reload_seconds: float = 0,
 ) -> StreamingQuery:
     """Append an alert, once, for each reading over ``z_limit`` spreads from its sensor's mean.
 
-    The baselines come from ``history``, by default the lake's own table, as it is at the start.
-    Only the few alerts are checked for repeats, so the job keeps no state and nothing is late.
+    The baselines come from ``history``, from ``catalog_table`` or else from the lake's own table, which
+    must exist. They are worked out again when its files have changed, but at most once in
+    ``reload_seconds``. Only the few alerts are checked for repeats, so there is no state and nothing is late.
     """
-    table = alerts_table(spark, settings.lake).create_if_missing()
-    if history is None:
-        history = lakehouse_table(spark, settings.lake).read()
-    baselines = sensor_profiles(sound_windows(history), ["sensor_id"])
+
+    def read_history() -> DataFrame:
+        if catalog_table:
+            spark.catalog.refreshTable(catalog_table)
+            return spark.table(catalog_table).select(AGGREGATES.names)
+        return lakehouse_table(spark, settings.lake).existing().read() if history is None else history
+
+    baselines = _Baselines(read_history, reload_seconds)
+    alerts = alerts_table(spark, settings.lake).create_if_missing().journal
     keep = [ARRIVAL, *RECORD_KEY, "sensor_id"]
-    readings = view_rows(stream_log_for_parsing(spark, runner.in_bounded_batches(spark, settings)))
+    readings = view_rows(stream_log(spark, runner.in_bounded_batches(spark, settings), JOB))
 
     def alert(batch: DataFrame, step: Step) -> None:
+        profiles = baselines.current()
         # A join without a broadcast reads its input twice, and the batch is costly to decode.
-        decoded = batch if baselines.fits_broadcast else materialize(batch)
-        append_new(table, outliers(decoded, baselines, keep, z_limit), [*RECORD_SORT_KEY, "measure"], step)
+        decoded = batch if profiles.fits_broadcast else materialize(batch)
+        alerts.append_new(outliers(decoded, profiles, keep, z_limit), step, [*RECORD_SORT_KEY, "measure"])
 
     narrow = readings.select(*keep, "temperature", "air_quality_index")
     return runner.start_batches(narrow, settings, JOB, alert)
 
 
+class _Baselines:
+    """The sensors' profiles, following a history that grows."""
+
+    def __init__(self, read_history: Callable[[], DataFrame], reload_seconds: float):
+        self._read_history, self._reload_seconds = read_history, reload_seconds
+        self._load(read_history())
+
+    def current(self) -> Lookup:
+        if time.monotonic() >= self._fresh_until:
+            history = self._read_history()
+            # Some table formats do not tell their files, and then may always have changed.
+            if not self._files or set(history.inputFiles()) != self._files:
+                self._load(history)
+        return self._profiles
+
+    def _load(self, history: DataFrame) -> None:
+        self._files = set(history.inputFiles())
+        self._profiles = sensor_profiles(sound_windows(history), ["sensor_id"])
+        self._fresh_until = time.monotonic() + self._reload_seconds
+
+
 def live_deviation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log against the stored history and return the alerts that it raised.
 

@@ -5,6 +5,8 @@ row, so it can be repeated or interrupted at any point. New attributes need no c
 view: they are in ``raw_payload``. Every refresh leaves a note in the refresh log.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,12 +14,14 @@ from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
 from sensorlake.functions import clock
 from sensorlake.operators.decode import view_rows
-from sensorlake.schemas import HOT_VIEW, MAIN_STREAM, optional, required
-from sensorlake.session import cached
+from sensorlake.operators.records import timestamp_literal
+from sensorlake.schemas import ARRIVAL, HOT_VIEW, MAIN_STREAM, optional, required
+from sensorlake.session import cached, local_frame
 from sensorlake.settings import Settings
-from sensorlake.sources.lake import hot_view, not_yet_in
+from sensorlake.sources.journal import Step
+from sensorlake.sources.lake import hot_view
 from sensorlake.sources.log import stream_log
-from sensorlake.sources.table import Step, Table
+from sensorlake.sources.table import Table
 from sensorlake.streaming import runner
 
 JOB = "hot_path"
@@ -38,49 +42,44 @@ def refresh_log(spark: SparkSession, lake: str) -> Table:
     return Table(spark, f"{lake}/refresh_log", REFRESH_LOG)
 
 
-def start(spark: SparkSession, settings: Settings) -> StreamingQuery:
-    """Create the view if it is missing and refresh it, once or at every interval."""
-    view = hot_view(spark, settings.lake).create_if_missing()
-    notes = refresh_log(spark, settings.lake).create_if_missing()
+def start(spark: SparkSession, settings: Settings, arrived_before: datetime | None = None) -> StreamingQuery:
+    """Create the view if it is missing and refresh it, once or at every interval.
+
+    A refresh up to ``arrived_before`` keeps a read position of its own, so it takes nothing from a later one.
+    """
+    view = hot_view(spark, settings.lake).create_if_missing(settings.catalog_name(HOT_VIEW)).journal
+    notes = refresh_log(spark, settings.lake).create_if_missing().journal
 
     def refresh_from(batch: DataFrame, step: Step) -> None:
-        refresh_type = _refresh_type(view, settings)
+        refresh_type = "full" if not view.shards() else "incremental" if settings.continuous else "manual"
         try:
             with cached(batch):
-                new = not_yet_in(view, batch)
                 # Payloads are parsed last, so copies and known records cost no parsing.
-                view.append(view_rows(new.rows), newest=new.newest)
+                view.append_new(batch, step, typed=view_rows)
                 positions = batch.groupBy("shard_id").agg(F.max("sequence_number"))
                 notes.append(_note(positions, refresh_type, "ready"), step)
         except Exception:
             notes.append(_note(_no_positions(spark), refresh_type, "failed"))
             raise
 
-    log = stream_log(spark, runner.in_bounded_batches(spark, settings))
-    return runner.start_batches(log, settings, JOB, refresh_from)
+    job = f"{JOB}_before_{arrived_before:%Y%m%dT%H%M%S%f}" if arrived_before else JOB
+    log = stream_log(spark, runner.in_bounded_batches(spark, settings), job)
+    if arrived_before:
+        log = log.where(F.col(ARRIVAL) < timestamp_literal(arrived_before))
+    return runner.start_batches(log, settings, job, refresh_from)
 
 
-def refresh(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Refresh on demand, and tell per shard what was added and what the view holds now."""
+def refresh(spark: SparkSession, settings: Settings, arrived_before: datetime | None = None) -> DataFrame:
+    """Refresh on demand, and tell per shard, without reading the view, what was added and what it holds now."""
     if settings.continuous:
         raise ValueError("a refresh on demand runs once; use start() to refresh continuously")
-    view, notes = hot_view(spark, settings.lake), refresh_log(spark, settings.lake)
-    view_before, notes_before = view.version(), notes.version()
-    runner.finish(start(spark, settings))
-    if not notes.folders_since(notes_before):
+    view, notes = hot_view(spark, settings.lake).journal, refresh_log(spark, settings.lake).journal
+    before, last_note = view.shards(), notes.last()
+    runner.finish(start(spark, settings, arrived_before))
+    if notes.last() == last_note:
         notes.append(_note(_no_positions(spark), "manual", "ready"))
-
-    earlier = view.read(view_before.folders).withColumn("added", F.lit(False))
-    added = view.read(view.folders_since(view_before)).withColumn("added", F.lit(True))
-    return (
-        earlier.union(added)
-        .groupBy("shard_id")
-        .agg(
-            F.count_if("added").alias("rows_added"),
-            F.count("*").alias("view_rows"),
-            F.max("sequence_number").alias("last_sequence_number"),
-        )
-    )
+    shards = [(shard, rows - before.get(shard, [0])[0], rows, last) for shard, (rows, last) in view.shards().items()]
+    return local_frame(spark, shards, "shard_id string, rows_added long, view_rows long, last_sequence_number long")
 
 
 def as_view_refreshes(notes: DataFrame, database: str, schema: str = "public") -> DataFrame:
@@ -107,12 +106,6 @@ def as_scan_states(notes: DataFrame, stream: str = MAIN_STREAM) -> DataFrame:
     )
 
 
-def _refresh_type(view: Table, settings: Settings) -> str:
-    if not view.folders():
-        return "full"
-    return "incremental" if settings.continuous else "manual"
-
-
 def _no_positions(spark: SparkSession) -> DataFrame:
     return spark.sql("SELECT NULL, NULL")
 

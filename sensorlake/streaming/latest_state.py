@@ -9,8 +9,9 @@ from sensorlake.functions.measures import MEASUREMENTS
 from sensorlake.operators.decode import decode_events
 from sensorlake.schemas import ARRIVAL, ENVELOPE, LOG_ORDER, RECORD_KEY, required
 from sensorlake.settings import Settings
-from sensorlake.sources.log import stream_log_for_parsing
-from sensorlake.sources.table import Step, Table
+from sensorlake.sources.journal import Step
+from sensorlake.sources.log import stream_log
+from sensorlake.sources.table import Table
 from sensorlake.streaming import runner
 
 JOB = "latest_state"
@@ -44,11 +45,12 @@ def newest_per_sensor(events: DataFrame) -> DataFrame:
 def start(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Merge each batch into the table, which readers see whole before and after."""
     table = state_table(spark, settings.lake).create_if_missing()
-    events = decode_events(stream_log_for_parsing(spark, settings)).select(LATEST_STATE.names)
+    log = stream_log(spark, runner.in_bounded_batches(spark, settings), JOB)
+    events = decode_events(log).select(LATEST_STATE.names)
 
-    def upsert(batch: DataFrame, step: Step) -> None:
-        stored = table.folders()
-        table.replace(stored, newest_per_sensor(batch.union(table.read(stored))), step)
+    def upsert(batch: DataFrame, _: Step) -> None:
+        base = table.version()
+        table.commit(base, table.stage(newest_per_sensor(batch.union(table.read(base.folders)))), base.folders)
 
     return runner.start_batches(events, settings, JOB, upsert)
 

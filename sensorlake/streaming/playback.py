@@ -1,102 +1,67 @@
-"""Running the paths over a recorded log as it grew, to see what a stop or a backlog does to them.
+"""Running the paths over a recorded log with stops, to see what a restart does to them.
 
-A stored log is one backlog, in which nothing is late. Played back by arrival time, it shows what
-a restart at a given moment would drop, what each refresh would add and how a backlog drains.
+A stored log is one backlog, in which nothing is late. Cut by arrival time, it shows what a restart
+at a given moment would drop and what each refresh would add.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators.records import timestamp_literal
 from sensorlake.schemas import ARRIVAL
-from sensorlake.session import scratch_path
 from sensorlake.settings import Settings
-from sensorlake.sources.datasets import load, load_for_parsing, location
+from sensorlake.sources.datasets import load
 from sensorlake.sources.lake import hot_view, lakehouse_table
-from sensorlake.sources.spool import Spool
-from sensorlake.streaming import all_paths, cold_path, hot_path, runner
-from sensorlake.streaming.progress import ProgressRecorder, progress_table
+from sensorlake.sources.log import stream_log
+from sensorlake.streaming import cold_path, hot_path, runner
 
 COLD_PATH_STOP = datetime(2025, 1, 1, 12, 0, 30)
 HOT_PATH_STOP = datetime(2025, 1, 1, 12)
-BACKLOG_STRETCHES = 3
 
-_POLL_SECONDS = 0.1
 
-
-def _spooled(log: DataFrame, stops: Sequence[datetime]) -> Spool:
-    """The log in stretches, numbered by how many of ``stops`` had come at a record's arrival."""
-    passed = [(F.col(ARRIVAL) >= timestamp_literal(stop)).cast("int") for stop in stops]
-    spool = Spool(log.sparkSession, scratch_path(log.sparkSession, "playback"))
-    spool.fill(log, sum(passed, F.lit(0)))
-    return spool
-
-
-def _runs(spool: Spool, stops: Sequence[datetime]) -> Iterator[int]:
-    """Each run's number, once the spool shows the log up to its stop; the last two see all of it."""
-    for stretch in range(len(stops) + 2):
-        spool.admit_through(stretch)
-        yield stretch + 1
-
-
-def cold_path_with_stops(log: DataFrame, lake: str, stops: Sequence[datetime]) -> DataFrame:
+def cold_path_with_stops(spark: SparkSession, settings: Settings, stops: Sequence[datetime]) -> DataFrame:
     """The windows that the cold path writes if it restarts at each of ``stops``, by ``run_number``.
 
-    A last run finds no new records and so adds nothing.
+    The log is parsed once, and only its narrow events are cut. A last run finds nothing new.
     """
-    spark, spool = log.sparkSession, _spooled(log, stops)
-    settings = runner.with_state_for(log, Settings(spool.source, lake))
-    table = lakehouse_table(spark, lake)
-    written = []
-    for number in _runs(spool, stops):
-        before = table.version()
-        runner.finish(cold_path.start_averaging(spark, settings))
-        written.append(table.read(table.folders_since(before)).withColumn("run_number", F.lit(number)))
-    return reduce(DataFrame.union, written)
-
-
-def refreshes_with_stops(log: DataFrame, lake: str, stops: Sequence[datetime]) -> DataFrame:
-    """Refresh the hot view at each of ``stops``, at the log's end and once more; report on each."""
-    spool = _spooled(log, stops)
-    settings = Settings(spool.source, lake)
+    parsed = cold_path.parse(stream_log(spark, runner.in_bounded_batches(spark, settings), cold_path.JOB))
+    runner.finish(runner.start_batches(parsed, settings, cold_path.JOB, cold_path.storing(spark, settings)))
+    events = cold_path.staged_events(spark, settings.lake).read()
+    so_far = cold_path.staged_events(spark, settings.lake, "arrived_so_far")
+    table, end, arrival = lakehouse_table(spark, settings.lake), F.col("event_time_millis"), F.col(ARRIVAL)
+
+    run_number = F.lit(1)
+    for since, until in pairwise(map(timestamp_literal, [datetime.min, *stops, datetime.max])):
+        if table.exists():
+            closed = table.read().agg(F.max(end)).first()[0]
+            run_number += F.coalesce(end > closed, F.lit(True)).cast("int")
+        so_far.append(events.where((arrival >= since) & (arrival < until)))
+        runner.finish(cold_path.start_averaging(so_far.stream(), settings))
+    runner.finish(cold_path.start_averaging(so_far.stream(), settings))
+    return table.read().withColumn("run_number", run_number)
+
+
+def refreshes_with_stops(spark: SparkSession, settings: Settings, stops: Sequence[datetime]) -> DataFrame:
+    """Refresh the hot view up to each of ``stops``, to the log's end and once more; report on each."""
     reports = (
-        hot_path.refresh(log.sparkSession, settings).select(F.lit(number).alias("refresh_number"), "*")
-        for number in _runs(spool, stops)
+        hot_path.refresh(spark, settings, stop).select(F.lit(number).alias("refresh_number"), "*")
+        for number, stop in enumerate([*stops, None, None], 1)
     )
     return reduce(DataFrame.union, reports)
 
 
-def progress_through_backlog(log: DataFrame, lake: str, stretches: int = BACKLOG_STRETCHES) -> DataFrame:
-    """The progress of all paths, running continuously, as the log reaches them in equal ``stretches``."""
-    spark = log.sparkSession
-    first, last = log.agg(F.min(ARRIVAL), F.max(ARRIVAL)).first()
-    stops = [first + (last - first) * part / stretches for part in range(1, stretches) if first]
-    spool = _spooled(log, stops)
-    live = Settings(spool.source, lake, continuous=True, interval_seconds=_POLL_SECONDS)
-    queries = all_paths.start(spark, runner.with_state_for(log, live))
-    try:
-        for portion in spool.waiting():
-            spool.admit(portion)
-            for query in queries:
-                query.processAllAvailable()
-    finally:
-        runner.stop(*queries)
-    ProgressRecorder(spark, lake).record(queries, log)
-    return progress_table(spark, lake).read()
-
-
 def cold_path_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the cold path in mid-minute and resume it: open minutes survive, closed ones stay closed.
 
     Returns the lakehouse rows with the ``run_number`` that wrote each. The second run drops the
     events whose minute the first had closed.
     """
-    log = load_for_parsing(spark, data_dir)
-    return cold_path_with_stops(log, scratch_path(spark, "lake"), [COLD_PATH_STOP])
+    return cold_path_with_stops(spark, runner.replay_settings(spark, data_dir), [COLD_PATH_STOP])
 
 
 def hot_path_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,14 +70,6 @@ def hot_path_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFram
     The first refresh sees the log up to ``HOT_PATH_STOP``, the others all of it. One row per refresh
     and shard, with the rows added, the shard's total and its greatest sequence number.
     """
-    lake = scratch_path(spark, "lake")
-    hot_view(spark, lake).create_if_missing(copy_of=location(data_dir, "stored_telemetry"))
-    return refreshes_with_stops(load(spark, data_dir, "sensor_log"), lake, [HOT_PATH_STOP])
-
-
-def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per path and batch while the log drains: time, rows read, watermark, late drops and backlog.
-
-    The log reaches the continuously running paths in three stretches of arrival time.
-    """
-    return progress_through_backlog(load_for_parsing(spark, data_dir), scratch_path(spark, "lake"))
+    settings = runner.replay_settings(spark, data_dir)
+    hot_view(spark, settings.lake).journal.append(load(spark, data_dir, "stored_telemetry"))
+    return refreshes_with_stops(spark, settings, [HOT_PATH_STOP])

@@ -1,21 +1,29 @@
 """The running jobs' own progress as a table, one row per job and batch."""
 
-from collections.abc import Iterable, Iterator
+import threading
 from datetime import datetime, timedelta
+from typing import Self
+from uuid import UUID
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+    StreamingQueryListener,
+)
 from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
 from sensorlake.functions import clock
 from sensorlake.operators.records import timestamp_literal
 from sensorlake.schemas import ARRIVAL, optional, required
+from sensorlake.session import local_frame
 from sensorlake.sources.log import READ_MARK
 from sensorlake.sources.table import Table
-from sensorlake.streaming.runner import job_of
+from sensorlake.streaming.runner import name_suffix
+
+_ANNOUNCEMENT_SECONDS = 60
 
 PROGRESS = StructType(
     [
@@ -26,6 +34,7 @@ PROGRESS = StructType(
         required("rows_read", LongType()),
         optional("watermark", TimestampNTZType()),
         required("late_rows_dropped", LongType()),
+        required("state_rows", LongType()),
         optional("read_up_to", TimestampNTZType()),
         optional("backlog_rows", LongType()),
         optional("backlog_ms", LongType()),
@@ -42,44 +51,69 @@ def progress_table(spark: SparkSession, lake: str) -> Table:
     return Table(spark, f"{lake}/stream_progress", PROGRESS)
 
 
-class ProgressRecorder:
-    """Appends the batches that queries have finished since it last looked."""
+class ProgressRecorder(StreamingQueryListener):
+    """Hears of every batch of the queries that are started for ``lake`` within its ``with`` block."""
 
     def __init__(self, spark: SparkSession, lake: str):
-        self._spark = spark
-        self._table = progress_table(spark, lake).create_if_missing()
-        self._last: dict[str, dict] = {}
-
-    def record(self, queries: Iterable[StreamingQuery], log: DataFrame | None = None) -> None:
-        """Backlogs are measured against ``log``, all that has arrived by now, if it is given."""
-        rows = [row for query in queries for row in self._new_rows(query)]
+        self._session, self._suffix = spark, name_suffix(lake)
+        self._table = progress_table(spark, lake)
+        self._heard: list[dict] = []
+        self._read_up_to: dict[str, datetime | None] = {}
+        self._running: set[UUID] = set()
+        self._changed = threading.Condition()
+
+    def __enter__(self) -> Self:
+        self._session.streams.addListener(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        """A query's end is announced after its last batch, and a little after it has stopped."""
+        with self._changed:
+            self._changed.wait_for(lambda: not self._running, _ANNOUNCEMENT_SECONDS)
+        self._session.streams.removeListener(self)
+
+    def record(self, log: DataFrame | None = None) -> None:
+        """Store the batches heard of since the last call, with their backlogs in ``log`` if it is given."""
+        rows = self._heard[:]
         if not rows:
             return
         if log is not None:
             _add_backlog(rows, log)
-        batches = pa.Table.from_pylist(rows, to_arrow_schema(PROGRESS))
-        self._table.append(self._spark.createDataFrame(batches, PROGRESS).coalesce(1))
-
-    def _new_rows(self, query: StreamingQuery) -> Iterator[dict]:
-        for report in query.recentProgress:
-            last = self._last.get(query.id, {"batch_id": -1, "read_up_to": None})
-            # Spark also reports triggers that found nothing to do.
-            if "addBatch" not in report.durationMs or report.batchId <= last["batch_id"]:
-                continue
-            mark = report.observedMetrics.get(READ_MARK)
-            micros = mark["arrival_micros"] if mark else None
-            newest = None if micros is None else clock.EPOCH + timedelta(microseconds=micros)
-            self._last[query.id] = {
-                "job": job_of(query),
+        batches = local_frame(self._session, (map(row.get, PROGRESS.names) for row in rows), PROGRESS)
+        self._table.create_if_missing().journal.append(batches.coalesce(1))
+        del self._heard[: len(rows)]
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        if (event.name or "").endswith(self._suffix):
+            self._running.add(event.runId)
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        report = event.progress
+        # Spark also reports triggers that found nothing to do.
+        if report.runId not in self._running or "addBatch" not in report.durationMs:
+            return
+        job, mark = report.name.removesuffix(self._suffix), report.observedMetrics.get(READ_MARK)
+        micros = mark["arrival_micros"] if mark else None
+        newest = None if micros is None else clock.EPOCH + timedelta(microseconds=micros)
+        self._read_up_to[job] = max(filter(None, (newest, self._read_up_to.get(job))), default=None)
+        self._heard.append(
+            {
+                "job": job,
                 "batch_id": report.batchId,
                 "refresh_time": _reported_time(report.timestamp),
                 "duration_ms": report.batchDuration,
                 "rows_read": report.numInputRows,
                 "watermark": _reported_time(report.eventTime.get("watermark")),
-                "late_rows_dropped": sum(s.numRowsDroppedByWatermark for s in report.stateOperators),
-                "read_up_to": max(filter(None, (newest, last["read_up_to"])), default=None),
+                "late_rows_dropped": sum(state.numRowsDroppedByWatermark for state in report.stateOperators),
+                "state_rows": sum(state.numRowsTotal for state in report.stateOperators),
+                "read_up_to": self._read_up_to[job],
             }
-            yield self._last[query.id]
+        )
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        with self._changed:
+            self._running.discard(event.runId)
+            self._changed.notify_all()
 
 
 def _add_backlog(rows: list[dict], log: DataFrame) -> None:

@@ -1,73 +1,141 @@
 """The raw path: every log record, byte for byte, in gzip files by year of arrival.
 
-The files carry no envelope, so a ledger of record keys tells what has been landed. A batch goes
+The files carry no envelope, so a ledger of record keys tells what has been taken. A batch goes
 through three steps, and after a failure in any of them the same batch runs again harmlessly:
 
 1. Its new records are packed into staged files, and the files' receipts are committed.
 2. The files with a receipt are moved into the archive.
 3. The records enter the ledger.
+
+Running continuously, the job looks at the log every second. While the buffer is neither full nor
+old, a batch skips the first two steps, and the ledger holds its payloads for a later one to land.
 """
 
+import threading
+import time
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import BinaryType, StructType
 
-from sensorlake.schemas import ARRIVAL, ENVELOPE, RECORD_KEY, required
+from sensorlake.operators.records import payload_bytes
+from sensorlake.schemas import ENVELOPE, LOG_ORDER, PAYLOAD, optional
 from sensorlake.session import cached
 from sensorlake.settings import Settings, require_positive
 from sensorlake.sources import archive_reader, archive_writer
-from sensorlake.sources.lake import by_arrival_date, not_yet_in
+from sensorlake.sources.journal import RecordJournal, Step
 from sensorlake.sources.log import stream_log
-from sensorlake.sources.table import Step, Table
+from sensorlake.sources.storage import Storage
+from sensorlake.sources.table import Table
 from sensorlake.streaming import runner
 
 JOB = "raw_path"
 ARCHIVE = "archive"
 BUFFER_BYTES = 5 * 1024 * 1024
 
-_RECEIPTS = StructType([*archive_writer.RECEIPTS, required("batch_id", LongType())])
-_LEDGER = StructType([ENVELOPE[name] for name in (*RECORD_KEY, ARRIVAL)])
+_LEDGER = StructType([*(ENVELOPE[name] for name in LOG_ORDER), optional(PAYLOAD, BinaryType())])
+_WATCH_SECONDS = 1
+# Each task closes its own last file early, so it should fill a few.
+_FILES_PER_TASK = 2
 
 
 def receipts_table(spark: SparkSession, lake: str) -> Table:
     """A row per landed file with the records and bytes that went into it."""
-    return Table(spark, f"{lake}/archive_receipts", _RECEIPTS)
+    return Table(spark, f"{lake}/archive_receipts", archive_writer.RECEIPTS)
+
+
+def ledger(spark: SparkSession, lake: str) -> RecordJournal:
+    return RecordJournal(spark, f"{lake}/archive_ledger", _LEDGER)
+
+
+def expired_folders(spark: SparkSession, lake: str) -> list[str]:
+    """The batches of the ledger whose records have all landed and cannot be delivered again."""
+    taken = ledger(spark, lake)
+    first_held = taken.note().get("buffer", {}).get("first_batch", taken.last())
+    return [taken.folder(number) for number in taken.expired() if number < first_held]
+
+
+class Landing:
+    """An archive, with the ledger and the receipts that are kept for it under ``home``."""
+
+    def __init__(self, spark: SparkSession, home: str, archive: str | None):
+        self.archive = archive or f"{home}/{ARCHIVE}"
+        self.ledger = ledger(spark, home)
+        self.receipts = receipts_table(spark, home).create_if_missing().journal
+
+    def land(self, packed: DataFrame, step: Step) -> None:
+        receipts = self.receipts.read([self.receipts.append(packed, step)])
+        if failed := archive_writer.deliver(receipts, self.archive):
+            runner.LOGGER.warning("%d files went to %s", failed, archive_reader.FAILED)
 
 
-def ledger_table(spark: SparkSession, lake: str) -> Table:
-    return Table(spark, f"{lake}/archive_ledger", _LEDGER, by_arrival_date())
+def watching(settings: Settings) -> Settings:
+    """``settings`` for a job that must notice a full buffer long before its interval is over."""
+    return replace(settings, interval_seconds=min(settings.interval_seconds, _WATCH_SECONDS))
 
 
 def start(
-    spark: SparkSession,
-    settings: Settings,
-    archive: str | None = None,
-    buffer_bytes: int = BUFFER_BYTES,
+    spark: SparkSession, settings: Settings, archive: str | None = None, buffer_bytes: int = BUFFER_BYTES
 ) -> StreamingQuery:
     """Land the log's payloads in gzip files under ``archive``, by default in the lake.
 
-    A file is closed when it holds ``buffer_bytes``, and at the latest with its batch, which is
-    every ``settings.interval_seconds`` when running continuously.
+    The buffer lands as soon as it holds ``buffer_bytes``, which is also the most that a file holds, or
+    when it is ``settings.interval_seconds`` old. A job that runs once lands everything.
     """
     require_positive(buffer_bytes=buffer_bytes)
-    archive = archive or settings.path(ARCHIVE)
-    receipts = receipts_table(spark, settings.lake).create_if_missing()
-    ledger = ledger_table(spark, settings.lake).create_if_missing()
-
-    def land(batch: DataFrame, step: Step) -> None:
-        with cached(batch):
-            new = not_yet_in(ledger, batch)
-            packed = archive_writer.pack(new.rows, archive, buffer_bytes)
-            folders = receipts.append(packed.withColumn("batch_id", F.lit(step.number)), step)
-            # A batch that runs again has written no folders; its receipts are among the old ones.
-            own = receipts.read(folders or None).where(F.col("batch_id") == step.number)
-            if failed := archive_writer.deliver(own, archive):
-                runner.LOGGER.warning("%d files went to %s", failed, archive_reader.FAILED)
-            ledger.append(new.rows, step, new.newest)
-
-    log = stream_log(spark, runner.in_bounded_batches(spark, settings))
-    return runner.start_batches(log, settings, JOB, land)
+    landing, alarm = Landing(spark, settings.lake, archive), _Alarm(spark, settings.checkpoint(f"{JOB}_alarms"))
+    taken = landing.ledger
+    patience = settings.interval_seconds if settings.continuous else 0
+
+    def take(batch: DataFrame, step: Step) -> None:
+        if taken.number_of(step) is not None:
+            return
+        last = taken.last()
+        buffer = taken.note().get("buffer") or {"first_batch": last + 1, "since": time.time(), "records": 0, "bytes": 0}
+        with cached(batch), cached(taken.unseen(batch).select(_LEDGER.names)) as new:
+            records, size = new.agg(F.count("*"), F.sum(payload_bytes())).first()
+            buffer |= {"records": buffer["records"] + records, "bytes": buffer["bytes"] + (size or 0)}
+            if not buffer["records"]:
+                return
+            wait = min(buffer["since"] + patience - time.time(), patience)
+            if wait > 0 and buffer["bytes"] < buffer_bytes and landing.receipts.number_of(step) is None:
+                taken.append(new, step, after=last, buffer=buffer)
+                alarm.ring_in(wait)
+                return
+            held = taken.read(range(buffer["first_batch"], last + 1))
+            due = new.union(held).coalesce(buffer["bytes"] // (_FILES_PER_TASK * buffer_bytes) + 1)
+            landing.land(archive_writer.pack(due, landing.archive, buffer_bytes), step)
+            taken.append(new.withColumn(PAYLOAD, F.lit(None)), step, after=last)
+
+    if taken.note().get("buffer"):
+        alarm.ring()
+    log = stream_log(spark, runner.in_bounded_batches(spark, settings), JOB)
+    return runner.start_batches(alarm.waking(log), watching(settings), JOB, take)
+
+
+class _Alarm:
+    """Makes a stream run a batch although its source is silent, by giving it an empty file to read."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder, self._storage = spark, folder, Storage(spark, folder)
+        self._timer: threading.Timer | None = None
+        self._storage.make_folder(folder)
+
+    def waking(self, stream: DataFrame) -> DataFrame:
+        return stream.union(self._spark.readStream.json(self._folder, stream.schema))
+
+    def ring(self) -> None:
+        self._storage.write_text(f"{self._folder}/{uuid.uuid4().hex}", "")
+
+    def ring_in(self, seconds: float) -> None:
+        if self._timer:
+            self._timer.cancel()
+        self._timer = threading.Timer(seconds, self.ring)
+        self._timer.daemon = True
+        self._timer.start()
 
 
 def landed_totals(receipts: DataFrame, files: DataFrame) -> DataFrame:

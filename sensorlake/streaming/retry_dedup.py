@@ -1,50 +1,42 @@
 """A clean copy of the log, without redelivered records and without producer retries.
 
 A producer that misses an acknowledgement sends the same bytes again, and the log takes them for
-a new record. Both kinds of duplicate are recognised by a table of fingerprints. It outlives
-restarts, and each batch of it, or each hour of a longer batch, is dropped once the log's retention
-has passed over it.
-"""
+a new record. Time is cut into slots as long as a retry may take. Within a slot, all records with
+the same sender and bytes but the first are retries, and the first is one if the slot before has
+one that is near enough. That takes one aggregation with map-side combining, however often a stuck
+producer repeats itself.
 
-from datetime import datetime, timedelta
+The slots are the job's only memory. They are streaming state, which outlives a restart and which
+the watermark evicts before any record in it has left the log.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BinaryType, LongType, StructType
+from pyspark.sql.types import LongType, StructType
 
 from sensorlake.functions import clock
-from sensorlake.operators.lookup import attach
-from sensorlake.operators.records import RETENTION, is_between
-from sensorlake.schemas import (
-    ARRIVAL,
-    ENVELOPE,
-    LOG,
-    LOG_ORDER,
-    PAYLOAD,
-    RECORD_KEY,
-    RECORD_SORT_KEY,
-    required,
-)
-from sensorlake.session import cached, materialize
+from sensorlake.operators.records import RETENTION
+from sensorlake.schemas import ARRIVAL, LOG, LOG_ORDER, PAYLOAD, RECORD_KEY, RECORD_SORT_KEY, required
+from sensorlake.session import cached
 from sensorlake.settings import Settings
-from sensorlake.sources.lake import by_arrival_date, not_yet_in
-from sensorlake.sources.log import stream_log
-from sensorlake.sources.table import Step, Table, partition_of
+from sensorlake.sources.journal import RecordJournal, Step
+from sensorlake.sources.lake import by_arrival_date
+from sensorlake.sources.log import stream_log_in_order
+from sensorlake.sources.table import Table
 from sensorlake.streaming import runner
 
 JOB = "clean_log"
 RETRY_SECONDS = 60
 
-_FINGERPRINTS = StructType([*(ENVELOPE[name] for name in LOG_ORDER), required("digest", BinaryType())])
-REMOVALS = StructType(
-    [required(name, LongType()) for name in ("batch_id", "deliveries", "redeliveries", "retries")]
-)
+REMOVALS = StructType([required(name, LongType()) for name in ("batch_id", "deliveries", "redeliveries", "retries")])
+
+_SLOT = ["digest", "is_position", "slot"]
 
 
 def clean_log(spark: SparkSession, lake: str) -> Table:
     """The kept records, payloads included."""
-    return Table(spark, f"{lake}/{JOB}", LOG, by_arrival_date())
+    return Table(spark, f"{lake}/{JOB}", LOG, by_arrival_date(), RecordJournal)
 
 
 def removals_table(spark: SparkSession, lake: str) -> Table:
@@ -52,100 +44,77 @@ def removals_table(spark: SparkSession, lake: str) -> Table:
     return Table(spark, f"{lake}/{JOB}_removals", REMOVALS)
 
 
-def fingerprints_table(spark: SparkSession, lake: str) -> Table:
-    hour_start = clock.floor_to(clock.epoch_millis(F.col(ARRIVAL)), clock.HOUR_MS)
-    return Table(spark, f"{lake}/{JOB}_fingerprints", _FINGERPRINTS, {"hour_start": hour_start})
-
-
-def _hour_end(folder: str) -> datetime:
-    start = int(partition_of(folder).removeprefix("hour_start="))
-    return clock.EPOCH + timedelta(milliseconds=start, hours=1)
-
-
-def fingerprints(records: DataFrame) -> DataFrame:
-    """Each record's place in the log and a SHA-256 digest of its sender and bytes."""
-    sender = F.concat(F.hex("partition_key"), F.lit(":")).cast("binary")
-    return records.select(*LOG_ORDER, F.unhex(F.sha2(F.concat(sender, PAYLOAD), 256)).alias("digest"))
-
-
-def first_sendings(prints: DataFrame, retry_seconds: int = RETRY_SECONDS) -> DataFrame:
-    """The keys of the records that have no equal predecessor within ``retry_seconds``.
-
-    Time is cut into slots of that length. Within a slot, all records of a digest but the first
-    are retries, and the first is one if the previous slot's last is near enough. That takes one
-    aggregation with map-side combining, however often a stuck producer repeats itself.
-    """
-    slot_micros = retry_seconds * 1_000_000
-    slot = clock.floor_to(clock.epoch_micros(F.col(ARRIVAL)), slot_micros)
-    in_own_slot = F.col("shift") == 0
-    pause = F.col(f"first.{ARRIVAL}") - F.col("last_before")
-    return (
-        prints.withColumn("slot", slot)
-        .withColumn("shift", F.explode(F.array(F.lit(0), F.lit(slot_micros))))
-        .groupBy("digest", F.col("slot") + F.col("shift"))
-        .agg(
-            F.min(F.when(in_own_slot, F.struct(*LOG_ORDER))).alias("first"),
-            F.max(F.when(~in_own_slot, F.col(ARRIVAL))).alias("last_before"),
-        )
-        .where(F.col("first").isNotNull())
-        .where(pause.isNull() | (pause > F.make_dt_interval(secs=F.lit(retry_seconds))))
-        .select(*(f"first.{name}" for name in RECORD_KEY))
-    )
-
-
 def start(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Append each record that is neither a copy nor a retry, exactly once."""
-    kept = clean_log(spark, settings.lake).create_if_missing()
-    removals = removals_table(spark, settings.lake).create_if_missing()
-    memory = fingerprints_table(spark, settings.lake).create_if_missing()
+    kept = clean_log(spark, settings.lake).create_if_missing().journal
+    removals = removals_table(spark, settings.lake).create_if_missing().journal
+    key = list(RECORD_SORT_KEY)
 
     def clean(batch: DataFrame, step: Step) -> None:
-        # The fingerprints are committed last, so a batch that runs again is decided the same way.
-        if memory.version().includes(step):
-            return
-        with (
-            cached(batch),
-            cached(not_yet_in(memory, batch).rows) as records,
-            cached(fingerprints(records)) as prints,
-        ):
-            deliveries, first, last = batch.agg(F.count("*"), F.min(ARRIVAL), F.max(ARRIVAL)).first()
-            if not deliveries:
+        """A batch has the records, and the slots that they touch as the state has them now."""
+        with cached(batch):
+            records = batch.where("digest IS NULL").select(LOG.names)
+            if not (deliveries := records.count()):
                 return
-            retries = materialize(_retries(prints, _recall(memory, first, last)))
-            # The records are partitioned by this key already, so their payloads stay where they are.
-            kept.append(records.join(retries, list(RECORD_SORT_KEY), "left_anti"), step)
-            counts = (step.number, deliveries, deliveries - prints.count(), retries.count())
-            removals.append(spark.sql("SELECT ?, ?, ?, ?", list(counts)).toDF(*REMOVALS.names), step)
-            _remember(memory, prints, last, step)
+            # A record behind the watermark has no slots in the state, so the batch's own are added.
+            own = _entries(records).withColumn("is_new", F.lit(True))
+            merged = batch.where("digest IS NOT NULL").select(own.columns).union(own)
+            with cached(merged.groupBy(_SLOT).agg(*_slot_summary(), F.bool_and("is_new").alias("is_new"))) as slots:
+                originals = records.dropDuplicates(key).join(_first_sendings(slots), key, "left_semi")
+                number = kept.append_new(originals, step)
+                new = slots.where("is_position AND is_new").count()
+        counts = [step.number, deliveries, deliveries - new, new - kept.read([number]).count()]
+        removals.append(spark.sql("SELECT ?, ?, ?, ?", counts).toDF(*REMOVALS.names), step)
+
+    log = stream_log_in_order(spark, settings, JOB)
+    remembered = (
+        _entries(log)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(_SLOT)
+        .agg(*_slot_summary(), F.min("batch_time").alias("first_seen"))
+        .withColumn("is_new", F.col("first_seen") == F.current_timestamp())
+    )
+    return runner.start_batches(log.unionByName(remembered, allowMissingColumns=True), settings, JOB, clean, "update")
 
-    return runner.start_batches(stream_log(spark, settings), settings, JOB, clean)
 
+def _entries(records: DataFrame) -> DataFrame:
+    """Each record in three slots: under its sender and bytes in its own and the next, and under its position."""
+
+    def entry(digest: Column, is_position: bool, slots_ahead: int) -> Column:
+        instant = F.timestamp_micros(clock.epoch_micros(F.col(ARRIVAL)) + slots_ahead * RETRY_SECONDS * 1_000_000)
+        return F.struct(
+            digest.alias("digest"),
+            F.lit(is_position).alias("is_position"),
+            instant.alias("instant"),
+            F.when(F.lit(slots_ahead == 0), F.struct(*LOG_ORDER)).alias("first"),
+            F.when(F.lit(slots_ahead > 0), F.col(ARRIVAL)).alias("last_before"),
+        )
+
+    sent = F.unhex(F.sha2(F.concat(F.concat(F.hex("partition_key"), F.lit(":")).cast("binary"), PAYLOAD), 256))
+    position = F.concat_ws(":", *RECORD_SORT_KEY).cast("binary")
+    entries = F.array(entry(F.col("sent"), False, 0), entry(F.col("sent"), False, 1), entry(position, True, 0))
+    slot = F.window("instant", f"{RETRY_SECONDS} seconds").alias("slot")
+    return (
+        records.select(*LOG_ORDER, sent.alias("sent"))
+        .select(F.inline(entries))
+        # A record's last slot ends up to two slots after it, and the watermark runs one slot ahead.
+        .withWatermark("instant", f"{RETENTION.total_seconds() - RETRY_SECONDS - 1:.0f} seconds")
+        .select("digest", "is_position", slot, "first", "last_before")
+    )
 
-def _recall(memory: Table, first: datetime, last: datetime) -> DataFrame:
-    """The remembered records of which one that arrived from ``first`` to ``last`` can be a retry."""
-    since, version = first - timedelta(seconds=RETRY_SECONDS), memory.version()
-    folders = [folder for folder in version.folders if not version.ends_before(folder, since)]
-    return memory.read(folders).where(is_between(ARRIVAL, since, last))
 
+def _slot_summary() -> list[Column]:
+    return [F.min("first").alias("first"), F.max("last_before").alias("last_before")]
 
-def _retries(prints: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The keys of the retries among ``prints``, given the ``earlier`` fingerprints just before them.
 
-    Few digests occur twice. A count over short hashes finds those, and only they are put in order.
-    """
-    known = prints.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
-    hashed = known.withColumn("hash", F.xxhash64("digest"))
-    repeated = hashed.groupBy("hash").count().where("count > 1")
-    suspects = attach(hashed, repeated, ["hash"], "left_semi")
-    return suspects.where("is_new").select(RECORD_KEY).join(first_sendings(suspects), RECORD_KEY, "left_anti")
-
-
-def _remember(memory: Table, prints: DataFrame, now: datetime, step: Step) -> None:
-    """Add the fingerprints that are within the retention and drop the folders that have left it."""
-    horizon, version = now - RETENTION, memory.version()
-    expired = [f for f in version.folders if _hour_end(f) <= horizon or version.ends_before(f, horizon)]
-    retained = prints.where(is_between(ARRIVAL, horizon, now))
-    memory.replace(expired, memory.clustered(retained), step, now)
+def _first_sendings(slots: DataFrame) -> DataFrame:
+    """The keys of the records that have no equal predecessor within ``RETRY_SECONDS``."""
+    pause = F.col(f"first.{ARRIVAL}") - F.col("last_before")
+    return (
+        slots.where("NOT is_position AND first IS NOT NULL")
+        .where(pause.isNull() | (pause > F.make_dt_interval(secs=F.lit(RETRY_SECONDS))))
+        .select(*(f"first.{name}" for name in RECORD_KEY))
+    )
 
 
 def producer_retry_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

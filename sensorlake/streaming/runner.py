@@ -1,23 +1,25 @@
 """Starting streaming jobs with the platform's trigger, checkpoint and state settings."""
 
 import logging
-import math
+import threading
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import replace
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sensorlake.session import SHARED_CODE, configured, heap_bytes, scheduler_pool, scratch_path
+from sensorlake.session import SHARED_CODE, configured, scheduler_pool, scratch_path
 from sensorlake.settings import Settings
 from sensorlake.sources import datasets
+from sensorlake.sources.journal import Step
 from sensorlake.sources.storage import Storage
-from sensorlake.sources.table import Step, Table
 
 LOGGER = logging.getLogger("sensorlake.streaming")
 
-BatchHandler = Callable[[DataFrame, Step], None]
+BatchHandler = Callable[[DataFrame, Step], object]
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -27,15 +29,16 @@ _JOB_DEFAULTS = {
     **SHARED_CODE,
     # A batch is cached for seconds, which does not repay compressing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    # Room for all the batches that a backlog can take between two looks at a job's progress.
-    "spark.sql.streaming.numRecentProgressUpdates": "1000",
+    # Tasks merge their own records into sessions first, so a hot sender shuffles only a few rows.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A job only ever resumes from its last batch, so evicted state need not stay on disk.
+    "spark.sql.streaming.minBatchesToRetain": "2",
 }
 _STATE_DEFAULTS = {
     # State lives off the heap and on disk, and a checkpoint uploads only the batch's changes.
     "rocksdb": {
         f"{_STATE_STORE}.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     },
     "memory": {f"{_STATE_STORE}.providerClass": f"{_STREAMING}.state.HDFSBackedStateStoreProvider"},
 }
@@ -47,97 +50,74 @@ _MOUNTED_DEFAULTS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
-# The most state that one record can cause: its own key and five sliding windows.
-_STATE_BYTES_PER_RECORD = 2048
-# A store costs files in every batch, so it should get some records; and it must fit a local disk.
-_LEAST_RECORDS_PER_STORE = 50_000
-_MOST_RECORDS_PER_STORE = 20_000_000
 # What one core takes into a batch of a job that is free to cut its backlog anywhere.
 _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 _BATCH_RECORDS_PER_CORE = 2_000_000
 
 
-def start_batches(stream: DataFrame, settings: Settings, job: str, handle: BatchHandler) -> StreamingQuery:
-    """Call ``handle`` with each batch of a stream without state. After a failure, it comes again."""
-    return _start(stream.sparkSession, _batch_writer(stream, job, handle), settings, job)
-
-
-def start_appending(stream: DataFrame, settings: Settings, job: str, table: Table) -> StreamingQuery:
-    """Append each batch to ``table`` exactly once."""
-
-    def append(batch: DataFrame, step: Step) -> None:
-        if table.version().includes(step):
-            # The rows are stored, but the operators upstream must still save their state.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.append(batch, step)
-
-    return _start_with_state(stream.sparkSession, _batch_writer(stream, job, append), settings, job)
-
-
-def start_parquet(stream: DataFrame, settings: Settings, job: str) -> StreamingQuery:
-    """Append to the lake's folder ``job`` exactly once, for output that no other job changes."""
-    writer = stream.writeStream.format("parquet").option("path", settings.path(job))
-    return _start_with_state(stream.sparkSession, writer, settings, job)
-
-
-def start_to_catalog(
-    stream: DataFrame, settings: Settings, job: str, table: str, table_format: str
+def start_batches(
+    stream: DataFrame, settings: Settings, job: str, handle: BatchHandler, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Append to a table of the session's catalog, exactly once by its format's own sink."""
-    writer = stream.writeStream.format(table_format)
-    return _start_with_state(stream.sparkSession, writer, settings, job, table)
-
-
-def start_console(stream: DataFrame, settings: Settings, job: str, rows: int) -> StreamingQuery:
-    """Print up to ``rows`` rows of each batch."""
-    writer = stream.writeStream.format("console").options(numRows=rows, truncate=False)
-    return _start_with_state(stream.sparkSession, writer, settings, job)
-
+    """Call ``handle`` with each batch of a stream. After a failure, the same batch comes again."""
 
-def _batch_writer(stream: DataFrame, job: str, handle: BatchHandler) -> DataStreamWriter:
     def with_step(batch: DataFrame, batch_id: int) -> None:
         # The query's id lives in its checkpoint: it survives restarts, as batch numbers do.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, Step(f"{job}/{query_id}", batch_id))
 
-    return stream.writeStream.foreachBatch(with_step)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(with_step)
+    return _start(stream.sparkSession, writer, settings, job)
 
 
-def _start_with_state(
-    spark: SparkSession, writer: DataStreamWriter, settings: Settings, job: str, table: str | None = None
+def start_parquet(
+    stream: DataFrame, settings: Settings, job: str, path: str, partitions: Sequence[str] = ()
 ) -> StreamingQuery:
-    defaults = {
-        # Tasks merge their own records into sessions first, so a hot sender shuffles only a few rows.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        **_STATE_DEFAULTS[settings.state_store],
-    }
-    fixed = {_PARTITIONS: str(settings.state_partitions)} if settings.state_partitions else {}
-    with configured(spark, defaults, fixed):
-        return _start(spark, writer, settings, job, table)
+    """Append to the Parquet folder ``path``, exactly once by Spark's file sink."""
+    writer = stream.writeStream.format("parquet").option("path", path).partitionBy(*partitions)
+    return _start(stream.sparkSession, writer, settings, job)
+
+
+def start_to_catalog(stream: DataFrame, settings: Settings, job: str, table: str, table_format: str) -> StreamingQuery:
+    """Append to a table of the session's catalog, exactly once by its format's own sink."""
+    return _start(stream.sparkSession, stream.writeStream.format(table_format), settings, job, table)
 
 
 def _start(
     spark: SparkSession, writer: DataStreamWriter, settings: Settings, job: str, table: str | None = None
 ) -> StreamingQuery:
-    writer = (
-        writer.outputMode("append")
-        .queryName(f"{job}-{zlib.crc32(settings.lake.encode()):08x}")
-        .option("checkpointLocation", settings.checkpoint(job))
-    )
+    writer = writer.queryName(job + name_suffix(settings.lake)).option("checkpointLocation", settings.checkpoint(job))
+    # Asked for what is available now, Spark takes only a single batch from a Python source.
+    drains_by_hand = settings.source_format == "kinesis" and not settings.continuous
     if settings.continuous:
         writer = writer.trigger(processingTime=f"{settings.interval_seconds} seconds")
-    else:
+    elif not drains_by_hand:
         writer = writer.trigger(availableNow=True)
     mounted = Storage(spark, settings.lake).uri(settings.lake).startswith("file:")
     defaults = {
         _PARTITIONS: str(spark.sparkContext.defaultParallelism),
         **_JOB_DEFAULTS,
+        **_STATE_DEFAULTS[settings.state_store],
         **(_MOUNTED_DEFAULTS if mounted else {}),
     }
+    fixed = {_PARTITIONS: str(settings.state_partitions)} if settings.state_partitions else {}
     # A query takes a copy of the session's settings when it starts.
-    with configured(spark, defaults), scheduler_pool(spark, job):
-        return writer.toTable(table) if table else writer.start()
+    with configured(spark, defaults, fixed), scheduler_pool(spark, job):
+        query = writer.toTable(table) if table else writer.start()
+    if drains_by_hand:
+        threading.Thread(target=_stop_when_drained, args=[query], daemon=True).start()
+    return query
+
+
+def _stop_when_drained(query: StreamingQuery) -> None:
+    """A failure is left for whoever waits for the query."""
+    with suppress(StreamingQueryException):
+        query.processAllAvailable()
+        query.stop()
+
+
+def name_suffix(lake: str) -> str:
+    """How the names of a lake's queries end."""
+    return f"-{zlib.crc32(lake.encode()):08x}"
 
 
 def start_together(
@@ -165,8 +145,9 @@ def stop(*queries: StreamingQuery) -> None:
         query.stop()
 
 
-def finish(*queries: StreamingQuery) -> None:
-    """Wait for ``queries`` to end. If one fails, stop the others and raise its error."""
+def finish(started: StreamingQuery | list[StreamingQuery]) -> None:
+    """Wait for a job's queries to end. If one fails, stop the others and raise its error."""
+    queries = start_together(lambda: started)
     try:
         for query in queries:
             query.awaitTermination()
@@ -178,31 +159,21 @@ def in_bounded_batches(spark: SparkSession, settings: Settings) -> Settings:
     """``settings`` with batches that suit the cluster, unless they have a bound already.
 
     For jobs whose result does not depend on where batches end. A long backlog is then committed
-    piece by piece, and no piece outgrows the cache.
+    piece by piece, and no piece outgrows the cache. Kinesis batches always span a bounded time.
     """
     cores = spark.sparkContext.defaultParallelism
-    return replace(
-        settings,
-        max_batch_bytes=settings.max_batch_bytes or cores * _BATCH_BYTES_PER_CORE,
-        max_batch_records=settings.max_batch_records or cores * _BATCH_RECORDS_PER_CORE,
-    )
-
-
-def with_state_for(log: DataFrame, settings: Settings) -> Settings:
-    """``settings`` with state sized for a job that ends with ``log``: in memory if it is sure to fit."""
-    spark, records = log.sparkSession, log.count()
-    fits = records * _STATE_BYTES_PER_RECORD <= heap_bytes(spark)
-    useful = min(records // _LEAST_RECORDS_PER_STORE + 1, spark.sparkContext.defaultParallelism)
-    return replace(
-        settings,
-        state_store="memory" if fits else "rocksdb",
-        state_partitions=max(useful, math.ceil(records / _MOST_RECORDS_PER_STORE)),
-    )
-
-
-def replay_settings(
-    spark: SparkSession, data_dir: str, table: str = "sensor_log", *, stateful: bool = False
-) -> Settings:
+    if settings.reads_files:
+        return replace(settings, max_batch_bytes=settings.max_batch_bytes or cores * _BATCH_BYTES_PER_CORE)
+    if settings.source_format == "kafka":
+        return replace(settings, max_batch_records=settings.max_batch_records or cores * _BATCH_RECORDS_PER_CORE)
+    return settings
+
+
+def with_files_together(settings: Settings) -> Settings:
+    """``settings`` that put all files that arrive between two batches into one, since their order means nothing."""
+    return replace(settings, max_batch_bytes=None) if settings.reads_files else settings
+
+
+def replay_settings(spark: SparkSession, data_dir: str, table: str = "sensor_log") -> Settings:
     """Settings that drain a table of a data folder, as one backlog, into a new scratch lake."""
-    settings = Settings(datasets.location(data_dir, table), scratch_path(spark, "lake"))
-    return with_state_for(datasets.load(spark, data_dir, table), settings) if stateful else settings
+    return Settings(datasets.location(data_dir, table), scratch_path(spark, "lake"))

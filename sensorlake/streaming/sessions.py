@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions import clock
-from sensorlake.operators.records import payload_bytes, with_fewer_copies
-from sensorlake.schemas import ARRIVAL, ENVELOPE, RECORD_KEY
+from sensorlake.operators.records import payload_bytes
+from sensorlake.schemas import ARRIVAL, ENVELOPE
 from sensorlake.settings import Settings
-from sensorlake.sources.log import stream_log
 from sensorlake.streaming import runner
+from sensorlake.streaming.staging import staged_rows, start_staged
 
 JOB = "activity_sessions"
 IDLE_SECONDS = 60
+LIVE_DISORDER_SECONDS = 10
 
 _SCHEMA = (
     "partition_key string, first_arrival timestamp_ntz, last_arrival timestamp_ntz,"
@@ -23,20 +24,16 @@ _SCHEMA = (
 _SPEED = 1000
 
 
-def finished_sessions(log: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
-    """A stream of records, valid or not, as a stream of finished sessions per partition key.
+def finished_sessions(records: DataFrame, disorder_seconds: float, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """A stream of distinct records, with ``payload_bytes``, as a stream of finished sessions per partition key.
 
-    A record is late only if it comes more than ``idle_seconds`` behind an earlier batch.
+    A session stays open for ``disorder_seconds`` beyond its pause, for records that are overtaken.
     """
     fast_clock = F.timestamp_micros(clock.epoch_micros(F.col(ARRIVAL)) * _SPEED)
-    session = F.session_window("fast_clock", f"{idle_seconds * _SPEED} seconds")
     return (
-        with_fewer_copies(log.select(*ENVELOPE.names, payload_bytes()))
-        .withColumn("fast_clock", fast_clock)
-        .withWatermark("fast_clock", "1 millisecond")
-        .select(*ENVELOPE.names, "payload_bytes", session)
-        .dropDuplicates([*RECORD_KEY, "session_window"])
-        .groupBy("partition_key", "session_window")
+        records.withColumn("fast_clock", fast_clock)
+        .withWatermark("fast_clock", f"{round(disorder_seconds * _SPEED * clock.SECOND_MS) + 1} milliseconds")
+        .groupBy("partition_key", F.session_window("fast_clock", f"{idle_seconds * _SPEED} seconds"))
         .agg(
             F.min(ARRIVAL).alias("first_arrival"),
             F.max(ARRIVAL).alias("last_arrival"),
@@ -47,10 +44,23 @@ def finished_sessions(log: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataF
     )
 
 
-def start(spark: SparkSession, settings: Settings) -> StreamingQuery:
-    """Append each finished session once. Open sessions wait in the checkpoint."""
-    sessions = finished_sessions(stream_log(spark, settings))
-    return runner.start_parquet(sessions, settings, JOB)
+def start(spark: SparkSession, settings: Settings, disorder_seconds: float | None = None) -> list[StreamingQuery]:
+    """Append each finished session once. Open sessions wait in the checkpoint.
+
+    By default a continuous run allows for ``LIVE_DISORDER_SECONDS``, and a single run for no disorder.
+    """
+    if disorder_seconds is None:
+        disorder_seconds = LIVE_DISORDER_SECONDS if settings.continuous else 0
+    records = staged_rows(spark, settings.lake, JOB, "partition_key string, payload_bytes long")
+
+    def measure(log: DataFrame) -> DataFrame:
+        return log.select(*ENVELOPE.names, payload_bytes())
+
+    def start_second(pace: Settings) -> StreamingQuery:
+        sessions = finished_sessions(records.stream(), disorder_seconds)
+        return runner.start_parquet(sessions, pace, f"{JOB}_merging", pace.path(JOB))
+
+    return start_staged(spark, settings, JOB, measure, records.append_new, start_second)
 
 
 def stored_sessions(spark: SparkSession, lake: str) -> DataFrame:
@@ -63,6 +73,6 @@ def sensor_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per partition key and session, with its first and last arrival, its records and their
     bytes.
     """
-    settings = runner.replay_settings(spark, data_dir, stateful=True)
+    settings = runner.replay_settings(spark, data_dir)
     runner.finish(start(spark, settings))
     return stored_sessions(spark, settings.lake)

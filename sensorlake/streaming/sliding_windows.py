@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorlake.functions.measures import MEASUREMENTS
+from sensorlake.functions.measures import weighted_mean
 from sensorlake.operators.decode import decode_events
-from sensorlake.operators.windows import in_closed_minutes
-from sensorlake.schemas import RECORD_KEY, WINDOW_KEY
+from sensorlake.operators.windows import closed_minutes
 from sensorlake.settings import Settings
-from sensorlake.sources.log import stream_log_for_parsing
 from sensorlake.streaming import runner
+from sensorlake.streaming.cold_path import EVENT_COLUMNS
+from sensorlake.streaming.staging import staged_rows, start_staged
 
 JOB = "sliding_windows"
 
@@ -23,25 +23,28 @@ _SCHEMA = (
 def sliding_averages(events: DataFrame, minutes: int = 5) -> DataFrame:
     """Each window once it has closed. Events are late by the cold path's rule, so both agree."""
     window = F.window("minute", f"{minutes} minutes", "1 minute")
+    more = F.avg("humidity").alias("avg_humidity"), F.max("air_quality_index").alias("max_air_quality")
     return (
-        in_closed_minutes(events.select(*RECORD_KEY, *WINDOW_KEY, *MEASUREMENTS))
+        closed_minutes(events, *more)
         .groupBy("sensor_id", window)
         .agg(
             F.unix_millis("window.end").alias("window_end_millis"),
-            F.avg("temperature").alias("avg_temperature"),
-            F.avg("humidity").alias("avg_humidity"),
-            F.avg("air_quality_index").alias("avg_air_quality"),
-            F.max("air_quality_index").alias("max_air_quality"),
-            F.count("*").alias("event_count"),
+            *(weighted_mean(name).alias(name) for name in ("avg_temperature", "avg_humidity", "avg_air_quality")),
+            F.max("max_air_quality").alias("max_air_quality"),
+            F.sum("event_count").alias("event_count"),
         )
         .drop("window")
     )
 
 
-def start(spark: SparkSession, settings: Settings) -> StreamingQuery:
+def start(spark: SparkSession, settings: Settings) -> list[StreamingQuery]:
     """Append each closed window once. Open windows wait in the checkpoint."""
-    events = decode_events(stream_log_for_parsing(spark, settings))
-    return runner.start_parquet(sliding_averages(events), settings, JOB)
+    events = staged_rows(spark, settings.lake, JOB, f"{EVENT_COLUMNS}, humidity double")
+
+    def start_second(pace: Settings) -> StreamingQuery:
+        return runner.start_parquet(sliding_averages(events.stream()), pace, f"{JOB}_averages", pace.path(JOB))
+
+    return start_staged(spark, settings, JOB, decode_events, events.append_new, start_second)
 
 
 def stored_windows(spark: SparkSession, lake: str) -> DataFrame:
@@ -53,6 +56,6 @@ def sliding_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each event is in five windows. A window appears once the watermark has reached its end.
     """
-    settings = runner.replay_settings(spark, data_dir, stateful=True)
+    settings = runner.replay_settings(spark, data_dir)
     runner.finish(start(spark, settings))
     return stored_windows(spark, settings.lake)

@@ -1,103 +1,75 @@
 """Each live event against its sensor's previous minute, without waiting for the lakehouse table.
 
-A stream-stream join would read and parse the log twice and keep all events of a hot sensor's
-minute in one task. Instead each batch is joined as a whole, and a small table carries the events
-of the last minutes over to the next batch. As on the cold path, a minute closes ten seconds of
-event time after its end, and events for a minute that an earlier batch closed are dropped.
+The stream of events is joined with its own minute averages. As on the cold path, a minute closes
+ten seconds of event time after its end, and events for a minute that has closed are dropped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType
 
 from sensorlake.functions import clock
 from sensorlake.functions.measures import deviation
 from sensorlake.operators.decode import AVERAGED, decode_events
-from sensorlake.operators.lookup import attach
-from sensorlake.operators.windows import minute_averages, watermark_of
-from sensorlake.schemas import ENVELOPE, RECORD_KEY, optional, required
-from sensorlake.session import cached
+from sensorlake.operators.windows import closed_minutes, in_minutes
+from sensorlake.schemas import RECORD_KEY
 from sensorlake.settings import Settings
-from sensorlake.sources.log import stream_log_for_parsing
-from sensorlake.sources.table import Step, Table
 from sensorlake.streaming import runner
+from sensorlake.streaming.cold_path import staged_events
+from sensorlake.streaming.staging import start_staged
 
 JOB = "sudden_changes"
 
-_RECORD = [*(ENVELOPE[name] for name in RECORD_KEY), required("sensor_id", StringType())]
-CHANGES = StructType(
-    [
-        *_RECORD,
-        required("previous_end_millis", LongType()),
-        required("previous_count", LongType()),
-        optional("temp_deviation", DoubleType()),
-        optional("aqi_deviation", DoubleType()),
-    ]
+_SCHEMA = (
+    "shard_id string, sequence_number long, sensor_id string, previous_end_millis long,"
+    " previous_count long, temp_deviation double, aqi_deviation double"
 )
-_EVENTS = StructType(
-    [
-        *_RECORD,
-        required("event_time_millis", LongType()),
-        required("temperature", DoubleType()),
-        required("air_quality_index", IntegerType()),
-    ]
-)
-
-
-def changes_table(spark: SparkSession, lake: str) -> Table:
-    return Table(spark, f"{lake}/{JOB}", CHANGES)
-
 
-def recent_events_table(spark: SparkSession, lake: str) -> Table:
-    """The events of the open minutes and of the last closed one."""
-    return Table(spark, f"{lake}/{JOB}_recent_events", _EVENTS)
 
-
-def against_previous_minute(events: DataFrame, windows: DataFrame) -> DataFrame:
-    """Compare ``events``, which name their ``previous_end_millis``, with that window."""
-    previous = windows.withColumnRenamed("event_time_millis", "previous_end_millis")
-    return attach(events, previous, ["sensor_id", "previous_end_millis"]).select(
+def against_previous_minute(events: DataFrame) -> DataFrame:
+    """A stream of events as a stream of comparisons, each made once the previous minute has closed."""
+    waiting = in_minutes(events).select(
         *RECORD_KEY,
         "sensor_id",
-        "previous_end_millis",
+        *AVERAGED,
+        clock.floor_to(F.col("event_time_millis"), clock.MINUTE_MS).alias("previous_end_millis"),
+        F.window_time("minute").alias("own_minute"),
+    )
+    previous = closed_minutes(events).select(
+        "sensor_id",
+        F.col("event_time_millis").alias("previous_end_millis"),
         F.col("event_count").alias("previous_count"),
-        deviation(F.col("temperature"), F.col("avg_temperature")).alias("temp_deviation"),
-        deviation(F.col("air_quality_index"), F.col("avg_air_quality")).alias("aqi_deviation"),
+        "avg_temperature",
+        "avg_air_quality",
+        F.window_time("minute").alias("previous_minute"),
+    )
+    return (
+        waiting.join(previous, ["sensor_id", "previous_end_millis"])
+        # This follows from the keys. Stated, it lets Spark drop both sides' state behind the watermark.
+        .where("own_minute >= previous_minute AND own_minute <= previous_minute + INTERVAL 61 SECONDS")
+        .select(
+            *RECORD_KEY,
+            "sensor_id",
+            "previous_end_millis",
+            "previous_count",
+            deviation(F.col("temperature"), F.col("avg_temperature")).alias("temp_deviation"),
+            deviation(F.col("air_quality_index"), F.col("avg_air_quality")).alias("aqi_deviation"),
+        )
     )
 
 
-def start(spark: SparkSession, settings: Settings) -> StreamingQuery:
-    """Append each comparison once, in the first batch in which the previous minute is closed."""
-    changes = changes_table(spark, settings.lake).create_if_missing()
-    recent = recent_events_table(spark, settings.lake).create_if_missing()
-    own_end = clock.minute_end(F.col("event_time_millis"))
-    previous_end = F.col("previous_end_millis")
-
-    def compare(batch: DataFrame, step: Step) -> None:
-        # The carry-over is committed last, so a batch that runs again finds it as it was.
-        if recent.version().includes(step):
-            return
-        folders = recent.folders()
-        carried = recent.read(folders)
-        closed_before = watermark_of(carried)
-        events = (
-            batch.where(own_end > closed_before)
-            .withColumn("is_new", F.lit(True))
-            .union(carried.withColumn("is_new", F.lit(False)))
-            .groupBy(_EVENTS.names)
-            .agg(F.bool_and("is_new").alias("is_new"))
-            .withColumn("previous_end_millis", own_end - clock.MINUTE_MS)
-        )
-        with cached(events):
-            closed = watermark_of(events)
-            windows = minute_averages(events.where(own_end <= closed))
-            uncompared = events.where(F.col("is_new") | (previous_end > closed_before))
-            changes.append(against_previous_minute(uncompared, windows), step)
-            recent.replace(folders, events.where(own_end > closed - clock.MINUTE_MS), step)
+def start(spark: SparkSession, settings: Settings) -> list[StreamingQuery]:
+    """Append each comparison once. Events wait in the checkpoint until their previous minute closes."""
+    events = staged_events(spark, settings.lake, JOB)
+
+    def start_second(pace: Settings) -> StreamingQuery:
+        return runner.start_parquet(against_previous_minute(events.stream()), pace, f"{JOB}_join", pace.path(JOB))
+
+    return start_staged(spark, settings, JOB, lambda log: decode_events(log, AVERAGED), events.append_new, start_second)
+
 
-    events = decode_events(stream_log_for_parsing(spark, settings), AVERAGED)
-    return runner.start_batches(events.select(_EVENTS.names), settings, JOB, compare)
+def stored_changes(spark: SparkSession, lake: str) -> DataFrame:
+    return spark.read.schema(_SCHEMA).parquet(f"{lake}/{JOB}")
 
 
 def live_vs_previous_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,4 +79,4 @@ def live_vs_previous_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     settings = runner.replay_settings(spark, data_dir)
     runner.finish(start(spark, settings))
-    return changes_table(spark, settings.lake).read()
+    return stored_changes(spark, settings.lake)

@@ -1,7 +1,8 @@
 """Comparing results as bags of rows, and working out expected ones in DuckDB."""
 
 import math
-from collections.abc import Iterable, Sequence
+import time
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -15,6 +16,13 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def wait_until(observe: Callable[[], object], expected: object, patience_seconds: float = 90) -> None:
+    deadline = time.monotonic() + patience_seconds
+    while observe() != expected and time.monotonic() < deadline:
+        time.sleep(0.3)
+    assert observe() == expected
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan, as ``explain("formatted")`` prints it."""
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")

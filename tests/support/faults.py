@@ -2,33 +2,44 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from sensorlake.sources.table import Table
+from sensorlake import Settings
+from sensorlake.sources.journal import NumberedFolders
 
 MOMENTS = ("before", "after")
 
 
 @contextmanager
-def dying(moment: str, table_name: str) -> Iterator[None]:
-    """The block must fail, just ``"before"`` or just ``"after"`` it commits to the named table."""
-    commit = Table.commit
-
-    def fatal_commit(table: Table, *args, **options) -> None:
-        fatal = table.path.endswith(f"/{table_name}")
-        if not fatal or moment == "after":
-            commit(table, *args, **options)
+def dying(moment: str, table_name: str, spared: int = 0) -> Iterator[None]:
+    """The block must fail just ``"before"`` or ``"after"`` a commit to the named table, but for the first few."""
+    publish, commits = NumberedFolders.publish, count()
+
+    def fatal_publish(folders: NumberedFolders, draft: str, number: int, note: dict) -> bool:
+        is_named = folders.path.removesuffix("/_upkeep/versions").endswith(f"/{table_name}")
+        fatal = is_named and note.get("folders") != [] and next(commits) >= spared
+        won = (not fatal or moment == "after") and publish(folders, draft, number, note)
         if fatal:
             raise OSError("staged failure")
+        return won
 
-    with patch.object(Table, "commit", fatal_commit), pytest.raises(Exception, match="staged failure"):
+    with patch.object(NumberedFolders, "publish", fatal_publish), pytest.raises(Exception, match="staged failure"):
         yield
 
 
+def forget_last_commit(settings: Settings, job: str) -> None:
+    """Leave a checkpoint as if its query had died after its sink had taken the last batch."""
+    last = max(Path(settings.checkpoint(job), "commits").glob("[0-9]*"), key=lambda file: int(file.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink()
+
+
 def failing_once(rows: DataFrame) -> DataFrame:
     """``rows``, but each task does all its work and then fails, until it is attempted again."""
 

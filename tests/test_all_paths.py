@@ -1,37 +1,32 @@
 """The three paths together: independent of each other, and keeping a record of their progress."""
 
-import time
+import uuid
 from dataclasses import replace
 
 import pytest
 
+from sensorlake.plans.maintenance import compact
 from sensorlake.settings import Settings, SettingsError
+from sensorlake.sources.journal import TableError
 from sensorlake.sources.lake import hot_view, lakehouse_table
-from sensorlake.sources.table import Table, TableError
-from sensorlake.streaming import all_paths, hot_path, playback, raw_path, runner
-from tests.support.compare import assert_same_rows, rows_of
+from sensorlake.sources.table import Table
+from sensorlake.streaming import all_paths, hot_path, raw_path, runner
+from sensorlake.streaming.progress import progress_table
+from tests.support.compare import assert_same_rows, rows_of, wait_until
 from tests.support.faults import dying
-from tests.support.tables import at, read_table, reading, window, write_folder
+from tests.support.tables import at, read_table, reading, window
 
-PATIENCE_SECONDS = 90
-
-
-def _run(spark, settings):
-    all_paths.supervise(spark, settings, all_paths.start(spark, settings))
+HYBRID_SQL = """
+SELECT sequence_number, event_time_millis, temperature - avg_temperature
+FROM {view} JOIN {table} USING (sensor_id)
+"""
 
 
 def _sizes(spark, lake) -> tuple[int, int, int]:
-    tables = lakehouse_table, hot_view, raw_path.ledger_table
+    tables = lakehouse_table, hot_view, raw_path.ledger
     return tuple(table(spark, lake).read().count() for table in tables)
 
 
-def _wait_for(spark, lake, sizes):
-    deadline = time.monotonic() + PATIENCE_SECONDS
-    while _sizes(spark, lake) != sizes and time.monotonic() < deadline:
-        time.sleep(0.2)
-    assert _sizes(spark, lake) == sizes
-
-
 @pytest.mark.parametrize(
     "wrong",
     [
@@ -43,6 +38,7 @@ def _wait_for(spark, lake, sizes):
         {"source_format": "kinesis", "source": "telemetry-main"},
         {"interval_seconds": 0},
         {"state_partitions": 0},
+        {"max_batch_records": 10},
     ],
 )
 def test_wrong_settings_are_refused(wrong):
@@ -61,42 +57,66 @@ def test_running_paths_go_on_when_one_stops_and_it_catches_up_later(spark, log):
     log.deliver(reading(1, 5), reading(2, 70))
     queries = all_paths.start(spark, replace(log.settings, continuous=True, interval_seconds=1))
     try:
-        _wait_for(spark, log.lake, (1, 2, 2))
+        wait_until(lambda: _sizes(spark, log.lake), (1, 2, 2))
         next(query for query in queries if runner.job_of(query) == hot_path.JOB).stop()
         log.deliver(reading(3, 130))
-        _wait_for(spark, log.lake, (2, 2, 3))
+        wait_until(lambda: _sizes(spark, log.lake), (2, 2, 3))
     finally:
         runner.stop(*queries)
-    _run(spark, log.settings)
+    all_paths.supervise(spark, log.settings)
     assert _sizes(spark, log.lake) == (2, 3, 3)
 
 
 def test_a_failing_path_holds_up_no_other_and_a_second_start_adds_nothing(spark, log):
     log.deliver(reading(1, 5), reading(2, 70))
     with dying("before", "mv_sensor_telemetry_stream"):
-        _run(spark, log.settings)
+        all_paths.supervise(spark, log.settings)
     assert _sizes(spark, log.lake) == (1, 0, 2)
     for _ in range(2):
-        _run(spark, log.settings)
+        all_paths.supervise(spark, log.settings)
         assert _sizes(spark, log.lake) == (1, 2, 2)
     assert_same_rows(lakehouse_table(spark, log.lake).read(), [window("a", 60)])
 
 
 def test_progress_accounts_for_every_row_of_the_log(spark, data_dir):
-    report = playback.stream_progress_report(spark, data_dir)
+    report = all_paths.stream_progress_report(spark, data_dir)
     rows = len(read_table(data_dir, "sensor_log"))
     read = dict(rows_of(report.groupBy("job").sum("rows_read")))
     assert all(read.get(job, 0) == rows for job in ("cold_path", "hot_path", "raw_path"))
 
 
-def test_progress_shows_the_watermark_late_drops_and_the_shrinking_backlog(spark, tmp_path):
-    log = [reading(1, 100), reading(2, 250), reading(3, 399, timestamp=str(at(5))), reading(4, 400)]
-    report = playback.stream_progress_report(spark, write_folder(tmp_path, sensor_log=log))
-    cold = report.where("job = 'cold_path' AND batch_id > 0").orderBy("batch_id")
-    assert rows_of(cold, "rows_read", "watermark", "late_rows_dropped", "backlog_rows", "backlog_ms") == [
-        (0, at(90), 0, 3, 300_000),
-        (1, at(90), 0, 2, 150_000),
-        (0, at(240), 0, 2, 150_000),
-        (2, at(240), 1, 0, 0),
-        (0, at(390), 0, 0, 0),
-    ]
+def test_progress_shows_the_watermark_late_drops_and_the_shrinking_backlog(spark, log):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.numRecentProgressUpdates", 2)
+    for backlog in ([reading(1, 100), reading(2, 250), reading(3, 400)], [reading(4, 401, timestamp=str(at(5)))]):
+        for delivered in backlog:
+            log.deliver(delivered)
+        all_paths.supervise(session, replace(log.settings, max_batch_bytes=1))
+    report = progress_table(spark, log.lake).read().orderBy("batch_id")
+    for job in ("cold_path", "hot_path", "raw_path"):
+        backlogs = rows_of(report.where(f"job = '{job}'"), "rows_read", "backlog_rows", "backlog_ms")
+        assert backlogs == [(1, 2, 300_000), (1, 1, 150_000), (1, 0, 0), (1, 0, 0)]
+    averaging = report.where("job = 'cold_path_averages' AND batch_id > 0")
+    assert rows_of(averaging, "rows_read", "watermark", "late_rows_dropped") == [(0, at(390), 0), (1, at(390), 1)]
+
+
+def test_plain_sql_reads_what_the_paths_wrote_by_name_and_by_folder(spark, log):
+    database = f"lake_{uuid.uuid4().hex}"
+    objects = {"view": "mv_sensor_telemetry_stream", "table": "sensor_aggregates"}
+
+    def pairs(written: str):
+        return spark.newSession().sql(HYBRID_SQL.format(**{k: written.format(name) for k, name in objects.items()}))
+
+    def run(*records) -> None:
+        log.deliver(*records)
+        all_paths.supervise(spark, replace(log.settings, database=database))
+
+    run()
+    assert_same_rows(pairs(database + ".{}"), [])
+    run(reading(1, 5), reading(2, 70, "b"))
+    compact(lakehouse_table(spark, log.lake))
+    compact(hot_view(spark, log.lake))
+    run(reading(3, 130, temperature=23))
+    expected = [(1, window("a", 60)[-1], 0.0), (2, window("b", 120)[-1], 0.0), (3, window("a", 60)[-1], 3.0)]
+    assert_same_rows(pairs(database + ".{}"), expected)
+    assert_same_rows(pairs(f"parquet.`{log.lake}/{{}}`"), expected)

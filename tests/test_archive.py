@@ -145,7 +145,7 @@ def test_damage_and_skipped_bytes_are_reported_per_file(spark, tmp_path):
 def test_a_backfill_leaves_stored_rows_alone_and_a_rerun_appends_nothing(spark, tmp_path):
     stored = window("a", 60, temperature=33.0)
     table = lakehouse_table(spark, str(tmp_path))
-    table.append(frame(spark, [stored], AGGREGATES))
+    table.overwrite(frame(spark, [stored], AGGREGATES))
     sent = [reading(1, 5), reading(2, 65), reading(3, 65), reading(4, 125, timestamp="soon")]
     files = frame(spark, [_file("one", *(record.payload for record in sent), b"{}")], LANDED_FILES)
 

@@ -19,6 +19,12 @@ def _shared_session(spark):
         yield
 
 
+@pytest.fixture(autouse=True)
+def _own_database(monkeypatch):
+    """The lakes of these tests share one catalog, so each needs names of its own."""
+    monkeypatch.setitem(cli._OPTIONS["database"], "default", f"lake_{uuid.uuid4().hex}")
+
+
 @pytest.fixture(scope="module")
 def lake(awkward_dir, tmp_path_factory) -> str:
     lake = str(tmp_path_factory.mktemp("lake"))
@@ -61,6 +67,16 @@ def test_sql_reads_the_tables_by_name(lake, awkward_dir, result_of):
     assert_matches_definition(stored, awkward_dir, "cold_path_minute_averages")
 
 
+def test_the_paths_name_their_tables_and_the_printed_statements_do_so_elsewhere(spark, lake, awkward_dir, capsys):
+    cli.main(["catalog", "--lake", lake, "--database", "elsewhere"])
+    analyst = spark.newSession()
+    for statement in capsys.readouterr().out.splitlines():
+        analyst.sql(statement)
+    for database in ("lakehouse_db", "elsewhere"):
+        stored = analyst.table(f"{database}.sensor_aggregates")
+        assert_matches_definition(stored, awkward_dir, "cold_path_minute_averages")
+
+
 def test_sql_reads_the_output_of_a_file_sink_too(lake, awkward_dir, result_of):
     log = location(awkward_dir, "sensor_log")
     cli.main(["sessions", "--source", log, "--lake", lake, "--state-partitions", "2"])

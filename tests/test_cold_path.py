@@ -6,15 +6,14 @@ import pytest
 
 from sensorlake.plans.quarantine import quarantine_table
 from sensorlake.sources.lake import lakehouse_table
-from sensorlake.sources.table import partition_of
 from sensorlake.streaming import cold_path, runner
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.faults import MOMENTS, dying
+from tests.support.faults import MOMENTS, dying, forget_last_commit
 from tests.support.tables import reading, record, window
 
 
 def _run(spark, log, **options):
-    runner.finish(*cold_path.start(spark, log.settings, **options))
+    runner.finish(cold_path.start(spark, log.settings, **options))
     return lakehouse_table(spark, log.lake).read()
 
 
@@ -35,20 +34,32 @@ def test_minutes_close_ten_seconds_after_their_end_and_stay_closed_across_restar
 
 
 @pytest.mark.parametrize("moment", MOMENTS)
-def test_a_batch_that_dies_at_its_commit_is_written_once(spark, log, moment):
-    log.settings = replace(log.settings, max_batch_bytes=1)
-    session = spark.newSession()
-    # Without these batches, a minute is written by the next batch with data: the one that dies.
-    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
-    log.deliver(reading(1, 5), reading(2, 75))
-    assert _run(session, log).isEmpty()
-    log.deliver(reading(3, 80))
-    with dying(moment, "sensor_aggregates"):
-        _run(session, log)
+def test_a_batch_that_dies_in_either_stage_is_written_once(spark, log, moment):
+    log.deliver(reading(1, 5), reading(2, 75), reading(3, 80))
+    with dying(moment, f"staged/{cold_path.JOB}"):
+        _run(spark, log)
+    assert_same_rows(_run(spark, log), [window("a", 60)])
+    forget_last_commit(log.settings, cold_path.AVERAGING_JOB)
     log.deliver(reading(4, 200))
     assert_same_rows(_run(spark, log), [window("a", 60), window("a", 120, count=2)])
 
 
+@pytest.mark.parametrize("per_window", [1, 100])
+def test_the_state_holds_windows_however_many_events_they_have(spark, log, per_window):
+    windows = [(sensor, seconds) for sensor in "ab" for seconds in (5, 65, 125)] * per_window
+    log.deliver(*(reading(number, seconds, sensor) for number, (sensor, seconds) in enumerate(windows)))
+    runner.finish(queries := cold_path.start(spark, log.settings))
+    states = [report.stateOperators for query in queries for report in query.recentProgress]
+    assert [state.numRowsTotal for operators in states for state in operators] == [6, 4]
+
+
+def test_a_bound_on_the_batches_of_a_log_stored_by_shard_changes_no_window(spark, log):
+    for shard in ("s0", "s1", "s2"):
+        log.deliver(*(reading(minute, 60 * minute + 15, shard=shard) for minute in range(4)))
+    log.settings = replace(log.settings, max_batch_bytes=1)
+    assert_same_rows(_run(spark, log), [window("a", end, count=3) for end in (60, 120, 180)])
+
+
 def test_undecodable_records_are_set_aside_once_however_late(spark, log):
     # Corrupted on purpose for the test.
     cut_off, nameless = record(2, 0, b'{"sensor_id": "\xff'), record(3, -86_400, b"{}")
@@ -59,14 +70,14 @@ def test_undecodable_records_are_set_aside_once_however_late(spark, log):
     quarantine = quarantine_table(spark, log.lake)
     assert_same_rows(quarantine.read(), [(*cut_off, "bad_utf8"), (*nameless, "no_sensor_id")])
     folders = ["error_type=bad_utf8/year=2025", "error_type=no_sensor_id/year=2024"]
-    assert list(map(partition_of, quarantine.folders())) == folders
+    assert sorted("/".join(file.split("/")[-3:-1]) for file in quarantine.read().inputFiles()) == folders
 
 
 def test_a_catalog_table_is_created_and_appended_to_exactly_once(spark, log):
     name = f"averages_{uuid.uuid4().hex}"
     for records in ([reading(1, 5), reading(2, 70)], [reading(2, 70), reading(3, 130)]):
         log.deliver(*records)
-        runner.finish(cold_path.start_averaging(spark, log.settings, catalog_table=name))
+        runner.finish(cold_path.start(spark, log.settings, catalog_table=name))
     assert_same_rows(spark.table(name), [window("a", 60), window("a", 120)])
 
 
@@ -86,9 +97,8 @@ def test_the_live_clock_stands_in_for_broken_timestamps_and_ends_before_1970(spa
     assert ends["junk"] % 60_000 == 0
 
 
-def test_printing_stores_nothing(spark, log):
-    log.deliver(reading(1, 5), reading(2, 70))
-    query = cold_path.start_printing(spark, log.settings)
-    runner.finish(query)
-    assert sum(report.sink.numOutputRows for report in query.recentProgress) == 1
+def test_printing_shows_every_window_and_stores_none(spark, log, capsys):
+    log.deliver(*(reading(number, 5, f"sensor {number}") for number in range(1200)), reading(1200, 70))
+    runner.finish(cold_path.start_printing(spark, log.settings))
+    assert capsys.readouterr().out.count("event_count=1 ") == 1200
     assert not lakehouse_table(spark, log.lake).exists()

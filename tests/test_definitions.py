@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql import DataFrame
 
 from sensorlake.definitions import definition, is_defined
 from sensorlake.reports import named_queries
@@ -17,7 +18,23 @@ UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 class Run(NamedTuple):
     columns: list[str]
     rows: list[tuple]
-    plan: str
+
+
+def _guarded(rows: DataFrame) -> DataFrame:
+    plan = plan_of(rows.alias("inspected"))
+    assert not [operator for operator in UNSCALABLE if operator in plan], plan
+    return rows
+
+
+@pytest.fixture(scope="module", autouse=True)
+def _guard_stored_steps(spark):
+    """A result's plan starts at what the job has stored, so every write and checkpoint is inspected too."""
+    frames = type(spark.range(0))
+    checkpoint, write = frames.checkpoint, frames.write.fget
+    with pytest.MonkeyPatch.context() as patches:
+        patches.setattr(frames, "checkpoint", lambda rows: checkpoint(_guarded(rows)))
+        patches.setattr(frames, "write", property(lambda rows: write(_guarded(rows))))
+        yield
 
 
 @pytest.fixture(scope="module")
@@ -25,8 +42,8 @@ def runs(request, spark, data_dir):
     """The selected queries, running side by side: on small tables, planning takes most of the time."""
 
     def run(name: str) -> Run:
-        result = QUERIES[name](spark.newSession(), data_dir)
-        return Run(result.columns, rows_of(result), plan_of(result))
+        result = _guarded(QUERIES[name](spark.newSession(), data_dir))
+        return Run(result.columns, rows_of(result))
 
     tests = [item for item in request.session.items if item.module is request.module]
     selected = {item.callspec.params["name"] for item in tests}
@@ -41,4 +58,3 @@ def test_query_matches_its_sql(runs, data_dir, name):
     run = runs[name].result()
     assert run.columns == expected_columns
     assert_same_rows(run.rows, expected_rows)
-    assert not [operator for operator in UNSCALABLE if operator in run.plan]

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from sensorlake.plans import (
     anomalies,
-    calibration,
     clusters,
     forecast,
     imputation,

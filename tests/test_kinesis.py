@@ -1,10 +1,14 @@
 """The Kinesis connector against a stand-in for the service's client. The stream's name is made up."""
 
+import json
 import pickle
+import random
 import sys
-import time
 import uuid
+from collections.abc import Iterator
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
@@ -15,6 +19,7 @@ from sensorlake.sources import kinesis
 from sensorlake.sources.lake import hot_view
 from sensorlake.sources.log import read_log, write_log
 from sensorlake.streaming import hot_path
+from sensorlake.streaming.catch_up import CatchUp
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import at, frame, millis, record
 
@@ -23,6 +28,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 STREAM_ARN = "arn:aws:kinesis:xx-test-1:000000000000:stream/made-up"
 
 
+def sequence(place: int) -> str:
+    """A sequence number as long as the service's."""
+    return str(49 * 10**54 + 17 * place)
+
+
 class StandIn:
     """Serves a file per shard in small pages, and refuses every record that is put the first time."""
 
@@ -32,8 +42,13 @@ class StandIn:
 
     def fill(self, shard: str, *records: tuple[datetime, bytes]) -> None:
         stored = [
-            {"ApproximateArrivalTimestamp": arrival.replace(tzinfo=UTC), "PartitionKey": "a", "Data": data}
-            for arrival, data in records
+            {
+                "ApproximateArrivalTimestamp": arrival.replace(tzinfo=UTC),
+                "SequenceNumber": sequence(place),
+                "PartitionKey": "a",
+                "Data": data,
+            }
+            for place, (arrival, data) in enumerate(records)
         ]
         (self.folder / f"{shard}.shard").write_bytes(pickle.dumps(stored))
 
@@ -45,15 +60,21 @@ class StandIn:
         return {"Shards": [{"ShardId": first}], "NextToken": rest}
 
     def get_shard_iterator(self, **request):
-        times = [stored["ApproximateArrivalTimestamp"] for stored in self._records(request["ShardId"])]
-        reached = [arrival >= request["Timestamp"] for arrival in times]
+        is_reached = {
+            "TRIM_HORIZON": lambda _: True,
+            "AT_TIMESTAMP": lambda stored: stored["ApproximateArrivalTimestamp"] >= request["Timestamp"],
+            "AFTER_SEQUENCE_NUMBER": lambda stored: stored["SequenceNumber"] > request["StartingSequenceNumber"],
+        }[request["ShardIteratorType"]]
+        reached = map(is_reached, self._records(request["ShardId"]))
         return {"ShardIterator": (request["ShardId"], [*reached, True].index(True))}
 
     def get_records(self, **request):
         shard, place = request["ShardIterator"]
         left = self._records(shard)[place:]
-        page, rest = left[:2], left[2:]
-        return {"Records": page, "NextShardIterator": (shard, place + 2), "MillisBehindLatest": len(rest)}
+        page = left[: min(request["Limit"], 2)]
+        times = [stored["ApproximateArrivalTimestamp"] for stored in left[max(len(page) - 1, 0) :]]
+        behind = max((max(times) - times[0]) // timedelta(milliseconds=1), 1) if len(times) > 1 else 0
+        return {"Records": page, "NextShardIterator": (shard, place + len(page)), "MillisBehindLatest": behind}
 
     def put_records(self, **request):
         payloads = [entry["Data"] for entry in request["Records"]]
@@ -77,41 +98,75 @@ def settings(tmp_path) -> Settings:
     return Settings(STREAM_ARN, str(tmp_path / "lake"), "kinesis")
 
 
-def test_all_shards_are_read_and_numbered_by_arrival(spark, service, settings):
-    service.fill("s0", (at(1), b"a"), (at(0), b"b"), (at(1), b"\xff"))
-    service.fill("s1", (at(1), b"c"), (datetime.now(UTC) + timedelta(hours=1), b"not settled"))
-    first, second = millis(at(0)) * 1_000_000, millis(at(1)) * 1_000_000
+def _batches(reader, start: dict | None = None) -> Iterator[list[tuple]]:
+    """The batches that a stream takes until it finds nothing new."""
+    start = start or reader.initialOffset()
+    while (end := reader.latestOffset()) != start:
+        pages = (page for part in reader.partitions(start, end) for page in reader.read(part))
+        yield [tuple(row.values()) for page in pages for row in page.to_pylist()]
+        start = end
+
+
+def _reader(**pace):
+    return kinesis.KinesisLog({"path": STREAM_ARN, "pace": json.dumps(pace)}).streamReader(None)
+
+
+def test_all_shards_are_read_and_numbered_in_their_own_order(spark, service, settings):
+    service.fill("s0", (at(1), b"a"), (at(0), b"b"), (at(7200), b"\xff"))
+    service.fill("s1", (at(1), b"c"))
+    service.fill("s2")
+    first, later = millis(at(1)) * 1_000_000, millis(at(7200)) * 1_000_000
     expected = [
-        record(second + 1, 1, b"a"),
-        record(first + 1, 0, b"b"),
-        record(second + 2, 1, b"\xff"),
-        record(second + 1, 1, b"c", shard="s1"),
+        (*record(first + 1, 1, b"a"), sequence(0)),
+        (*record(first + 2, 0, b"b"), sequence(1)),
+        (*record(later + 1, 7200, b"\xff"), sequence(2)),
+        (*record(first + 1, 1, b"c", shard="s1"), sequence(0)),
     ]
     assert_same_rows(read_log(spark, settings), expected)
 
 
-def test_batches_part_anywhere_without_losing_or_renumbering_records(service):
-    service.fill("s0", *((at(seconds), b"") for seconds in (0, 3, 1, 3, 2, 9, 7, 20, 30, 31, 30)))
-    reader = kinesis.KinesisLog({"path": STREAM_ARN}).streamReader(None)
+@pytest.mark.parametrize("pace", [{"drains": False}, {"max_records": 7}, {"max_bytes": 15}, {"max_bytes": 1}], ids=str)
+def test_batches_keep_their_bounds_without_losing_or_renumbering_records(service, pace):
+    draw = random.Random(1)
+    for shard in ("s0", "s1"):
+        steps = accumulate(draw.choices([0, 0.3, 5, -20, 40, 2500], k=60))
+        service.fill(shard, *((at(seconds), b"ab") for seconds in steps))
+    whole = [row for batch in _batches(_reader()) for row in batch]
+    batches = list(_batches(_reader(**pace)))
+    assert len({row[2:4] for row in whole}) == len(whole) == 120
+    assert_same_rows((row for batch in batches for row in batch), whole)
+    assert len(batches) > 1 and ("drains" in pace or max(map(len, batches)) <= 7)
 
-    def read(*cuts: int) -> list[tuple]:
-        offsets = [{"arrived_before_ms": millis(at(cut))} for cut in cuts]
-        spans = [span for start, end in zip(offsets, offsets[1:]) for span in reader.partitions(start, end)]
-        pages = (page for span in spans for page in reader.read(span))
-        return [tuple(row.values()) for page in pages for row in page.to_pylist()]
 
-    assert len(read(0, 40)) == 11
-    assert_same_rows(read(*range(41)), read(0, 40))
+@pytest.mark.parametrize("offset_seconds", [-60, 60])
+def test_a_clock_that_is_off_by_a_minute_loses_nothing(service, offset_seconds):
+    reader, records, read = _reader(drains=False), [], []
+    for number in range(30):
+        records.append((datetime.now(UTC) + timedelta(seconds=offset_seconds - number % 3 * 9), b"%d" % number))
+        service.fill("s0", *records)
+        read += [row[4] for batch in _batches(reader, reader.reached) for row in batch]
+    assert read == [data for _, data in records]
 
 
 def test_a_job_resumes_from_its_checkpoint_and_finds_a_new_shard(spark, service, settings):
-    service.fill("s0", (at(0), b"1"))
+    settings = replace(settings, max_batch_records=1)
+    service.fill("s0", (at(5), b"1"), (at(6), b"2"))
     hot_path.refresh(spark, settings)
-    just_settled = time.time() - kinesis.DISORDER_MS / 1000
-    service.fill("s1", (datetime.fromtimestamp(just_settled, UTC), b"2"))
+    service.fill("s1", (at(0), b"3"))
     added = rows_of(hot_path.refresh(spark, settings), "shard_id", "rows_added")
     assert sorted(added) == [("s0", 0), ("s1", 1)]
-    assert_same_rows(hot_view(spark, settings.lake).read().select("raw_payload"), [("1",), ("2",)])
+    view = hot_view(spark, settings.lake)
+    assert_same_rows(view.read().select("raw_payload"), [("1",), ("2",), ("3",)])
+    assert view.journal.numbers() == [0, 1, 2]
+
+
+def test_a_catch_up_starts_from_the_services_own_sequence_numbers(spark, service, settings):
+    service.fill("s0", *((at(seconds), b"%d" % seconds) for seconds in range(4)))
+    columns = "stream_name string, view_name string, shard_id string, sequence_number string"
+    job = CatchUp(spark, settings, "panels", "main")
+    job.run(spark.createDataFrame([("main", "panels", "s0", sequence(1))], columns), batch_records=3)
+    assert_same_rows(job.reader.records.read().select("kinesis_data"), [(b"2",), (b"3",)])
+    assert rows_of(job.reader.positions(), "source_sequence") == [(sequence(3),)]
 
 
 def test_publishing_keeps_to_the_limits_and_repeats_what_was_refused(spark, service):

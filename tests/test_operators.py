@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import ordered
 from sensorlake.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
-from sensorlake.operators.records import with_fewer_copies
 from tests.support.compare import assert_same_rows, rows_of
 
 TASKS = 12
@@ -116,8 +115,3 @@ def test_rows_that_tie_are_spread_and_still_counted_one_by_one(wide):
     counted = ordered.with_running(_copies(wide), [], ["key"], {"place": ordered.counted()})
     assert rows_of(counted.agg(F.count_distinct("place"), F.max("place"))) == [(120_000, 120_000)]
     assert _largest_task_share(counted) < 2 / TASKS
-
-
-def test_each_task_passes_on_one_of_its_copies(spark):
-    rows = spark.range(9000, numPartitions=3).selectExpr("nullif(id % 2, 0) AS key")
-    assert_same_rows(with_fewer_copies(rows), [(None,), (1,)] * 3)

@@ -4,7 +4,6 @@ import re
 
 from sensorlake.plans import hybrid, refreshes, rollups, shards, throttling
 from sensorlake.schemas import AGGREGATES, TELEMETRY
-from sensorlake.sources.datasets import load
 from sensorlake.sources.lake import lakehouse_table, register_view
 from tests.support import model
 from tests.support.compare import assert_same_rows, plan_of, rows_of
@@ -35,7 +34,7 @@ def test_rankings_are_cut_before_their_shuffle(spark, sample_dir):
 def test_sql_on_a_date_opens_only_its_folders(spark, tmp_path):
     session = spark.newSession()
     table = lakehouse_table(session, str(tmp_path))
-    table.append(frame(session, [window("a", 60), window("b", 86_460)], AGGREGATES))
+    table.overwrite(frame(session, [window("a", 60), window("b", 86_460)], AGGREGATES))
     register_view(table, "windows")
     found = session.sql("SELECT sensor_id FROM windows WHERE window_date = '2025-01-02'")
     assert "window_date" in _details(plan_of(found), "PartitionFilters")
@@ -48,7 +47,7 @@ def test_a_date_too_large_for_one_task_is_rewritten_by_several(spark, tmp_path):
     one_day = session.range(100_000, numPartitions=8).selectExpr("string(id)", "1d", "2d", "3L", "id")
     table = lakehouse_table(session, str(tmp_path))
     table.replace_partitions(one_day.toDF(*AGGREGATES.names))
-    assert len(table.folders()) == 1 and len(table.read().inputFiles()) >= 4
+    assert len(table.version().folders) == 1 and len(table.read().inputFiles()) >= 4
 
 
 def test_the_hybrid_query_looks_past_newer_readings_that_have_no_window(spark):

@@ -1,4 +1,5 @@
 import gzip
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from sensorlake.sources import archive_writer
 from sensorlake.sources.archive_reader import read_archive, recovered_objects, scan_files
 from sensorlake.streaming import raw_path, runner
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, wait_until
 from tests.support.faults import MOMENTS, dying, failing_once
 from tests.support.tables import reading, record
 
@@ -14,6 +15,10 @@ from tests.support.tables import reading, record
 def _land(spark, log, **options) -> dict[str, list[bytes]]:
     """Run the raw path and return the unpacked files of each folder that readers see."""
     runner.finish(raw_path.start(spark, log.settings, **options))
+    return _landed(log)
+
+
+def _landed(log) -> dict[str, list[bytes]]:
     archive, folders = Path(log.lake, raw_path.ARCHIVE), {}
     for file in archive.glob("ingesta*/**/*.gz"):
         folder = str(file.parent.relative_to(archive))
@@ -41,6 +46,36 @@ def test_files_close_at_the_buffer_size_and_split_no_payload(spark, log):
     assert sum(map(len, files)) == 145
 
 
+def test_a_full_buffer_lands_at_once_and_the_remainder_survives_a_stop(spark, log):
+    ledger = raw_path.ledger(spark, log.lake)
+    query = raw_path.start(spark, replace(log.settings, continuous=True, interval_seconds=3600), buffer_bytes=4)
+    try:
+        for number, (payload, landed) in enumerate([(b"ab", []), (b"cd", [b"abcd"]), (b"e", [b"abcd"])]):
+            log.deliver(record(number, 0, payload))
+            wait_until(ledger.last, number)
+            assert list(_bytes_in(_landed(log)).values()) == landed
+    finally:
+        query.stop()
+    assert _bytes_in(_land(spark, log)) == {"ingesta/year=2025": b"abcde"}
+
+
+def test_a_buffer_lands_by_age_although_the_log_falls_silent(spark, log):
+    log.deliver(record(1, 0, b"a"))
+    query = raw_path.start(spark, replace(log.settings, continuous=True, interval_seconds=4))
+    try:
+        wait_until(lambda: _landed(log), {"ingesta/year=2025": [b"a"]})
+    finally:
+        query.stop()
+
+
+def test_the_ledger_expires_with_the_log(spark, log):
+    for number, seconds in enumerate([0, 10, 86_405]):
+        log.deliver(record(number, seconds, b"a"))
+    log.settings = replace(log.settings, max_batch_bytes=1)
+    _land(spark, log)
+    assert [Path(folder).name for folder in raw_path.expired_folders(spark, log.lake)] == ["batch=0"]
+
+
 @pytest.mark.parametrize("table", ["archive_receipts", "archive_ledger"])
 @pytest.mark.parametrize("moment", MOMENTS)
 def test_a_batch_that_dies_at_any_step_lands_once(spark, log, moment, table):

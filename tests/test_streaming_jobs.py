@@ -6,37 +6,37 @@ from dataclasses import replace
 import pytest
 
 from sensorlake.schemas import AGGREGATES, MAIN_STREAM, SCAN_STATES, STREAM_METRICS
+from sensorlake.settings import SettingsError
+from sensorlake.sources.journal import TableError
+from sensorlake.sources.lake import lakehouse_table
 from sensorlake.streaming import (
     alarms,
     catch_up,
     deviation_alerts,
     latest_state,
+    paced,
     retry_dedup,
     runner,
     sessions,
     sliding_windows,
     sudden_changes,
 )
-from tests.support.compare import assert_matches_definition, assert_same_rows, rows_of
+from tests.support.compare import assert_matches_definition, assert_same_rows, rows_of, wait_until
 from tests.support.faults import dying
-from tests.support.tables import GrowingLog, at, frame, read_table, reading, record, window, write_folder
+from tests.support.tables import GrowingLog, at, frame, millis, read_table, reading, record, window, write_folder
 
 HISTORY = [window(sensor, 60 * n, 20.0 + n % 3, 40.0 + n % 2) for sensor in "ab" for n in range(8)]
 
 # For each query: how its job starts, how its output is read, and the table that it commits first.
 JOBS = {
-    "sliding_window_averages": (sliding_windows.start, sliding_windows.stored_windows, None),
-    "sensor_activity_sessions": (sessions.start, sessions.stored_sessions, None),
+    "sliding_window_averages": (sliding_windows.start, sliding_windows.stored_windows, sliding_windows.JOB),
+    "sensor_activity_sessions": (sessions.start, sessions.stored_sessions, sessions.JOB),
     "sensor_latest_state": (
         latest_state.start,
         lambda spark, lake: latest_state.state_table(spark, lake).read(),
         latest_state.JOB,
     ),
-    "live_vs_previous_window": (
-        sudden_changes.start,
-        lambda spark, lake: sudden_changes.changes_table(spark, lake).read(),
-        sudden_changes.JOB,
-    ),
+    "live_vs_previous_window": (sudden_changes.start, sudden_changes.stored_changes, sudden_changes.JOB),
     "live_deviation_alerts": (
         lambda spark, settings: deviation_alerts.start(spark, settings, frame(spark, HISTORY, AGGREGATES)),
         lambda spark, lake: deviation_alerts.alerts_table(spark, lake).read(),
@@ -70,11 +70,11 @@ def test_restarts_redelivery_and_a_failed_batch_change_nothing(spark, log, tmp_p
     log.deliver(*records[:23])
     runner.finish(start(spark, log.settings))
     log.deliver(*records[15:47])
-    if first_table:
-        with dying("after", first_table):
-            runner.finish(start(spark, log.settings))
+    with dying("after", first_table):
+        runner.finish(start(spark, log.settings))
     log.deliver(*records[40:], records[0])
-    runner.finish(start(spark, replace(log.settings, max_batch_bytes=1)))
+    # The clean log refuses a bound on files that overlap in time, as these do.
+    runner.finish(start(spark, replace(log.settings, max_batch_bytes=None if start is retry_dedup.start else 1)))
     data_dir = write_folder(tmp_path, sensor_log=records, sensor_aggregates=HISTORY)
     assert not read(spark, log.lake).isEmpty()
     assert_matches_definition(read(spark, log.lake), data_dir, query)
@@ -88,6 +88,12 @@ def test_a_late_reading_never_overwrites_the_latest_state(spark, log):
     assert rows_of(state, "sensor_id", "temperature") == [("a", 30)]
 
 
+def _remembered(spark, log) -> set:
+    """The starts of the slots that the job's state holds, in seconds. A record is in its own and the next."""
+    state = spark.read.load(log.settings.checkpoint(retry_dedup.JOB), "statestore")
+    return {start - millis(at(0)) // 1000 for (start,) in rows_of(state.selectExpr("unix_seconds(key.slot.start)"))}
+
+
 def test_duplicates_are_counted_and_fingerprints_expire_with_the_log(spark, log):
     sent = record(1, -30, b"same")
     retry, sent_anew = record(2, 30, b"same"), record(3, 91, b"same")
@@ -95,16 +101,52 @@ def test_duplicates_are_counted_and_fingerprints_expire_with_the_log(spark, log)
         log.deliver(*records)
         runner.finish(retry_dedup.start(spark, log.settings))
     removals = retry_dedup.removals_table(spark, log.lake).read()
-    assert_same_rows(removals, [(0, 2, 1, 0), (1, 3, 1, 1), (2, 1, 0, 0)])
-    assert rows_of(retry_dedup.fingerprints_table(spark, log.lake).read(), "sequence_number") == [(4,)]
+    assert_same_rows(removals, [(0, 2, 1, 0), (2, 3, 1, 1), (4, 1, 0, 0)])
+    assert _remembered(spark, log) == {90_060, 90_120}
 
 
-def test_a_batch_is_forgotten_as_soon_as_the_retention_has_passed_over_it(spark, log):
-    for number, seconds in enumerate([60, 180, 86_400 + 120]):
-        log.deliver(reading(number, seconds))
+def test_a_record_is_forgotten_by_the_time_the_retention_has_passed_over_it(spark, log):
+    for delivered in ([reading(1, 60), reading(2, 400)], [reading(3, 86_400 + 60)]):
+        log.deliver(*delivered)
         runner.finish(retry_dedup.start(spark, log.settings))
-    remembered = retry_dedup.fingerprints_table(spark, log.lake).read()
-    assert_same_rows(remembered.select("sequence_number"), [(1,), (2,)])
+    assert _remembered(spark, log) == {360, 420, 86_460, 86_520}
+
+
+def test_records_older_than_the_memory_are_still_kept_once(spark, log):
+    for delivered in ([reading(1, 9 * 86_400)], [record(2, 0, b"x"), record(3, 1, b"x")], [record(2, 0, b"x")]):
+        log.deliver(*delivered)
+        runner.finish(retry_dedup.start(spark, log.settings))
+    assert_same_rows(retry_dedup.clean_log(spark, log.lake).read().select("sequence_number"), [(1,), (2,)])
+    with pytest.raises(SettingsError, match="overlap in time"):
+        retry_dedup.start(spark, replace(log.settings, max_batch_bytes=1))
+
+
+def test_an_overtaken_record_keeps_a_live_session_whole(spark, log):
+    log.deliver(reading(1, 0), reading(2, 61, "b"))
+    queries = sessions.start(spark, replace(log.settings, continuous=True, interval_seconds=0.2))
+    try:
+        for delivered in (reading(3, 59), reading(4, 500, "c")):
+            for query in reversed(queries):
+                query.processAllAvailable()
+            log.deliver(delivered)
+        expected = [("a", at(0), at(59), 2), ("b", at(61), at(61), 1)]
+        wait_until(lambda: sorted(rows_of(sessions.stored_sessions(spark, log.lake).drop("payload_bytes"))), expected)
+    finally:
+        runner.stop(*queries)
+
+
+def test_alerts_refuse_a_missing_history_and_learn_of_a_new_sensor_while_running(spark, log):
+    with pytest.raises(TableError, match="there is no table"):
+        deviation_alerts.start(spark, log.settings)
+    history = lakehouse_table(spark, log.lake)
+    history.overwrite(frame(spark, HISTORY[:8], AGGREGATES))
+    query = deviation_alerts.start(spark, replace(log.settings, continuous=True, interval_seconds=0.2))
+    try:
+        history.overwrite(frame(spark, HISTORY, AGGREGATES))
+        log.deliver(reading(1, 0, "b", temperature=35))
+        wait_until(lambda: rows_of(deviation_alerts.alerts_table(spark, log.lake).read(), "sensor_id"), [("b",)])
+    finally:
+        query.stop()
 
 
 def test_alarms_count_each_datapoint_once_in_whatever_order_they_come(spark, tmp_path, awkward_dir):
@@ -126,15 +168,31 @@ def test_a_catch_up_keeps_to_its_batch_size_and_resumes_in_mid_backlog(spark, lo
     log.deliver(seen, expired, *reversed(backlog), *backlog[:2])
     saved = frame(spark, [(MAIN_STREAM, "panels", "s0", at(0), 1, "stalled")], SCAN_STATES)
 
-    def resume(**options) -> catch_up.CatchUp:
-        job = catch_up.CatchUp(spark, log.settings, "panels")
-        job.run(saved, batch_records=3, **options)
-        return job
-
-    assert_same_rows(resume(max_batches=1).report(), [("s0", 1, 1, 3, 9, 5)])
-    with dying("before", "positions"):
-        resume()
-    job = resume()
+    job = catch_up.CatchUp(spark, log.settings, "panels")
+    with dying("before", "positions", spared=1):
+        job.run(saved, batch_records=3)
+    assert_same_rows(job.report(), [("s0", 1, 1, 3, 9, 5)])
+    job = catch_up.CatchUp(spark, log.settings, "panels")
+    job.run(saved, batch_records=3)
     assert_same_rows(job.report(), [("s0", 1, 1, 8, 24, 10)])
-    assert_same_rows(job.records.read(), backlog)
-    assert_same_rows(job.positions.read().select("sequence_number"), [(5,), (8,), (10,)])
+    assert_same_rows(job.reader.records.read(), backlog)
+    assert_same_rows(job.reader.batches().select("last_sequence"), [(5,), (8,), (10,)])
+
+
+def test_a_log_stored_by_shard_is_paced_in_step_and_another_reader_takes_over(spark, log):
+    shards = [[reading(10 * n, 2 * n + place, shard=f"s{place}") for n in range(3)] for place in range(2)]
+    for records in shards:
+        log.deliver(*records, records[0])
+    first = paced.PacedReader(spark, log.settings)
+    with dying("before", "records", spared=1):
+        runner.finish(first.start(4))
+    assert_same_rows(first.positions(), [("s0", 10, "10"), ("s1", 10, "10")])
+
+    other = paced.PacedReader(spark, log.settings, "other")
+    runner.finish(other.start(4, lambda records: paced.after(records, first.positions())))
+    assert_same_rows(other.records.read(), [shards[0][2], shards[1][2]])
+
+    log.deliver(later := reading(99, 99))
+    runner.finish(first.start(4))
+    assert_same_rows(first.records.read(), [*shards[0], *shards[1], later])
+    assert_same_rows(first.batches().groupBy("batch_number").sum("record_count"), [(1, 4), (2, 2), (3, 1)])

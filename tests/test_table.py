@@ -1,30 +1,44 @@
-"""Tables change all at once and exactly once."""
+"""Tables and journals change all at once and exactly once."""
 
+import shutil
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.schemas import AGGREGATES, LOG
-from sensorlake.sources.datasets import location
-from sensorlake.sources.lake import by_arrival_date, lakehouse_table, not_yet_in
-from sensorlake.sources.table import Step, Table, TableError
+from sensorlake.sources.journal import RecordJournal, Step, TableError
+from sensorlake.sources.lake import by_arrival_date, by_window_date
+from sensorlake.sources.storage import Storage
+from sensorlake.sources.table import Table
 from tests.support.compare import assert_same_rows
 from tests.support.faults import failing_once
-from tests.support.tables import frame, reading, window, write_folder
+from tests.support.tables import frame, reading, window
 
 TODAY, TOMORROW = window("a", 60), window("b", 86_400)
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return lakehouse_table(spark, str(tmp_path / "a lake")).create_if_missing()
+    return Table(spark, str(tmp_path / "a lake" / "windows"), AGGREGATES, by_window_date()).create_if_missing()
+
+
+@pytest.fixture
+def records(spark, tmp_path):
+    return RecordJournal(spark, str(tmp_path), LOG, by_arrival_date())
 
 
 def _windows(spark, *rows):
     return frame(spark, rows, AGGREGATES)
 
 
+def _reopened(table: Table) -> Table:
+    return Table(table.spark, table.path, table.schema, table.partitions).existing()
+
+
 def test_a_new_table_is_empty_and_refuses_other_columns(spark, table):
     assert table.read().columns == AGGREGATES.names
     assert table.read().isEmpty()
@@ -33,92 +47,131 @@ def test_a_new_table_is_empty_and_refuses_other_columns(spark, table):
 
 
 def test_rows_are_invisible_until_committed_and_readers_keep_what_they_began_with(spark, table):
-    table.append(_windows(spark, TODAY))
-    earlier_reader = table.read()
+    table.journal.append(_windows(spark, TODAY))
+    earlier_reader, base = table.read(), table.settled()
     staged = table.stage(_windows(spark, TOMORROW))
     assert_same_rows(table.read(), [TODAY])
-    table.commit(staged, drop=table.folders())
+    table.commit(base, staged, drop=base.folders)
     assert_same_rows(table.read(), [TOMORROW])
     assert_same_rows(earlier_reader, [TODAY])
 
 
+def test_rows_that_are_appended_during_a_rewrite_stay_also_for_sql(spark, table):
+    name = f"db_{uuid.uuid4().hex}.windows"
+    table.create_if_missing(name).journal.append(_windows(spark, TODAY))
+    base = table.settled()
+    _reopened(table).journal.append(_windows(spark, TOMORROW))
+    table.commit(base, table.stage(_windows(spark, window("new", 60))), base.folders)
+    for rows in (table.read(), spark.newSession().table(name).drop("window_date")):
+        assert_same_rows(rows, [window("new", 60), TOMORROW])
+    with pytest.raises(TableError, match="is taken"):
+        Table(spark, f"{table.path}2", AGGREGATES).create_if_missing(name)
+
+
 def test_a_step_is_applied_once_even_by_a_restarted_writer(spark, table):
-    table.append(_windows(spark, TODAY), Step("job", 0))
-    reopened = Table(spark, table.path, table.schema, table.partitions)
-    reopened.append(_windows(spark, TODAY), Step("job", 0))
-    reopened.append(_windows(spark, TOMORROW), Step("other job", 0))
+    table.journal.append(_windows(spark, TODAY), Step("job", 0))
+    table.journal.append(_windows(spark, TOMORROW), Step("other job", 0))
+    _reopened(table).journal.append(_windows(spark, TODAY), Step("job", 0))
     assert_same_rows(table.read(), [TODAY, TOMORROW])
 
 
 def test_a_task_that_is_lost_and_runs_again_writes_its_rows_once(spark, table):
-    table.append(failing_once(_windows(spark, TODAY, TOMORROW)))
+    table.journal.append(failing_once(_windows(spark, TODAY, TOMORROW)))
     assert_same_rows(table.read(), [TODAY, TOMORROW])
 
 
 def test_a_null_in_a_required_column_fails_the_whole_write(spark, table):
     rows = _windows(spark, TODAY, TOMORROW).withColumn("sensor_id", F.nullif("sensor_id", F.lit("b")))
     with pytest.raises(Exception, match="required column sensor_id is null"):
-        table.append(rows)
+        table.journal.append(rows)
     assert table.read().isEmpty()
 
 
-def test_of_two_rewrites_of_the_same_rows_the_second_is_refused(spark, table):
-    folders = table.append(_windows(spark, TODAY))
-    table.replace(folders, _windows(spark, TOMORROW))
+def test_of_two_rewrites_of_the_same_version_the_second_is_refused(spark, table):
+    base = table.settled()
+    _reopened(table).overwrite(_windows(spark, TOMORROW))
     with pytest.raises(TableError, match="another job"):
-        table.replace(folders, _windows(spark, TODAY))
+        table.commit(base, table.stage(_windows(spark, TODAY)))
     assert_same_rows(table.read(), [TOMORROW])
 
 
+def test_writers_side_by_side_lose_no_acknowledged_commit(table):
+    def write(writer: int) -> list[str]:
+        own, acknowledged = _reopened(table), []
+        for folder in (f"write={writer}-{number}" for number in range(40)):
+            with suppress(TableError):
+                own.commit(own.version(), [folder])
+                acknowledged.append(folder)
+        return acknowledged
+
+    with ThreadPoolExecutor() as pool:
+        acknowledged = [folder for folders in pool.map(write, range(4)) for folder in folders]
+    assert len(acknowledged) >= 40
+    assert sorted(table.version().folders) == sorted(acknowledged)
+
+
+@pytest.mark.parametrize("scheme", ["file", "viewfs"])
+def test_a_name_that_is_taken_cannot_be_published_again(spark, tmp_path, scheme):
+    mount = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.m{mount}.link./home", f"file://{tmp_path}")
+    home = {"file": str(tmp_path), "viewfs": f"viewfs://m{mount}/home"}[scheme]
+    storage = Storage(spark, home)
+    for draft in ("first", "second"):
+        storage.write_text(f"{home}/{draft}/text", draft)
+        assert storage.publish(f"{home}/{draft}", f"{home}/target") == (draft == "first")
+    assert storage.read_text(f"{home}/target/text") == "first"
+
+
 def test_replacing_partitions_keeps_the_others_and_lists_what_is_superseded(spark, table):
     undated = ("c", 1.0, 1.0, 1, -1)
-    table.append(_windows(spark, TODAY, TOMORROW, undated))
+    table.overwrite(_windows(spark, TODAY, TOMORROW, undated))
     table.replace_partitions(_windows(spark, window("new", 120)))
     assert_same_rows(table.read(), [window("new", 120), TOMORROW, undated])
-    assert [Path(path).name for path in table.superseded()] == ["window_date=2025-01-01"]
-    assert table.superseded(keep_versions=2) == []
+    assert [Path(path).name for path in table.superseded()] == ["window_date=2025-01-01", "version=0", "version=1"]
+    assert [Path(path).name for path in table.superseded(keep_versions=2)] == ["version=0"]
 
 
-def test_a_copy_never_changes_its_original(spark, tmp_path):
-    original = Path(location(write_folder(tmp_path, sensor_aggregates=[TODAY]), "sensor_aggregates"))
-    content = original.read_bytes()
-    copy = lakehouse_table(spark, str(tmp_path / "lake")).create_if_missing(copy_of=str(original))
-    assert_same_rows(copy.read(), [TODAY])
-    copy.replace(copy.folders(), _windows(spark, TOMORROW))
-    assert_same_rows(copy.read(), [TOMORROW])
-    assert original.read_bytes() == content
-    assert copy.superseded() == []
+def test_a_writer_that_slept_through_the_removal_of_superseded_folders_loses_nothing(spark, table):
+    sleeper = _reopened(table)
+    sleeper.journal.append(_windows(spark, TODAY))
+    stale = sleeper.version()
+    for _ in range(3):
+        table.journal.append(_windows(spark, TODAY))
+        table.overwrite(_windows(spark, TODAY))
+    for folder in table.superseded():
+        shutil.rmtree(folder)
+    assert table.journal.numbers() == [3]
+    with pytest.raises(TableError, match="another job"):
+        sleeper.commit(stale, [])
+    sleeper.journal.append(_windows(spark, TOMORROW))
+    assert_same_rows(table.read(), [TODAY, TOMORROW])
 
 
-def test_only_unknown_records_are_new_however_old_they_are(spark, tmp_path):
-    table = Table(spark, str(tmp_path), LOG, by_arrival_date())
+def test_only_unknown_records_are_new_however_old_they_are(spark, records):
     stored = [reading(5, 0), reading(9, 86_400)]
-    table.append(frame(spark, stored))
+    records.append(frame(spark, stored))
     new = [reading(1, -86_400), reading(7, 0), reading(5, 0, shard="s1")]
-    assert_same_rows(not_yet_in(table, frame(spark, stored + new + new)).rows, new)
+    assert_same_rows(records.unseen(frame(spark, stored + new + new)), new)
 
 
-def test_the_search_for_copies_opens_only_the_commits_that_reach_into_the_batch(spark, tmp_path):
-    table = Table(spark, str(tmp_path), LOG, by_arrival_date())
-    records = [reading(minute, 60 * minute) for minute in range(4)]
-    commits = [table.append(frame(spark, [r]), newest=r.arrival) for r in records]
-    following = reading(9, 240)
-    assert not_yet_in(table, frame(spark, [following])).rows.inputFiles() == []
+def test_records_that_were_chosen_before_another_writer_appended_are_refused(spark, records):
+    def overtaken(rows):
+        records.append(frame(spark, [reading(1, 0)]))
+        return rows
 
-    new = not_yet_in(table, frame(spark, [records[2], following]))
-    assert_same_rows(new.rows, [following])
-    assert new.newest == following.arrival
-    assert set(new.rows.inputFiles()) == set(table.read(commits[2] + commits[3]).inputFiles())
+    with pytest.raises(TableError, match="another job"):
+        records.append_new(frame(spark, [reading(1, 0)]), typed=overtaken)
+    assert_same_rows(records.read(), [reading(1, 0)])
 
 
-def test_a_writer_that_slept_through_the_removal_of_old_versions_loses_nothing(spark, table):
-    sleeper = Table(spark, table.path, table.schema, table.partitions).existing()
-    for _ in range(3):
-        table.replace(table.folders(), _windows(spark, TODAY))
-    old_versions = table.superseded_versions(keep_versions=2)
-    assert len(old_versions) == 2
-    for file in old_versions:
-        Path(file).unlink()
-    sleeper.append(_windows(spark, TOMORROW))
-    assert_same_rows(table.read(), [TODAY, TOMORROW])
-    assert len(table.superseded()) == 1
+def test_the_keys_read_per_batch_do_not_grow_in_an_unordered_backlog(spark, records):
+    def stretches(*places: tuple[str, int]):
+        return frame(spark, [reading(10 * hour + n, 3600 * hour, shard=s) for s, hour in places for n in range(3)])
+
+    for hours in [(5, 0), (2, 7), (6, 1), (3, 4)]:
+        batch = stretches(*(("s0", hour) for hour in hours), *(("s1", 7 - hour) for hour in hours))
+        assert records.unseen(batch).inputFiles() == []
+        records.append(batch)
+    again = records.unseen(stretches(("s0", 2), ("s1", 9)))
+    assert set(again.inputFiles()) == set(records.read([1]).inputFiles())
+    assert_same_rows(again.select("shard_id"), [("s1",)] * 3)

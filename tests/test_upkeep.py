@@ -1,5 +1,7 @@
 """Jobs that rewrite a table can be repeated or interrupted without harm."""
 
+import gzip
+import uuid
 from collections import Counter
 from unittest.mock import patch
 
@@ -7,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.operators.decode import rejected_records
-from sensorlake.plans import drift, hybrid, lateness, maintenance, quarantine, repair, rollups, shards
-from sensorlake.schemas import AGGREGATES, LOG, TELEMETRY
-from sensorlake.sources.lake import append_new, by_arrival_date, lakehouse_table
-from sensorlake.sources.table import Table, TableError, partition_of
+from sensorlake.plans import daily_upkeep, drift, hybrid, lateness, maintenance, quarantine, repair, rollups, shards
+from sensorlake.schemas import AGGREGATES, LANDED_FILES, LOG, TELEMETRY
+from sensorlake.sources.journal import TableError
+from sensorlake.sources.lake import by_arrival_date, lakehouse_table
+from sensorlake.sources.table import Table
 from tests.support import model
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.faults import MOMENTS, dying
@@ -24,7 +27,7 @@ def table(spark, tmp_path):
     """A lakehouse table that got each of its rows in a commit of its own."""
     table = lakehouse_table(spark, str(tmp_path)).create_if_missing()
     for row in STORED:
-        table.append(frame(spark, [row], AGGREGATES))
+        table.commit(table.version(), table.stage(frame(spark, [row], AGGREGATES)))
     return table
 
 
@@ -47,13 +50,13 @@ def test_compaction_keeps_every_row_under_its_date(spark, data_dir):
 
 
 def test_compaction_rewrites_only_the_dates_with_several_commits(table):
-    untouched = table.folders()[-1]
+    untouched = table.version().folders[-1]
     with dying("before", "sensor_aggregates"):
         maintenance.compact(table)
     assert_same_rows(table.read(), STORED)
     maintenance.compact(table)
     assert_same_rows(table.read(), STORED)
-    assert len(table.folders()) == 2 and untouched in table.folders()
+    assert len(table.version().folders) == 2 and untouched in table.version().folders
 
 
 def test_a_compaction_that_loses_a_row_is_not_published(table):
@@ -93,6 +96,29 @@ def test_a_repair_recounts_only_the_minutes_that_the_view_covers_and_the_table_h
     assert_same_rows(table.read(), [STORED[0], corrected, inserted, STORED[2]])
 
 
+def test_the_daily_upkeep_counts_everything_once_through_stops_and_reruns(spark, tmp_path):
+    names = {kind: f"daily_{uuid.uuid4().hex}.some_{kind}" for kind in ("view", "table")}
+    view, table = daily_upkeep.open_by_name(spark, *names.values(), str(tmp_path))
+    uncounted, beyond_the_table = reading(2, 6, temperature=30), reading(3, 70)
+    view.journal.append(frame(spark, map(model.view_row, [reading(1, 0), uncounted, beyond_the_table]), TELEMETRY))
+    table.overwrite(frame(spark, [window("a", 60), window("old", -86_400), window("old", -86_400)], AGGREGATES))
+    late, only_archived = reading(4, 200, timestamp=str(at(7)), temperature=40), reading(9, 300, "b")
+    log = frame(spark, [late, late, reading(5, 210), record(6, 220, b"[]")])
+    archived = gzip.compress(late.payload + only_archived.payload)
+    files = frame(spark, [("ingesta/year=2025/one.gz", at(400), archived)], LANDED_FILES)
+
+    def totals():
+        return spark.newSession().sql(daily_upkeep.SENSOR_TOTALS_SQL, names).drop("avg_air_quality")
+
+    with dying("before", "mv_sensor_telemetry_stream"):
+        daily_upkeep.run_daily_upkeep(log, files, *names.values())
+    assert_same_rows(totals(), [("a", 3, at(70), 1, 2, 25.0), ("old", 0, None, 2, 2, 20.0)])
+    for _ in range(2):
+        daily_upkeep.run_daily_upkeep(log, files, *names.values())
+        others = [("old", 0, None, 1, 1, 20.0), ("b", 0, None, 1, 1, 20.0), (None, 1, at(220), 0, 0, None)]
+        assert_same_rows(totals(), [("a", 5, at(210), 2, 4, 27.5), *others])
+
+
 def test_validation_refuses_missing_mistyped_and_null_columns(spark):
     rows = frame(spark, STORED, AGGREGATES)
     maintenance.check_columns(rows)
@@ -140,8 +166,8 @@ def test_the_retained_log_holds_the_last_day_unchanged(spark, tmp_path):
 def test_a_rerun_quarantines_no_second_copy(spark, tmp_path):
     table = quarantine.quarantine_table(spark, str(tmp_path))
     for _ in range(2):
-        append_new(table, rejected_records(frame(spark, [record(1, 0, b"[]"), reading(2, 0)])))
-    assert list(map(partition_of, table.folders())) == ["error_type=not_object/year=2025"]
+        table.journal.append_new(rejected_records(frame(spark, [record(1, 0, b"[]"), reading(2, 0)])))
+    assert ["/error_type=not_object/year=2025/" in file for file in table.read().inputFiles()] == [True]
     assert table.read().count() == 1
 
 
