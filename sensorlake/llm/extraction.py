@@ -69,7 +69,7 @@ def _align_pages(batches: Iterator[pa.RecordBatch], max_nodes: int) -> Iterator[
     for batch in batches:
         wrappers: dict[str, Node] = {}
         for host, source in zip(*map(values, batch.columns)):
-            page, _ = read_page(source, keep_texts=False)
+            page, _ = read_page(source, keep_blocks=False)
             if page.children and page.size <= max_nodes:
                 wrappers[host] = _widened(wrappers[host], page, max_nodes) if host in wrappers else page
         yield from _as_batches(iter(wrappers.items()))

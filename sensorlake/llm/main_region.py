@@ -7,21 +7,24 @@ calls a menu, an advert or a comment is left out beforehand, which also serves a
 
 from collections.abc import Iterator
 
-from sensorlake.llm.markup import PAGE, PROSE_TAGS, is_furniture
-from sensorlake.llm.wrappers import PROSE, REPEATED, TEXT, Node
+from sensorlake.llm.markup import FURNITURE_TAGS, PAGE, PROSE_TAGS, is_furniture
+from sensorlake.llm.wrappers import PROSE, REPEATED, TEXT, Node, looks
 
 _FIXED_AFTER_PAGES = 2
-_FIXED_TEXT_WEIGHT = 0.01
+_FIXED_TEXT_WEIGHT = 0.05
 _NESTED_WEIGHT = 0.5
 _RECORDS_WEIGHT = 0.2
 _MENU_LINK_SHARE = 0.7
+_SIBLING_SHARE = 0.25
+# Furniture that often has a headline of its own.
+_HEADER_WORDS = {"banner", "header", "masthead"}
 
 Path = tuple[Node, ...]
 
 
 def main_blocks(aligned: Node) -> list[int]:
     """The numbers of the article's blocks, given a wrapper that was aligned with the page."""
-    page = _content(aligned)
+    page = _content(aligned, _chars(aligned))
     if page is None:
         return []
     weighed: list[tuple[tuple, Path]] = []
@@ -39,21 +42,32 @@ def main_blocks(aligned: Node) -> list[int]:
     return sorted(blocks(region))
 
 
-def _content(node: Node) -> Node | None:
-    """The part of a wrapper that the page filled, without furniture. Some sites wrap it all in a form."""
+def _content(node: Node, page_chars: int) -> Node | None:
+    """The part of a wrapper that the page filled, without furniture."""
     if node.label == TEXT:
         return node if node.blocks else None
-    if is_furniture(node.label) and not (node.tag == "form" and _holds(node, ("article", "main"))):
+    if is_furniture(node.label) and not _is_frame(node, page_chars):
         return None
-    children = tuple(filter(None, map(_content, node.children)))
+    children = tuple(filter(None, (_content(child, page_chars) for child in node.children)))
     return node._replace(children=children) if children else None
 
 
+def _is_frame(node: Node, page_chars: int) -> bool:
+    """Whether a form, or a box that is named after its sidebar, holds the article and most of the page."""
+    if node.tag == "form":
+        signs = ("main", "h1", "article")
+    elif node.tag in FURNITURE_TAGS:
+        return False
+    else:
+        signs = ("main",) if set(node.label.split(".")[1:]) & _HEADER_WORDS else ("main", "h1")
+    return _holds(node, signs) and 2 * _chars(node) > page_chars
+
+
 def _weigh(path: Path, weighed: list[tuple[tuple, Path]]) -> float:
     """The varying text at the end of ``path``, less the deeper it lies. Lists each box with its rank."""
     node = path[-1]
     if node.label == TEXT:
-        return (node.chars - node.link_chars) * (_FIXED_TEXT_WEIGHT if _is_fixed(node) else 1)
+        return _varying_chars(node)
     weight = sum([_weigh((*path, child), weighed) for child in node.children])
     if not _is_box(node):
         return weight * (_RECORDS_WEIGHT if node.label == REPEATED else 1)
@@ -77,9 +91,17 @@ def _whole_article(path: Path) -> Node:
 
 def _continues(part: Node, outer: Node) -> bool:
     """Whether the text of ``part`` goes on around it: as prose, or in more parts of its kind."""
-    labels = [child.label for child in outer.children]
-    is_named = "." in part.label or part.tag == "section"
-    return REPEATED in (part.label, outer.label) or PROSE in labels or is_named and labels.count(part.label) > 1
+    least = _SIBLING_SHARE * _varying_chars(part)
+    around = (child for child in outer.children if child.label == PROSE)
+    # A stray line at the top level, such as a copyright, does not make the whole page an article.
+    if any(outer.label != PAGE or _holds(text, ("h1",)) or _varying_chars(text) >= least for text in around):
+        return True
+    if REPEATED in (part.label, outer.label):
+        return True
+    alike = [child for child in outer.children if child.label == part.label and child is not part]
+    if "." in part.label or part.tag == "section":
+        return bool(alike)
+    return any(looks(other) == looks(part) and _varying_chars(other) >= least for other in alike)
 
 
 def _is_insert(node: Node, article_varies: bool) -> bool:
@@ -89,7 +111,7 @@ def _is_insert(node: Node, article_varies: bool) -> bool:
     if node.tag == "article":
         return True
     texts = list(_texts(node))
-    is_menu = sum(text.link_chars for text in texts) > _MENU_LINK_SHARE * sum(text.chars for text in texts)
+    is_menu = sum(text.link_chars for text in texts) > _MENU_LINK_SHARE * _chars(node)
     return (is_menu or article_varies and all(map(_is_fixed, texts))) and not _holds(node, ("h1",))
 
 
@@ -99,7 +121,15 @@ def _is_box(node: Node) -> bool:
 
 def _is_fixed(text: Node) -> bool:
     """The page being extracted was seen twice, since the wrapper was also learned from it."""
-    return text.literal is not None and text.seen > _FIXED_AFTER_PAGES * len(text.blocks)
+    return text.literal is not None and text.seen > _FIXED_AFTER_PAGES
+
+
+def _chars(node: Node) -> int:
+    return sum(text.chars for text in _texts(node))
+
+
+def _varying_chars(node: Node) -> float:
+    return sum((t.chars - t.link_chars) * (_FIXED_TEXT_WEIGHT if _is_fixed(t) else 1) for t in _texts(node))
 
 
 def _texts(node: Node) -> Iterator[Node]:

@@ -21,9 +21,9 @@ FURNITURE_TAGS = frozenset(
 # Words in a class, id or role that say the same.
 FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer hidden masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sidebar social sponsor
-    sponsored subscribe""".split()
+    complementary consent contentinfo cookie cookies dialog footer header hidden masthead menu modal nav
+    navbar navigation newsletter notice pagination popup promo related replies reply share sidebar social
+    sponsor sponsored subscribe""".split()
 )
 
 # Tags that neither start nor end a block. What a head holds is skipped without them.
@@ -66,9 +66,9 @@ def is_furniture(label: str) -> bool:
     return tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
 
 
-def read_page(source: str, keep_texts: bool = True) -> tuple[Node, list[str]]:
+def read_page(source: str, keep_blocks: bool = True) -> tuple[Node, list[str]]:
     """The expression that matches a page, and its blocks of text, decoded and with single spaces."""
-    page = _Page(keep_texts)
+    page = _Page()
     position = 0
     for token in _TOKEN.finditer(source):
         if token.start() > position:
@@ -80,7 +80,15 @@ def read_page(source: str, keep_texts: bool = True) -> tuple[Node, list[str]]:
         elif tag:
             page.start(tag.lower(), attributes)
     page.write(source[position:])
-    return page.finish(), page.texts
+    return _sealed(page.finish(), page.texts, keep_blocks), page.texts
+
+
+def _sealed(node: Node, texts: list[str], keep_blocks: bool) -> Node:
+    """Make all that the page has in one slot its literal, so that a notice of several paragraphs can be fixed."""
+    if node.label != TEXT:
+        return node._replace(children=tuple([_sealed(child, texts, keep_blocks) for child in node.children]))
+    literal = zlib.crc32("\n".join([texts[block] for block in node.blocks]).encode())
+    return node._replace(seen=1, literal=literal, blocks=node.blocks if keep_blocks else ())
 
 
 def _label(tag: str, attributes: str) -> str:
@@ -107,9 +115,8 @@ class _Open(NamedTuple):
 class _Page:
     """Builds the expression. As in a browser, missing end tags are implied and deep nesting is flattened."""
 
-    def __init__(self, keep_texts: bool):
+    def __init__(self) -> None:
         self.texts: list[str] = []
-        self._keep_texts = keep_texts
         self._open = [_Open("", PAGE, [])]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -172,9 +179,7 @@ class _Page:
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            blocks = (len(self.texts),) if self._keep_texts else ()
-            checksum, link_chars = zlib.crc32(text.encode()), min(self._link_chars, len(text))
-            node = Node(TEXT, literal=checksum, chars=len(text), link_chars=link_chars, blocks=blocks)
+            node = Node(TEXT, chars=len(text), link_chars=min(self._link_chars, len(text)), blocks=(len(self.texts),))
             self._open[-1].children.append(node)
             self.texts.append(text)
         self._pieces, self._link_chars = [], 0

@@ -79,7 +79,7 @@ def align(one: Node, other: Node) -> Node:
         children = list(map(align, one.children, other.children))
     else:
         periods = _periods(one.children) | _periods(other.children)
-        children = _interleave(_grouped(one.children, periods), _grouped(other.children, periods), [_looks, _name])
+        children = _interleave(_grouped(one.children, periods), _grouped(other.children, periods), [looks, _name])
     return nested(one.label, children, optional, seen)
 
 
@@ -114,10 +114,10 @@ def _name(node: Node) -> Hashable:
     return tuple(map(_name, node.children)) if node.label == REPEATED else node.label
 
 
-def _looks(node: Node) -> Hashable:
-    """Like ``_name``, but an element without classes is also known by what it contains."""
+def looks(node: Node) -> Hashable:
+    """What makes two nodes alike: their label, and for elements without classes also what they contain."""
     if node.label == REPEATED:
-        return tuple(map(_looks, node.children))
+        return tuple(map(looks, node.children))
     if "." in node.label or node.label == PROSE:
         return node.label
     inside = (member for child in node.children for member in (child.children if child.label == REPEATED else [child]))
@@ -126,13 +126,13 @@ def _looks(node: Node) -> Hashable:
 
 def _periods(nodes: Sequence[Node]) -> set[tuple]:
     """The looks of the repeated groups among ``nodes``, and of each part that directly follows itself."""
-    looks = tuple(map(_looks, nodes))
-    found = {look for node, look in zip(nodes, looks) if node.label == REPEATED}
+    kinds = tuple(map(looks, nodes))
+    found = {kind for node, kind in zip(nodes, kinds) if node.label == REPEATED}
     start = 0
-    while start < len(looks):
+    while start < len(kinds):
         for length in range(1, _LONGEST_PERIOD + 1):
-            period = looks[start : start + length]
-            if period == looks[start + length : start + 2 * length]:
+            period = kinds[start : start + length]
+            if period == kinds[start + length : start + 2 * length]:
                 found.add(period)
                 start += length - 1
                 break
@@ -142,12 +142,12 @@ def _periods(nodes: Sequence[Node]) -> set[tuple]:
 
 def _grouped(nodes: Sequence[Node], periods: set[tuple]) -> list[Node]:
     """``nodes`` with each run of one of ``periods``, even a run of one, made a repeated group."""
-    looks, result, start = tuple(map(_looks, nodes)), [], 0
+    kinds, result, start = tuple(map(looks, nodes)), [], 0
     while start < len(nodes):
         lengths = range(1, min(_LONGEST_PERIOD, len(nodes) - start) + 1)
-        length = next((n for n in lengths if looks[start : start + n] in periods), 0)
+        length = next((n for n in lengths if kinds[start : start + n] in periods), 0)
         end = start + max(length, 1)
-        while length and looks[end : end + length] == looks[start : start + length]:
+        while length and kinds[end : end + length] == kinds[start : start + length]:
             end += length
         members = [_align_all(nodes[start + place : end : length]) for place in range(length)]
         optional = all(member.optional for member in members)

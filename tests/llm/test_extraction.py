@@ -17,7 +17,7 @@ from tests.support.compare import assert_same_rows, rows_of
 
 
 def wrapper_of(*sources: str) -> Node:
-    return reduce(align, (read_page(source, keep_texts=False)[0] for source in sources))
+    return reduce(align, (read_page(source, keep_blocks=False)[0] for source in sources))
 
 
 def unnamed_site_page(n: int) -> tuple[str, str]:
@@ -25,7 +25,7 @@ def unnamed_site_page(n: int) -> tuple[str, str]:
     paragraphs = [words(25, 100 * n + p) for p in range(1 + n % 4)]
     comments = "".join(f"<div><div>reader{c}</div><div>{words(20, 7 * n + c)}</div></div>" for c in range(n % 5))
     source = f"""<body><div><a href=/>Home</a> <a href=/{n}>{words(3, n)}</a></div>
-        <div class=x><p>{words(200, 0)}</p></div>{"<table><tr><td>Sale today</table>" * (n % 3 == 0)}
+        <div class=x><p>{words(100, 0)}<p>{words(100, -1)}</div>{"<table><tr><td>Sale today</table>" * (n % 3 == 0)}
         <div class=y><h1>Title {n}</h1><div class=z>Please support our work</div>
         {"".join(f"<p>{paragraph}" for paragraph in paragraphs)}</div>
         <div class=w>{comments}</div><div>Page {n} of many</div>"""
@@ -77,10 +77,13 @@ def test_alignment_places_every_text_of_a_page_once(sources):
         ),
         ("<body class=has-sidebar><form><main><section>a</section><section>b c</section></main></form>", "a b c"),
         ("<div>" * 5000 + "deep <nav>menu</nav> text", "deep text"),
+        ("<div class=content-sidebar><h1>Head</h1><p>Some text<div class=sidebar>more</div></div>", "Head Some text"),
+        ("<div id=page><div id=header><h1>The name of the site</h1></div><div id=body><p>Text</div></div>", "Text"),
+        ("<div><div>The first paragraph</div><div>The second</div></div>", "The first paragraph The second"),
         ("<nav>only a menu</nav>", ""),
         ("<p>cut <a href='off", "cut"),
     ],
-    ids=["plain", "inline", "unshown", "furniture", "all in a form", "deep", "no article", "cut off"],
+    ids=lambda text: text[:24],
 )
 def test_a_page_alone_is_judged_by_its_markup(source, expected):
     assert main_text(source) == expected
