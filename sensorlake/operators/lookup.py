@@ -6,6 +6,7 @@ aggregation on the join key, which is the usual case here (one baseline per sens
 
 import operator
 from collections.abc import Sequence
+from copy import copy
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,12 @@ class Lookup:
         limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         self.fits_broadcast = size <= int(limit)
 
+    def renewed(self, rows: DataFrame) -> "Lookup":
+        """Other values for the same keys. Their size is known, so they need no job of their own."""
+        other = copy(self)
+        other.rows = rows if self.fits_broadcast else materialize(rows)
+        return other
+
     def attach_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """``facts.join(rows, keys, how)``, for an inner, left, left_semi or left_anti join.
 

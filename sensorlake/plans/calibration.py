@@ -76,9 +76,11 @@ def fleet_offsets(aggregates: DataFrame, passes: int = OFFSET_FIT_PASSES) -> Dat
     stored = materialize(_hourly_cells(sound_rows(aggregates)))
     by_sensor = stored.repartition(partition_count(stored), "sensor_id").sortWithinPartitions("sensor_id")
     with cached(by_sensor) as cells:
-        fitted = cells.withColumn("offset", F.lit(0.0))
+        fitted, levels = cells.withColumn("offset", F.lit(0.0)), None
         for _ in range(passes):
-            fitted = attach(cells, fitted.groupBy("hour").agg(level), ["hour"]).withColumn("offset", refitted)
+            by_hour = fitted.groupBy("hour").agg(level)
+            levels = levels.renewed(by_hour) if levels else Lookup(by_hour, ["hour"])
+            fitted = levels.attach_to(cells).withColumn("offset", refitted)
         return materialize(fitted.groupBy("sensor_id").agg(*summary))
 
 
