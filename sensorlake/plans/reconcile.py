@@ -1,6 +1,6 @@
 """What the hot view and the lakehouse table are missing, by each other and by the calendar."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions import clock
@@ -13,6 +13,7 @@ from sensorlake.session import materialize
 from sensorlake.sources.datasets import load
 
 MIN_OUTAGE_MINUTES = 15
+MIN_OUTAGE_WINDOWS = 50
 
 
 def count_differences(view: DataFrame, aggregates: DataFrame) -> DataFrame:
@@ -88,16 +89,24 @@ def join_coverage(view: DataFrame, aggregates: DataFrame) -> DataFrame:
     )
 
 
-def outages(aggregates: DataFrame, min_minutes: int = MIN_OUTAGE_MINUTES) -> DataFrame:
-    """The stretches of at least ``min_minutes`` for which no sensor at all has a window."""
+def outages(
+    aggregates: DataFrame, min_minutes: int = MIN_OUTAGE_MINUTES, min_windows: int = MIN_OUTAGE_WINDOWS
+) -> DataFrame:
+    """The stretches of at least ``min_minutes`` for which no sensor at all has a window.
+
+    A small fleet is often silent for that long. So a stretch counts only if it would have held
+    ``min_windows`` at the rate of the day on which the windows resume.
+    """
     minute = clock.period_of_window(F.col("event_time_millis"), clock.MINUTE_MS).alias("end_millis")
+    in_day = Window.partitionBy(clock.floor_to(F.col("end_millis"), clock.DAY_MS))
+    minutes = aggregates.groupBy(minute).count().withColumn("per_day", F.sum("count").over(in_day))
     covered_until = {"start_millis": ordered.greatest(F.col("end_millis") + clock.MINUTE_MS)}
-    minutes = aggregates.select(minute).distinct()
-    missing = F.expr(f"(end_millis - start_millis) div {clock.MINUTE_MS}").alias("missing_minutes")
+    missing = F.expr(f"(end_millis - start_millis) div {clock.MINUTE_MS}")
+    expected = missing.cast("double") * F.col("per_day") / (clock.DAY_MS // clock.MINUTE_MS)
     return (
         ordered.with_running(minutes, [], ["end_millis"], covered_until, include_current=False)
-        .select("start_millis", "end_millis", missing)
-        .where(F.col("missing_minutes") >= min_minutes)
+        .select("start_millis", "end_millis", missing.alias("missing_minutes"), expected.alias("expected_windows"))
+        .where((F.col("missing_minutes") >= min_minutes) & (F.col("expected_windows") >= min_windows))
     )
 
 
@@ -114,7 +123,8 @@ def hybrid_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def lakehouse_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarter-hours and longer in which the cold path wrote nothing, and which call for a backfill.
 
-    One row per outage, from the end of the last window before it to the start of the first after it.
+    One row per outage, from the end of the last window before it to the start of the first after it,
+    with the windows that it would usually hold. Silences that a sparse fleet explains are left out.
     """
     return outages(load(spark, data_dir, "sensor_aggregates"))
 

@@ -35,10 +35,11 @@ def test_eight_hash_ranges_cover_the_space_and_state_their_loads(spark, senders,
     assert sorted(records for _, _, _, records, *_ in ranges) == loads
 
 
-def test_an_outage_is_a_quarter_of_an_hour_without_any_window(spark):
+def test_an_outage_is_a_quarter_of_an_hour_without_any_window_of_a_busy_fleet(spark):
     rows = [window("a", 60), window("b", 960), window("a", 1920), window("b", 1980)]
-    outages = reconcile.outages(frame(spark, rows, AGGREGATES))
-    assert rows_of(outages) == [(millis(at(960)), millis(at(1860)), 15)]
+    assert rows_of(reconcile.outages(frame(spark, rows, AGGREGATES))) == []
+    outages = reconcile.outages(frame(spark, rows * 1440, AGGREGATES))
+    assert rows_of(outages) == [(millis(at(960)), millis(at(1860)), 15, 60.0)]
 
 
 def test_a_fast_clock_is_charged_only_with_events_that_were_otherwise_in_time(spark):
