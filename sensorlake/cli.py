@@ -96,7 +96,7 @@ _OPTIONS = {
     "max_batch_records": {"type": int, "help": "most Kafka or Kinesis records to take into one batch"},
     "state_store": {"choices": STATE_STORES, "default": "rocksdb", "help": "where open windows live"},
     "state_partitions": {"type": int, "help": "stores to split them into; fixed by the first run"},
-    "database": {"default": LAKEHOUSE_DATABASE, "help": "where the catalog names the view and the table"},
+    "database": {"default": LAKEHOUSE_DATABASE, "help": "the database in which tables get their names"},
     "view_name": {"default": f"{LAKEHOUSE_DATABASE}.{HOT_VIEW}", "help": "the hot view's name in the catalog"},
     "table_name": {"default": f"{LAKEHOUSE_DATABASE}.{LAKEHOUSE_TABLE}", "help": "the lakehouse table's name"},
     "disorder_seconds": {"type": float, "help": "how long a session waits for overtaken records"},

@@ -42,7 +42,7 @@ class Settings:
             A checkpoint keeps the store that it began with.
         state_partitions: Into how many stores the state is split, which a checkpoint keeps too.
             By default, the session's number of shuffle partitions if it has set one, else one per core.
-        database: The database of the catalog in which the lakehouse table and the hot view get their names.
+        database: The database of the catalog in which the job names its table.
     """
 
     source: str

@@ -44,7 +44,7 @@ def alarms_table(spark: SparkSession, lake: str) -> Table:
 
 def start(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Keep the alarm table current. ``settings.source`` holds the monitoring datapoints."""
-    alarms = alarms_table(spark, settings.lake).create_if_missing()
+    alarms = alarms_table(spark, settings.lake).create_if_missing(settings.catalog_name(JOB))
     # Each batch notes the newest period up to it, so older batches need not be opened.
     datapoints = Journal(spark, settings.path(f"{JOB}_datapoints"), _DATAPOINTS)
 

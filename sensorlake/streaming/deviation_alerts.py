@@ -61,7 +61,7 @@ def start(
         return lakehouse_table(spark, settings.lake).existing().read() if history is None else history
 
     baselines = _Baselines(read_history, reload_seconds)
-    alerts = alerts_table(spark, settings.lake).create_if_missing().journal
+    alerts = alerts_table(spark, settings.lake).create_if_missing(settings.catalog_name(JOB)).journal
     keep = [ARRIVAL, *RECORD_KEY, "sensor_id"]
     readings = view_rows(stream_log(spark, runner.in_bounded_batches(spark, settings), JOB))
 

@@ -20,7 +20,7 @@ from sensorlake.operators.buffers import BUFFER, into_buffers
 from sensorlake.operators.records import payload_bytes
 from sensorlake.schemas import ARRIVAL, LOG_ORDER, PAYLOAD, RECORD_SORT_KEY
 from sensorlake.session import cached, materialize
-from sensorlake.settings import Settings, require_positive
+from sensorlake.settings import Settings, SettingsError, require_positive
 from sensorlake.sources import archive_writer
 from sensorlake.sources.journal import Journal, Step
 from sensorlake.sources.log import stream_log_in_order
@@ -64,6 +64,8 @@ def start(
     require_positive(buffer_bytes=sizes[0])
     landing = raw_path.Landing(spark, settings.path(JOB), archive)
     ledger, key = landing.ledger, list(RECORD_SORT_KEY)
+    if (begun_with := ledger.note().get("sizes", [buffer_bytes, sizes])) != [buffer_bytes, sizes]:
+        raise SettingsError(f"this lake has pending buffers of {begun_with[0]} bytes, so its sizes cannot change")
     deliveries, pending = _journals(spark, settings.lake)
 
     def fill(batch: DataFrame, step: Step) -> None:
@@ -72,8 +74,8 @@ def start(
         last = ledger.last()
         waiting = pending.read([last] if last >= 0 else []).select(_ENTRY)
         with cached(batch), cached(ledger.unseen(batch).select(ledger.schema.names)) as new:
-            entered = F.explode(F.lit(sizes).cast("array<long>")), F.lit(last + 1)
-            entries = waiting.union(new.select(*LOG_ORDER, payload_bytes(), *entered))
+            per_size = F.explode(F.lit(sizes).cast("array<long>")), F.lit(last + 1)
+            entries = waiting.union(new.select(*LOG_ORDER, payload_bytes(), *per_size))
             now = F.greatest(clock.epoch_micros(F.max(ARRIVAL)), F.lit(ledger.newest_micros()))
             now_micros, first_held = entries.agg(now, F.coalesce(F.min("ledger_batch"), F.lit(last + 1))).first()
             placed = materialize(into_buffers(entries, now_micros))
@@ -85,7 +87,8 @@ def start(
             deliveries.append(_buffers(placed.where(f"NOT {_IS_PENDING}")), step)
             pending.append(placed.where(_IS_PENDING), step)
             marked = new.join(landed.where(_IS_PENDING), key, "left")
-            ledger.append(marked.withColumn(PAYLOAD, F.when(F.expr(_IS_PENDING), F.col(PAYLOAD))), step, after=last)
+            entered = marked.withColumn(PAYLOAD, F.when(F.expr(_IS_PENDING), F.col(PAYLOAD)))
+            ledger.append(entered, step, after=last, sizes=[buffer_bytes, sizes])
 
     return runner.start_batches(stream_log_in_order(spark, settings, JOB), raw_path.watching(settings), JOB, fill)
 

@@ -44,7 +44,7 @@ def newest_per_sensor(events: DataFrame) -> DataFrame:
 
 def start(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Merge each batch into the table, which readers see whole before and after."""
-    table = state_table(spark, settings.lake).create_if_missing()
+    table = state_table(spark, settings.lake).create_if_missing(settings.catalog_name(JOB))
     log = stream_log(spark, runner.in_bounded_batches(spark, settings), JOB)
     events = decode_events(log).select(LATEST_STATE.names)
 

@@ -42,10 +42,7 @@ _READ = f"{_PLANNED}, record_count long, payload_bytes long, {SOURCE_SEQUENCE} s
 
 
 class PacedReader:
-    """A consumer that keeps, in the lake under ``name``, the ``records`` that it reads.
-
-    Their folder is a log in order of time, which any job can read with a bound on its batches.
-    """
+    """A consumer that keeps the ``records`` that it reads in the lake, under ``name``, as a log of files."""
 
     def __init__(self, spark: SparkSession, settings: Settings, name: str = JOB):
         self._spark, self._settings, self._job = spark, settings, name

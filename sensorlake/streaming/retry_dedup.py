@@ -46,7 +46,7 @@ def removals_table(spark: SparkSession, lake: str) -> Table:
 
 def start(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Append each record that is neither a copy nor a retry, exactly once."""
-    kept = clean_log(spark, settings.lake).create_if_missing().journal
+    kept = clean_log(spark, settings.lake).create_if_missing(settings.catalog_name(JOB)).journal
     removals = removals_table(spark, settings.lake).create_if_missing().journal
     key = list(RECORD_SORT_KEY)
 

@@ -145,6 +145,21 @@ def test_a_catch_up_reports_on_the_backlog(awkward_dir, tmp_path, result_of):
     assert_matches_definition(report, awkward_dir, "backlog_catch_up")
 
 
+def test_a_second_paced_reader_goes_on_from_the_positions_of_the_first(log, tmp_path, result_of):
+    where = ["pace", "--source", log.settings.source, "--lake", log.lake]
+    log.deliver(reading(1, 0), reading(2, 1, shard="s1"))
+    cli.main([*where, "--output", f"{tmp_path}/positions"])
+    log.deliver(reading(3, 2))
+    assert_same_rows(result_of(*where, "--name", "second", "--after", f"{tmp_path}/positions"), [("s0", 3, "3")])
+
+
+def test_the_daily_upkeep_creates_what_it_is_to_look_after(spark, log):
+    log.deliver(reading(1, 0))
+    names = ["--view-name", "daily.readings", "--table-name", "daily.windows"]
+    cli.main(["daily-upkeep", "--source", log.settings.source, "--lake", log.lake, *names])
+    assert_same_rows(spark.newSession().table("daily.windows").drop("window_date"), [window("a", 60)])
+
+
 def test_the_hot_path_monitors_itself(spark, lake, awkward_dir):
     deployment = Deployment(spark, lake, location(awkward_dir, "sensor_log"))
     assert {row.unread_records for row in deployment.report("scan-lag").collect()} == {0}

@@ -7,6 +7,9 @@ from datetime import timedelta
 from itertools import accumulate
 from pathlib import Path
 
+import pytest
+
+from sensorlake.settings import SettingsError
 from sensorlake.streaming import landing_buffers, runner
 from tests.support.compare import assert_same_rows, wait_until
 from tests.support.faults import dying
@@ -61,6 +64,8 @@ def test_pending_records_survive_stops_and_land_once_in_a_shard_that_never_pause
     landed, listed = _filled(set(records), 14), _filled(set(records), 5)
     assert_same_rows(landing_buffers.listed_buffers(spark, log.lake), [row for row, _ in landed + listed])
     assert _files(log) == sorted(content for row, content in landed if "pending" not in row)
+    with pytest.raises(SettingsError, match="cannot change"):
+        landing_buffers.start(spark, log.settings, buffer_bytes=15)
 
 
 def test_a_full_buffer_does_not_wait_for_the_interval(spark, log):
