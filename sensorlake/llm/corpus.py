@@ -12,6 +12,8 @@ from sensorlake.operators.lookup import attach
 from sensorlake.session import materialize
 from sensorlake.sources.datasets import location
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(location(data_dir, name))
@@ -83,6 +85,17 @@ def with_copies(docs: DataFrame, verdicts: DataFrame, copies: str) -> DataFrame:
     return judged.select("document", F.explode(turns)).select("document.*")
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """``texts``, whose session from now on hands Python two megabytes at a time, unless it has a limit.
+
+    Spark's default is 10,000 rows or 64 MB. A worker holds a batch several times over, and keeps that
+    memory when it goes idle.
+    """
+    settings = texts.sparkSession.conf
+    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, "2m"))
+    return texts
+
+
 def values(column: pa.Array) -> Iterator:
     """The Python values of an Arrow column, one at a time, so that a batch is never held twice."""
     return (value.as_py() for value in column)

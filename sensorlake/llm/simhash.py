@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sensorlake.llm.components import LINKS, connected_components, star_links
-from sensorlake.llm.corpus import bytes_of, group_verdicts, per_row, ranked
+from sensorlake.llm.corpus import bytes_of, group_verdicts, in_small_batches, per_row, ranked
 from sensorlake.operators.lookup import Lookup, attach
 from sensorlake.session import materialize
 
@@ -61,7 +61,7 @@ def find_near_copies(
         For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``doc_key``, ``fingerprint``.
     """
     fingerprint = per_row(partial(simhash, shingle_words=shingle_words), "long")
-    rows = ranked(docs, fingerprint=fingerprint(bytes_of()))
+    rows = ranked(in_small_batches(docs), fingerprint=fingerprint(bytes_of()))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("rank").alias("rank"), F.count("*").alias("n")))
     roots = connected_components(close_fingerprints(distinct, radius, tile_size))
     members = materialize(

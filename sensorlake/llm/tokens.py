@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sensorlake.llm.corpus import per_row, text_of
+from sensorlake.llm.corpus import in_small_batches, per_row, text_of
 
 # How byte-level BPE splits a text before it merges.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,7 +44,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_i
         bounds = zip([0, *ends], ends)
         return [(piece, start, end - start, ids[start:end].tobytes()) for piece, (start, end) in enumerate(bounds)]
 
-    return docs.select("doc_id", F.inline(per_row(pieces, _PIECES)(text_of())))
+    return in_small_batches(docs).select("doc_id", F.inline(per_row(pieces, _PIECES)(text_of())))
 
 
 def _shared_encoder(spark: SparkSession, path: str) -> Callable[[str], np.ndarray]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.corpus import per_row, text_of, values
+from sensorlake.llm.corpus import in_small_batches, per_row, text_of, values
 from sensorlake.llm.folding import folded_words
 from sensorlake.session import materialize
 
@@ -42,6 +42,7 @@ _BACKGROUND, _TYPICALLY_TOXIC = 0.02, 3.0
 _WORDS_PER_UNIT = 100
 _STEM_LETTERS = 5
 _ALL_DOCUMENTS = ""
+_TERMS_PER_TALLY = 150_000
 _FIT_STEPS = 5
 
 
@@ -92,7 +93,7 @@ def score_toxicity(
     docs: DataFrame, lexicon: Mapping[str, float], exceptions: Iterable[str] = EXCEPTION_PHRASES
 ) -> DataFrame:
     """``doc_id`` and the ``toxicity`` as ``score`` for every row, repeated ones too, without a shuffle."""
-    return docs.select("doc_id", toxicity(lexicon, exceptions).alias("score"))
+    return in_small_batches(docs).select("doc_id", toxicity(lexicon, exceptions).alias("score"))
 
 
 def learn_lexicon(
@@ -113,7 +114,7 @@ def learn_lexicon(
         max_terms: The size limit of the lexicon.
         max_fit_rows: The weights are fitted on a sample of at most so many examples.
     """
-    examples = examples.select(text_of().alias("text"), F.col("toxic").cast("boolean")).dropna()
+    examples = in_small_batches(examples).select(text_of().alias("text"), F.col("toxic").cast("boolean")).dropna()
     counts = materialize(
         examples.mapInArrow(_document_counts, "term string, toxic long, clean long")
         .groupBy("term")
@@ -138,17 +139,23 @@ def learn_lexicon(
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts of a batch each word and stem occurs."""
+    """In how many toxic and clean texts each word and stem occurs, in tallies of bounded size."""
+    toxic, clean = Counter(), Counter()
+
+    def flush() -> Iterator[pa.RecordBatch]:
+        for is_toxic, tally in ((1, toxic), (0, clean)):
+            terms, counts = pa.array(list(tally), pa.string()), np.fromiter(tally.values(), np.int64)
+            yield pa.record_batch({"term": terms, "toxic": counts * is_toxic, "clean": counts * (1 - is_toxic)})
+            tally.clear()
+
     for batch in batches:
-        toxic, clean = Counter(), Counter()
         for text, is_toxic in zip(*map(values, batch.columns)):
             words = set(folded_words(text))
             stems = {word[:_STEM_LETTERS] + STEM_MARK for word in words if len(word) >= _STEM_LETTERS}
             (toxic if is_toxic else clean).update([_ALL_DOCUMENTS, *words, *stems])
-        if terms := list(toxic.keys() | clean.keys()):
-            yield pa.record_batch(
-                {"term": terms, "toxic": [toxic.get(t, 0) for t in terms], "clean": [clean.get(t, 0) for t in terms]}
-            )
+            if len(toxic) + len(clean) > _TERMS_PER_TALLY:
+                yield from flush()
+    yield from flush()
 
 
 def _telling_terms(counts: DataFrame, base_rate: float, limit: int) -> list[str]:
