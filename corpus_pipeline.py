@@ -5,6 +5,8 @@ the last return the columns that they were given, whatever their names. A null t
 null ids and sources are kept like any other, and an empty table passes through as one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.llm.corpus import read_table, with_copies
@@ -12,7 +14,7 @@ from sensorlake.llm.exact_dedup import find_exact_copies
 from sensorlake.llm.queries import TOXIC_FROM, sequence_layout, toxicity_lexicon, training_mix
 from sensorlake.llm.simhash import find_near_copies
 from sensorlake.llm.toxicity import toxicity
-from sensorlake.session import scratch_path
+from sensorlake.session import build_session, scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +58,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
