@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from sensorlake.llm.corpus import read_table
 from sensorlake.llm.queries import toxicity_scores, training_mix
+from sensorlake.operators.lookup import BROADCAST_LIMIT_SETTING
 from tests.llm import test_exact_dedup, test_simhash
 from tests.llm.support import frame, odd_documents
 from tests.llm.test_packing import PIECE, expected_pieces, gapless_sequences
@@ -54,8 +55,11 @@ def test_stages_return_whole_rows_of_odd_tables(spark, sample_dir, name, rows):
         "simhash_near_dedup": lambda: kept_ids(test_simhash.brute_force(rows)),
         "source_mixing": lambda: mixed_ids(spark, rows),
     }[name]()
-    docs = frame(spark, rows)
-    result = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir)
+    # As for a large corpus, whose decisions are too many to broadcast.
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, 0)
+    docs = frame(session, rows)
+    result = dict(corpus_pipeline.STAGES)[name](session, docs, sample_dir)
     found = rows_of(result)
     assert result.dtypes == docs.dtypes
     assert set(found) <= set(rows_of(docs))
