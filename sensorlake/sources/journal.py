@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import nullcontext
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,7 @@ from sensorlake.sources.storage import Storage
 BATCH = "batch"
 
 _NOTE = "_note.json"
+_STRETCHES_PER_SHARD = 48
 
 
 class TableError(RuntimeError):
@@ -217,22 +218,25 @@ def checked(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*map(column, schema.names))
 
 
-def _stretches(records: DataFrame) -> list:
-    """A row per shard and hour, so as many as a stream source has offsets, times the hours of a batch."""
+def _stretches(records: DataFrame) -> list[Row]:
+    """A few rows per shard, as a stream source's offsets have one: by the hour, or by groups of hours."""
     arrival = clock.epoch_micros(F.col(ARRIVAL))
+
+    def spans(low: Column | str, high: Column | str, rows: Column | str, newest: Column | str) -> list[Column]:
+        bounds = F.min(low).alias("low"), F.max(high).alias("high")
+        return [*bounds, F.sum(rows).alias("rows"), F.max(newest).alias("newest")]
+
     return (
         records.groupBy("shard_id", F.floor(arrival / (1000 * clock.HOUR_MS)))
-        .agg(
-            F.min("sequence_number").alias("low"),
-            F.max("sequence_number").alias("high"),
-            F.count("*").alias("rows"),
-            F.max(arrival).alias("newest"),
-        )
+        .agg(*spans("sequence_number", "sequence_number", F.lit(1), arrival))
+        .withColumn("stretch", F.ntile(_STRETCHES_PER_SHARD).over(Window.partitionBy("shard_id").orderBy("low")))
+        .groupBy("shard_id", "stretch")
+        .agg(*spans("low", "high", "rows", "newest"))
         .collect()
     )
 
 
-def _ranges(stretches: list) -> dict[str, list[list[int]]]:
+def _ranges(stretches: list[Row]) -> dict[str, list[list[int]]]:
     ranges = defaultdict(list)
     for stretch in sorted(stretches, key=lambda stretch: stretch.low):
         ranges[stretch.shard_id].append([stretch.low, stretch.high])

@@ -66,7 +66,9 @@ def start(spark: SparkSession, settings: Settings) -> StreamingQuery:
         counts = [step.number, deliveries, deliveries - new, new - kept.read([number]).count()]
         removals.append(spark.sql("SELECT ?, ?, ?, ?", counts).toDF(*REMOVALS.names), step)
 
-    log = stream_log_in_order(spark, settings, JOB)
+    # Kafka and Kinesis keep a sender's records in order wherever a batch ends. Files need not.
+    pace = settings if settings.reads_files else runner.in_bounded_batches(spark, settings)
+    log = stream_log_in_order(spark, pace, JOB)
     remembered = (
         _entries(log)
         .withColumn("batch_time", F.current_timestamp())

@@ -2,7 +2,7 @@
 
 import gzip
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from unittest.mock import patch
 
 import pytest
@@ -96,6 +96,36 @@ def test_a_repair_recounts_only_the_minutes_that_the_view_covers_and_the_table_h
     assert_same_rows(table.read(), [STORED[0], corrected, inserted, STORED[2]])
 
 
+def test_the_daily_upkeep_leaves_what_its_stages_do_one_window_at_a_time(spark, data_dir):
+    def stated(columns: str, name: str) -> list[tuple]:
+        return run_sql(data_dir, f"SELECT {columns} FROM ({{{{{name}}}}})")[1]
+
+    sums = "sensor_id, event_time_millis, event_count, avg_temperature * event_count, avg_air_quality * event_count"
+    repaired = stated(sums, "sound_windows") + stated(sums, "lakehouse_repair_from_view")
+    windows = defaultdict(list, {row[:2]: [row[2:]] for row in repaired})
+    for row in stated("sensor_id, window_end_millis, 1, temperature, air_quality_index", "events"):
+        windows[row[:2]].append(row[2:])
+    stored, files = set(windows), model.archived_objects(read_table(data_dir, "landed_files"))
+    texts = {text.encode() for found in files.values() for text in found}
+    for sensor, temperature, _, index, time in (model.event(t, None) for t in texts if not model.error_type(t)):
+        if time is not None and (key := (sensor, time - time % 60_000 + 60_000)) not in stored:
+            windows[key].append((1, temperature, index))
+
+    arrivals, parts = defaultdict(list), defaultdict(list)
+    view = {row[2:4]: row for row in stated("*", "hot_path_telemetry_view") + read_table(data_dir, "stored_telemetry")}
+    for row in view.values():
+        arrivals[row[4]].append(row[0])
+    for (sensor, _), counted in windows.items():
+        parts[sensor].append(counted)
+    expected = []
+    for sensor in arrivals.keys() | parts.keys():
+        events, *totals = map(sum, zip((0, 0, 0), *(part for counted in parts[sensor] for part in counted)))
+        readings = len(arrivals[sensor]), max(arrivals[sensor], default=None)
+        means = [total / events if events else None for total in totals]
+        expected.append((sensor, *readings, len(parts[sensor]), events, *means))
+    assert_same_rows(daily_upkeep.catalog_daily_upkeep(spark, data_dir), expected)
+
+
 def test_the_daily_upkeep_counts_everything_once_through_stops_and_reruns(spark, tmp_path):
     names = {kind: f"daily_{uuid.uuid4().hex}.some_{kind}" for kind in ("view", "table")}
     view, table = daily_upkeep.open_by_name(spark, *names.values(), str(tmp_path))
