@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorlake.functions import clock
@@ -15,27 +15,29 @@ from sensorlake.sources.datasets import load
 
 TEST_FROM = datetime(2024, 12, 30)
 LOOK_BACK_WINDOWS = (1, 3, 10)
+# Ten windows can reach back days. The level over this span tells the model how much of that is current.
+CURRENT_SPAN_MS = 30 * clock.MINUTE_MS
 
 
 def _with_history(windows: DataFrame) -> DataFrame:
     """Add ``day``, and repeat in each of a sensor's days, as ``borrowed``, what it looks back on.
 
-    That is the sensor's last windows before the day, however old they are, and those of its last
-    minute. So a task sorts a sensor's day rather than its whole history.
+    That is the sensor's last windows before the day, however old they are, and those within the
+    current span. So a task sorts a sensor's day rather than its whole history.
     """
     end, depth = F.col("event_time_millis"), max(LOOK_BACK_WINDOWS)
     dated = materialize(windows.drop("avg_temperature").withColumn("day", clock.floor_to(end, clock.DAY_MS)))
     from_the_end = F.row_number().over(Window.partitionBy("sensor_id", "day").orderBy(end.desc()))
     tails = (
         dated.withColumn("place", from_the_end)
-        .where((F.col("place") <= depth) | (end >= F.col("day") + clock.DAY_MS - clock.MINUTE_MS))
+        .where((F.col("place") <= depth) | (end >= F.col("day") + clock.DAY_MS - CURRENT_SPAN_MS))
         .groupBy("sensor_id", "day")
         .agg(F.collect_list(F.struct(end, "avg_air_quality", "event_count")).alias("tail"))
     )
     days_before = Window.partitionBy("sensor_id").orderBy("day").rowsBetween(-depth, -1)
     needed = F.filter(
         F.sort_array(F.flatten(F.collect_list("tail").over(days_before)), asc=False),
-        lambda window, place: (place < depth) | (window["event_time_millis"] >= F.col("day") - clock.MINUTE_MS),
+        lambda window, place: (place < depth) | (window["event_time_millis"] >= F.col("day") - CURRENT_SPAN_MS),
     )
     borrowed = tails.withColumn("needed", needed).select("sensor_id", "day", F.inline("needed"))
     return dated.withColumn("borrowed", F.lit(False)).unionByName(borrowed.withColumn("borrowed", F.lit(True)))
@@ -51,9 +53,8 @@ def with_recent_levels(windows: DataFrame) -> DataFrame:
     weight = F.when(is_plausible("air_quality_index", index), count)
     in_time = Window.partitionBy("sensor_id", "day").orderBy("event_time_millis")
 
-    def level(length: int) -> Column:
-        span = in_time.rowsBetween(-length, -1)
-        return (F.sum(index * weight).over(span) / F.sum(weight).over(span)).alias(f"level_{length}")
+    def level(span: WindowSpec) -> Column:
+        return F.sum(index * weight).over(span) / F.sum(weight).over(span)
 
     minute_before = in_time.rangeBetween(-clock.MINUTE_MS, -clock.MINUTE_MS)
     return (
@@ -62,7 +63,8 @@ def with_recent_levels(windows: DataFrame) -> DataFrame:
             *WINDOW_KEY,
             index.alias("actual_air_quality"),
             F.max(index).over(minute_before).alias("previous_air_quality"),
-            *map(level, LOOK_BACK_WINDOWS),
+            *(level(in_time.rowsBetween(-length, -1)).alias(f"level_{length}") for length in LOOK_BACK_WINDOWS),
+            level(in_time.rangeBetween(-CURRENT_SPAN_MS, -1)).alias("current_level"),
             "borrowed",
         )
         .where("NOT borrowed AND previous_air_quality IS NOT NULL")
@@ -72,10 +74,11 @@ def with_recent_levels(windows: DataFrame) -> DataFrame:
 def backtest(aggregates: DataFrame, test_from: datetime = TEST_FROM) -> DataFrame:
     """Learn from the windows ending before ``test_from`` and forecast each later one.
 
-    The model is a linear blend of the sensor's levels over its last 1, 3 and 10 windows.
+    The model is a linear blend of the sensor's levels over its last 1, 3 and 10 windows and over the
+    last half hour.
     """
     windows = materialize(with_recent_levels(sound_windows(aggregates)))
-    names = [f"level_{length}" for length in LOOK_BACK_WINDOWS]
+    names = ["current_level", *(f"level_{length}" for length in LOOK_BACK_WINDOWS)]
     last_resort = clamped("air_quality_index", F.col("previous_air_quality"))
     levels = [F.coalesce(*names[at:], last_resort) for at in range(len(names))]
 

@@ -203,4 +203,4 @@ def test_the_forecast_looks_back_over_pauses_of_any_length(spark):
         if end - 60 in indexes
     ]
     levels = forecast.with_recent_levels(windows)
-    assert_same_rows(levels.drop("sensor_id", "actual_air_quality", "borrowed"), expected)
+    assert_same_rows(levels.drop("sensor_id", "actual_air_quality", "current_level", "borrowed"), expected)
