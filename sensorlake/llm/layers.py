@@ -35,6 +35,9 @@ _ESCAPES: dict[str, tuple[re.Pattern, Callable[[str], str]]] = {
         lambda glyph: "" if unicodedata.category(glyph) == "Cf" else unicodedata.normalize("NFKC", glyph),
     ),
 }
+_ANY_ESCAPE = re.compile("|".join(pattern.pattern for pattern, _ in _ESCAPES.values()))
+# The rest of a word and two more. No secret reaches further: a name, a sign and a value.
+_REACH = re.compile(r"[^ ]*+(?: ++[^ ]*+){0,2}")
 # Lines of a wrapped block, or one run that is long enough for the shortest secret.
 _BASE64 = re.compile(r"[\w+/-]{16,}+(?:(?<=[\w+/-]{60})\r?\n[\w+/-]++)*+={0,2}", re.ASCII)
 _STANDARD_ALPHABET = str.maketrans("-_", "+/", "\r\n=")
@@ -66,9 +69,11 @@ class Decoded(NamedTuple):
 
 def decodings(text: str, max_length: int) -> Iterator[Decoded]:
     """Everything that one step of decoding makes of ``text``. Unpacking stops beyond ``max_length``."""
-    for encoding, (pattern, read) in _ESCAPES.items():
-        if pattern.search(text):
-            yield _unescaped(encoding, text, pattern, read)
+    used = {encoding: escape for encoding, escape in _ESCAPES.items() if escape[0].search(text)}
+    for start, end in _escaped_parts(text) if used else ():
+        for encoding, (pattern, read) in used.items():
+            if pattern.search(text, start, end):
+                yield _unescaped(encoding, text, (start, end), pattern, read)
     for run in _BASE64.finditer(text):
         yield from _from_base64(run)
     for encoding, (magic, decompressor) in _COMPRESSIONS.items():
@@ -77,10 +82,27 @@ def decodings(text: str, max_length: int) -> Iterator[Decoded]:
             yield Decoded(encoding, unpacked, lambda start, end: (0, len(text)))
 
 
-def _unescaped(encoding: str, text: str, pattern: re.Pattern, read: Callable[[str], str]) -> Decoded:
+def _escaped_parts(text: str) -> list[Span]:
+    """The escapes with as many words around them as a secret can span.
+
+    Parts are decoded apart from each other. In the whole text, every combination of their layers
+    would be a text of its own.
+    """
+    parts: list[Span] = []
+    backwards, position = text[::-1], 0
+    while position >= 0 and (escape := _ANY_ESCAPE.search(text, position)):
+        start = len(text) - _REACH.match(backwards, len(text) - escape.start()).end()
+        if parts and start <= parts[-1][1]:
+            start = parts.pop()[0]
+        parts.append((start, _REACH.match(text, escape.end()).end()))
+        position = text.find(" ", escape.end())
+    return parts
+
+
+def _unescaped(encoding: str, text: str, part: Span, pattern: re.Pattern, read: Callable[[str], str]) -> Decoded:
     """The pieces alternate between copied text and escapes; both texts' offsets are kept for each."""
-    pieces, inner, outer = [], [0], [0]
-    for escape in pattern.finditer(text):
+    pieces, inner, outer = [], [0], [part[0]]
+    for escape in pattern.finditer(text, *part):
         for piece, end in ((text[outer[-1] : escape.start()], escape.start()), (read(escape[0]), escape.end())):
             pieces.append(piece)
             inner.append(inner[-1] + len(piece))
@@ -91,7 +113,7 @@ def _unescaped(encoding: str, text: str, pattern: re.Pattern, read: Callable[[st
         copied_from = outer[piece] + position - inner[piece]
         return (outer[piece], outer[piece + 1]) if piece % 2 else (copied_from, copied_from + 1)
 
-    plain = "".join(pieces) + text[outer[-1] :]
+    plain = "".join(pieces) + text[outer[-1] : part[1]]
     return Decoded(encoding, plain, lambda start, end: (source(start)[0], source(end - 1)[1]))
 
 

@@ -81,6 +81,24 @@ def test_spans_are_mapped_back_to_the_text(before, secret, layers):
     assert finding.start == len(before.removesuffix("com"))
 
 
+@pytest.mark.parametrize(
+    "hidden",
+    ["%74oken  =  abcdef", "token %3D abcdef", "token = %61bcdef", "%74oken &#32; \u200b = %20 &#97;bcdef"],
+)
+def test_an_escape_in_any_word_of_a_secret_uncovers_it(hidden):
+    text = f"{words(9, 1)} {hidden} {words(9, 2)}"
+    (finding,) = find_secrets(text)
+    assert text[finding.start : finding.end] == hidden.split()[-1]
+
+
+def test_unrelated_escapes_in_a_long_text_do_not_use_up_the_allowance():
+    harmless = ["a%252520b", "x &amp;amp;amp; y", r"\\\\u0041", "ｆｕｌｌ"]
+    hidden = ["pass%252577ord%25253Dnot-real", r"&amp;amp;#116;oken%25253D\\u0061bcdefgh"]
+    text = f" {words(2000, 1)} ".join(harmless + hidden)
+    found = find_secrets(text, max_expansion=1, spare_length=0)
+    assert [(f.kind, text[f.start : f.end]) for f in found] == [("assign", "not-real"), ("assign", r"\\u0061bcdefgh")]
+
+
 def test_data_that_decodes_to_itself_ends_the_search(monkeypatch):
     def swap_case(text: str, _: int) -> list[Decoded]:
         return [Decoded("case", text.swapcase(), lambda start, end: (start, end))]
