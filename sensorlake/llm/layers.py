@@ -44,13 +44,13 @@ _STANDARD_ALPHABET = str.maketrans("-_", "+/", "\r\n=")
 _READABLE = re.compile(rb"[\x20-\x7e]{12}|(?:[\x20-\x7e]|[\xc2-\xf4][\x80-\xbf]{1,3}){12}")
 # Compressed formats by the bytes that they start with.
 _COMPRESSIONS = {
-    "gzip": (("\x1f\x8b\x08",), lambda: zlib.decompressobj(16 + zlib.MAX_WBITS)),
-    "zlib": (("\x78\x01", "\x78\x5e", "\x78\x9c", "\x78\xda"), lambda: zlib.decompressobj()),
-    "bzip2": (("BZh",), lambda: bz2.BZ2Decompressor()),
-    "xz": (("\xfd7zXZ\x00",), lambda: lzma.LZMADecompressor(memlimit=1 << 27)),
-    "zstd": (("\x28\xb5\x2f\xfd",), lambda: zstandard.ZstdDecompressor().decompressobj()),
+    "gzip": (re.compile("\x1f\x8b\x08"), lambda: zlib.decompressobj(16 + zlib.MAX_WBITS)),
+    # Within a text, "x^" is a power.
+    "zlib": (re.compile("x(?:[\x01\x9c\xda]|(?<=^x)\\^)"), lambda: zlib.decompressobj()),
+    "bzip2": (re.compile("BZh"), lambda: bz2.BZ2Decompressor()),
+    "xz": (re.compile("\xfd7zXZ\x00"), lambda: lzma.LZMADecompressor(memlimit=1 << 27)),
+    "zstd": (re.compile("\\(\xb5/\xfd"), lambda: zstandard.ZstdDecompressor().decompressobj()),
 }
-_MAGIC = tuple(magic for starts, _ in _COMPRESSIONS.values() for magic in starts)
 # Compressed bytes are fed in small portions, so that a bomb is noticed before it has gone off.
 _PORTION = 64
 
@@ -77,9 +77,8 @@ def decodings(text: str, max_length: int) -> Iterator[Decoded]:
     for run in _BASE64.finditer(text):
         yield from _from_base64(run)
     for encoding, (magic, decompressor) in _COMPRESSIONS.items():
-        if text.startswith(magic):
-            unpacked = _unpacked(text.encode("latin-1", "replace"), decompressor, max_length)
-            yield Decoded(encoding, unpacked, lambda start, end: (0, len(text)))
+        if magic.search(text):
+            yield from _from_streams(encoding, text, magic, decompressor, max_length)
 
 
 def _escaped_parts(text: str) -> list[Span]:
@@ -124,17 +123,31 @@ def _from_base64(run: re.Match) -> Iterator[Decoded]:
         aligned = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
         data = binascii.a2b_base64(aligned + "==")
         text = data.decode("latin-1")
-        if text.startswith(_MAGIC) or _READABLE.search(data):
+        if _READABLE.search(data) or any(magic.search(text) for magic, _ in _COMPRESSIONS.values()):
             yield Decoded("base64", text, lambda start, end: run.span())
 
 
-def _unpacked(data: bytes, decompressor: Callable, max_length: int) -> str:
-    """As much as can be unpacked, from one stream or several in a row."""
-    unpacked, stream = bytearray(), decompressor()
+def _from_streams(
+    encoding: str, text: str, magic: re.Pattern, decompressor: Callable, max_length: int
+) -> Iterator[Decoded]:
+    """The compressed streams anywhere in ``text``, such as behind a header or a parameter's name."""
+    data, position = text.encode("latin-1", "replace"), 0
+    while found := magic.search(text, position):
+        unpacked, reached = _unpacked(data, found.start(), decompressor, max_length)
+        position = max(reached, found.end())
+        yield Decoded(encoding, unpacked, lambda start, end, span=(found.start(), position): span)
+
+
+def _unpacked(data: bytes, position: int, decompressor: Callable, max_length: int) -> tuple[str, int]:
+    """As much as can be unpacked from ``position`` on, of one stream or several in a row, and where that ends."""
+    unpacked, stream, reached = bytearray(), decompressor(), None
     with suppress(zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
-        for start in range(0, len(data), _PORTION):
-            portion = data[start : start + _PORTION]
-            while portion and len(unpacked) <= max_length:
-                unpacked += stream.decompress(portion)
-                portion, stream = (stream.unused_data, decompressor()) if stream.eof else (b"", stream)
-    return unpacked.decode("latin-1")
+        while position < len(data) and len(unpacked) <= max_length:
+            portion = data[position : position + _PORTION]
+            unpacked += (more := stream.decompress(portion))
+            position += len(portion) - len(stream.unused_data)
+            if more or stream.eof:
+                reached = position
+            if stream.eof:
+                stream = decompressor()
+    return unpacked.decode("latin-1"), reached or position

@@ -112,6 +112,14 @@ def test_a_bomb_is_reported_instead_of_unpacked():
     assert find_secrets(bomb, spare_length=1000) == [Finding(UNSCANNED, 0, len(bomb), ["base64", "gzip"])]
 
 
+@pytest.mark.parametrize("compress", [gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress])
+def test_a_stream_is_unpacked_wherever_it_starts(compress):
+    packed = compress(b"\n".join([SECRET] * 9))
+    for hidden in (quote(packed, safe=""), base64.b64encode(b"\x00\x02v1" + packed).decode()):
+        text = f"see it at ?state={hidden}&page=2 or not"
+        assert [text[f.start : f.end] for f in find_secrets(text)][0] == hidden
+
+
 def test_a_cut_off_archive_is_scanned_as_far_as_it_goes():
     packed = gzip.compress(SECRET + b" " + words(300, 1).encode())
     assert [finding.kind for finding in find_secrets(base64.b64encode(packed[:-200]).decode())] == ["assign"]
