@@ -8,9 +8,12 @@ calls a menu, an advert or a comment is left out beforehand, which also serves a
 from collections.abc import Iterator
 
 from sensorlake.llm.markup import FURNITURE_TAGS, PAGE, PROSE_TAGS, is_furniture
-from sensorlake.llm.wrappers import PROSE, REPEATED, TEXT, Node, looks
+from sensorlake.llm.wrappers import PROSE, REPEATED, TEXT, Node, looks, nested
 
 _FIXED_AFTER_PAGES = 2
+# Articles may well share a paragraph, so one that stands among theirs needs more evidence.
+_STANDING_AFTER_PAGES = 8
+_SIGNATURE_CHARS = 60
 _FIXED_TEXT_WEIGHT = 0.05
 _NESTED_WEIGHT = 0.5
 _RECORDS_WEIGHT = 0.2
@@ -18,6 +21,9 @@ _MENU_LINK_SHARE = 0.7
 _SIBLING_SHARE = 0.25
 # Furniture that often has a headline of its own.
 _HEADER_WORDS = {"banner", "header", "masthead"}
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
+_HEADING_TAGS = ("h1", "h2", "h3", "h4")
+_TABLE_TAGS = ("table", "thead", "tbody", "tr", "th", "td")
 
 Path = tuple[Node, ...]
 
@@ -30,25 +36,40 @@ def main_blocks(aligned: Node) -> list[int]:
     weighed: list[tuple[tuple, Path]] = []
     _weigh((page,), weighed)
     path = max(weighed, key=lambda candidate: candidate[0])[1]
-    region = _whole_article(path)
+    headlines = _headlines(page)
+    region = _whole_article(path, headlines)
     varies = not all(map(_is_fixed, _texts(region)))
+    own: set[int] = set()
+    signed: set[int] = set()
 
-    def blocks(node: Node) -> Iterator[int]:
-        yield from node.blocks
+    def gather(node: Node, into: set[int]) -> None:
+        into.update(node.blocks)
         for child in node.children:
-            if any(child is step for step in path) or not _is_insert(child, varies):
-                yield from blocks(child)
-
-    return sorted(blocks(region))
-
-
-def _content(node: Node, page_chars: int) -> Node | None:
-    """The part of a wrapper that the page filled, without furniture."""
+            if any(child is step for step in path):
+                gather(child, into)
+            elif not (_is_insert(child, varies) or region.tag != "article" and _is_link_list(child)):
+                gather(child, signed if into is signed or _is_discussion(child) else own)
+
+    gather(region, own)
+    own = own - _standing_paragraphs(path[-1]) or own
+    start, end = min(own, default=0), max(own, default=0)
+    if own.isdisjoint(headlines) and region.tag not in ("article", "main"):
+        own.update(sorted(block for block in headlines if block < start)[-1:])
+    # Readers write below the article. Signed parts within it, as in an interview, belong to it.
+    return sorted(own | {block for block in signed if block < end or not own})
+
+
+def _content(node: Node, page_chars: int, in_article: bool = False) -> Node | None:
+    """The part of a wrapper that the page filled, without furniture. An article's header leaves its headline."""
     if node.label == TEXT:
         return node if node.blocks else None
     if is_furniture(node.label) and not _is_frame(node, page_chars):
-        return None
-    children = tuple(filter(None, (_content(child, page_chars) for child in node.children)))
+        names = set(node.label.split("."))
+        if "header" not in names or not (in_article or names & _ARTICLE_WORDS):
+            return None
+        node = nested(PROSE, list(_elements(node, ("h1",))))
+    in_article |= node.tag in ("article", "main")
+    children = tuple(filter(None, (_content(child, page_chars, in_article) for child in node.children)))
     return node._replace(children=children) if children else None
 
 
@@ -63,25 +84,35 @@ def _is_frame(node: Node, page_chars: int) -> bool:
     return _holds(node, signs) and 2 * _chars(node) > page_chars
 
 
-def _weigh(path: Path, weighed: list[tuple[tuple, Path]]) -> float:
+def _weigh(path: Path, weighed: list[tuple[tuple, Path]], in_records: bool = False) -> float:
     """The varying text at the end of ``path``, less the deeper it lies. Lists each box with its rank."""
     node = path[-1]
     if node.label == TEXT:
         return _varying_chars(node)
-    weight = sum([_weigh((*path, child), weighed) for child in node.children])
+    in_records = in_records or _is_teaser(node) or _is_discussion(node)
+    weight = sum([_weigh((*path, child), weighed, in_records) for child in node.children])
     if not _is_box(node):
         return weight * (_RECORDS_WEIGHT if node.label == REPEATED else 1)
     tags = [step.tag for step in path]
-    weighed.append((("main" in tags, tags.count("article") == 1, weight / node.seen), path))
+    usual = weight / node.seen * (_RECORDS_WEIGHT if in_records else 1)
+    weighed.append((("main" in tags, tags.count("article") == 1 and not in_records, usual), path))
     return weight * _NESTED_WEIGHT
 
 
-def _whole_article(path: Path) -> Node:
+def _headlines(page: Node) -> set[int]:
+    """The blocks of the top headings, but for one that stays the same as the pages vary: the site's name."""
+    varies = not all(map(_is_fixed, _texts(page)))
+    texts = (text for heading in _elements(page, ("h1",)) for text in _texts(heading))
+    return {block for text in texts if not (varies and _is_fixed(text)) for block in text.blocks}
+
+
+def _whole_article(path: Path, headlines: set[int]) -> Node:
     """Widen the box with the most prose to the article element, to its headline, or as far as its text goes on."""
     if article := next((node for node in path if node.tag == "article"), None):
         return article
     for node in reversed(path):
-        if node.tag == "main" or node.label != PAGE and _is_box(node) and _holds(node, ("h1",)):
+        has_headline = any(not headlines.isdisjoint(text.blocks) for text in _texts(node))
+        if node.tag == "main" or node.label != PAGE and _is_box(node) and has_headline:
             return node
     *above, box = path
     while above and _continues(box, above[-1]):
@@ -106,13 +137,59 @@ def _continues(part: Node, outer: Node) -> bool:
 
 def _is_insert(node: Node, article_varies: bool) -> bool:
     """Whether something within the article is a comment on it, a box of links or a standing notice."""
-    if not (_is_box(node) or "." in node.label) or node.tag in ("table", "thead", "tbody", "tr", "th", "td"):
+    if not (_is_box(node) or "." in node.label) or node.tag in _TABLE_TAGS:
         return False
     if node.tag == "article":
         return True
-    texts = list(_texts(node))
-    is_menu = sum(text.link_chars for text in texts) > _MENU_LINK_SHARE * _chars(node)
-    return (is_menu or article_varies and all(map(_is_fixed, texts))) and not _holds(node, ("h1",))
+    return (_is_links(node) or article_varies and all(map(_is_fixed, _texts(node)))) and not _holds(node, ("h1",))
+
+
+def _standing_paragraphs(box: Node) -> set[int]:
+    """The first and the last paragraph of the article's box, each if all pages have the same there."""
+    paragraphs = (member for group in box.children if group.label == PROSE for member in group.children)
+    texts = (text for member in paragraphs if member.tag == "p" for text in _texts(member))
+    return {
+        block
+        for text in texts
+        if text.seen > _STANDING_AFTER_PAGES and text.literal is None
+        for block, literal in ((min(text.blocks), text.opening), (max(text.blocks), text.closing))
+        if literal is not None
+    }
+
+
+def _is_discussion(node: Node) -> bool:
+    """Whether a part holds signed posts of one kind, and besides them only headings, links and fixed texts."""
+    if not (_is_box(node) or node.label == REPEATED) or node.tag in ("article", "main", PAGE, *_TABLE_TAGS):
+        return False
+    posts, rest = [], []
+    for child in node.children:
+        is_heading = child.label == PROSE and all(member.tag in _HEADING_TAGS[1:] for member in child.children)
+        if not (is_heading or _is_links(child) or all(map(_is_fixed, _texts(child)))):
+            (posts if _is_signed(child) else rest).append(child)
+    if not posts:
+        return bool(rest) and all(map(_is_discussion, rest))
+    return not rest and (node.label == REPEATED or len(posts) > 1) and len(set(map(looks, posts))) == 1
+
+
+def _is_signed(node: Node) -> bool:
+    """Whether a box opens with a few words, such as a name, that are no heading, and goes on with more."""
+    if not _is_box(node) or node.tag in _TABLE_TAGS or _holds(node, (*_HEADING_TAGS, "pre")):
+        return False
+    name = _first_text(node)
+    return name.chars <= _SIGNATURE_CHARS * node.seen and 2 * name.chars < _chars(node)
+
+
+def _is_teaser(node: Node) -> bool:
+    """Whether an article element only leads to an article: it opens with a link and has no headline."""
+    return node.tag == "article" and not _holds(node, ("h1",)) and _is_links(_first_text(node))
+
+
+def _is_link_list(node: Node) -> bool:
+    return node.tag in ("ul", "ol") and _is_links(node)
+
+
+def _is_links(node: Node) -> bool:
+    return sum(text.link_chars for text in _texts(node)) > _MENU_LINK_SHARE * _chars(node)
 
 
 def _is_box(node: Node) -> bool:
@@ -139,5 +216,18 @@ def _texts(node: Node) -> Iterator[Node]:
         yield from _texts(child)
 
 
+def _first_text(node: Node) -> Node:
+    return min(_texts(node), key=lambda text: min(text.blocks))
+
+
+def _elements(node: Node, tags: tuple[str, ...]) -> Iterator[Node]:
+    """The outermost elements with one of ``tags``."""
+    if node.tag in tags:
+        yield node
+    else:
+        for child in node.children:
+            yield from _elements(child, tags)
+
+
 def _holds(node: Node, tags: tuple[str, ...]) -> bool:
-    return node.tag in tags or any(_holds(child, tags) for child in node.children)
+    return any(_elements(node, tags))

@@ -56,6 +56,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Names such as "has-sidebar" and "tag-cookies" describe an element's surroundings or topic.
 _QUALIFIER = re.compile(r"""(?<![^\s"'])(?:has|no|with|without|tag|category)[-_]\S*""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A short number tells the class "col2" from "col3", whereas "post-17" and "post4711" name one page.
+_CLASS_NUMBER = re.compile(r"(?<=[A-Za-z])[0-9]{1,2}(?![0-9])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # More digits than any code point has, which ``html.unescape`` may refuse to convert.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -87,18 +89,20 @@ def _sealed(node: Node, texts: list[str], keep_blocks: bool) -> Node:
     """Make all that the page has in one slot its literal, so that a notice of several paragraphs can be fixed."""
     if node.label != TEXT:
         return node._replace(children=tuple([_sealed(child, texts, keep_blocks) for child in node.children]))
-    literal = zlib.crc32("\n".join([texts[block] for block in node.blocks]).encode())
-    return node._replace(seen=1, literal=literal, blocks=node.blocks if keep_blocks else ())
+    sums = tuple([zlib.crc32(texts[block].encode()) for block in node.blocks])
+    literal, blocks = zlib.crc32(repr(sums).encode()), node.blocks if keep_blocks else ()
+    return node._replace(seen=1, literal=literal, opening=sums[0], closing=sums[-1], blocks=blocks)
 
 
 def _label(tag: str, attributes: str) -> str:
-    """The tag with the words of its class, id and role. Numbers vary by page and are left out."""
+    """The tag with the words of its class, id and role. Numbers that vary by page are left out."""
     words = set()
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         # The id of a heading or link is made from its text, and says nothing about its role.
         if name in ("class", "role") or name == "id" and tag not in PROSE_TAGS and tag not in _INLINE_TAGS:
-            words.update(map(str.lower, _WORD.findall(_QUALIFIER.sub("", value))))
+            names = _QUALIFIER.sub("", value)
+            words.update(map(str.lower, _WORD.findall(names)), _CLASS_NUMBER.findall(names) if name == "class" else ())
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
             words.add("hidden")
     return ".".join([tag, *sorted(words)])

@@ -29,6 +29,7 @@ class Node(NamedTuple):
         size: The number of nodes in the expression.
         literal: The checksum of a text that was the same each time. A slot has none.
         chars: The characters of all the texts, of which ``link_chars`` were in links.
+        opening, closing: Like ``literal``, for the first and the last of the texts that a page has here.
         blocks: Which texts of the page being extracted were matched here.
     """
 
@@ -40,6 +41,8 @@ class Node(NamedTuple):
     literal: int | None = None
     chars: int = 0
     link_chars: int = 0
+    opening: int | None = None
+    closing: int | None = None
     blocks: tuple[int, ...] = ()
 
     @property
@@ -71,8 +74,12 @@ def align(one: Node, other: Node) -> Node:
     optional, seen = one.optional or other.optional, one.seen + other.seen
     if one.label == TEXT:
         literal = one.literal if one.literal == other.literal else None
+        ends = (
+            one.opening if one.opening == other.opening else None,
+            one.closing if one.closing == other.closing else None,
+        )
         chars, link_chars = one.chars + other.chars, one.link_chars + other.link_chars
-        return Node(TEXT, (), optional, seen, 1, literal, chars, link_chars, one.blocks + other.blocks)
+        return Node(TEXT, (), optional, seen, 1, literal, chars, link_chars, *ends, one.blocks + other.blocks)
     if one.label == PROSE:
         children = _by_label(one.children + other.children)
     elif list(map(_name, one.children)) == list(map(_name, other.children)):
