@@ -11,7 +11,17 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, NumericType, StringType, StructField
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from sensorlake.session import materialize
 
@@ -40,14 +50,16 @@ class Lookup:
         other.rows = rows if self.fits_broadcast else materialize(rows)
         return other
 
-    def attach_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+    def attach_to(self, facts: DataFrame, how: str = "inner", *, distinct_keys: bool = False) -> DataFrame:
         """``facts.join(rows, keys, how)``, for an inner, left, left_semi or left_anti join.
 
         Beyond the broadcast limit the keys of ``facts`` are read twice, so materialize facts
-        that are costly to compute.
+        that are costly to compute. Facts with ``distinct_keys`` have no hot key and are read once.
         """
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), self.keys, how)
+        if distinct_keys:
+            return facts.join(self.rows.hint("merge"), self.keys, how)
         return self._salted_join(facts, how)
 
     def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
@@ -57,7 +69,7 @@ class Lookup:
         unmatchable = reduce(operator.or_, (F.col(key).isNull() for key in self.keys))
         salts = F.coalesce("_salts", F.lit(1))
         # The task's number parts even rows that are equal, and is the same when the task runs again.
-        lot = F.hash(F.spark_partition_id(), *facts.columns)
+        lot = F.hash(F.spark_partition_id(), *(field.name for field in facts.schema if _is_hashable(field.dataType)))
         dealt = (
             facts.withColumn("_lot", lot)
             .join(hot, self.keys, "left")
@@ -83,6 +95,14 @@ def attach(facts: DataFrame, rows: DataFrame, keys: Sequence[str], how: str = "i
     return Lookup(rows, keys).attach_to(facts, how)
 
 
+def _is_hashable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, (MapType, VariantType))
+
+
 def _field_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, NumericType):
         return F.lit(_SLOT_BYTES)

@@ -115,3 +115,12 @@ def test_rows_that_tie_are_spread_and_still_counted_one_by_one(wide):
     counted = ordered.with_running(_copies(wide), [], ["key"], {"place": ordered.counted()})
     assert rows_of(counted.agg(F.count_distinct("place"), F.max("place"))) == [(120_000, 120_000)]
     assert _largest_task_share(counted) < 2 / TASKS
+
+
+@pytest.mark.parametrize("distinct_keys", [False, True])
+def test_a_large_lookup_joins_facts_that_hold_maps_and_variants(wide, distinct_keys):
+    wide.conf.set(BROADCAST_LIMIT_SETTING, 0)
+    facts = wide.range(3).selectExpr("id", "array(struct(map('n', id) AS tags)) AS parts", "parse_json('{}') AS raw")
+    lookup = Lookup(wide.range(2).withColumn("found", F.lit(True)), ["id"])
+    joined = lookup.attach_to(facts, "left", distinct_keys=distinct_keys)
+    assert_same_rows(joined.selectExpr("parts[0].tags.n AS n", "found"), [(0, True), (1, True), (2, None)])
