@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from sensorlake.operators.lookup import attach
+from sensorlake.operators.lookup import Lookup, attach
 from sensorlake.session import materialize
 from sensorlake.sources.datasets import location
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_COPIES_PER_SHARE = 4096
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -68,21 +69,34 @@ def with_copies(docs: DataFrame, verdicts: DataFrame, copies: str) -> DataFrame:
 
     Args:
         verdicts: An operator's result for ``docs``: one row for each, with its ``doc_key``.
-        copies: The column of ``verdicts`` that holds a count, or whether the row stays. Rows that
-            agree in id and text are one document, which gets the sum of their counts.
+        copies: The column of ``verdicts`` that holds a count, or whether the row stays; null leaves
+            it. Rows that agree in id and text are one document, which gets the sum of their counts.
     """
-    changes = materialize(
-        verdicts.groupBy("doc_key")
-        .agg(F.count("*").alias("held"), F.sum(F.col(copies).cast("int")).alias("wanted"))
-        .where("held != wanted")
-    )
+    wanted = F.sum(F.coalesce(F.col(copies).cast("int"), F.lit(1)))
+    counts = verdicts.groupBy("doc_key").agg(F.count("*").alias("held"), wanted.alias("wanted"))
+    changes = Lookup(counts.where("held != 1 OR wanted != 1"), ["doc_key"])
     whole = docs.select(document_key().alias("doc_key"), F.struct("*").alias("document"))
-    judged = attach(whole, changes, ["doc_key"], "left")
-    if not changes.where("held > 1").isEmpty():
-        repeated = F.coalesce(F.col("held") > 1, F.lit(False))
-        judged = judged.where(~repeated).unionByName(judged.where(repeated).dropDuplicates(["doc_key"]))
+    if changes.rows.where("held > 1").isEmpty():
+        return _as_wanted(changes.attach_to(whole, "left", distinct_keys=True))
+    repeated = Lookup(changes.rows.where("held > 1"), ["doc_key"])
+    single = changes.attach_to(repeated.attach_to(whole, "left_anti"), "left", distinct_keys=True)
+    return _as_wanted(single.unionByName(_in_shares(repeated.attach_to(whole).dropDuplicates(["doc_key"]))))
+
+
+def _in_shares(documents: DataFrame) -> DataFrame:
+    """Deal the ``wanted`` copies of each document over the tasks, however many they are."""
+    tasks, wanted = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.col("wanted")
+    return (
+        documents.withColumn("given", F.explode(F.sequence(F.lit(0), wanted, F.lit(_COPIES_PER_SHARE))))
+        .repartition(tasks, "doc_key", "given")
+        .withColumn("wanted", F.least(wanted - F.col("given"), F.lit(_COPIES_PER_SHARE)))
+        .drop("given")
+    )
+
+
+def _as_wanted(documents: DataFrame) -> DataFrame:
     turns = F.array_repeat(F.lit(True), F.coalesce("wanted", F.lit(1)).cast("int"))
-    return judged.select("document", F.explode(turns)).select("document.*")
+    return documents.select("document", F.explode(turns)).select("document.*")
 
 
 def in_small_batches(texts: DataFrame) -> DataFrame:

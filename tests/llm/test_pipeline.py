@@ -1,9 +1,10 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sensorlake.llm.corpus import read_table
+from sensorlake.llm.corpus import document_key, read_table, with_copies
 from sensorlake.llm.queries import toxicity_scores, training_mix
 from sensorlake.operators.lookup import BROADCAST_LIMIT_SETTING
 from tests.llm import test_exact_dedup, test_simhash
@@ -64,3 +65,19 @@ def test_stages_return_whole_rows_of_odd_tables(spark, sample_dir, name, rows):
     assert result.dtypes == docs.dtypes
     assert set(found) <= set(rows_of(docs))
     assert Counter(row[0] for row in found) == expected_ids
+
+
+def test_documents_keep_their_maps_when_the_decisions_are_too_many_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, 0)
+    docs = frame(session, [(1, "same", "a"), (1, "same", "a"), (2, "same", "a"), (3, "other", "b")])
+    kept = corpus_pipeline.drop_exact_copies(session, docs.withColumn("tags", F.create_map(F.lit("s"), "source")), "")
+    assert_same_rows(kept.select("doc_id", "tags.s"), [(1, "a"), (3, "b")])
+
+
+def test_the_copies_of_a_much_repeated_row_are_made_by_several_tasks(spark):
+    docs = spark.range(20_480).select(F.lit(1).alias("doc_id"), F.lit("same").alias("text"))
+    doubled = with_copies(docs, docs.select(document_key().alias("doc_key"), F.lit(2).alias("copies")), "copies")
+    by_task = [count for _, count in rows_of(doubled.groupBy(F.spark_partition_id().alias("task")).count())]
+    assert sum(by_task) == 40_960
+    assert len(by_task) > 1
