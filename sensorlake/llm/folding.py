@@ -36,6 +36,9 @@ SUBSTITUTIONS = dict(zip("01345789@$!", "oieastbgasi"))
 _LATIN = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
 _AS_LETTERS = str.maketrans(SUBSTITUTIONS)
 _SUBSTITUTES = re.compile(f"[{re.escape(''.join(SUBSTITUTIONS))}]+")
+_CLAUSE_ENDS = ".,;:!?"
+# Strokes and accents that are laid over a letter without forming one with it.
+_OVERLAYS = range(0x300, 0x370)
 _CLOSING_SIGNS = re.compile(r"!|[@$]{3,}")
 
 
@@ -45,8 +48,10 @@ class _Characters(dict):
     def __missing__(self, code: int) -> int | None:
         character = _LATIN.get(chr(code), chr(code))
         category = unicodedata.category(character)
-        if category == "Cf":
+        if category == "Cf" or code in _OVERLAYS:
             self[code] = None
+        elif character in _CLAUSE_ENDS:
+            self[code] = ord("\n")
         else:
             # A "1" is written for both "i" and "l", so the two have to fold alike.
             self[code] = ord(character.replace("l", "i") if category[0] in "LMN" else " ")
@@ -58,8 +63,16 @@ _CHARACTERS = _Characters()
 
 def folded_words(text: str) -> list[str]:
     """The words of a text in lower case, without their disguises. Accents stay, and so do numbers."""
-    plain = _SUBSTITUTES.sub(_read_as_letters, unicodedata.normalize("NFKC", text).lower())
-    return plain.translate(_CHARACTERS).split()
+    return _folded(text).split()
+
+
+def folded_clauses(text: str) -> list[list[str]]:
+    """The ``folded_words`` between every two punctuation marks."""
+    return [words for clause in _folded(text).split("\n") if (words := clause.split())]
+
+
+def _folded(text: str) -> str:
+    return _SUBSTITUTES.sub(_read_as_letters, unicodedata.normalize("NFKC", text).lower()).translate(_CHARACTERS)
 
 
 def _read_as_letters(run: re.Match) -> str:
@@ -69,4 +82,4 @@ def _read_as_letters(run: re.Match) -> str:
     if not (follows_letter or precedes_letter):
         return run[0]
     inner = run[0] if follows_letter else " " + run[0].lstrip("!")
-    return (inner if precedes_letter else _CLOSING_SIGNS.sub(" ", inner)).translate(_AS_LETTERS)
+    return (inner if precedes_letter else _CLOSING_SIGNS.sub(".", inner)).translate(_AS_LETTERS)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.corpus import in_small_batches, per_row, text_of, values
-from sensorlake.llm.folding import folded_words
+from sensorlake.llm.folding import folded_clauses, folded_words
 from sensorlake.session import materialize
 
 # Everyday phrases in which a word of abuse has its harmless sense.
@@ -47,23 +47,26 @@ _FIT_STEPS = 5
 
 
 class Matcher:
-    """Finds terms as whole words or phrases, and those that end in ``*`` as the start of a word."""
+    """Finds terms as whole words or phrases, and those that end in ``*`` as the start of a word.
+
+    A phrase reaches across no punctuation but its own, so "Trash. Can you go?" holds no trash can.
+    """
 
     def __init__(self, terms: Iterable[str], exceptions: Iterable[str] = EXCEPTION_PHRASES):
         self._automaton = ahocorasick.Automaton()
         for number, phrase in [*enumerate(terms), *((None, phrase) for phrase in exceptions)]:
-            if words := folded_words(phrase):
-                pattern = " " + " ".join(words) + ("" if phrase.endswith(STEM_MARK) else " ")
+            if clauses := folded_clauses(phrase):
+                pattern = _spaced(clauses).rstrip() if phrase.endswith(STEM_MARK) else _spaced(clauses)
                 self._automaton.add_word(pattern, (number, len(pattern)))
         self._automaton.make_automaton()
 
     def densities(self, text: str) -> list[tuple[int, float]]:
         """The number of each term found, with its matches per unit of length."""
-        words = folded_words(text)
+        clauses = folded_clauses(text)
         matches: list[tuple[int, int]] = []
         excused_from = excused_to = -1
         # Matches come in the order of their ends, and the longest first where they end together.
-        for end, (number, length) in self._automaton.iter(f" {' '.join(words)} ") if self._automaton else ():
+        for end, (number, length) in self._automaton.iter(_spaced(clauses)) if self._automaton else ():
             start = end - length
             if number is None:
                 excused_from, excused_to = start, end
@@ -71,10 +74,14 @@ class Matcher:
                     matches.pop()
             elif not (excused_from <= start and end <= excused_to):
                 matches.append((start, number))
-        units = 1 + len(words) / _WORDS_PER_UNIT
+        units = 1 + sum(map(len, clauses)) / _WORDS_PER_UNIT
         return [(number, count / units) for number, count in Counter(number for _, number in matches).items()]
 
 
+def _spaced(clauses: list[list[str]]) -> str:
+    return f" {' . '.join(map(' '.join, clauses))} "
+
+
 def toxicity(lexicon: Mapping[str, float], exceptions: Iterable[str] = EXCEPTION_PHRASES) -> Column:
     """A column with the score of ``text``, from 0 to 1. Weights must not be negative.
 

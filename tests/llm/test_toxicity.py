@@ -39,6 +39,10 @@ def terms_in(text: str) -> list[str]:
         ("idiot-proof trash can't", []),
         ("trash trash can loser", ["trash", "loser"]),
         ("trash candy", ["trash"]),
+        ("You are trash. Can you go?", ["trash"]),
+        ("Idiot! Proof is not needed", ["idiot"]),
+        ("it was shut, up there", []),
+        ("İDİOT l\u0336o\u0336s\u0336e\u0336r\u0336", ["idiot", "loser"]),
     ],
 )
 def test_terms_are_found_through_disguises_but_not_in_exceptions(text, expected):
