@@ -42,6 +42,7 @@ _BACKGROUND, _TYPICALLY_TOXIC = 0.02, 3.0
 _WORDS_PER_UNIT = 100
 _STEM_LETTERS = 5
 _ALL_DOCUMENTS = ""
+_COUNTS = "term string, toxic long, clean long"
 _TERMS_PER_TALLY = 150_000
 _FIT_STEPS = 5
 
@@ -107,23 +108,23 @@ def learn_lexicon(
     examples: DataFrame,
     *,
     exceptions: Sequence[str] = EXCEPTION_PHRASES,
-    max_terms: int = 2000,
     max_fit_rows: int = 30_000,
 ) -> dict[str, float]:
     """The words and stems that mark toxic texts, with their weights.
 
-    Terms are chosen by their document counts in all examples. Their weights are then fitted
-    together, so that a word that merely keeps bad company gets little.
+    Terms are chosen by their document counts in all examples, where copies of an example count once.
+    However many they are, their weights are then fitted together, so that a word that merely keeps
+    bad company gets little.
 
     Args:
         examples: ``text`` and ``toxic``, as 0 and 1 or boolean. Rows without a label are ignored, and
             without examples of both kinds the lexicon is empty.
-        max_terms: The size limit of the lexicon.
         max_fit_rows: The weights are fitted on a sample of at most so many examples.
     """
     examples = in_small_batches(examples).select(text_of().alias("text"), F.col("toxic").cast("boolean")).dropna()
     counts = materialize(
-        examples.mapInArrow(_document_counts, "term string, toxic long, clean long")
+        examples.distinct()
+        .mapInArrow(_document_counts, _COUNTS)
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where("toxic > 1")
@@ -131,12 +132,14 @@ def learn_lexicon(
     totals = counts.where(F.col("term") == _ALL_DOCUMENTS).agg(F.sum("toxic"), F.sum("clean")).first()
     if not all(totals):
         return {}
-    terms = _telling_terms(counts, totals[0] / sum(totals), max_terms)
+    draw = F.xxhash64("text") / 2.0**64 + 0.5
+    drawn = examples.where(draw <= max_fit_rows / sum(totals))
+    # A term in none of the toxic texts drawn is fitted to zero and moves no other weight, so it need not be fetched.
+    credited = drawn.where("toxic").mapInArrow(_document_counts, _COUNTS).select("term").distinct()
+    terms = _telling_terms(counts.join(credited, "term", "left_semi"), totals[0] / sum(totals))
     densities = per_row(Matcher(terms, exceptions).densities, "array<struct<term: int, density: double>>")
     sample = (
-        examples.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
-        .where(F.col("draw") <= max_fit_rows / sum(totals))
-        .select("draw", "toxic", densities("text").alias("found"))
+        drawn.select(draw.alias("draw"), "toxic", densities("text").alias("found"))
         .distinct()
         .orderBy("draw", "toxic")
         .limit(max_fit_rows)
@@ -165,12 +168,12 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield from flush()
 
 
-def _telling_terms(counts: DataFrame, base_rate: float, limit: int) -> list[str]:
+def _telling_terms(counts: DataFrame, base_rate: float) -> list[str]:
     """The terms that bring a text at least halfway from the base rate to certainty, best attested first."""
     documents = F.col("toxic") + F.col("clean")
     excess = (F.col("toxic") - base_rate * documents) / F.sqrt(documents)
     telling = counts.where(F.col("toxic") >= documents * (1 + base_rate) / 2)
-    return [row.term for row in telling.orderBy(excess.desc(), "term").limit(limit).collect()]
+    return [row.term for row in telling.orderBy(excess.desc(), "term").select("term").collect()]
 
 
 def _fit_weights(sample: pa.Table, terms: int) -> np.ndarray:

@@ -74,6 +74,32 @@ def test_learning_finds_the_words_that_cause_the_label(spark):
     assert {term for term, weight in lexicon.items() if weight > 0.1} == set(rude)
 
 
+def insulting_examples() -> list[tuple[str, int]]:
+    draw, common = random.Random(1), words(300, 1).split()
+    clean = [(" ".join(draw.choices(common, k=40)), 0) for _ in range(400)]
+    return clean + [(" ".join([*draw.choices(common, k=40), rude]), 1) for rude in ["zuxq", "qyzz"] * 20]
+
+
+def test_copies_of_a_long_toxic_text_count_once(spark):
+    long = (f"{words(2500, 2)} zuxq", 1)
+    once, often = (learn_lexicon(spark.createDataFrame(insulting_examples() + [long] * n, EXAMPLES)) for n in (1, 150))
+    assert often == once
+    assert {term for term, weight in often.items() if weight > 0.1} == {"zuxq", "qyzz"}
+
+
+def test_near_copies_of_a_long_toxic_text_push_no_insult_out(spark):
+    near_copies = [(f"{words(2500, 2)} zuxq {n}", 1) for n in range(150)]
+    lexicon = learn_lexicon(spark.createDataFrame(insulting_examples() + near_copies, EXAMPLES))
+    assert {term for term, weight in lexicon.items() if weight > 1} == {"zuxq", "qyzz"}
+
+
+def test_every_telling_term_gets_a_weight(spark):
+    rude = set(words(2500, 3).split())
+    toxic = [(f"{opening} {word}", 1) for word in rude for opening in ("so", "oh")]
+    clean = [(f"so oh {n}", 0) for n in range(5000)]
+    assert rude <= set(learn_lexicon(spark.createDataFrame(toxic + clean, EXAMPLES)))
+
+
 @pytest.mark.parametrize("labels", [[], [0, 0], [1, 1], [None]])
 def test_nothing_is_learned_without_both_kinds_of_example(spark, labels):
     assert learn_lexicon(spark.createDataFrame([("some text", label) for label in labels], EXAMPLES)) == {}
