@@ -1,12 +1,13 @@
-"""Extracting the main text of web pages with one inferred wrapper per host.
+"""Extracting the main text of web pages with wrappers inferred from all pages of their host.
 
-Every task aligns the pages that it reads, host by host. Only these partial wrappers are shuffled,
-and they are aligned with each other in two steps, so a host may have any number of pages. Each
-page is then aligned with its host's wrapper, and the texts in the article's slots are taken.
+Every task aligns the pages that it reads, by host and layout. Only these partial wrappers are
+shuffled, and they are aligned with each other in two steps, so a layout may have any number of
+pages. The layouts of a host are then aligned too, so that a rare one learns from the others, and
+each keeps the part of the result that its pages can fill. Each page is aligned with that wrapper,
+and the texts in the article's slots are taken.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
 from itertools import groupby, islice
 
 import pyarrow as pa
@@ -15,27 +16,27 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.corpus import per_row, text_of, values
 from sensorlake.llm.main_region import main_blocks
-from sensorlake.llm.markup import read_page
+from sensorlake.llm.markup import layout_of, read_page
 from sensorlake.llm.url_filter import host_of
-from sensorlake.llm.wrappers import Node, align, from_json, to_json
+from sensorlake.llm.wrappers import Node, Parts, align, from_json, generalise, to_json
 from sensorlake.operators.lookup import attach
 
-_WRAPPERS = "host string, wrapper string"
-_LOTS_PER_HOST = 256
+_WRAPPERS = "host string, layout string, wrapper string"
+_KEYS = ["host", "layout"]
+_LOTS_PER_LAYOUT = 256
 _WRAPPERS_PER_BATCH = 256
 
 
-def infer_wrappers(pages: DataFrame, max_nodes: int = 2000) -> DataFrame:
-    """``host`` and ``wrapper``, as JSON, from the ``url`` and ``html`` of all pages that name a host.
+def infer_wrappers(pages: DataFrame) -> DataFrame:
+    """``host``, ``layout`` and ``wrapper``, as JSON, from the ``url`` and ``html`` of all pages that name a host.
 
-    A wrapper takes up no layout that would bring it above ``max_nodes``. Such a page is still
-    extracted whole: aligning it adds what the wrapper lacks.
+    Every page counts, whatever its size and however many layouts its host has.
     """
     hosted = pages.select(host_of(F.col("url")).alias("host"), text_of("html")).where("host != ''")
-    wrappers = hosted.mapInArrow(partial(_align_pages, max_nodes=max_nodes), _WRAPPERS)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_LOTS_PER_HOST))], ["host"]):
-        in_order = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
-        wrappers = in_order.mapInArrow(partial(_align_wrappers, max_nodes=max_nodes), _WRAPPERS)
+    wrappers = hosted.mapInArrow(_align_pages, _WRAPPERS)
+    lot = F.pmod(F.xxhash64("wrapper"), F.lit(_LOTS_PER_LAYOUT))
+    for keys, step in (([*_KEYS, lot], _align_wrappers), (_KEYS, _align_wrappers), (["host"], _pool_layouts)):
+        wrappers = wrappers.repartition(*keys).sortWithinPartitions(*_KEYS, "wrapper").mapInArrow(step, _WRAPPERS)
     return wrappers
 
 
@@ -43,14 +44,15 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """``page_id``, ``url`` and the article's ``text`` for every row, repeated ones too.
 
     Character references are decoded, and the blocks are joined in page order, with single spaces
-    throughout. Null or empty HTML gives an empty text. A page without a host or a wrapper is judged
-    by its own markup alone.
+    throughout. Null or empty HTML gives an empty text. A page without a host, or without a wrapper
+    for its layout, is judged by its own markup alone.
 
     Args:
         wrappers: From ``infer_wrappers``; by default they are inferred from ``pages``.
     """
     hosted = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), text_of("html").alias("html"))
-    wrapped = attach(hosted, infer_wrappers(pages) if wrappers is None else wrappers, ["host"], "left")
+    keyed = hosted.withColumn("layout", per_row(layout_of, "string")("html"))
+    wrapped = attach(keyed, infer_wrappers(pages) if wrappers is None else wrappers, _KEYS, "left")
     return wrapped.select("page_id", "url", per_row(main_text, "string")("html", "wrapper").alias("text"))
 
 
@@ -60,30 +62,41 @@ def main_text(source: str, wrapper: str | None = None) -> str:
     return " ".join(texts[block] for block in main_blocks(aligned))
 
 
-def _widened(wrapper: Node, other: Node, max_nodes: int) -> Node:
-    both = align(wrapper, other)
-    return both if both.size <= max_nodes else max(wrapper, other, key=lambda node: node.seen)
-
-
-def _align_pages(batches: Iterator[pa.RecordBatch], max_nodes: int) -> Iterator[pa.RecordBatch]:
+def _align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        wrappers: dict[str, Node] = {}
+        wrappers: dict[tuple[str, str], Node] = {}
         for host, source in zip(*map(values, batch.columns)):
             page, _ = read_page(source, keep_blocks=False)
-            if page.children and page.size <= max_nodes:
-                wrappers[host] = _widened(wrappers[host], page, max_nodes) if host in wrappers else page
+            if page.children:
+                key = host, layout_of(source)
+                wrappers[key] = align(wrappers[key], page) if key in wrappers else page
         yield from _as_batches(iter(wrappers.items()))
 
 
-def _align_wrappers(batches: Iterator[pa.RecordBatch], max_nodes: int) -> Iterator[pa.RecordBatch]:
-    """Fold the wrappers of each host as they stream by, sorted by host."""
-    rows = (row for batch in batches for row in zip(*map(values, batch.columns)))
+def _align_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold the wrappers of each layout as they stream by, sorted by host and layout."""
     return _as_batches(
-        (host, reduce(partial(_widened, max_nodes=max_nodes), (from_json(wrapper) for _, wrapper in of_host)))
-        for host, of_host in groupby(rows, key=lambda row: row[0])
+        (key, generalise(from_json(wrapper) for *_, wrapper in of_layout))
+        for key, of_layout in groupby(_rows(batches), key=lambda row: row[:2])
     )
 
 
-def _as_batches(wrappers: Iterator[tuple[str, Node]]) -> Iterator[pa.RecordBatch]:
+def _pool_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give the wrapper of each layout what all pages of its host had in the same places."""
+
+    def pooled() -> Iterator[tuple[tuple[str, str], Node]]:
+        for host, of_host in groupby(_rows(batches), key=lambda row: row[0]):
+            _, layouts, wrappers = zip(*of_host)
+            whole = Parts(generalise(map(from_json, wrappers)))
+            yield from (((host, layout), whole.within(set(layout.split(" ")))) for layout in layouts)
+
+    return _as_batches(pooled())
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*map(values, batch.columns)))
+
+
+def _as_batches(wrappers: Iterator[tuple[tuple[str, str], Node]]) -> Iterator[pa.RecordBatch]:
     while some := list(islice(wrappers, _WRAPPERS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist([{"host": host, "wrapper": to_json(node)} for host, node in some])
+        yield pa.RecordBatch.from_pylist([dict(zip(_KEYS, key), wrapper=to_json(node)) for key, node in some])

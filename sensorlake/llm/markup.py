@@ -85,6 +85,18 @@ def read_page(source: str, keep_blocks: bool = True) -> tuple[Node, list[str]]:
     return _sealed(page.finish(), page.texts, keep_blocks), page.texts
 
 
+def layout_of(source: str) -> str:
+    """The labels of a page's blocks, each once, sorted and joined by spaces. Cheaper than reading the page."""
+    labels = set()
+    for _, closing, tag, attributes in set(_TOKEN.findall(source)):
+        tag = tag.lower()
+        if tag and not closing and tag not in _VOID_TAGS and tag not in _BREAK_TAGS:
+            label = _label(tag, attributes) if attributes else tag
+            if tag not in _INLINE_TAGS or is_furniture(label):
+                labels.add(label)
+    return " ".join(sorted(labels))
+
+
 def _sealed(node: Node, texts: list[str], keep_blocks: bool) -> Node:
     """Make all that the page has in one slot its literal, so that a notice of several paragraphs can be fixed."""
     if node.label != TEXT:

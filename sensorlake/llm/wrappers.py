@@ -90,6 +90,37 @@ def align(one: Node, other: Node) -> Node:
     return nested(one.label, children, optional, seen)
 
 
+def generalise(nodes: Iterable[Node]) -> Node:
+    """Align one or more expressions pair by pair as they come, so that a large result is seldom walked."""
+    pending: list[Node] = []
+    for number, node in enumerate(nodes, 1):
+        while number % 2 == 0:
+            node, number = align(pending.pop(), node), number // 2
+        pending.append(node)
+    return _align_all(pending)
+
+
+class Parts:
+    """Cuts out of an expression what a page with given labels can fill, without walking the rest."""
+
+    def __init__(self, node: Node):
+        self._node, self._children = node, list(map(Parts, node.children))
+        self._places: dict[str, list[int]] = {}
+        for place, child in enumerate(self._children):
+            for label in child._places if child._node.label == REPEATED else [child._node.label]:
+                self._places.setdefault(label, []).append(place)
+
+    def within(self, labels: set[str]) -> Node:
+        node = self._node
+        if node.label == TEXT:
+            return node
+        wanted = (TEXT, PROSE, *(self._places.keys() & labels))
+        places = sorted({place for label in wanted for place in self._places.get(label, ())})
+        parts = (self._children[place].within(labels) for place in places)
+        filled = [part for part in parts if part.children or part.label == TEXT]
+        return nested(node.label, filled, node.optional, node.seen)
+
+
 def to_json(wrapper: Node) -> str:
     return json.dumps(wrapper, separators=(",", ":"))
 

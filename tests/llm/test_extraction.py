@@ -97,11 +97,40 @@ def test_the_wrapper_finds_the_article_where_the_markup_names_nothing(spark):
     assert_same_rows(rows_of(extract_main_text(pages), "page_id", "text"), enumerate(text for _, text in site))
 
 
-def test_a_page_that_its_wrapper_lacks_room_for_is_extracted_whole(spark):
+def test_a_page_that_its_wrapper_was_not_learned_from_is_extracted_whole(spark):
     sources = ["<p>small", "<main><section><p>one</section><table><tr><td>two</table></main>"]
     pages = frame(spark, [(n, "http://a.example/", source) for n, source in enumerate(sources)], PAGES)
-    found = extract_main_text(pages, infer_wrappers(pages, max_nodes=5))
+    found = extract_main_text(pages, infer_wrappers(pages.where("page_id = 0")))
     assert_same_rows(rows_of(found, "page_id", "text"), [(0, "small"), (1, "one two")])
+    assert main_text(sources[1], to_json(wrapper_of(sources[0]))) == "one two"
+
+
+def assert_site_is_extracted(spark, site: list[tuple[str, str]]) -> list[Node]:
+    pages = frame(spark, [(n, f"http://a.example/{n}", source) for n, (source, _) in enumerate(site)], PAGES)
+    assert_same_rows(rows_of(extract_main_text(pages), "page_id", "text"), enumerate(text for _, text in site))
+    return [from_json(wrapper) for (wrapper,) in rows_of(infer_wrappers(pages), "wrapper")]
+
+
+def test_a_host_whose_pages_are_all_large_is_learned(spark):
+    table = f"<footer><table>{'<tr><td>a<td>b<td>c' * 400}</table></footer>"
+    site = [(source + table, text) for source, text in map(unnamed_site_page, range(1, 13))]
+    assert {wrapper.seen for wrapper in assert_site_is_extracted(spark, site)} == {len(site)}
+
+
+def test_every_page_of_a_host_with_many_layouts_counts(spark):
+    site = [
+        (f"<div class={name}>{source}</div>", text)
+        for source, text in map(unnamed_site_page, range(1, 5))
+        for name in words(150, 1).replace(" ", "x ").split()
+    ]
+    wrappers = assert_site_is_extracted(spark, site)
+    assert {wrapper.seen for wrapper in wrappers} == {len(site)}
+    assert max(wrapper.size for wrapper in wrappers) < 100
+
+
+def test_a_layout_with_one_page_learns_from_the_rest_of_its_host(spark):
+    named = zip(map(unnamed_site_page, range(1, 13)), words(12, 1).split())
+    assert_site_is_extracted(spark, [(f"{source}<nav class={name}>Up</nav>", text) for (source, text), name in named])
 
 
 def test_odd_rows_each_get_a_text(spark):
