@@ -3,12 +3,13 @@
 Each host's paths form a tree. Numbers and identifiers in a segment become wildcards, and so do
 segments that few URLs share. Sibling branches whose labels cannot be told apart are merged, and
 their subtrees with them, so that they pool their evidence. A template is rejected if its smoothed
-share of bad labels is high. The tree grows one level at a time for all hosts at once, from counts.
+share of bad labels is high. The tree grows one fork at a time for all hosts at once, from counts.
 """
 
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _IDENTIFIER = r"(?<![^/._])\p{XDigit}[\p{XDigit}-]{15,}+(?![^/._])"
-_BRANCH = ["host", "template", "branch"]
+_NODE = ["host", "template"]
+_BRANCH = [*_NODE, "branch"]
 _COUNTS = ("urls", "labelled", "bad")
 
 
@@ -47,7 +49,6 @@ class TreeSettings:
         max_z: Two branches are alike if their bad shares differ by at most so many standard errors.
         smoothing: Labels of each kind that every template gets in addition to its own.
         reject_at: The smoothed share of bad labels from which a template is rejected.
-        max_depth: The segments beyond this depth form one wildcard.
     """
 
     min_urls: int = 5
@@ -55,7 +56,6 @@ class TreeSettings:
     max_z: float = 1.96
     smoothing: float = 1.0
     reject_at: float = 0.8
-    max_depth: int = 8
 
 
 def host_of(url: Column) -> Column:
@@ -86,9 +86,7 @@ def judge_urls(
     """
     url = F.col("url")
     split = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), is_bad.alias("label"))
-    urls = materialize(
-        split.withColumns({"rule": _longest_rule(rules), "shape": _shape(F.col("path"), settings.max_depth)})
-    )
+    urls = materialize(split.withColumns({"rule": _longest_rule(rules), "shape": _shape(F.col("path"))}))
     labelled = urls.withColumn("label", F.coalesce(F.col("rule.verdict") == BLOCK, "label"))
     learned = F.when(F.col("purity") >= settings.reject_at, BLOCK).otherwise(ALLOW)
     return attach(urls, _templates(labelled, settings), ["host", "shape"]).select(
@@ -114,12 +112,10 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
-def _shape(path: Column, max_depth: int) -> Column:
+def _shape(path: Column) -> Column:
     """The segments of a path, with wildcards for what is variable by its looks."""
     general = F.regexp_replace(F.regexp_replace(path, _IDENTIFIER, "{id}"), r"\d+", "{n}")
-    segments = F.array_remove(F.split(general, "/"), "")
-    shortened = F.array_append(F.slice(segments, 1, max_depth), "**")
-    return F.when(F.size(segments) > max_depth, shortened).otherwise(segments)
+    return F.array_remove(F.split(general, "/"), "")
 
 
 def _templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -127,25 +123,56 @@ def _templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
     leaves = materialize(
         urls.groupBy("host", "shape")
         .agg(F.count("*").alias("urls"), F.count("label").alias("labelled"), F.count_if("label").alias("bad"))
-        .withColumn("template", F.lit(""))
+        .withColumns({"template": F.lit(""), "tail": F.col("shape")})
     )
-    for depth in range(leaves.agg(F.max(F.size("shape"))).first()[0] or 0):
-        branched = materialize(_generalise(leaves.withColumn("branch", F.get("shape", depth)), settings))
+    ended = []
+    while True:
+        leaves = materialize(_to_next_fork(leaves, settings))
+        ended.append(leaves.where(F.size("tail") == 0).drop("tail"))
+        forking = leaves.where(F.size("tail") > 0)
+        if forking.isEmpty():
+            break
+        branched = materialize(_generalise(forking.withColumn("branch", F.get("tail", 0)), settings))
         leaves = (
             attach(branched, _alike_branches(branched, settings), _BRANCH, "left")
-            .withColumn("template", F.concat_ws("/", "template", F.coalesce("merged_into", "branch")))
+            .withColumns(_descent(F.array(F.coalesce("merged_into", "branch"))))
             .select(leaves.columns)
         )
+    leaves = reduce(DataFrame.unionByName, ended)
     purity = F.try_divide(F.col("bad") + settings.smoothing, F.col("labelled") + 2 * settings.smoothing)
     purities = _totals(leaves, ["host", "template"]).select("host", "template", purity.alias("purity"))
     return attach(leaves.drop(*_COUNTS), purities, ["host", "template"])
 
 
+def _to_next_fork(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Descend at once through all levels at which a node has a single branch, however many they are."""
+    segments = leaves.select(*_NODE, *_COUNTS, F.posexplode("tail").alias("level", "branch"))
+    branch = F.when(F.col("urls") >= settings.min_urls, F.col("branch")).otherwise("*")
+    # No segment is empty, so an empty one can mark a fork.
+    levels = (
+        _totals(segments, [*_BRANCH, "level"])
+        .groupBy(*_NODE, "level")
+        .agg(F.when(F.min(branch) == F.max(branch), F.min(branch)).otherwise("").alias("branch"))
+        .groupBy(_NODE)
+        .agg(F.sort_array(F.collect_list(F.struct("level", "branch")))["branch"].alias("levels"))
+    )
+    fork = F.array_position(F.array_append("levels", ""), "").cast("int")
+    trunks = levels.select(*_NODE, F.slice("levels", 1, fork - 1).alias("trunk")).where(F.size("trunk") > 0)
+    passed = F.slice(F.coalesce("trunk", F.array()), 1, F.size("tail"))
+    return attach(leaves, trunks, _NODE, "left").withColumns(_descent(passed)).select(leaves.columns)
+
+
+def _descent(branches: Column) -> dict[str, Column]:
+    """The ``template`` and the ``tail`` that is left of a path after it has taken ``branches``."""
+    tail = F.slice("tail", F.size(branches) + 1, F.size("tail"))
+    return {"template": F.concat_ws("/", "template", branches), "tail": tail}
+
+
 def _generalise(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Turn each ``branch`` that few URLs take into the wildcard. It stays null where a path has ended."""
+    """Turn each ``branch`` that few URLs take into the wildcard."""
     common = _totals(leaves, _BRANCH).where(F.col("urls") >= settings.min_urls)
     marked = attach(leaves, common.select(*_BRANCH, F.lit(True).alias("common")), _BRANCH, "left")
-    rare = F.col("common").isNull() & F.col("branch").isNotNull()
+    rare = F.col("common").isNull()
     return marked.withColumn("branch", F.when(rare, "*").otherwise(F.col("branch"))).drop("common")
 
 
@@ -157,7 +184,7 @@ def _alike_branches(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
     """
     side = ["host", "template", "mostly_bad"]
     branches = (
-        _totals(leaves.where("branch is not null"), _BRANCH)
+        _totals(leaves, _BRANCH)
         .where(F.col("labelled") >= max(settings.min_labels, 1))
         .withColumn("mostly_bad", 2 * F.col("bad") > F.col("labelled"))
     )

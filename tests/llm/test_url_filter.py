@@ -30,7 +30,7 @@ def test_the_longest_rule_decides(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    found = judged(spark, [(url, None) for url in cases], URL_RULES, max_depth=1)
+    found = judged(spark, [(url, None) for url in cases], URL_RULES)
     assert_same_rows(rows_of(found, "host", "path", "rule", "verdict"), cases.values())
 
 
@@ -69,13 +69,27 @@ def test_branches_that_differ_significantly_stay_apart(spark):
     }
 
 
+@pytest.mark.parametrize("depth", [8, 3000])
+def test_branches_are_told_apart_at_any_depth(spark, depth):
+    trunk, labels = "/deep" * depth, {"junk": "bad", "news": "good"}
+    urls = [(f"http://a.example{trunk}/{part}/{n}", label) for part, label in labels.items() for n in range(10)]
+    urls += [(f"http://a.example{trunk}", "good")]
+    urls += [(f"http://b.example{f'/{slug}' * depth}/junk", "bad") for slug in words(6, 1).split()]
+    assert set(rows_of(judged(spark, urls), "template", "verdict")) == {
+        (trunk + "/junk/{n}", "block"),
+        (trunk + "/news/{n}", "allow"),
+        (trunk, "allow"),
+        ("/*" * depth + "/junk", "block"),
+    }
+
+
 @pytest.mark.parametrize(
     "rows",
     [[(None, None, None), *[(1, "http://a.example/" + "deep/" * 20_000, "bad")] * 3], []],
     ids=["odd", "empty"],
 )
 def test_every_odd_row_is_judged(spark, rows):
-    found = judge_urls(frame(spark, rows, PAGES), [], F.col("html") == "bad", TreeSettings(max_depth=1))
+    found = judge_urls(frame(spark, rows, PAGES), [], F.col("html") == "bad")
     assert_same_rows(rows_of(found, "page_id", "verdict"), [(i, "block" if i else "allow") for i, *_ in rows])
 
 
