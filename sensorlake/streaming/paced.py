@@ -4,7 +4,8 @@ A record is *due* at the latest arrival among its shard's records up to it, and
 the order in which they are due. Each shard is thus read in sequence, so a position per shard says
 all that has been read.
 
-Kafka and Kinesis limit their batches themselves. A file stream can do so only by whole files, in no
+Kafka limits its batches itself. Kinesis cannot count records without fetching them, so the tasks read
+a span of time, which is then cut into batches. A file stream can be limited only by whole files, in no
 order that the records define. So for files, the batches' ranges are worked out from the envelopes
 alone. The stream then delivers the ranges of one batch at a time, and each batch reads just those.
 """
@@ -23,7 +24,7 @@ from sensorlake.operators import ordered
 from sensorlake.operators.lookup import attach
 from sensorlake.operators.records import is_between, once_per_record, payload_bytes
 from sensorlake.schemas import ARRIVAL, LOG, RECORD_SORT_KEY
-from sensorlake.session import cached
+from sensorlake.session import cached, materialize
 from sensorlake.settings import Settings, SettingsError, require_positive
 from sensorlake.sources.journal import Journal, RecordJournal, Step, TableError
 from sensorlake.sources.kinesis import KINESIS_LOG, SOURCE_SEQUENCE
@@ -67,8 +68,9 @@ class PacedReader:
         """
         require_positive(batch_records=batch_records)
         limit = batch_records or BATCH_RECORDS_PER_CORE * self._spark.sparkContext.defaultParallelism
+        in_spans = self._settings.source_format == "kinesis"
         if not self._settings.reads_files:
-            bounded = replace(self._settings, max_batch_records=limit)
+            bounded = replace(self._settings, max_batch_records=None if in_spans else limit)
             stream, records_of = stream_log(self._spark, bounded, self._job), wanted
         elif self._settings.continuous:
             raise SettingsError("files are paced one backlog at a time; run this again for what arrives later")
@@ -77,13 +79,16 @@ class PacedReader:
             self._plan_batches(log, limit)
             stream, records_of = self._plan.stream(maxFilesPerTrigger=1), lambda ranges: self._within(log, ranges)
 
-        def store(batch: DataFrame, step: Step) -> None:
+        def store(records: DataFrame, step: Step) -> None:
+            self._save_positions(self.records.append_new(records, step), step)
+            time.sleep(pause_seconds)
+
+        def store_whole(batch: DataFrame, step: Step) -> None:
             if self._batches.number_of(step) is None:
-                read = self.records.read([self.records.append_new(records_of(batch), step)])
-                self._batches.append(_summary(read, step.number + 1), step)
-                time.sleep(pause_seconds)
+                store(records_of(batch), step)
 
-        return runner.start_batches(stream, self._settings, self._job, store)
+        handle = self._in_batches(store, wanted, limit) if in_spans else store_whole
+        return runner.start_batches(stream, self._settings, self._job, handle)
 
     def batches(self) -> DataFrame:
         """Per batch and shard: its range of sequence numbers, its records and bytes, and when it was due."""
@@ -96,18 +101,40 @@ class PacedReader:
         last = F.max(F.struct(F.col("last_sequence").alias("sequence_number"), SOURCE_SEQUENCE)).alias("last")
         return self._batches.read().groupBy("shard_id").agg(last).select("shard_id", "last.*")
 
+    def _save_positions(self, number: int, step: Step) -> None:
+        self._batches.append(_summary(self.records.read([number]), step.number + 1), step)
+
+    def _in_batches(
+        self, store: runner.BatchHandler, wanted: Callable[[DataFrame], DataFrame], limit: int
+    ) -> runner.BatchHandler:
+        """A handler that stages a span and stores it in batches. A span that comes again goes on where it stopped."""
+        if self.records.last() > self._batches.last():
+            self._save_positions(self.records.last(), Step(*self.records.note()["step"]))
+        reached, storage = materialize(self.positions()), self.records.storage
+
+        def staged(path: str) -> DataFrame:
+            return self._spark.read.schema(self.records.schema).parquet(path)
+
+        def handle(span: DataFrame, step: Step) -> None:
+            done = self._batches.last() + 1
+            with storage.temporary_folder(self._settings.path(self._job), "_span") as folder:
+                wanted(span).write.parquet(f"{folder}/read")
+                new = after(staged(f"{folder}/read"), reached)
+                numbered = new.join(_numbered(new, limit, done).drop(ARRIVAL), list(RECORD_SORT_KEY))
+                numbered.write.parquet(f"{folder}/cut", partitionBy="batch_number")
+                for number in range(done, done + len(storage.names(f"{folder}/cut"))):
+                    store(staged(f"{folder}/cut/batch_number={number + 1}"), Step(step.writer, number))
+
+        return handle
+
     def _plan_batches(self, log: DataFrame, limit: int) -> None:
         """Add a file of ranges for each batch of the records that no earlier one covers."""
         planned = self._plan.read()
         done = planned.agg(F.max("batch_number")).first()[0] or 0
         if done:
             log = after(log, planned.groupBy("shard_id").agg(F.max("last_sequence").alias("sequence_number")))
-        due = ordered.with_running(
-            once_per_record(log, ARRIVAL), ["shard_id"], ["sequence_number"], {"due": ordered.greatest(ARRIVAL)}
-        )
-        in_turn = ordered.with_running(due, [], ["due", *RECORD_SORT_KEY], {"place": ordered.counted()})
-        number = F.expr(f"(place - 1) div {limit:d} + {done + 1}").alias("batch_number")
-        self._plan.append(in_turn.groupBy(number, "shard_id").agg(*_bounds()).repartition("batch_number"))
+        ranges = _numbered(log, limit, done).groupBy("batch_number", "shard_id").agg(*_bounds())
+        self._plan.append(ranges.repartition("batch_number"))
 
         # A file stream takes the oldest file first.
         storage = self._plan.storage
@@ -133,6 +160,16 @@ def after(log: DataFrame, positions: DataFrame) -> DataFrame:
     return placed.where("position IS NULL OR sequence_number > position").select(log.columns)
 
 
+def _numbered(log: DataFrame, limit: int, done: int) -> DataFrame:
+    """Each record's key and arrival, with the ``batch_number`` that it gets after ``done`` batches."""
+    due = ordered.with_running(
+        once_per_record(log, ARRIVAL), ["shard_id"], ["sequence_number"], {"due": ordered.greatest(ARRIVAL)}
+    )
+    in_turn = ordered.with_running(due, [], ["due", *RECORD_SORT_KEY], {"place": ordered.counted()})
+    number = F.expr(f"(place - 1) div {limit:d} + {done + 1}").alias("batch_number")
+    return in_turn.select(*RECORD_SORT_KEY, ARRIVAL, number)
+
+
 def _bounds() -> list[Column]:
     return [
         F.min("sequence_number").alias("first_sequence"),

@@ -18,9 +18,11 @@ from sensorlake import Settings
 from sensorlake.sources import kinesis
 from sensorlake.sources.lake import hot_view
 from sensorlake.sources.log import read_log, write_log
-from sensorlake.streaming import hot_path
+from sensorlake.streaming import hot_path, runner
 from sensorlake.streaming.catch_up import CatchUp
+from sensorlake.streaming.paced import PacedReader
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.faults import dying
 from tests.support.tables import at, frame, millis, record
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -169,6 +171,23 @@ def test_a_catch_up_starts_from_the_services_own_sequence_numbers(spark, service
     assert rows_of(job.reader.positions(), "source_sequence") == [(sequence(3),)]
 
 
+def test_pacing_counts_records_in_the_tasks_and_resumes_within_a_span(spark, service, settings, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("records were fetched only to be counted")
+
+    monkeypatch.setattr(kinesis._Stream, "_within_bounds", refuse)
+    arrivals = {"s0": [0, 2, 4], "s1": [1, 3, 4000, 9000]}
+    for shard, seconds in arrivals.items():
+        service.fill(shard, *((at(second), b"%d" % second) for second in seconds))
+    reader = PacedReader(spark, settings)
+    with dying("before", "positions"):
+        runner.finish(reader.start(2))
+    runner.finish(reader.start(3))
+    stored = (rows_of(reader.records.read([number]), "kinesis_data") for number in reader.records.numbers())
+    assert [sorted(int(data) for (data,) in batch) for batch in stored] == [[0, 1], [2, 3, 4], [4000], [9000]]
+    assert_same_rows(reader.batches().groupBy("batch_number").sum("record_count"), [(1, 2), (2, 3), (3, 1), (4, 1)])
+
+
 def test_publishing_keeps_to_the_limits_and_repeats_what_was_refused(spark, service):
     payloads = [b"%d" % number for number in range(1200)] + [bytes([byte]) * 1_000_000 for byte in range(7)]
     write_log(frame(spark, [record(0, 0, data) for data in payloads]).coalesce(1), STREAM_ARN, "kinesis")
