@@ -78,12 +78,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's plain secrets, counted and digested, and the spans of all, encoded ones included."""
+    """Each document's plain secrets, counted and digested, and the spans of all, encoded ones included.
+
+    A span is the whole match, so that of an assignment starts at its name.
+    """
 
     def listed(findings: str) -> Column:
         def written(found: Column) -> Column:
             kind = F.concat(F.when(F.size(found["layers"]) > 0, "encoded_").otherwise(""), found["kind"])
-            return F.concat_ws(":", kind, found["start"], found["end"])
+            return F.concat_ws(":", kind, found["start"] - found["lead"], found["end"])
 
         return F.array_join(F.transform(findings, written), ",")
 

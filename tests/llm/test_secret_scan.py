@@ -38,8 +38,8 @@ WRAPPINGS = {
 }
 
 
-def plain_spans(text: str) -> list[tuple]:
-    spans = [("assign", *m.span(2)) for m in re.finditer(ASSIGN, text, re.I | re.A) if len(m[2]) >= 6]
+def plain_spans(text: str, group: int = 2) -> list[tuple]:
+    spans = [("assign", *m.span(group)) for m in re.finditer(ASSIGN, text, re.I | re.A) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -133,10 +133,26 @@ def test_every_odd_row_is_scanned_to_its_end(spark, rows):
     assert_same_rows(found, [(row[0], ["assign"] * (row[0] == 11)) for row in rows])
 
 
+def test_a_listed_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    texts = ["🙂 Token' = 'abcdef' token=short", f"api_key:{'0f' * 12}", "x %74oken=abcdef", None]
+    frame(spark, [(n, text, "a") for n, text in enumerate(texts)]).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def digest(spans: str) -> str:
+        return hashlib.sha256(spans.encode()).hexdigest()
+
+    expected = [
+        (0, 1, 0, 0, digest("assign:2:18"), "assign:2:18"),
+        (1, 1, 0, 1, digest("assign:0:32,hex:8:32"), "assign:0:32,hex:8:32"),
+        (2, 0, 0, 0, digest(""), "encoded_assign:2:16"),
+        (3, 0, 0, 0, digest(""), ""),
+    ]
+    assert_same_rows(secret_spans(spark, str(tmp_path)), expected)
+
+
 def test_the_sample_matches_the_patterns(spark, sample_dir):
     found = {doc_id: rest for doc_id, *rest in rows_of(secret_spans(spark, sample_dir))}
     for doc_id, text in stored_rows(sample_dir, "documents", "doc_id", "text"):
-        spans = [":".join(map(str, span)) for span in plain_spans(text)]
+        spans = [":".join(map(str, span)) for span in plain_spans(text, group=0)]
         *counts, digest, every = found.pop(doc_id)
         assert counts == [sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex")]
         assert digest == hashlib.sha256(",".join(spans).encode()).hexdigest()
