@@ -11,7 +11,7 @@ from sensorlake.plans.archive import backfill
 from sensorlake.plans.maintenance import compact, merge_events
 from sensorlake.plans.repair import repair
 from sensorlake.schemas import ARRIVAL, HOT_VIEW, LAKEHOUSE_DATABASE, LAKEHOUSE_TABLE
-from sensorlake.session import scratch_path
+from sensorlake.session import in_small_tasks, scratch_path
 from sensorlake.sources import catalog
 from sensorlake.sources.datasets import load
 from sensorlake.sources.lake import HotView, Lakehouse, hot_view, lakehouse_table
@@ -64,7 +64,8 @@ def run_daily_upkeep(
     day = log.agg(clock.epoch_micros(F.max(ARRIVAL))).first()[0] or 0
     if table.version().marks.get(_REPAIRED_FOR) != day:
         repair(view.read(), table, **{_REPAIRED_FOR: day})
-    view.journal.append_new(log, typed=view_rows)
+    with in_small_tasks(log):
+        view.journal.append_new(log, typed=view_rows)
     merge_events(log, table)
     backfill(files, table)
     compact(table)

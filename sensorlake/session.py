@@ -1,10 +1,11 @@
 """Session set-up, and the shared scratch space in which jobs cut their lineage."""
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -13,12 +14,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # A streaming query runs in a clone of the session. Isolated, each clone would compile its code anew
 # and start Python workers of its own.
 SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
 
 _POOL_PROPERTY = "spark.scheduler.pool"
+# In a sort, records take about ten times their stored size and four times their shuffled size.
+_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 8 * 1024 * 1024,
+    "spark.sql.files.openCostInBytes": 1024 * 1024,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 1024 * 1024,
+}
 _SESSION_DEFAULTS = {
     **SHARED_CODE,
     # Room for the generated classes of all jobs, so that no batch compiles what the last one did.
@@ -108,6 +116,43 @@ def configured(
                 spark.conf.set(key, before[key])
 
 
+def _small_task_settings(spark: SparkSession) -> dict[str, str]:
+    """Sizes under which a task can sort its log records in memory, or the session's own where they are smaller."""
+
+    def own(key: str) -> int:
+        number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+        return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+    return {key: str(min(own(key), most)) for key, most in _TASK_BYTES.items()}
+
+
+def read_in_small_parts(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The files that ``read`` opens, as a frame of ``spark`` that gives each task only a few megabytes of them.
+
+    A file stream is split by the current settings of the session that opened it, not by those of its
+    query. So it is opened in a session of its own, and the caller's settings stay as they are.
+    """
+    reader, name = spark.newSession(), f"files_{uuid.uuid4().hex}"
+    for key, value in (spark.conf.getAll | _small_task_settings(spark)).items() - reader.conf.getAll.items():
+        reader.conf.set(key, value)
+    read(reader).createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
+@contextmanager
+def in_small_tasks(source: DataFrame) -> Iterator[None]:
+    """Within the block, shuffles have a task for each small part of ``source``, so more rows make no task larger."""
+    spark = source.sparkSession
+    with configured(spark, {}, _small_task_settings(spark)):
+        # A frame keeps its first plan, so an alias is planned in its place.
+        tasks = max(int(spark.conf.get(PARTITIONS_SETTING)), partition_count(source.alias("sized")))
+        with configured(spark, {}, {PARTITIONS_SETTING: str(tasks)}):
+            yield
+
+
 @contextmanager
 def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
     """Run what is started within the block in the pool ``name``, unless the caller chose a pool."""

@@ -11,7 +11,7 @@ from sensorlake.functions.routing import shard_name
 from sensorlake.operators import ordered
 from sensorlake.operators.lookup import attach
 from sensorlake.schemas import ARRIVAL, LOG, PAYLOAD
-from sensorlake.session import materialize
+from sensorlake.session import materialize, read_in_small_parts
 from sensorlake.settings import Settings, SettingsError
 from sensorlake.sources.kinesis import SOURCE_SEQUENCE, KinesisLog
 from sensorlake.sources.storage import Storage
@@ -31,10 +31,14 @@ def stream_files(spark: SparkSession, settings: Settings, schema: StructType) ->
         # A file stream watches a folder or a pattern, so name the file by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.format(settings.source_format).schema(schema)
-    if settings.max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", settings.max_batch_bytes)
-    return reader.option("recursiveFileLookup", True).load(path)
+
+    def read(session: SparkSession) -> DataFrame:
+        reader = session.readStream.format(settings.source_format).schema(schema)
+        if settings.max_batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", settings.max_batch_bytes)
+        return reader.option("recursiveFileLookup", True).load(path)
+
+    return read_in_small_parts(spark, read)
 
 
 def _kafka_options(address: str, topic_option: str) -> dict[str, str]:

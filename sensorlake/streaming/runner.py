@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sensorlake.session import SHARED_CODE, configured, scheduler_pool, scratch_path
+from sensorlake.session import PARTITIONS_SETTING, SHARED_CODE, configured, in_small_tasks, scheduler_pool, scratch_path
 from sensorlake.settings import Settings
 from sensorlake.sources import datasets
 from sensorlake.sources.journal import Step
@@ -23,7 +23,6 @@ BatchHandler = Callable[[DataFrame, Step], object]
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_STORE = "spark.sql.streaming.stateStore"
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _JOB_DEFAULTS = {
     **SHARED_CODE,
@@ -63,7 +62,8 @@ def start_batches(
     def with_step(batch: DataFrame, batch_id: int) -> None:
         # The query's id lives in its checkpoint: it survives restarts, as batch numbers do.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, Step(f"{job}/{query_id}", batch_id))
+        with in_small_tasks(batch):
+            handle(batch, Step(f"{job}/{query_id}", batch_id))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(with_step)
     return _start(stream.sparkSession, writer, settings, job)
@@ -94,12 +94,12 @@ def _start(
         writer = writer.trigger(availableNow=True)
     mounted = Storage(spark, settings.lake).uri(settings.lake).startswith("file:")
     defaults = {
-        _PARTITIONS: str(spark.sparkContext.defaultParallelism),
+        PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism),
         **_JOB_DEFAULTS,
         **_STATE_DEFAULTS[settings.state_store],
         **(_MOUNTED_DEFAULTS if mounted else {}),
     }
-    fixed = {_PARTITIONS: str(settings.state_partitions)} if settings.state_partitions else {}
+    fixed = {PARTITIONS_SETTING: str(settings.state_partitions)} if settings.state_partitions else {}
     # A query takes a copy of the session's settings when it starts.
     with configured(spark, defaults, fixed), scheduler_pool(spark, job):
         query = writer.toTable(table) if table else writer.start()

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from sensorlake.sources.lake import hot_view, register_view
@@ -41,6 +43,19 @@ def test_an_interrupted_refresh_is_noted_and_leaves_no_duplicates(spark, log, mo
     assert [state for _, state, *_ in _notes(spark, log)] == ["failed", "ready"]
 
 
+def test_a_large_backlog_is_stored_by_more_tasks_than_the_session_has(spark, log):
+    rng = random.Random(1)
+    records = [reading(number, 0, padding=rng.randbytes(25_000).hex()) for number in range(600)]
+    for first in range(0, 600, 100):
+        log.deliver(*records[first : first + 100], records[0])
+    before = spark.conf.getAll
+    hot_path.refresh(spark, log.settings)
+    view = hot_view(spark, log.lake).read()
+    assert len(view.inputFiles()) == 6
+    assert_same_rows(view.select("shard_id", "sequence_number"), [stored.key for stored in records])
+    assert spark.conf.getAll == before
+
+
 def test_sql_reaches_attributes_that_have_no_column(spark, log):
     repeated_name = record(3, 0, b'{"gps": {"lat": 1}, "gps": {"lat": 2}}')
     log.deliver(reading(1, 0, gps={"lat": -34.5}), reading(2, 0), repeated_name)
