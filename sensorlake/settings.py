@@ -41,7 +41,8 @@ class Settings:
         state_store: One of ``STATE_STORES``. Memory is faster, but must hold all open windows.
             A checkpoint keeps the store that it began with.
         state_partitions: Into how many stores the state is split, which a checkpoint keeps too.
-            By default, the session's number of shuffle partitions if it has set one, else one per core.
+            By default, the session's number of shuffle partitions if it has set one, else one per core;
+            more if the job starts on a long backlog of files.
         database: The database of the catalog in which the job names its table.
     """
 

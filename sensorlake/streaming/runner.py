@@ -1,6 +1,7 @@
 """Starting streaming jobs with the platform's trigger, checkpoint and state settings."""
 
 import logging
+import math
 import threading
 import zlib
 from collections.abc import Callable, Sequence
@@ -15,6 +16,7 @@ from sensorlake.session import PARTITIONS_SETTING, SHARED_CODE, configured, in_s
 from sensorlake.settings import Settings
 from sensorlake.sources import datasets
 from sensorlake.sources.journal import Step
+from sensorlake.sources.log import read_log
 from sensorlake.sources.storage import Storage
 
 LOGGER = logging.getLogger("sensorlake.streaming")
@@ -41,6 +43,12 @@ _STATE_DEFAULTS = {
     },
     "memory": {f"{_STATE_STORE}.providerClass": f"{_STREAMING}.state.HDFSBackedStateStoreProvider"},
 }
+# An executor with more stores than cores gives them one memory budget. A commit then writes the
+# store's buffer out, or the idle stores would use the budget up.
+_MANY_STORES_DEFAULTS = {
+    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "false",
+}
 # On a mounted file system, Spark's default manager starts shell processes for every rename, and
 # Hadoop already keeps a checksum of every file.
 _MOUNTED_DEFAULTS = {
@@ -52,6 +60,8 @@ _MOUNTED_DEFAULTS = {
 # What one core takes into a batch of a job that is free to cut its backlog anywhere.
 _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 _BATCH_RECORDS_PER_CORE = 2_000_000
+# The rows of a batch that the task of one state store can sort in memory.
+_ROWS_PER_STORE = 750_000
 
 
 def start_batches(
@@ -93,10 +103,12 @@ def _start(
     elif not drains_by_hand:
         writer = writer.trigger(availableNow=True)
     mounted = Storage(spark, settings.lake).uri(settings.lake).startswith("file:")
+    cores = spark.sparkContext.defaultParallelism
     defaults = {
-        PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism),
+        PARTITIONS_SETTING: str(cores),
         **_JOB_DEFAULTS,
         **_STATE_DEFAULTS[settings.state_store],
+        **(_MANY_STORES_DEFAULTS if (settings.state_partitions or 0) > cores else {}),
         **(_MOUNTED_DEFAULTS if mounted else {}),
     }
     fixed = {PARTITIONS_SETTING: str(settings.state_partitions)} if settings.state_partitions else {}
@@ -169,6 +181,18 @@ def in_bounded_batches(spark: SparkSession, settings: Settings) -> Settings:
     return settings
 
 
+def with_enough_stores(spark: SparkSession, settings: Settings, rows_per_record: int = 1) -> Settings:
+    """``settings`` with more state stores than usual if a backlog of files needs them, unless they name a number.
+
+    For jobs that take a backlog into their state as one batch.
+    """
+    if settings.state_partitions or not settings.reads_files:
+        return settings
+    usual = int(spark.conf.get(PARTITIONS_SETTING, None) or spark.sparkContext.defaultParallelism)
+    needed = math.ceil(read_log(spark, settings).count() * rows_per_record / _ROWS_PER_STORE)
+    return replace(settings, state_partitions=needed) if needed > usual else settings
+
+
 def with_files_together(settings: Settings) -> Settings:
     """``settings`` that put all files that arrive between two batches into one, since their order means nothing."""
     return replace(settings, max_batch_bytes=None) if settings.reads_files else settings

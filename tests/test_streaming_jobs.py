@@ -121,6 +121,35 @@ def test_records_older_than_the_memory_are_still_kept_once(spark, log):
         retry_dedup.start(spark, replace(log.settings, max_batch_bytes=1))
 
 
+def test_only_records_behind_the_watermark_are_fingerprinted_a_second_time(spark, log, monkeypatch):
+    entries, again = retry_dedup._entries, []
+
+    def watched(records):
+        again.extend([] if records.isStreaming else rows_of(records, "sequence_number"))
+        return entries(records)
+
+    monkeypatch.setattr(retry_dedup, "_entries", watched)
+    # The watermark comes to lie between the slot of the first two and that of the other two.
+    same = [record(number, seconds, b"x") for number, seconds in ((2, 20), (3, 30), (4, 70), (5, 131))]
+    for delivered in ([reading(1, 86_400 - 30)], [*same, same[0], same[3]]):
+        log.deliver(*delivered)
+        runner.finish(retry_dedup.start(spark, log.settings))
+    assert_same_rows(retry_dedup.clean_log(spark, log.lake).read().select("sequence_number"), [(1,), (2,), (5,)])
+    assert_same_rows(retry_dedup.removals_table(spark, log.lake).read(), [(0, 1, 0, 0), (2, 6, 2, 2)])
+    assert sorted(again) == [(2,), (2,), (3,)]
+
+
+@pytest.mark.parametrize(("chosen", "stores"), [(None, 5), (2, 2)])
+def test_the_stores_of_fingerprints_follow_the_backlog_unless_chosen(spark, log, monkeypatch, chosen, stores):
+    monkeypatch.setattr(runner, "_ROWS_PER_STORE", 12)
+    records = [reading(number, number) for number in range(20)]
+    for delivered in (records, [sent._replace(sequence_number=100 + sent.sequence_number) for sent in records]):
+        log.deliver(*delivered)
+        runner.finish(query := retry_dedup.start(spark, replace(log.settings, state_partitions=chosen)))
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == stores
+    assert_same_rows(retry_dedup.clean_log(spark, log.lake).read(), records)
+
+
 def test_an_overtaken_record_keeps_a_live_session_whole(spark, log):
     log.deliver(reading(1, 0), reading(2, 61, "b"))
     queries = sessions.start(spark, replace(log.settings, continuous=True, interval_seconds=0.2))
