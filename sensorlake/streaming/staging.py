@@ -54,9 +54,10 @@ def start_staged(
         runner.finish(backlog)
     if backlog.exception():
         return [backlog]
+    sized = runner.with_enough_stores(spark, settings)
     if not settings.continuous:
-        return [backlog, start_second(settings)]
+        return [backlog, start_second(sized)]
     return runner.start_together(
-        lambda: start_second(replace(settings, interval_seconds=min(settings.interval_seconds, _FOLLOW_SECONDS))),
+        lambda: start_second(replace(sized, interval_seconds=min(settings.interval_seconds, _FOLLOW_SECONDS))),
         lambda: start_first(runner.with_files_together(settings)),
     )

@@ -10,7 +10,7 @@ from sensorlake.settings import Settings, SettingsError
 from sensorlake.sources.journal import TableError
 from sensorlake.sources.lake import hot_view, lakehouse_table
 from sensorlake.sources.table import Table
-from sensorlake.streaming import all_paths, hot_path, raw_path, runner
+from sensorlake.streaming import all_paths, cold_path, hot_path, raw_path, runner
 from sensorlake.streaming.progress import progress_table
 from tests.support.compare import assert_same_rows, rows_of, wait_until
 from tests.support.faults import dying
@@ -120,3 +120,12 @@ def test_plain_sql_reads_what_the_paths_wrote_by_name_and_by_folder(spark, log):
     expected = [(1, window("a", 60)[-1], 0.0), (2, window("b", 120)[-1], 0.0), (3, window("a", 60)[-1], 3.0)]
     assert_same_rows(pairs(database + ".{}"), expected)
     assert_same_rows(pairs(f"parquet.`{log.lake}/{{}}`"), expected)
+
+
+def test_the_windows_of_a_long_backlog_are_spread_over_more_stores(spark, log, monkeypatch):
+    monkeypatch.setattr(runner, "_ROWS_PER_STORE", 4)
+    log.deliver(*(reading(number, 60 * number + 30) for number in range(20)))
+    all_paths.supervise(spark, log.settings)
+    state = spark.read.load(log.settings.checkpoint(cold_path.AVERAGING_JOB), "state-metadata")
+    assert rows_of(state, "numPartitions") == [(5,)]
+    assert _sizes(spark, log.lake) == (19, 20, 20)
