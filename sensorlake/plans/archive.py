catalog_daily_upkeep: stop rereading data for bookkeeping

Symptom: The daily upkeep went over whole tables again just to learn a date, a total or a checksum, and cached the log with its payloads.
Evidence: On a log of 1.5 M rows it read 23,706,266 rows in 91 stages, with 41 exchanges and 2 scans of the cached log.
Fix: One scan of the envelopes gives the day and the view's ranges, so the log needs no cache; damage totals and the compaction's checksum are taken while writing; the repair skips windows older than the view; a merge looks for its dates only if that can spare one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1766 -> 1743 s, shuffle 4.60 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 8.61 -> 3.16 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7771 -> 7042 s, shuffle 28.92 -> 28.91 GB, spill 0.55 -> 0.55 GB, read 47.98 -> 21.69 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1782 -> 1534 s, shuffle 4.47 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 8.59 -> 3.14 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import decode
@@ -57,13 +57,13 @@ class Backfill(NamedTuple):
 
 def recover(files: DataFrame, path: str) -> Recovery:
     """Unpack the delivered files once, into the new folder ``path``. Damage stops nothing."""
-    scanned = scan_files(delivered_files(files))
-    scanned.write.parquet(path)
+    scanned, totals = scan_files(delivered_files(files)), Observation()
+    losses = F.count("damage").alias("damaged"), F.sum("skipped_bytes").alias("skipped")
+    scanned.observe(totals, *losses).write.parquet(path)
     findings = files.sparkSession.read.schema(scanned.schema).parquet(path)
-    reports = file_reports(findings)
-    damaged, skipped = reports.agg(F.count("damage"), F.coalesce(F.sum("skipped_bytes"), F.lit(0))).first()
+    damaged, skipped = totals.get["damaged"], totals.get["skipped"] or 0
     LOGGER.info("%d damaged files and %d skipped bytes; %s lists them per file", damaged, skipped, path)
-    return Recovery(recovered_objects(findings), reports, damaged, skipped)
+    return Recovery(recovered_objects(findings), file_reports(findings), damaged, skipped)
 
 
 def file_health(files: DataFrame) -> DataFrame:

@@ -3,14 +3,12 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sensorlake.functions import clock
 from sensorlake.operators.decode import view_rows
 from sensorlake.plans.archive import backfill
 from sensorlake.plans.maintenance import compact, merge_events
 from sensorlake.plans.repair import repair
-from sensorlake.schemas import ARRIVAL, HOT_VIEW, LAKEHOUSE_DATABASE, LAKEHOUSE_TABLE
+from sensorlake.schemas import HOT_VIEW, LAKEHOUSE_DATABASE, LAKEHOUSE_TABLE
 from sensorlake.session import in_small_tasks, scratch_path
 from sensorlake.sources import catalog
 from sensorlake.sources.datasets import load
@@ -60,12 +58,13 @@ def run_daily_upkeep(
     writer got in between. After a failure, run it again with the same log: nothing counts twice.
     """
     view, table = open_by_name(log.sparkSession, view_name, table_name, lake)
+    stretches = view.journal.stretches_of(log)
     # Only the repair would find more to do in a second run, since the later stages widen its reach.
-    day = log.agg(clock.epoch_micros(F.max(ARRIVAL))).first()[0] or 0
+    day = max((stretch.newest for stretch in stretches if stretch.newest is not None), default=0)
     if table.version().marks.get(_REPAIRED_FOR) != day:
         repair(view.read(), table, **{_REPAIRED_FOR: day})
     with in_small_tasks(log):
-        view.journal.append_new(log, typed=view_rows)
+        view.journal.append_new(log, typed=view_rows, stretches=stretches)
     merge_events(log, table)
     backfill(files, table)
     compact(table)

@@ -1,6 +1,7 @@
 """Upkeep of the lakehouse table: auditing it, compacting it and merging late readings into it."""
 
 from collections import Counter
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,8 +119,9 @@ def merge_events(log: DataFrame, table: Table) -> DataFrame:
     last = ledger.append_new(decode_events(log, AVERAGED).select(_MERGED_EVENTS.names))
 
     additions = minute_averages(ledger.read(range(base.marks.get(_MERGED, -1) + 1, last + 1)))
-    unmerged = [folder for folder in base.folders if not folder.startswith(f"write={_MERGED}")]
-    dates = set(map(partition_of, unmerged + table.folders_like(base, additions)))
+    dates = {partition_of(folder) for folder in base.folders if not folder.startswith(f"write={_MERGED}")}
+    undecided = replace(base, folders=[folder for folder in base.folders if partition_of(folder) not in dates])
+    dates.update(map(partition_of, table.folders_like(undecided, additions)))
     outdated = [folder for folder in base.folders if partition_of(folder) in dates]
     merged = combine_windows(sound_rows(table.read(outdated)).union(additions))
     table.commit(base, table.stage(table.clustered(merged), _MERGED), outdated, **{_MERGED: last})

@@ -32,8 +32,10 @@ def undercounted_windows(view: DataFrame, aggregates: DataFrame) -> DataFrame:
         A lakehouse row per such window, and the ``stored_count`` that it corrects, 0 if none.
     """
     first_arrival = view.agg(clock.epoch_millis(F.min(ARRIVAL))).first()[0]
-    last_end = aggregates.agg(F.max("event_time_millis")).first()[0]
-    comparable = F.col("event_time_millis").between((first_arrival or 0) + clock.MINUTE_MS, last_end)
+    end, first_end = F.col("event_time_millis"), (first_arrival or 0) + clock.MINUTE_MS
+    # The bound lets the scan skip the history that is older than the view.
+    last_end = aggregates.where(end >= first_end).agg(F.max(end)).first()[0]
+    comparable = end.between(first_end, last_end)
 
     events = decode_events(view.select(ARRIVAL, F.col("raw_payload").alias(PAYLOAD)), AVERAGED)
     stored = (

@@ -156,10 +156,17 @@ class RecordJournal(Journal):
         """The latest arrival up to a batch."""
         return self.note(number).get("newest")
 
-    def unseen(self, records: DataFrame, keys: Sequence[str] = RECORD_SORT_KEY) -> DataFrame:
-        """One of ``records`` per key that is not here yet. It may read ``records`` twice; cache them."""
+    @staticmethod
+    def stretches_of(records: DataFrame) -> list[Row]:
+        """A few ranges of sequence numbers per shard of ``records``, each with its ``rows`` and ``newest`` arrival."""
+        return _stretches(records)
+
+    def unseen(
+        self, records: DataFrame, keys: Sequence[str] = RECORD_SORT_KEY, stretches: list[Row] | None = None
+    ) -> DataFrame:
+        """One of ``records`` per key that is not here yet. Give their ``stretches``, or it may read them twice."""
         unique = records.dropDuplicates(list(keys))
-        wanted = _ranges(_stretches(records)) if self.shards() else {}
+        wanted = _ranges(_stretches(records) if stretches is None else stretches) if self.shards() else {}
         meeting = []
         for number, note in self.notes_backward():
             if not any(shard in note["shards"] and note["shards"][shard][1] >= r[0][0] for shard, r in wanted.items()):
@@ -178,11 +185,13 @@ class RecordJournal(Journal):
         step: Step | None = None,
         keys: Sequence[str] = RECORD_SORT_KEY,
         typed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        stretches: list[Row] | None = None,
     ) -> int:
         """Append the rows that ``typed`` makes of the ``unseen`` records, computing ``records`` once."""
         last = self.last()
-        with cached(records) if self.shards(last) and not records.is_cached else nullcontext():
-            return self.append(typed(self.unseen(records, keys)), step, after=last)
+        reads_twice = self.shards(last) and stretches is None
+        with cached(records) if reads_twice and not records.is_cached else nullcontext():
+            return self.append(typed(self.unseen(records, keys, stretches)), step, after=last)
 
     def expired(self) -> list[int]:
         """The batches whose records have all left the log, so that no copy of them can come any more."""

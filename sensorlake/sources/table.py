@@ -17,7 +17,7 @@ from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -120,6 +120,8 @@ class Table:
 
     def folders_like(self, base: Version, rows: DataFrame) -> list[str]:
         """The folders of the partitions that ``rows`` fall into, which the calendar keeps few."""
+        if not base.folders:
+            return []
         found = rows.withColumns(self.partitions).selectExpr(self._folder_name(*self.partitions)).distinct()
         wanted = {name for (name,) in found.collect()}
         return [folder for folder in base.folders if partition_of(folder) in wanted]
@@ -143,8 +145,11 @@ class Table:
 
     def restage(self, rows: DataFrame) -> list[str]:
         """``stage`` a clustered copy of stored rows, and verify that none was lost, added or changed."""
-        folders = self.stage(self.clustered(rows))
-        if _checksum(self.read(folders)) != _checksum(rows):
+        original = Observation()
+        folders = self.stage(self.clustered(rows.observe(original, *_checksum_of(rows.columns))))
+        written = _checksum(self.read(folders))
+        # Spark may observe nothing of an empty table, and a repeated task's rows twice. Only then are they read again.
+        if not (written["rows"] and written == original.get) and written != _checksum(rows):
             raise TableError(f"the rewritten rows of {self.path} differ from the original")
         return folders
 
@@ -240,6 +245,10 @@ def partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
-def _checksum(rows: DataFrame) -> tuple:
-    """The number of rows and the sum of their hashes, which no order or file layout changes."""
-    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first())
+def _checksum(rows: DataFrame) -> dict:
+    return rows.agg(*_checksum_of(rows.columns)).first().asDict()
+
+
+def _checksum_of(columns: Sequence[str]) -> list[Column]:
+    """Aggregates: the number of rows and the sum of their hashes, which no order or file layout changes."""
+    return [F.count("*").alias("rows"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias("hashes")]

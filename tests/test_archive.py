@@ -14,6 +14,7 @@ from sensorlake.sources.lake import lakehouse_table
 from sensorlake.sources.run_together import json_objects
 from tests.support import awkward, model
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.passes import passes
 from tests.support.tables import at, frame, millis, read_records, read_table, reading, window
 
 
@@ -142,6 +143,15 @@ def test_damage_and_skipped_bytes_are_reported_per_file(spark, tmp_path):
     assert (recovery.damaged_files, recovery.skipped_bytes) == (1, 5)
 
 
+@pytest.mark.parametrize("copies", [0, 2])
+def test_damage_is_totalled_in_the_pass_that_unpacks_the_files(spark, tmp_path, copies):
+    # A made-up file that is cut short.
+    key, time, packed = _file("cut", b"{}")
+    with passes(spark) as seen:
+        recovery = archive.recover(frame(spark, [(key, time, packed[:-1])] * copies, LANDED_FILES), f"{tmp_path}/out")
+    assert (recovery.damaged_files, recovery.skipped_bytes, seen) == (copies, 0, [])
+
+
 def test_a_backfill_leaves_stored_rows_alone_and_a_rerun_appends_nothing(spark, tmp_path):
     stored = window("a", 60, temperature=33.0)
     table = lakehouse_table(spark, str(tmp_path))

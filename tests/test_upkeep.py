@@ -3,9 +3,10 @@
 import gzip
 import uuid
 from collections import Counter, defaultdict
-from unittest.mock import patch
+from unittest.mock import PropertyMock, patch
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from sensorlake.operators.decode import rejected_records
@@ -15,9 +16,10 @@ from sensorlake.sources.journal import TableError
 from sensorlake.sources.lake import by_arrival_date, lakehouse_table
 from sensorlake.sources.table import Table
 from tests.support import model
-from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.compare import assert_same_rows, plan_of, rows_of, run_sql
 from tests.support.faults import MOMENTS, dying
-from tests.support.tables import at, frame, read_table, reading, record, window
+from tests.support.passes import over, passes
+from tests.support.tables import at, frame, millis, read_table, reading, record, window
 
 STORED = [window("a", 60, 10.0, count=3), window("b", 60), window("a", 86_460)]
 
@@ -66,6 +68,48 @@ def test_a_compaction_that_loses_a_row_is_not_published(table):
     assert_same_rows(table.read(), STORED)
 
 
+def test_a_compaction_reads_back_its_copy_but_not_the_original(spark, table):
+    original = table.version().folders[0]
+    with passes(spark) as seen:
+        maintenance.compact(table)
+    assert not over(seen, original) and len(over(seen, table.version().folders[-1])) == 1
+    assert_same_rows(table.read(), STORED)
+
+
+def test_a_compaction_is_published_although_a_repeated_task_spoils_the_running_checksum(table):
+    with patch.object(Observation, "get", PropertyMock(return_value={"rows": 4, "hashes": 0})):
+        maintenance.compact(table)
+    assert len(table.version().folders) == 2
+    assert_same_rows(table.read(), STORED)
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_a_compaction_keeps_an_empty_table_and_repeated_rows_with_nulls(spark, tmp_path, copies):
+    rows, view = [model.view_row(record(1, 0, b"[]"))] * copies, Table(spark, str(tmp_path), TELEMETRY)
+    view.overwrite(frame(spark, rows, TELEMETRY))
+    maintenance.compact(view, everything=True)
+    assert_same_rows(view.read(), rows)
+
+
+def test_a_merge_looks_for_the_dates_of_its_events_only_if_that_can_spare_one(spark, table):
+    with passes(spark) as seen:
+        maintenance.merge_events(frame(spark, [reading(1, 65)]), table)
+    assert not over(seen, "merged_events/batch=")
+    spared = table.version().folders[-1]
+    maintenance.merge_events(frame(spark, [reading(2, 66)]), table)
+    assert spared in table.version().folders
+    assert_same_rows(table.read(), [*STORED, window("a", 120, count=2)])
+
+
+@pytest.mark.parametrize(("seconds", "repaired"), [(86_400, [(*window("c", 86_460), 0)]), (90_000, [])])
+def test_a_repair_skips_the_windows_before_the_view(spark, table, seconds, repaired):
+    view = frame(spark, [model.view_row(reading(1, seconds, "c"))], TELEMETRY)
+    with passes(spark) as seen:
+        assert_same_rows(repair.undercounted_windows(view, table.read()), repaired)
+    (search,) = over(seen, "sensor_aggregates")
+    assert "GreaterThanOrEqual(event_time_millis" in plan_of(search)
+
+
 @pytest.mark.parametrize("dies_at", ["merged_events", "sensor_aggregates"])
 @pytest.mark.parametrize("moment", MOMENTS)
 def test_late_readings_are_merged_once_through_failures_and_overlapping_logs(spark, table, moment, dies_at):
@@ -149,6 +193,22 @@ def test_the_daily_upkeep_counts_everything_once_through_stops_and_reruns(spark,
         assert_same_rows(totals(), [("a", 5, at(210), 2, 4, 27.5), *others])
 
 
+def test_the_daily_upkeep_scans_the_envelopes_once_and_caches_no_payloads(spark, tmp_path):
+    names = [f"daily_{uuid.uuid4().hex}.some_{kind}" for kind in ("view", "table")]
+    view, table = daily_upkeep.open_by_name(spark, *names, str(tmp_path))
+    known, new, nameless = reading(1, 0), reading(2, 70), record(3, 80, b"[]", shard="s1")
+    view.journal.append(frame(spark, [model.view_row(known)], TELEMETRY))
+    # A made-up record without an arrival or a payload.
+    hollow = spark.sql("SELECT NULL, 'a', 's0', 4, NULL")
+    log = frame(spark, [known, new, new, nameless]).union(hollow)
+    with passes(spark) as seen, patch.object(log, "persist", side_effect=AssertionError("the log was cached")):
+        daily_upkeep.run_daily_upkeep(log, frame(spark, [], LANDED_FILES), *names)
+    assert sum("OneRowRelation" in plan_of(rows) for rows in seen) == 1
+    assert table.version().marks["repaired_for"] == 1000 * millis(nameless.arrival)
+    assert_same_rows(view.read(), map(model.view_row, [known, new, nameless]))
+    assert_same_rows(table.read(), [window("a", 60), window("a", 120)])
+
+
 def test_validation_refuses_missing_mistyped_and_null_columns(spark):
     rows = frame(spark, STORED, AGGREGATES)
     maintenance.check_columns(rows)
