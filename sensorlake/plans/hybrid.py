@@ -19,17 +19,23 @@ def latest_readings(view: DataFrame, count: int = 10) -> DataFrame:
 
 
 def latest_deviations(
-    view: DataFrame, aggregates: DataFrame, count: int = 50, decimals: int = 2
+    view: DataFrame, aggregates: DataFrame, count: int = 50, decimals: int = 2, *, recent: DataFrame | None = None
 ) -> DataFrame:
     """The newest ``count`` pairs of a reading and any lakehouse row of its sensor.
 
     The whole join would pair every reading with every window of its sensor. Nearly always the
     ``count`` newest readings give enough pairs, which takes one scan of each table. Failing that,
     the answer lies among the ``count`` newest readings that have a window at all.
+
+    ``recent`` is all rows of ``view`` from some arrival on. It changes no result, but the first try
+    then reads only them.
     """
     typed = ["sensor_id", "event_timestamp", "temperature", "air_quality_index"]
-    readings = view.select(*LOG_ORDER, *typed).where("sensor_id IS NOT NULL")
-    pairs = materialize(_newest_pairs(readings, aggregates, count, decimals))
+    readings, newest = (
+        rows.select(*LOG_ORDER, *typed).where("sensor_id IS NOT NULL")
+        for rows in (view, view if recent is None else recent)
+    )
+    pairs = materialize(_newest_pairs(newest, aggregates, count, decimals))
     if pairs.count() == count:
         return pairs
     with_history = attach(readings, aggregates.select("sensor_id").distinct(), ["sensor_id"], "left_semi")

@@ -120,7 +120,7 @@ class Deployment:
 
     def report(self, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
         """Run one of ``REPORTS``, with ``options`` as the text of other values for its defaults."""
-        parameters = inspect.signature(REPORTS[name]).parameters.values()
+        parameters = [p for p in inspect.signature(REPORTS[name]).parameters.values() if p.kind != p.KEYWORD_ONLY]
         defaults = {p.name: p.default for p in parameters if p.default is not p.empty}
         chosen = {option: _parse_option(option, text, defaults) for option, text in (options or {}).items()}
         inputs = [getattr(self, p.name)() for p in parameters if p.name not in defaults]

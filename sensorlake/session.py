@@ -116,6 +116,14 @@ def configured(
                 spark.conf.set(key, before[key])
 
 
+def session_with(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A session with the settings of ``spark`` and ``changes``, which other users of ``spark`` don't see."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **changes}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def _small_task_settings(spark: SparkSession) -> dict[str, str]:
     """Sizes under which a task can sort its log records in memory, or the session's own where they are smaller."""
 

@@ -113,12 +113,21 @@ class Journal(NumberedFolders):
                 return number if note["step"][1] == step.number else None
         return None
 
-    def append(self, rows: DataFrame, step: Step | None = None, *, after: int | None = None, **note: object) -> int:
+    def append(
+        self,
+        rows: DataFrame,
+        step: Step | None = None,
+        *,
+        after: int | None = None,
+        stretches: list[Row] | None = None,
+        **note: object,
+    ) -> int:
         """Add a batch, unless ``step`` has done so, and return its number.
 
         Args:
             after: The last batch that was there when the rows were chosen. If another writer has
                 added one since, they are refused.
+            stretches: Those of exactly these rows, which spare a journal of records reading them back.
         """
         if (number := self.number_of(step)) is not None:
             return number
@@ -126,7 +135,7 @@ class Journal(NumberedFolders):
         checked(rows, self.schema).withColumns(self.partitions).write.parquet(draft, partitionBy=list(self.partitions))
         while True:
             last = self.last() if after is None else after
-            if self.publish(draft, last + 1, {"step": step, **note, **self._summary(draft, last)}):
+            if self.publish(draft, last + 1, {"step": step, **note, **self._summary(draft, last, stretches)}):
                 return last + 1
             if after is not None:
                 raise TableError(f"another job added to {self.path} meanwhile; run this again")
@@ -135,7 +144,7 @@ class Journal(NumberedFolders):
         """The batches that appending does not need any more."""
         return self.numbers()[:-1]
 
-    def _summary(self, draft: str, last: int) -> dict:
+    def _summary(self, draft: str, last: int, stretches: list[Row] | None) -> dict:
         return {}
 
 
@@ -157,9 +166,9 @@ class RecordJournal(Journal):
         return self.note(number).get("newest")
 
     @staticmethod
-    def stretches_of(records: DataFrame) -> list[Row]:
-        """A few ranges of sequence numbers per shard of ``records``, each with its ``rows`` and ``newest`` arrival."""
-        return _stretches(records)
+    def stretches_of(records: DataFrame, **summed: Column) -> list[Row]:
+        """A few ranges of sequence numbers per shard, each with its ``rows``, ``newest`` arrival and named sums."""
+        return _stretches(records, **summed)
 
     def unseen(
         self, records: DataFrame, keys: Sequence[str] = RECORD_SORT_KEY, stretches: list[Row] | None = None
@@ -198,8 +207,9 @@ class RecordJournal(Journal):
         horizon = (self.newest_micros() or 0) - RETENTION.total_seconds() * 1_000_000
         return [number for number in super().expired() if (self.newest_micros(number) or 0) <= horizon]
 
-    def _summary(self, draft: str, last: int) -> dict:
-        stretches = _stretches(read_folders(self.spark, draft, [draft], self.schema))
+    def _summary(self, draft: str, last: int, stretches: list[Row] | None) -> dict:
+        if stretches is None:
+            stretches = _stretches(read_folders(self.spark, draft, [draft], self.schema))
         shards, arrivals = self.shards(last), [self.newest_micros(last)]
         for stretch in stretches:
             rows, greatest = shards.get(stretch.shard_id, (0, stretch.high))
@@ -227,7 +237,7 @@ def checked(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*map(column, schema.names))
 
 
-def _stretches(records: DataFrame) -> list[Row]:
+def _stretches(records: DataFrame, **summed: Column) -> list[Row]:
     """A few rows per shard, as a stream source's offsets have one: by the hour, or by groups of hours."""
     arrival = clock.epoch_micros(F.col(ARRIVAL))
 
@@ -235,12 +245,13 @@ def _stretches(records: DataFrame) -> list[Row]:
         bounds = F.min(low).alias("low"), F.max(high).alias("high")
         return [*bounds, F.sum(rows).alias("rows"), F.max(newest).alias("newest")]
 
+    sums = [F.sum(value).alias(name) for name, value in summed.items()]
     return (
         records.groupBy("shard_id", F.floor(arrival / (1000 * clock.HOUR_MS)))
-        .agg(*spans("sequence_number", "sequence_number", F.lit(1), arrival))
+        .agg(*spans("sequence_number", "sequence_number", F.lit(1), arrival), *sums)
         .withColumn("stretch", F.ntile(_STRETCHES_PER_SHARD).over(Window.partitionBy("shard_id").orderBy("low")))
         .groupBy("shard_id", "stretch")
-        .agg(*spans("low", "high", "rows", "newest"))
+        .agg(*spans("low", "high", "rows", "newest"), *(F.sum(name).alias(name) for name in summed))
         .collect()
     )
 

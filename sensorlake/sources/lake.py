@@ -42,6 +42,12 @@ class HotView(Table):
 
     derived = {"attributes": "try_parse_json(raw_payload)"}
 
+    def read_last_day(self) -> DataFrame:
+        """The rows from the date of the newest appended one on. The folders of earlier dates are skipped."""
+        day = (self.journal.newest_micros() or 0) // (1000 * clock.DAY_MS)
+        dated = self.read(with_partitions=True)
+        return dated.where(F.col("arrival_date") >= F.date_from_unix_date(F.lit(day))).select(self.schema.names)
+
 
 def by_arrival_date() -> dict[str, Column]:
     return {"arrival_date": F.to_date(ARRIVAL)}

@@ -87,7 +87,7 @@ def all_paths_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = runner.replay_settings(spark, data_dir)
     supervise(spark, settings)
     view, lakehouse = hot_view(spark, settings.lake), lakehouse_table(spark, settings.lake)
-    return latest_deviations(view.read(), lakehouse.read())
+    return latest_deviations(view.read(), lakehouse.read(), recent=view.read_last_day())
 
 
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ old, a batch skips the first two steps, and the ledger holds its payloads for a
 import threading
 import time
 import uuid
+from contextlib import nullcontext
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,20 +96,23 @@ def start(
             return
         last = taken.last()
         buffer = taken.note().get("buffer") or {"first_batch": last + 1, "since": time.time(), "records": 0, "bytes": 0}
-        with cached(batch), cached(taken.unseen(batch).select(_LEDGER.names)) as new:
-            records, size = new.agg(F.count("*"), F.sum(payload_bytes())).first()
-            buffer |= {"records": buffer["records"] + records, "bytes": buffer["bytes"] + (size or 0)}
+        # A batch is read twice only to compare it with earlier ones.
+        compared = cached(batch) if taken.shards(last) else nullcontext()
+        with compared, cached(taken.unseen(batch).select(_LEDGER.names)) as new:
+            stretches = taken.stretches_of(new, size=payload_bytes())
+            buffer["records"] += sum(stretch.rows for stretch in stretches)
+            buffer["bytes"] += sum(stretch.size or 0 for stretch in stretches)
             if not buffer["records"]:
                 return
             wait = min(buffer["since"] + patience - time.time(), patience)
             if wait > 0 and buffer["bytes"] < buffer_bytes and landing.receipts.number_of(step) is None:
-                taken.append(new, step, after=last, buffer=buffer)
+                taken.append(new, step, after=last, stretches=stretches, buffer=buffer)
                 alarm.ring_in(wait)
                 return
             held = taken.read(range(buffer["first_batch"], last + 1))
             due = new.union(held).coalesce(buffer["bytes"] // (_FILES_PER_TASK * buffer_bytes) + 1)
             landing.land(archive_writer.pack(due, landing.archive, buffer_bytes), step)
-            taken.append(new.withColumn(PAYLOAD, F.lit(None)), step, after=last)
+            taken.append(new.withColumn(PAYLOAD, F.lit(None)), step, after=last, stretches=stretches)
 
     if taken.note().get("buffer"):
         alarm.ring()

@@ -12,7 +12,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sensorlake.session import PARTITIONS_SETTING, SHARED_CODE, configured, in_small_tasks, scheduler_pool, scratch_path
+from sensorlake.session import (
+    PARTITIONS_SETTING,
+    SHARED_CODE,
+    configured,
+    in_small_tasks,
+    scheduler_pool,
+    scratch_path,
+    session_with,
+)
 from sensorlake.settings import Settings
 from sensorlake.sources import datasets
 from sensorlake.sources.journal import Step
@@ -57,6 +65,8 @@ _MOUNTED_DEFAULTS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+# Only Spark's second file reader answers a count from the totals in Parquet's footers.
+_COUNT_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "json", "spark.sql.parquet.aggregatePushdown": "true"}
 # What one core takes into a batch of a job that is free to cut its backlog anywhere.
 _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 _BATCH_RECORDS_PER_CORE = 2_000_000
@@ -189,7 +199,8 @@ def with_enough_stores(spark: SparkSession, settings: Settings, rows_per_record:
     if settings.state_partitions or not settings.reads_files:
         return settings
     usual = int(spark.conf.get(PARTITIONS_SETTING, None) or spark.sparkContext.defaultParallelism)
-    needed = math.ceil(read_log(spark, settings).count() * rows_per_record / _ROWS_PER_STORE)
+    records = read_log(session_with(spark, _COUNT_FROM_FOOTERS), settings).count()
+    needed = math.ceil(records * rows_per_record / _ROWS_PER_STORE)
     return replace(settings, state_partitions=needed) if needed > usual else settings
 
 

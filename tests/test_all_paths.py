@@ -5,16 +5,20 @@ from dataclasses import replace
 
 import pytest
 
+from sensorlake.plans.hybrid import latest_deviations
 from sensorlake.plans.maintenance import compact
+from sensorlake.schemas import AGGREGATES, TELEMETRY
 from sensorlake.settings import Settings, SettingsError
 from sensorlake.sources.journal import TableError
 from sensorlake.sources.lake import hot_view, lakehouse_table
 from sensorlake.sources.table import Table
 from sensorlake.streaming import all_paths, cold_path, hot_path, raw_path, runner
 from sensorlake.streaming.progress import progress_table
-from tests.support.compare import assert_same_rows, rows_of, wait_until
+from tests.support import model
+from tests.support.compare import assert_same_rows, plan_of, rows_of, wait_until
 from tests.support.faults import dying
-from tests.support.tables import at, read_table, reading, window
+from tests.support.passes import passes
+from tests.support.tables import at, frame, read_table, reading, record, window
 
 HYBRID_SQL = """
 SELECT sequence_number, event_time_millis, temperature - avg_temperature
@@ -129,3 +133,28 @@ def test_the_windows_of_a_long_backlog_are_spread_over_more_stores(spark, log, m
     state = spark.read.load(log.settings.checkpoint(cold_path.AVERAGING_JOB), "state-metadata")
     assert rows_of(state, "numPartitions") == [(5,)]
     assert _sizes(spark, log.lake) == (19, 20, 20)
+
+
+def test_a_backlog_is_sized_from_the_footers_of_its_files(spark, log, monkeypatch):
+    monkeypatch.setattr(runner, "_ROWS_PER_STORE", 1)
+    before = spark.conf.getAll
+    assert runner.with_enough_stores(spark, log.settings) == log.settings
+    for copies in (0, 3, 4):
+        log.deliver(*[reading(1, 0)] * copies)
+    with passes(spark) as seen:
+        assert runner.with_enough_stores(spark, log.settings).state_partitions == 7
+    assert ["PushedAggregation: [COUNT(*)]" in plan_of(rows) for rows in seen] == [True]
+    assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize(("count", "numbers"), [(1, [3]), (2, [3, 2]), (9, [3, 2, 1])])
+def test_the_hybrid_query_begins_with_the_last_day_and_looks_further_if_it_must(spark, log, count, numbers):
+    records = [reading(1, -90_000), reading(2, -1), reading(3, 0), reading(4, 1, "new"), record(5, 2, b"[]")]
+    view = hot_view(spark, log.lake).create_if_missing()
+    assert view.read_last_day().isEmpty()
+    view.journal.append(frame(spark, map(model.view_row, records), TELEMETRY))
+    recent = view.read_last_day()
+    assert_same_rows(recent, map(model.view_row, records[2:]))
+    assert any("arrival_date" in line for line in plan_of(recent).splitlines() if line.startswith("PartitionFilters"))
+    pairs = latest_deviations(view.read(), frame(spark, [window("a", 60)], AGGREGATES), count, recent=recent)
+    assert_same_rows(pairs.select("sequence_number"), zip(numbers))

@@ -9,6 +9,7 @@ from sensorlake.sources.archive_reader import read_archive, recovered_objects, s
 from sensorlake.streaming import raw_path, runner
 from tests.support.compare import assert_same_rows, wait_until
 from tests.support.faults import MOMENTS, dying, failing_once
+from tests.support.passes import over, passes
 from tests.support.tables import reading, record
 
 
@@ -39,6 +40,19 @@ def test_each_record_lands_once_byte_for_byte_in_its_year_of_arrival(spark, log)
     assert _bytes_in(_land(spark, log)) == {"ingesta/year=2024": b"a", "ingesta/year=2025": b"\xff\xff"}
 
 
+def test_the_ledger_is_summed_up_without_reading_it_back(spark, log):
+    first, empty, later = record(1, 0, b"a"), record(2, 0, b"", shard="s1"), record(7, 7200, b"b")
+    with passes(spark) as seen:
+        for delivered in ([first, first, empty], [first, later], [later]):
+            log.deliver(*delivered)
+            _land(spark, log)
+    ledger = raw_path.ledger(spark, log.lake)
+    assert not over(seen, "archive_ledger/_drafts")
+    assert [ledger.note(n)["ranges"] for n in ledger.numbers()] == [{"s0": [[1, 1]], "s1": [[2, 2]]}, {"s0": [[7, 7]]}]
+    assert ledger.shards() == {"s0": [2, 7], "s1": [1, 2]}
+    assert _bytes_in(_landed(log)) == {"ingesta/year=2025": b"ab"}
+
+
 def test_files_close_at_the_buffer_size_and_split_no_payload(spark, log):
     log.deliver(*(record(number, 0, b"abcd") for number in range(30)), record(99, 0, b"x" * 25))
     files = _land(spark, log, buffer_bytes=10)["ingesta/year=2025"]
