@@ -1,11 +1,13 @@
 """The other streaming jobs across restarts, redelivery and failures in the middle of a batch."""
 
 import random
+import shutil
 from dataclasses import replace
 
 import pytest
+from pyspark.sql.types import StructType
 
-from sensorlake.schemas import AGGREGATES, MAIN_STREAM, SCAN_STATES, STREAM_METRICS
+from sensorlake.schemas import AGGREGATES, LOG, MAIN_STREAM, SCAN_STATES, STREAM_METRICS, optional
 from sensorlake.settings import SettingsError
 from sensorlake.sources.journal import TableError
 from sensorlake.sources.lake import lakehouse_table
@@ -23,6 +25,7 @@ from sensorlake.streaming import (
 )
 from tests.support.compare import assert_matches_definition, assert_same_rows, rows_of, wait_until
 from tests.support.faults import dying
+from tests.support.passes import over, passes
 from tests.support.tables import GrowingLog, at, frame, millis, read_table, reading, record, window, write_folder
 
 HISTORY = [window(sensor, 60 * n, 20.0 + n % 3, 40.0 + n % 2) for sensor in "ab" for n in range(8)]
@@ -139,6 +142,37 @@ def test_only_records_behind_the_watermark_are_fingerprinted_a_second_time(spark
     assert sorted(again) == [(2,), (2,), (3,)]
 
 
+def test_a_batch_without_late_records_is_counted_in_one_pass(spark, log):
+    sent, retry, empty = record(1, 0, b"same"), record(2, 30, b"same"), record(3, 31, b"", shard="s1")
+    log.deliver(sent, sent, retry, empty)
+    with passes(spark) as seen:
+        runner.finish(query := retry_dedup.start(spark, log.settings))
+    assert len(seen) - len(over(seen, log.settings.source) + over(seen, "_drafts")) == len(query.recentProgress)
+    assert_same_rows(retry_dedup.clean_log(spark, log.lake).read(), [sent, empty])
+    assert_same_rows(retry_dedup.removals_table(spark, log.lake).read(), [(0, 4, 1, 1)])
+
+
+def test_records_without_an_arrival_are_not_kept(spark, tmp_path):
+    log = GrowingLog(tmp_path, StructType([optional(column.name, column.dataType) for column in LOG]))
+    timeless, sent = record(1, 0, b"x")._replace(arrival=None), record(2, 0, b"x")
+    for delivered in ([timeless], [timeless, sent]):
+        log.deliver(*delivered)
+        runner.finish(retry_dedup.start(spark, log.settings))
+    assert_same_rows(retry_dedup.clean_log(spark, log.lake).read(), [sent])
+    assert_same_rows(retry_dedup.removals_table(spark, log.lake).read().drop("batch_id"), [(1, 1, 0), (2, 1, 0)])
+
+
+def test_a_failed_batch_is_counted_although_the_one_before_it_has_been_removed(spark, log):
+    log.deliver(record(1, 0, b"x"))
+    runner.finish(retry_dedup.start(spark, log.settings))
+    log.deliver(record(2, 90_000, b"x"), record(3, 90_001, b"x"))
+    with dying("after", retry_dedup.JOB):
+        runner.finish(retry_dedup.start(spark, log.settings))
+    shutil.rmtree(retry_dedup.clean_log(spark, log.lake).journal.folder(0))
+    runner.finish(retry_dedup.start(spark, log.settings))
+    assert_same_rows(retry_dedup.removals_table(spark, log.lake).read().drop("batch_id"), [(1, 0, 0), (2, 0, 1)])
+
+
 @pytest.mark.parametrize(("chosen", "stores"), [(None, 5), (2, 2)])
 def test_the_stores_of_fingerprints_follow_the_backlog_unless_chosen(spark, log, monkeypatch, chosen, stores):
     monkeypatch.setattr(runner, "_ROWS_PER_STORE", 12)
